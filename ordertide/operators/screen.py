@@ -84,6 +84,12 @@ def find_rejects(messages: DataFrame, rules: OrderRules = STRICT) -> DataFrame:
     return rejected(screen(messages, rules))
 
 
+def as_records(messages: DataFrame) -> DataFrame:
+    """Messages as the order records of an archive: typed, with stand-ins, but not cleaned."""
+    orders = pinned(decode_orders(messages), "event_time", parse_time(F.col("timestamp_text")))
+    return orders.drop("payload", "timestamp_text", "malformed")
+
+
 def recover_bad_timestamps(messages: DataFrame) -> DataFrame:
     """The orders refused only for their timestamp, timed by a more forgiving reading of it.
 

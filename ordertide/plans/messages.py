@@ -143,6 +143,8 @@ def _bound_sql(name: str) -> str:
         CASE WHEN {sql.token(name)} IS NULL THEN 0
              WHEN regexp_full_match({sql.text_member(name)}, '[+-]?\d+')
                  THEN try_cast({sql.text_member(name)} AS BIGINT)
+             WHEN regexp_full_match({sql.token(name)}, '-?\d+\.\d+')
+                 THEN try_cast(split_part({sql.token(name)}, '.', 1) AS BIGINT)
              ELSE try_cast(trunc(try_cast({sql.token(name)} AS DECIMAL(38, 18))) AS BIGINT) END"""
 
 

@@ -47,3 +47,25 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(actual, expected.fetchall())
+
+
+def possible_totals(on_time: list[float], late: list[float]) -> set[float]:
+    """The sums of all amounts that were on time with any choice of the late ones."""
+    totals = {sum(on_time, 0.0)}
+    for amount in late:
+        totals |= {math.nan if math.isnan(t + amount) else round(t + amount, 8) for t in totals}
+    return totals
+
+
+def assert_within_lateness(
+    published: DataFrame, windows: dict[tuple[str, int], tuple[list[float], list[float]]]
+) -> None:
+    """Each closed window is there once, with all orders on time and any of the late ones."""
+    rows = published.collect()
+    totals = {(row.country, row.window_start): row.total_amount for row in rows}
+    assert len(totals) == len(rows) > 0
+    assert {key for key, (on_time, _) in windows.items() if on_time} <= set(totals) <= set(windows)
+    for key, total in totals.items():
+        on_time, late = windows[key]
+        if not close(total, sum(on_time + late)):
+            assert any(close(total, option) for option in possible_totals(on_time, late)), key
