@@ -25,8 +25,8 @@ _STRICT = {
 
 WHITE_SPACE = " \t\r\n"
 
-# The quantifiers are possessive, so matching takes linear time and no stack on long texts.
-_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# The groups never give back what they took, so matching needs linear time and no stack.
+_CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _STRING = f'"{_CONTENT}"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from ordertide.functions import json_text
+from ordertide.functions import json_text, plain_json
 from ordertide.functions.times import utc_text
 from ordertide.schemas import AGGREGATE, ORDER, STAND_IN_AMOUNT, STAND_IN_COUNTRY, STAND_IN_ID
 
@@ -67,42 +67,44 @@ def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
     array. A string field takes numbers and booleans as written. A numeric field also takes a
     number in a string, and is 0 if absent or null.
 
-    Nearly all messages are parsed once. Only where that leaves the type or spelling of a member
-    in doubt is a marked-up copy parsed as well.
+    Plain messages need no parser, and nearly all others are parsed once. Only where that leaves
+    the type or spelling of a member in doubt is a marked-up copy parsed as well.
     """
-    payload, plain, tagged = F.col("payload"), F.col("_plain"), F.col("_tagged")
+    payload, parsed, tagged = F.col("payload"), F.col("_parsed"), F.col("_tagged")
     names = schema.fieldNames()
 
     def doubtful(field: StructField) -> Column:
-        text = plain[field.name]
+        text = parsed[field.name]
         is_amount = field.dataType == DoubleType()
         return text.startswith('"') if is_amount else text.rlike(_DOUBTFUL_TEXT)
 
-    second_look = F.when(
-        json_text.is_object(plain) & reduce(operator.or_, map(doubtful, schema)),
-        json_text.member_texts(
-            json_text.quote_numbers(json_text.tag_strings(payload)),
-            [json_text.TAG + name for name in names],
-        ),
-    )
-
-    values, readable = [], json_text.is_object(plain)
+    values, readable = [], json_text.is_object(parsed)
     for field in schema:
         exact = tagged[json_text.TAG + field.name]
         json_type = json_text.type_of(exact)
-        text = F.when(tagged.isNull(), plain[field.name]).otherwise(json_text.untag(exact))
+        text = F.when(tagged.isNull(), parsed[field.name]).otherwise(json_text.untag(exact))
         values.append(_typed(field, text, json_type).alias(field.name))
         readable &= ~json_type.isin("object", "array")
         if field.dataType in (DoubleType(), LongType()):
             readable &= F.col("_values")[field.name].isNotNull()
 
-    parsed = (
-        messages.withColumn("_plain", json_text.member_texts(payload, names))
-        .withColumn("_tagged", second_look)
-        .withColumn("_values", F.struct(*values))
-    )
-    record = F.when(readable, F.col("_values"))
-    return pinned(parsed, "record", record).drop("_plain", "_tagged", "_values")
+    steps = {
+        "_pieces": plain_json.pieces(payload, schema),
+        "_plain": plain_json.record(F.col("_pieces"), schema),
+        "_parsed": F.when(F.col("_plain").isNull(), json_text.member_texts(payload, names)),
+        "_tagged": F.when(
+            json_text.is_object(parsed) & reduce(operator.or_, map(doubtful, schema)),
+            json_text.member_texts(
+                json_text.quote_numbers(json_text.tag_strings(payload)),
+                [json_text.TAG + name for name in names],
+            ),
+        ),
+        "_values": F.when(parsed.isNotNull(), F.struct(*values)),
+    }
+    for name, value in steps.items():
+        messages = messages.withColumn(name, value)
+    record = F.coalesce("_plain", F.when(readable, F.col("_values")))
+    return pinned(messages, "record", record).drop(*steps)
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
