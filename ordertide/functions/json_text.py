@@ -1,80 +1,108 @@
-"""What ``from_json`` does not tell about a JSON text: types, spelling, repeats and leftovers."""
+"""Strict JSON through ``from_json``, with what it would otherwise hide: types and spelling.
+
+Members are read as *tokens*: null for null, and any other value as written, except that a string
+gives its content. That comes behind ``STRING_MARK`` wherever it could be taken for something else.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from ordertide.functions.once import let
+
+WHITE_SPACE = " \t\r\n"
+STRING_MARK = ":"
+
+# Patterns for parts of JSON. None gives back what it took, so matching needs linear time.
+SPACE = r"[ \t\r\n]*+"
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_STRING = f'"{_CONTENT}"'
 
-# Field of a parsed struct that is set if the text is not a JSON object.
-CORRUPT = "_corrupt"
+_CORRUPT = "_corrupt"
 
-# Put in front of the content of each string by ``tag_strings``.
-TAG = "s"
+# By declared type, the texts that from_json may have made out of something else: an object or
+# array, or a number that it spells anew, such as -0, 1.50 or 1e999.
+_DOUBTFUL = {
+    StringType(): r'^(?:[{\[":]|0\z|-?\d++\.)',
+    DoubleType(): r'^[":]',
+    LongType(): r"^(?!-?\d++\z)",
+}
 
 # Turn off the liberties that Spark takes by default, and its limits on valid input.
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
+    "columnNameOfCorruptRecord": _CORRUPT,
     "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
 
-WHITE_SPACE = " \t\r\n"
-
-# The groups never give back what they took, so matching needs linear time and no stack.
-_CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
-_STRING = f'"{_CONTENT}"'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-
 
 def strip(text: Column) -> Column:
     """The text without the JSON white space around it. ``trim`` would leave tabs and breaks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def member_texts(text: Column, names: Iterable[str]) -> Column:
-    """A struct with the named top-level members as text; check it with ``is_object``.
+def _marked(text: Column) -> Column:
+    """Write each member's string or number as a string that holds its token.
 
-    Anything after the object is ignored, and of a repeated name the last value counts.
+    Read as text, ``"true"`` and ``true`` would look alike, and 1.50 would come back as 1.5. The
+    colon before a string becomes its mark. Valid JSON stays valid and invalid JSON stays invalid.
     """
-    fields = [StructField(name, StringType()) for name in (*names, CORRUPT)]
-    return F.from_json(text, StructType(fields), _STRICT)
+    skipped = rf'(?:[^"]*+{_STRING}(?!{SPACE}:{SPACE}["\d-]))*+'
+    name = rf'\G({skipped}[^"]*+{_STRING}){SPACE}'
+    value = f'(?::{SPACE}({NUMBER})|(:){SPACE}"({_CONTENT})")'
+    return F.regexp_replace(text, name + value, '$1:"$2$3$4"')
 
 
-def is_object(members: Column) -> Column:
-    """True if ``member_texts`` found a complete, strict JSON object."""
-    return members.isNotNull() & members[CORRUPT].isNull()
+def declared_tokens(text: Column, schema: StructType) -> Column:
+    """A struct with the tokens of the declared members; check it with ``is_object``.
 
+    Anything after the object is ignored, and of a repeated name the last value counts. The text
+    is parsed a second time, with marks, only if the first reading leaves a member in doubt.
+    """
+    texts = StructType([StructField(name, StringType()) for name in (*schema.names, _CORRUPT)])
 
-def member_map(text: Column) -> Column:
-    """All top-level members as text, repeated names included; null without a JSON object."""
-    return F.from_json(text, "MAP<STRING, STRING>", _STRICT)
+    def settled(first: Column) -> Column:
+        doubts = (first[field.name].rlike(_DOUBTFUL[field.dataType]) for field in schema)
+        again = F.from_json(_marked(text), texts, _STRICT)
+        return F.when(is_object(first) & reduce(operator.or_, doubts), again).otherwise(first)
 
+    return let(F.from_json(text, texts, _STRICT), settled)
 
-def tag_strings(text: Column) -> Column:
-    """Start every string, names included, with ``TAG``.
 
-    Read as text, ``"true"`` and ``true`` look alike. After tagging, the first character of a
-    member's text tells its type. Valid JSON stays valid and invalid JSON stays invalid.
-    """
-    return F.regexp_replace(text, f'"({_CONTENT}"?)', f'"{TAG}$1')
+def is_object(tokens: Column) -> Column:
+    """True if ``declared_tokens`` found a complete, strict JSON object."""
+    return tokens.isNotNull() & tokens[_CORRUPT].isNull()
+
+
+def all_tokens(text: Column) -> Column:
+    """A map of all members, repeated names included, with every string marked; or null."""
+    return F.from_json(_marked(text), "MAP<STRING, STRING>", _STRICT)
+
 
+def text_of(token: Column) -> Column:
+    """The content of a string, or any other value as written."""
+    return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2))).otherwise(token)
 
-def quote_numbers(text: Column) -> Column:
-    """Turn each number of valid JSON into a string, so that 1.50 is not read as 1.5."""
-    return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
 
+def is_nested(token: Column) -> Column:
+    """True for an object or array; false for any other value, null included."""
+    return (token.startswith("{") | token.startswith("[")).eqNullSafe(True)
 
-def type_of(tagged: Column) -> Column:
-    """The JSON type of a member that was read from a text with tagged strings."""
-    first = F.substring(tagged, 1, 1)
+
+def type_of(token: Column) -> Column:
+    """The name of the JSON type of a value from ``all_tokens``."""
+    first = F.substring(token, 1, 1)
     return (
-        F.when(tagged.isNull(), "null")
-        .when(first == TAG, "string")
+        F.when(token.isNull(), "null")
+        .when(first == STRING_MARK, "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
@@ -82,23 +110,29 @@ def type_of(tagged: Column) -> Column:
     )
 
 
-def untag(tagged: Column) -> Column:
-    """A name or scalar that was read from a text with tagged strings, as it was written."""
-    return F.when(tagged.startswith(TAG), F.substr(tagged, F.lit(2))).otherwise(tagged)
-
-
-def ends_with_its_object(text: Column) -> Column:
-    """For a text that starts with a JSON object: true if only white space follows the object.
+def sole_object(text: Column) -> Column:
+    """A map of the members as text, if the text is one JSON object with only white space around.
 
-    The parser never looks past the object. A text with several closing braces is therefore put
-    into an array before a seal, made from its hash so that it cannot bring its own. The array
-    has exactly these two elements only if nothing stands between them.
+    The parser never looks past the end of an object. The text is therefore put into an array,
+    before a seal that is made from its hash so that it cannot bring its own.
     """
-    body = strip(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    seals = F.from_json(sealed, "ARRAY<STRUCT<seal: STRING>>", _STRICT)["seal"]
-    return (F.instr(body, "}") == F.length(body)) | F.array_position(seals, seal).eqNullSafe(2)
+    return let(
+        F.from_json(sealed, "ARRAY<MAP<STRING, STRING>>", _STRICT),
+        lambda objects: F.when(F.get(objects, 1)["seal"] == seal, objects[0]),
+    )
+
+
+def last_member(members: Column, name: str) -> Column:
+    """The last value of a name in a parsed map, where a lookup would give the first."""
+    from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+    return F.when(from_end > 0, F.element_at(F.map_values(members), -from_end))
+
+
+def _is_flat(text: Column) -> Column:
+    """True if nothing is nested or escaped, so that a member can be found by a text search."""
+    return (F.locate("{", text, 2) == 0) & ~text.contains("\\")
 
 
 def surely_has_value(text: Column, name: str) -> Column:
@@ -106,9 +140,8 @@ def surely_has_value(text: Column, name: str) -> Column:
 
     This is a few substring searches, for skipping the parser. False means nothing.
     """
-    place = F.instr(text, f'"{name}":')
-    flat = (F.locate("{", text, 2) == 0) & ~text.contains("\\") & ~text.contains("null")
-    return text.isNotNull() & flat & (place > 0) & (place < F.instr(text, "}"))
+    inside = F.instr(text, f'"{name}":').between(1, F.instr(text, "}"))
+    return text.isNotNull() & _is_flat(text) & ~text.contains("null") & inside
 
 
 def _opened_objects(piece: Column) -> Column:
@@ -124,7 +157,7 @@ def replace_string_member(text: Column, name: str, value: Column) -> Column:
     The member must exist, and ``value`` must be free of quotes, backslashes and dollar signs.
     """
     spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-    member = rf'(?<!\\)"{spelled}"\s*+:\s*+{_STRING}'
+    member = rf'(?<!\\)"{spelled}"{SPACE}:{SPACE}{_STRING}'
     new_member = F.concat(F.lit(f'"{name}":"'), value, F.lit('"'))
 
     def extend(done: Column, step: Column) -> Column:
@@ -138,7 +171,6 @@ def replace_string_member(text: Column, name: str, value: Column) -> Column:
         F.regexp_extract_all(text, F.lit(member), 0).alias("member"),
     )
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
-    only_one = F.regexp_count(text, F.lit(member)) == 1
-    return F.when(only_one, F.regexp_replace(text, F.lit(member), new_member)).otherwise(
-        F.aggregate(steps, start, extend)["text"]
-    )
+    by_depth = F.aggregate(steps, start, extend)["text"]
+    by_search = F.regexp_replace(text, F.lit(f'"{name}"{SPACE}:{SPACE}"[^"]*+"'), new_member)
+    return F.when(_is_flat(text), by_search).otherwise(by_depth)

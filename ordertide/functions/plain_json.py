@@ -8,38 +8,36 @@ known places between its quotes. All other texts are left to the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from ordertide.functions.json_text import NUMBER
+
 _STRING = '"[#-~]*"'
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
-_VALUES = {StringType(): _STRING, DoubleType(): _NUMBER, LongType(): r"-?(?:0|[1-9]\d{0,17})"}
+_VALUES = {StringType(): _STRING, DoubleType(): NUMBER, LongType(): r"-?(?:0|[1-9]\d{0,17})"}
 
 
 def is_plain(text: Column, schema: StructType, other_members: bool = True) -> Column:
-    """True if the text is exactly one plain object of this schema; null for null."""
-    declared = ", ?".join(f'"{field.name}": ?{_VALUES[field.dataType]}' for field in schema)
-    other_name = f'(?!"(?:{"|".join(schema.fieldNames())})"){_STRING}'
-    others = f"(?:, ?{other_name}: ?(?:{_STRING}|{_NUMBER}|true|false|null))*+"
-    pattern = rf"^\{{{declared}{others if other_members else ''}\}}\r?\z"
-    return text.rlike(pattern) & ~text.contains("\\")
-
-
-def pieces(text: Column, schema: StructType) -> Column:
-    """A plain text cut at its quotes, for ``record``; null for any other text."""
-    quotes = sum(4 if field.dataType == StringType() else 2 for field in schema)
-    return F.when(is_plain(text, schema), F.split(text, '"', quotes + 2))
+    """True if the text is exactly one plain object of this schema; false for null."""
+    members = ", ?".join(f'"{field.name}": ?{_VALUES[field.dataType]}' for field in schema)
+    if other_members:
+        other_name = f'(?!"(?:{"|".join(schema.names)})"){_STRING}'
+        members += f"(?:, ?{other_name}: ?(?:{_STRING}|{NUMBER}|true|false|null))*+"
+    return text.isNotNull() & text.rlike(rf"^\{{{members}\}}\r?\z") & ~text.contains("\\")
 
 
-def record(text_pieces: Column, schema: StructType) -> Column:
-    """The typed struct of a text's ``pieces``; null if it has none."""
-    values, name_at = [], 1
+def with_plain_record(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add a column with the typed struct of a plain text, and null for any other text."""
+    pieces, values, quotes = F.col(name), [], 0
     for field in schema:
         if field.dataType == StringType():
-            value, name_at = text_pieces[name_at + 2], name_at + 4
+            quotes += 4
+            value = pieces[quotes - 1]
         else:
-            digits = F.btrim(text_pieces[name_at + 1], F.lit(": ,}\r"))
-            value, name_at = digits.cast(field.dataType), name_at + 2
+            quotes += 2
+            number = F.substring_index(F.substring_index(pieces[quotes], ",", 1), "}", 1)
+            value = F.substr(number, F.lit(2)).cast(field.dataType)
         values.append(value.alias(field.name))
-    return F.when(text_pieces.isNotNull(), F.struct(*values))
+    cut = rows.withColumn(name, F.when(is_plain(text, schema), F.split(text, '"', quotes + 2)))
+    return cut.withColumn(name, F.when(pieces.isNotNull(), F.struct(*values)))

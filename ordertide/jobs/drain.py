@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ordertide.operators.screen import accepted, screen
-from ordertide.operators.totals import WINDOW_KEY, closed_and_open_totals
+from ordertide.operators.totals import closed_and_open_totals
+from ordertide.schemas import WINDOW_KEY
 from ordertide.sources.tables import AppendTable
 from ordertide.streaming.totals_job import TotalsJob
 

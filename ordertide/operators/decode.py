@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from ordertide.functions import json_text, plain_json
+from ordertide.functions.json_text import SPACE, STRING_MARK
+from ordertide.functions.once import let, pinned
 from ordertide.functions.times import utc_text
-from ordertide.schemas import AGGREGATE, ORDER, STAND_IN_AMOUNT, STAND_IN_COUNTRY, STAND_IN_ID
+from ordertide.schemas import (
+    AGGREGATE,
+    ORDER,
+    STAND_IN_AMOUNT,
+    STAND_IN_COUNTRY,
+    STAND_IN_ID,
+    TOTAL_COLUMNS,
+)
 
-_SPACE = r"[ \t\r\n]*+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_AMOUNT = rf"^{_SPACE}(?:{_DECIMAL}|NaN|-?Infinity){_SPACE}\z"
-
-# Member texts that from_json may have made out of something else: an object or array, or a number
-# that it spells anew, such as -0, 1.50 or 1e999. For an amount only the last changes the value.
-_DOUBTFUL_TEXT = r'^(?:[{\["]|0\z|-?\d++\.)'
-
+_AMOUNT = rf"^{SPACE}(?:{_DECIMAL}|NaN|-?Infinity){SPACE}\z"
+_BLANK = rf"^{SPACE}\z"
+_INTEGER = rf"^{STRING_MARK}?[+-]?\d++\z"
 
-def pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value, computed once per row whatever follows.
-
-    The optimizer moves a filter below a projection by copying the projection's expressions into
-    it, which would parse each message many times. It moves nothing below a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
 
-
-def _amount(text: Column) -> Column:
-    blank = text.isNull() | (json_text.strip(text) == "")
-    return F.when(text.rlike(_AMOUNT), text.try_cast("double")).when(blank, 0.0)
+def _amount(token: Column) -> Column:
+    """A number, or a string that holds one. Null and blank are 0; anything else is null."""
+    text = json_text.text_of(token)
+    is_empty = token.isNull() | text.rlike(_BLANK)
+    return F.when(text.rlike(_AMOUNT), text.cast("double")).when(is_empty, 0.0)
 
 
 def _whole_part(number: Column) -> Column:
@@ -46,18 +42,29 @@ def _whole_part(number: Column) -> Column:
     return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), kept, "0"))
 
 
-def _typed(field: StructField, text: Column, json_type: Column) -> Column:
-    """The member's value as the declared type; for a numeric type, null if it is unreadable."""
-    if field.dataType == DoubleType():
-        return _amount(text)
-    if field.dataType == LongType():
-        return (
-            F.when(text.isNull(), "0")
-            .when(text.rlike(r"^[+-]?\d++\z"), text)
-            .when(json_type == "number", _whole_part(text))
-            .try_cast("long")
-        )
-    return text
+def _integer(token: Column) -> Column:
+    """A number without its fraction, or a string that holds an integer. Null is 0."""
+    return (
+        F.when(token.isNull(), "0")
+        .when(token.rlike(_INTEGER), json_text.text_of(token))
+        .when(token.rlike(r"^[\d-]"), _whole_part(token))
+        .try_cast("long")
+    )
+
+
+def _record(tokens: Column, schema: StructType) -> Column:
+    """The tokens as the declared types; null if one of them can't be read as that."""
+    values, readable = [], json_text.is_object(tokens)
+    for field in schema:
+        token = tokens[field.name]
+        if field.dataType == StringType():
+            value = json_text.text_of(token)
+            readable &= ~json_text.is_nested(token)
+        else:
+            value = _amount(token) if field.dataType == DoubleType() else _integer(token)
+            readable &= value.isNotNull()
+        values.append(value.alias(field.name))
+    return F.when(readable, F.struct(*values))
 
 
 def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -66,45 +73,11 @@ def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
     The payload must start with a strict JSON object, and no declared member may be an object or
     array. A string field takes numbers and booleans as written. A numeric field also takes a
     number in a string, and is 0 if absent or null.
-
-    Plain messages need no parser, and nearly all others are parsed once. Only where that leaves
-    the type or spelling of a member in doubt is a marked-up copy parsed as well.
     """
-    payload, parsed, tagged = F.col("payload"), F.col("_parsed"), F.col("_tagged")
-    names = schema.fieldNames()
-
-    def doubtful(field: StructField) -> Column:
-        text = parsed[field.name]
-        is_amount = field.dataType == DoubleType()
-        return text.startswith('"') if is_amount else text.rlike(_DOUBTFUL_TEXT)
-
-    values, readable = [], json_text.is_object(parsed)
-    for field in schema:
-        exact = tagged[json_text.TAG + field.name]
-        json_type = json_text.type_of(exact)
-        text = F.when(tagged.isNull(), parsed[field.name]).otherwise(json_text.untag(exact))
-        values.append(_typed(field, text, json_type).alias(field.name))
-        readable &= ~json_type.isin("object", "array")
-        if field.dataType in (DoubleType(), LongType()):
-            readable &= F.col("_values")[field.name].isNotNull()
-
-    steps = {
-        "_pieces": plain_json.pieces(payload, schema),
-        "_plain": plain_json.record(F.col("_pieces"), schema),
-        "_parsed": F.when(F.col("_plain").isNull(), json_text.member_texts(payload, names)),
-        "_tagged": F.when(
-            json_text.is_object(parsed) & reduce(operator.or_, map(doubtful, schema)),
-            json_text.member_texts(
-                json_text.quote_numbers(json_text.tag_strings(payload)),
-                [json_text.TAG + name for name in names],
-            ),
-        ),
-        "_values": F.when(parsed.isNotNull(), F.struct(*values)),
-    }
-    for name, value in steps.items():
-        messages = messages.withColumn(name, value)
-    record = F.coalesce("_plain", F.when(readable, F.col("_values")))
-    return pinned(messages, "record", record).drop(*steps)
+    payload = F.col("payload")
+    parsed = let(json_text.declared_tokens(payload, schema), lambda tokens: _record(tokens, schema))
+    read = plain_json.with_plain_record(messages, "_plain", payload, schema)
+    return pinned(read, "record", F.coalesce("_plain", parsed)).drop("_plain")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
@@ -114,16 +87,17 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     every message gives one order and a rerun gives the same one.
     """
     record = F.col("record")
+    malformed = record.isNull()
 
     def member(name: str, stand_in: Column | str | float) -> Column:
-        return F.when(record.isNull(), stand_in).otherwise(record[name])
+        return F.when(malformed, stand_in).otherwise(record[name])
 
     decoded = {
         "order_id": member("order_id", STAND_IN_ID),
         "timestamp_text": member("timestamp", utc_text(F.col("ingest_time"), digits=3)),
         "country": member("country", STAND_IN_COUNTRY),
         "amount": member("amount", STAND_IN_AMOUNT),
-        "malformed": record.isNull(),
+        "malformed": malformed,
     }
     return with_record(messages, ORDER).withColumns(decoded).drop("record")
 
@@ -135,17 +109,13 @@ def decode_aggregates(messages: DataFrame) -> DataFrame:
     ``unknown_field``, a sign that something else writes to the topic. The third status is
     ``malformed``.
     """
-    record = F.col("record")
-    unknown = F.array_except(F.json_object_keys("payload"), F.lit(AGGREGATE.fieldNames()))
-    status = (
-        F.when(record.isNull(), "malformed")
-        .when(F.array_size(unknown) == 0, "ok")
-        .otherwise("unknown_field")
-    )
-    columns = ("country", "window_start", "window_end", "total_amount")
+    payload, record = F.col("payload"), F.col("record")
+    others = F.array_except(F.json_object_keys(payload), F.lit(AGGREGATE.names))
+    is_exact = plain_json.is_plain(payload, AGGREGATE, other_members=False) | (F.size(others) == 0)
+    status = F.when(record.isNull(), "malformed").when(is_exact, "ok").otherwise("unknown_field")
     members = {
         column: F.when(F.col("status") == "ok", record[name])
-        for column, name in zip(columns, AGGREGATE.fieldNames(), strict=True)
+        for column, name in zip(TOTAL_COLUMNS, AGGREGATE.names, strict=True)
     }
     judged = pinned(with_record(messages, AGGREGATE), "status", status)
     return judged.withColumns(members).drop("record")

@@ -10,12 +10,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions import json_text
+from ordertide.functions import json_text, plain_json
+from ordertide.functions.once import pinned
 from ordertide.functions.times import SECOND_US, parse_loose_time, zoned_text
-from ordertide.operators.decode import pinned
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import with_preceding
-from ordertide.schemas import MESSAGE
+from ordertide.schemas import MESSAGE, ORDER
 
 # The rows that ``restamp`` gives.
 REPLAYED_MESSAGE = f"{MESSAGE}, file_name STRING, stamp STRING"
@@ -47,24 +47,26 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The other statuses are, in this order: ``blank``; ``not_json``, unless the line is exactly one
     JSON object; ``bad_timestamp``; ``missing_id``. A replay forwards country and amount unread.
     """
-    text, members, time_us = F.col("line_text"), F.col("_members"), F.col("_time_us")
-    has_id = members["order_id"].isNotNull() | F.map_contains_key(
-        json_text.member_map(text), "order_id"
+    text, plain, members = F.col("line_text"), F.col("_plain"), F.col("_members")
+    is_plain, is_blank = plain.isNotNull(), text.rlike(rf"^{json_text.SPACE}\z")
+    parsed = (
+        plain_json.with_plain_record(lines, "_plain", text, ORDER)
+        .withColumn("_members", F.when(~is_plain & ~is_blank, json_text.sole_object(text)))
+        .withColumn(
+            "_timestamp", F.coalesce(plain["timestamp"], json_text.last_member(members, "timestamp"))
+        )
     )
+    time_us = F.col("time_us")
+    has_id = is_plain | F.map_contains_key(members, "order_id")
     status = (
-        F.when(json_text.strip(text) == "", "blank")
-        .when(~(json_text.is_object(members) & json_text.ends_with_its_object(text)), "not_json")
-        .when(time_us.isNull(), "bad_timestamp")
-        .when(has_id, "ok")
-        .otherwise("missing_id")
+        F.when(time_us.isNotNull(), F.when(has_id, "ok").otherwise("missing_id"))
+        .when(is_plain | members.isNotNull(), "bad_timestamp")
+        .when(is_blank, "blank")
+        .otherwise("not_json")
     )
-    parsed = lines.withColumn(
-        "_members", json_text.member_texts(text, ["order_id", "timestamp"])
-    ).withColumn("_time_us", F.unix_micros(parse_loose_time(members["timestamp"])))
-    return (
-        pinned(parsed, "status", status)
-        .withColumn("time_us", F.when(F.col("status") == "ok", time_us))
-        .drop("_members", "_time_us")
+    timed = pinned(parsed, "time_us", F.unix_micros(parse_loose_time(F.col("_timestamp"))))
+    return timed.select(
+        *lines.columns, status.alias("status"), F.when(has_id, time_us).alias("time_us")
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ordertide.config import STRICT, OrderRules
 from ordertide.functions import json_text
+from ordertide.functions.once import pinned
 from ordertide.functions.times import parse_loose_time, parse_time
-from ordertide.operators.decode import decode_orders, pinned
+from ordertide.operators.decode import decode_orders
 
 _ORDER_COLUMNS = (
     "order_id",

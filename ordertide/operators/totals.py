@@ -15,9 +15,6 @@ from ordertide.functions.times import HOUR_MS, epoch_ms, floor_to, utc_date
 from ordertide.schemas import STAND_IN_ID
 from ordertide.workspace import materialize
 
-WINDOW_KEY = ("country", "window_start", "window_end")
-TOTAL_COLUMNS = (*WINDOW_KEY, "total_amount")
-
 # From here on a double no longer holds cents, or anything near.
 _LARGEST_EXACT_AMOUNT = 1e15
 

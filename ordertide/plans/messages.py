@@ -11,8 +11,8 @@ from ordertide.jobs.corrections import redrive
 from ordertide.operators import decode, encode
 from ordertide.operators.lateness import window_start
 from ordertide.operators.screen import screen
-from ordertide.operators.totals import TOTAL_COLUMNS
 from ordertide.plans import sql_views as sql
+from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.archive import Archive
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import ParquetFolder, peek

@@ -7,19 +7,20 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions import json_text
+from ordertide.functions import json_text, plain_json
 from ordertide.functions.amounts import (
     finite_or_zero,
     finite_sum_without,
     sum_without,
     totals_agree,
 )
+from ordertide.functions.once import pinned
 from ordertide.functions.times import DAY_MS, floor_to
-from ordertide.operators.decode import pinned, with_record
+from ordertide.operators.decode import with_record
 from ordertide.operators.published import compare_totals, latest_totals
 from ordertide.operators.scan import with_preceding
-from ordertide.operators.totals import WINDOW_KEY, has_own_id, order_count
-from ordertide.schemas import ORDER
+from ordertide.operators.totals import has_own_id, order_count
+from ordertide.schemas import ORDER, WINDOW_KEY
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:
@@ -74,33 +75,36 @@ def spelling_variants(records: DataFrame) -> DataFrame:
 
 
 def member_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level members order messages carry, with which JSON types, and since when."""
-    tagged = json_text.member_map(json_text.tag_strings(F.col("payload")))
-    names = F.map_keys("members")
+    """Which top-level members order messages carry, with which JSON types, and since when.
+
+    A plain message without other members isn't parsed, as its names and types are the declared
+    ones.
+    """
+    payload, name = F.col("payload"), F.col("member_name")
+    declared = json_text.all_tokens(F.lit('{"order_id":"","timestamp":"","country":"","amount":0}'))
+    is_declared = plain_json.is_plain(payload, ORDER, other_members=False)
+    tokens = F.when(is_declared, declared).otherwise(json_text.all_tokens(payload))
+
+    names = F.map_keys("tokens")
     repeats = F.when(F.size(F.array_distinct(names)) < F.size(names), F.reverse(names))
     members = (
-        pinned(messages, "members", tagged)
-        .select("arrival_no", "members", repeats.alias("backwards"))
-        .select("arrival_no", "backwards", F.posexplode("members").alias("place", "name", "value"))
+        pinned(messages, "tokens", tokens)
+        .withColumn("backwards", repeats)
+        .select("*", F.posexplode("tokens").alias("place", "member_name", "token"))
     )
-    last_place = F.size("backwards") - F.array_position("backwards", F.col("name"))
-    name = json_text.untag(F.col("name"))
+    last_place = F.size("backwards") - F.array_position("backwards", name)
     return (
         members.where(F.col("backwards").isNull() | (F.col("place") == last_place))
-        .groupBy("name", json_text.type_of(F.col("value")).alias("json_type"))
+        .groupBy(
+            name,
+            json_text.type_of(F.col("token")).alias("json_type"),
+            name.isin(ORDER.fieldNames()).alias("known"),
+        )
         .agg(
             F.count("*").alias("messages"),
             F.min("arrival_no").alias("first_arrival_no"),
             F.max("arrival_no").alias("last_arrival_no"),
         )
-        .select(
-            name.alias("member_name"),
-            "json_type",
-            name.isin(ORDER.fieldNames()).alias("known"),
-            "messages",
-            "first_arrival_no",
-            "last_arrival_no",
-        )
     )
 
 

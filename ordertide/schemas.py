@@ -18,6 +18,10 @@ AGGREGATE = (
     .add("totalAmount", DoubleType())
 )
 
+# The columns of a window total, in the order of its members.
+WINDOW_KEY = ("country", "window_start", "window_end")
+TOTAL_COLUMNS = (*WINDOW_KEY, "total_amount")
+
 # The order that stands in for a malformed message.
 STAND_IN_ID = "ERROR"
 STAND_IN_COUNTRY = "UNKNOWN"

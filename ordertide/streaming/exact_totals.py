@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordertide.config import JobConfig
 from ordertide.operators.lateness import mark_late
 from ordertide.operators.screen import accepted, rejected, screen, slimmed
-from ordertide.operators.totals import WINDOW_KEY, is_closed, window_totals
+from ordertide.operators.totals import is_closed, window_totals
+from ordertide.schemas import WINDOW_KEY
 from ordertide.sources.tables import AppendTable, add_up
 from ordertide.streaming.runner import RunningJob, previous_label
 from ordertide.streaming.totals_job import TotalsJob

@@ -16,14 +16,8 @@ from ordertide.functions.times import MINUTE_MS, floor_to, utc_date
 from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.screen import accepted, rejected, screen, slimmed
-from ordertide.operators.totals import (
-    TOTAL_COLUMNS,
-    WINDOW_KEY,
-    as_orders,
-    has_own_id,
-    order_count,
-    window_totals,
-)
+from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
+from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
 from ordertide.streaming.runner import RunningJob, start_stream
 from ordertide.streaming.windows import closing_hours, closing_totals

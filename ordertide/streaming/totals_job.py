@@ -10,7 +10,7 @@ from ordertide.config import JobConfig
 from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
 from ordertide.operators.screen import accepted, find_rejects, screen
-from ordertide.operators.totals import TOTAL_COLUMNS
+from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
 from ordertide.streaming.progress import ProgressLog

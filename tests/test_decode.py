@@ -16,8 +16,8 @@ from ordertide.operators.screen import (
     rejected,
     screen,
 )
-from ordertide.operators.totals import TOTAL_COLUMNS
 from ordertide.reports.quality import member_profile
+from ordertide.schemas import TOTAL_COLUMNS
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.made_up import TEN_MS, aggregate_texts, messages, order_json, order_texts

@@ -9,8 +9,8 @@ import pytest
 
 from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
-from ordertide.operators.totals import TOTAL_COLUMNS
 from ordertide.plans import messages
+from ordertide.schemas import TOTAL_COLUMNS
 from tests.compare import assert_rows, close
 from tests.made_up import frame, read_table
 
