@@ -72,6 +72,7 @@ def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
         windowing=Windowing(args.window_ms, args.delay_ms),
         rules=replace(RULES[args.rules], **overrides),
         trigger_seconds=_trigger(args),
+        max_batch_messages=args.max_batch_messages,
     )
 
 
@@ -98,7 +99,9 @@ def _checked_files(spark: SparkSession, args: Arguments) -> Replay:
     replay = Replay(read_lines(spark, args.files), zone, list_files(spark, args.files))
     refused = replay.refused_files()
     if not refused.isEmpty():
-        print("Refused files:")
+        report = f"{job_config(spark, args).state_dir}/refused_files"
+        replay.report_refused(report)
+        print(f"Refused files, all listed in {report}:")
         refused.select("file_name", "verdict", "bad_lines").show(args.rows, truncate=False)
     return replay
 
@@ -141,7 +144,9 @@ def _feed(spark: SparkSession, args: Arguments) -> None:
     feed_class, kind = FEEDS[args.name]
     source: Topic
     if args.bootstrap_servers:
-        source = KafkaTopic(args.bootstrap_servers, args.source)
+        source = KafkaTopic(
+            args.bootstrap_servers, args.source, max_batch_messages=args.max_batch_messages
+        )
     elif kind == "text":
         source = JsonLinesFolder(args.source)
     else:
@@ -173,6 +178,7 @@ def _time(text: str) -> datetime:
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trigger-seconds", type=float, default=1.0, help="between micro-batches")
+    parser.add_argument("--max-batch-messages", type=int, help="of a micro-batch from Kafka")
     parser.add_argument("--once", action="store_true", help="read what is there, then end")
 
 

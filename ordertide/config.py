@@ -55,6 +55,12 @@ class OrderRules:
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
 
+    @property
+    def refuse_only_missing_keys(self) -> bool:
+        """True if every message counts, except for an order without a country."""
+        forgiving = self.on_malformed == "stand_in" and self.on_bad_time == "ingest_time"
+        return forgiving and self.max_lead_ms is None
+
 
 MINUTES = Windowing()
 
@@ -76,6 +82,8 @@ class JobConfig:
             given as a full path is then taken as it is.
         trigger_seconds: look for new messages this often, until stopped. If None, read what is
             there and end.
+        max_batch_messages: the most messages that a micro-batch takes from Kafka, so that a job
+            which starts on a long topic saves its progress on the way. None takes all.
     """
 
     state_dir: str
@@ -87,3 +95,4 @@ class JobConfig:
     windowing: Windowing = MINUTES
     rules: OrderRules = LENIENT
     trigger_seconds: float | None = None
+    max_batch_messages: int | None = None

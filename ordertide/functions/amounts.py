@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Two totals that differ by no more than this are the same total.
 TOLERANCE = 0.0001
 
+# From here on a double no longer holds cents, or anything near.
+_LARGEST_EXACT_AMOUNT = 1e15
+
 _SIZE_CLASSES = (0.0, 1e6, 1e12, 1e18, math.inf)
 
 
@@ -26,6 +29,22 @@ def finite_or_zero(amount: Column) -> Column:
     return F.when(is_finite(amount), amount).otherwise(0.0)
 
 
+def cents(amount: Column) -> Column:
+    """The amount's shortest decimal form in whole cents, with halves rounded away from zero.
+
+    It is null for an amount that is not finite or too large to hold cents. Most amounts are whole
+    cents already, which spares them the slow way through their decimal text.
+    """
+    scaled = F.rint(amount * 100)
+    is_whole = (F.abs(scaled) < _LARGEST_EXACT_AMOUNT) & (scaled / 100 == amount)
+    rounded = amount.cast("decimal(18,2)") * 100
+    return (
+        F.when(is_whole, scaled.cast("long"))
+        .when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, rounded.cast("long"))
+        .cast("decimal(18,0)")
+    )
+
+
 def sum_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of the amounts that meet ``condition``, 0 if none does."""
     return F.sum(F.when(condition, amount).otherwise(0.0))

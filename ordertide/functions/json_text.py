@@ -130,18 +130,13 @@ def last_member(members: Column, name: str) -> Column:
     return F.when(from_end > 0, F.element_at(F.map_values(members), -from_end))
 
 
-def _is_flat(text: Column) -> Column:
-    """True if nothing is nested or escaped, so that a member can be found by a text search."""
-    return (F.locate("{", text, 2) == 0) & ~text.contains("\\")
-
-
 def surely_has_value(text: Column, name: str) -> Column:
     """True only if the text, should it be a JSON object, has a non-null member ``name``.
 
     This is a few substring searches, for skipping the parser. False means nothing.
     """
-    inside = F.instr(text, f'"{name}":').between(1, F.instr(text, "}"))
-    return text.isNotNull() & _is_flat(text) & ~text.contains("null") & inside
+    flat = (F.locate("{", text, 2) == 0) & ~text.contains("\\") & ~text.contains("null")
+    return text.isNotNull() & flat & F.instr(text, f'"{name}":').between(1, F.instr(text, "}"))
 
 
 def _opened_objects(piece: Column) -> Column:
@@ -172,5 +167,6 @@ def replace_string_member(text: Column, name: str, value: Column) -> Column:
     )
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
     by_depth = F.aggregate(steps, start, extend)["text"]
-    by_search = F.regexp_replace(text, F.lit(f'"{name}"{SPACE}:{SPACE}"[^"]*+"'), new_member)
-    return F.when(_is_flat(text), by_search).otherwise(by_depth)
+    by_search = F.regexp_replace(text, F.lit(f'"{name}"{SPACE}:{SPACE}{_STRING}'), new_member)
+    named_once = ~text.contains("\\u") & (F.substring_index(text, f'"{name}"', 2) == text)
+    return F.when(named_once, by_search).otherwise(by_depth)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.config import MINUTES, STRICT, OrderRules, Windowing
 from ordertide.functions.times import utc_date
-from ordertide.operators.screen import accepted, find_rejects, rejected, screen, slimmed
+from ordertide.operators.screen import packed, rejected, screen, unpacked
 from ordertide.operators.totals import order_count, window_totals
 from ordertide.sources.tables import AppendTable, DailyTable
 from ordertide.sources.topics import Topic
-from ordertide.workspace import cached
 
 _PLACE = ("arrival_no", "partition_no", "offset_no")
 
@@ -18,7 +17,7 @@ _PLACE = ("arrival_no", "partition_no", "offset_no")
 def quarantine_rejects(messages: DataFrame, path: str, rules: OrderRules = STRICT) -> DataFrame:
     """Add the messages that the rules refuse to a quarantine table, once each, and read it."""
     quarantine = AppendTable(messages.sparkSession, path)
-    quarantine.insert_new(find_rejects(messages, rules), _PLACE)
+    quarantine.insert_new(rejected(screen(messages, rules), rules), _PLACE)
     return quarantine.read()
 
 
@@ -32,12 +31,14 @@ def backfill_totals(
     """Total every order of the topic, late or not, and return the stored table.
 
     Writes ``totals``, in which the days computed replace those of earlier runs, and
-    ``quarantine`` below ``output_dir``. Each message is parsed once for both.
+    ``quarantine`` below ``output_dir``. The topic is read and parsed once for both: rejected
+    messages pass through the aggregation, each as a group of its own, and only its result is kept.
     """
     table = DailyTable(spark, f"{output_dir}/totals")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-    with cached(slimmed(screen(orders.read(spark), rules)).drop("order_id")) as screened:
-        quarantine.insert_new(rejected(screened), _PLACE)
-        totals = window_totals(accepted(screened), order_count(), windowing=windowing)
+    rows = packed(screen(orders.read(spark), rules), "country", "event_ms", "amount")
+    summed = window_totals(rows, order_count(), windowing=windowing, also_by=["reject"])
+    with unpacked(summed) as (totals, rejects):
+        quarantine.insert_new(rejects, _PLACE)
         table.replace_days(totals.withColumn("event_date", utc_date("window_start")))
     return table.read()

@@ -21,6 +21,7 @@ from ordertide.operators.replay import (
     restamp,
     schedule_files,
 )
+from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import Topic
 from ordertide.streaming.totals_job import TotalsJob
 from ordertide.workspace import materialize, stored
@@ -92,6 +93,10 @@ class Replay:
         """The files that are not sent, each with its verdict and its first bad line."""
         return self.files.where(F.col("verdict") != "ok")
 
+    def report_refused(self, path: str) -> None:
+        """Add ``refused_files`` to the table at ``path``, for whoever has to mend them."""
+        AppendTable(self.files.sparkSession, path).append(self.refused_files())
+
     def send(self, topic: Topic, now: datetime, label: str | None = None) -> None:
         """Publish all orders at once, each stamped with its planned send time.
 

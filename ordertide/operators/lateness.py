@@ -78,6 +78,11 @@ def mark_late(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     return marked.withColumn("late", arrives_after("closed_by"))
 
 
+def on_time(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
+    """The orders that are not late."""
+    return mark_late(orders, windowing).where(~F.col("late")).select(orders.columns)
+
+
 def with_newest_before(orders: DataFrame) -> DataFrame:
     """Add ``newest_before_ms``: the greatest event time that arrived earlier, null at the start."""
     return with_preceding(orders, "newest_before_ms", F.max, F.col("event_ms"), F.col("arrival_no"))

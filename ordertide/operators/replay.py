@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.functions import json_text, plain_json
 from ordertide.functions.once import pinned
 from ordertide.functions.times import SECOND_US, parse_loose_time, zoned_text
-from ordertide.operators.lookup import join_lookup
+from ordertide.operators.lookup import broadcast_if_small
 from ordertide.operators.scan import with_preceding
 from ordertide.schemas import MESSAGE, ORDER
 
@@ -35,9 +35,15 @@ def next_full_minute_us(now: datetime) -> int:
     return ((now - _EPOCH) // timedelta(minutes=1) + 1) * 60 * SECOND_US
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``: the position of each line in its file, from 1."""
-    counted = with_preceding(lines, "line_no", F.sum, F.lit(1), F.col("line_id"), ["file_name"])
+def number_lines(lines: DataFrame, unchecked: DataFrame | None = None) -> DataFrame:
+    """Add ``line_no``: the position of each line in its file, from 1.
+
+    The lines are counted before they are numbered. If they come from ``check_lines``, give its
+    input as ``unchecked``, so that they aren't parsed for both.
+    """
+    counted = with_preceding(
+        lines, "line_no", F.sum, F.lit(1), F.col("line_id"), ["file_name"], cheaper_rows=unchecked
+    )
     return counted.withColumn("line_no", F.coalesce("line_no", F.lit(0)) + 1)
 
 
@@ -108,14 +114,15 @@ def schedule_files(checked_lines: DataFrame, files: DataFrame, start_us: int) ->
     """The orders of the files that ``check_files`` passed, each file timed as its own replay.
 
     Adds ``target_us``, the start plus the order's distance from its file's earliest;
-    ``send_us``, the greatest target so far; and ``wait_us``, the pause before sending.
+    ``send_us``, the greatest target so far; and ``wait_us``, the pause before sending. Both
+    inputs are read twice, so they should be stored.
     """
     orders = checked_lines.where(F.col("status") == "ok").drop("status")
     scanned = with_preceding(
         orders, "latest_before_us", F.max, F.col("time_us"), F.col("line_id"), ["file_name"]
     )
     passed = files.where(F.col("verdict") == "ok").select("file_name", "earliest_us")
-    kept = join_lookup(scanned, passed, ["file_name"], "inner")
+    kept = scanned.join(broadcast_if_small(passed), "file_name")
     return _with_send_times(kept, start_us, F.col("earliest_us")).drop("earliest_us")
 
 

@@ -22,6 +22,7 @@ def with_preceding(
     position: Column,
     keys: Sequence[str] = (),
     position_bits: int = 64,
+    cheaper_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: ``combine(value)`` over the rows with the same keys and a smaller position.
 
@@ -35,14 +36,23 @@ def with_preceding(
         combine: an aggregate that can combine its own results: ``F.max``, ``F.min`` or ``F.sum``.
         position: a non-null integer, unique among the rows with the same keys.
         position_bits: how many bits the positions can use. Fewer save a level of summaries.
+        cheaper_rows: the same keys, positions and values without the work that went into the
+            other columns of ``rows``. The blocks are then summed up from these.
     """
-    seeded = rows.withColumns({"_position": position.cast("long"), "_value": value})
-    scanned = _scan(seeded, combine, keys, position_bits, FIRST_BLOCK_BITS)
+    seed = {"_position": position.cast("long"), "_value": value}
+    rows = rows.withColumns(seed)
+    summed = rows if cheaper_rows is None else cheaper_rows.withColumns(seed)
+    scanned = _scan(rows, summed, combine, keys, position_bits, FIRST_BLOCK_BITS)
     return scanned.drop("_position", "_value").withColumnRenamed("_before", name)
 
 
 def _scan(
-    rows: DataFrame, combine: Combine, keys: Sequence[str], bits: int, block_bits: int
+    rows: DataFrame,
+    summed: DataFrame,
+    combine: Combine,
+    keys: Sequence[str],
+    bits: int,
+    block_bits: int,
 ) -> DataFrame:
     def before(*partition: str) -> Column:
         ordered = Window.partitionBy(*partition).orderBy(F.asc_nulls_first("_position"))
@@ -51,15 +61,14 @@ def _scan(
     if bits <= block_bits:
         return rows.withColumn("_before", before(*keys))
 
-    rows = rows.withColumn("_block", F.shiftright("_position", block_bits))
-    summaries = rows.groupBy(*keys, F.col("_block").alias("_position")).agg(
-        combine("_value").alias("_value")
-    )
-    carried = _scan(summaries, combine, keys, bits - block_bits, UPPER_BLOCK_BITS).select(
+    block = F.shiftright("_position", block_bits)
+    blocks = summed.groupBy(*keys, block.alias("_position")).agg(combine("_value").alias("_value"))
+    carried = _scan(blocks, blocks, combine, keys, bits - block_bits, UPPER_BLOCK_BITS).select(
         *keys, F.col("_position").alias("_block"), F.col("_before").alias("_value")
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        rows.withColumn("_block", block)
+        .unionByName(carried, allowMissingColumns=True)
         .withColumn("_before", before(*keys, "_block"))
         .where(F.col("_position").isNotNull())
         .drop("_block")

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.config import STRICT, OrderRules
 from ordertide.functions import json_text
 from ordertide.functions.once import pinned
 from ordertide.functions.times import parse_loose_time, parse_time
-from ordertide.operators.decode import decode_orders
+from ordertide.operators.decode import decode_aggregates, decode_orders
+from ordertide.schemas import TOTAL_COLUMNS
 
-_ORDER_COLUMNS = (
-    "order_id",
-    "timestamp_text",
-    "country",
-    "amount",
-    "malformed",
-    "event_ms",
-    "fell_back",
-)
+# What decoding and screening add to a message, be it an order or a published total.
+_ORDER_COLUMNS = ("order_id", "timestamp_text", "amount", "malformed", "event_ms", "fell_back")
+_DECODED_COLUMNS = (*_ORDER_COLUMNS, *TOTAL_COLUMNS)
 
 
 def screen(messages: DataFrame, rules: OrderRules = STRICT) -> DataFrame:
@@ -57,32 +55,53 @@ def screen(messages: DataFrame, rules: OrderRules = STRICT) -> DataFrame:
     return timed.withColumns(verdict).drop("_stated_ms")
 
 
+def screen_totals(messages: DataFrame) -> DataFrame:
+    """Like ``screen``, for the messages of the output topic.
+
+    The ``reason`` is ``malformed``, ``unknown_field`` or ``missing_key``.
+    """
+    status = F.col("status")
+    reason = F.when(status != "ok", status).when(F.col("country").isNull(), "missing_key")
+    return decode_aggregates(messages).withColumn("reason", reason).drop("status")
+
+
 def accepted(screened: DataFrame) -> DataFrame:
-    """The screened messages that count as orders."""
+    """The screened messages that count."""
     return screened.where(F.col("reason").isNull()).drop("reason", "payload")
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    """The other messages as they came in, each with its ``reason``."""
-    return screened.where(F.col("reason").isNotNull()).drop(*_ORDER_COLUMNS)
+def rejected(screened: DataFrame, rules: OrderRules | None = None) -> DataFrame:
+    """The other messages as they came in, each with its ``reason``.
 
+    If the ``rules`` that screened them refuse nothing but a missing country, most messages are
+    ruled out by a text search, which Spark runs before the parser.
+    """
+    if rules is not None and rules.refuse_only_missing_keys:
+        screened = screened.where(~json_text.surely_has_value(F.col("payload"), "country"))
+    return screened.where(F.col("reason").isNotNull()).drop(*_DECODED_COLUMNS)
 
-def slimmed(screened: DataFrame) -> DataFrame:
-    """Drop the texts of accepted orders. For holding rows on to use both sets from one parse."""
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return screened.withColumn("payload", payload).drop("timestamp_text")
 
+def packed(screened: DataFrame, *columns: str | Column) -> DataFrame:
+    """Narrow rows from which ``unpacked`` gives both sets, so that one parse serves two outputs.
 
-def find_rejects(messages: DataFrame, rules: OrderRules = STRICT) -> DataFrame:
-    """``rejected(screen(messages, rules))``, with less parsing where the rules allow."""
-    only_for_country = (
-        rules.on_malformed == "stand_in"
-        and rules.on_bad_time == "ingest_time"
-        and rules.max_lead_ms is None
-    )
-    if only_for_country:
-        messages = messages.where(~json_text.surely_has_value(F.col("payload"), "country"))
-    return rejected(screen(messages, rules))
+    An accepted message keeps only ``columns``. A rejected one is held whole in ``reject``.
+    """
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*rejected(screened).columns))
+    return screened.select(*columns, reject.alias("reject"))
+
+
+@contextmanager
+def unpacked(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Cache ``packed`` rows, and yield the accepted and the rejected ones.
+
+    What a lost executor held is computed again from the source.
+    """
+    is_accepted = F.col("reject").isNull()
+    rows.persist()
+    try:
+        yield rows.where(is_accepted).drop("reject"), rows.where(~is_accepted).select("reject.*")
+    finally:
+        rows.unpersist()
 
 
 def as_records(messages: DataFrame) -> DataFrame:

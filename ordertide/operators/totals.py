@@ -6,18 +6,18 @@ Each task sums its own rows before the shuffle, so a hot country or minute costs
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.config import MINUTES, Windowing
-from ordertide.functions.amounts import finite_or_zero
+from ordertide.functions.amounts import cents, finite_or_zero
 from ordertide.functions.times import HOUR_MS, epoch_ms, floor_to, utc_date
 from ordertide.schemas import STAND_IN_ID
 from ordertide.workspace import materialize
 
-# From here on a double no longer holds cents, or anything near.
-_LARGEST_EXACT_AMOUNT = 1e15
-
 
 def as_orders(
     records: DataFrame,
@@ -50,10 +50,16 @@ def order_count() -> Column:
     return F.count("*").alias("orders")
 
 
-def window_totals(orders: DataFrame, *more: Column, windowing: Windowing = MINUTES) -> DataFrame:
-    """``TOTAL_COLUMNS`` for each country and window with an order, and any ``more`` aggregates."""
+def window_totals(
+    orders: DataFrame, *more: Column, windowing: Windowing = MINUTES, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """``TOTAL_COLUMNS`` for each country and window with an order, and any ``more`` aggregates.
+
+    With ``also_by``, a window has one total for each value of those columns.
+    """
     start = floor_to("event_ms", windowing.size_ms).alias("window_start")
-    totals = orders.groupBy("country", start).agg(F.sum("amount").alias("total_amount"), *more)
+    total = F.sum("amount").alias("total_amount")
+    totals = orders.groupBy("country", start, *also_by).agg(total, *more)
     end = (F.col("window_start") + windowing.size_ms).alias("window_end")
     return totals.select("country", "window_start", end, *totals.columns[2:])
 
@@ -88,14 +94,14 @@ def daily_cents(orders: DataFrame) -> DataFrame:
     Each amount is first taken to the nearest cent, halves away from zero. Amounts that are not
     finite or too large to hold cents are counted in ``skipped_orders``.
     """
-    amount, cents = F.col("amount"), F.col("cents")
-    exact = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, amount.cast("decimal(28,2)"))
+    day, in_cents = utc_date("event_ms").alias("event_date"), F.col("cents")
+    total = F.coalesce(F.sum(in_cents), F.lit(0)) * F.lit(Decimal("0.01"))
     return (
-        orders.select("country", utc_date("event_ms").alias("event_date"), exact.alias("cents"))
+        orders.select("country", day, cents(F.col("amount")).alias("cents"))
         .groupBy("country", "event_date")
         .agg(
-            F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
-            F.count(cents).alias("summed_orders"),
-            F.count_if(cents.isNull()).alias("skipped_orders"),
+            total.cast("decimal(38,2)").alias("total_amount"),
+            F.count(in_cents).alias("summed_orders"),
+            F.count_if(in_cents.isNull()).alias("skipped_orders"),
         )
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs.corrections import LateCorrections, split_by_lateness
-from ordertide.operators.totals import as_orders
+from ordertide.operators.lateness import on_time
+from ordertide.operators.totals import as_orders, closed_and_open_totals, order_count
 from ordertide.plans import sql_views as sql
 from ordertide.reports import lateness
 from ordertide.sources.archive import Archive
@@ -45,6 +46,22 @@ FROM judged
 """
 
 
+def on_time_totals(spark: SparkSession, archive: str) -> DataFrame:
+    """The closed minute totals without any late order: what the exact stream would publish."""
+    orders = on_time(_orders(spark, archive, finite=False))
+    closed, _ = closed_and_open_totals(orders, order_count())
+    return closed
+
+
+ON_TIME_TOTALS_SQL = f"""
+WITH {_JUDGED}
+SELECT country, window_start, window_start + 60000 AS window_end, sum(amount) AS total_amount,
+       count(*) AS orders
+FROM judged WHERE NOT late AND window_start + 65000 <= (SELECT max(event_ms) FROM archived)
+GROUP BY ALL
+"""
+
+
 def window_closings(spark: SparkSession, archive: str) -> DataFrame:
     """Which order closed each minute, and how long after its end the totals came out."""
     return lateness.closings(_orders(spark, archive))

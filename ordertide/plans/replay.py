@@ -50,8 +50,9 @@ checked AS (
 
 def load_order_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each line of the order files that isn't blank, with its number, its time and any fault."""
-    lines = check_lines(number_lines(Archive(spark, archive).read("order_file_lines")))
-    return lines.where(F.col("status") != "blank").select(
+    lines = Archive(spark, archive).read("order_file_lines")
+    numbered = number_lines(check_lines(lines), unchecked=lines)
+    return numbered.where(F.col("status") != "blank").select(
         "line_id", "file_name", "line_no", "status", "time_us"
     )
 
@@ -103,8 +104,11 @@ def _sent(messages: DataFrame, *more: str) -> DataFrame:
 
 def replay_order_files(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the sound order files, shifted to the next full minute and restamped."""
-    topic = ParquetFolder(scratch_folder(spark), REPLAYED_MESSAGE)
-    Replay(Archive(spark, archive).read("order_file_lines"), ZONE).send(topic, FILES_NOW)
+    folder = scratch_folder(spark)
+    topic = ParquetFolder(f"{folder}/orders", REPLAYED_MESSAGE)
+    replay = Replay(Archive(spark, archive).read("order_file_lines"), ZONE)
+    replay.report_refused(f"{folder}/refused_files")
+    replay.send(topic, FILES_NOW)
     return _sent(topic.read(spark))
 
 

@@ -22,23 +22,26 @@ from ordertide.operators.scan import with_preceding
 from ordertide.operators.totals import has_own_id, order_count
 from ordertide.schemas import ORDER, WINDOW_KEY
 
+_NO_TIME = -(2**63)
+
 
 def repeated_ids(records: DataFrame) -> DataFrame:
     """The order ids that totals count more than once, and the amount too much.
 
     ``kind`` is ``conflict`` if the copies differ in country or amount, ``restamped`` if only in
     time, else ``retry``. It is a single aggregation, so an id with a third of all rows is reduced
-    to one row per task before the shuffle.
+    to one row per task before the shuffle. Countries are compared by a 64-bit digest, because the
+    least and greatest of a string would make Spark sort all rows instead of hashing them.
     """
 
     def varies(value: Column) -> Column:
-        some_null = F.count(value).between(1, F.count("*") - 1)
-        return some_null | ~F.min(value).eqNullSafe(F.max(value))
+        return F.min(value) != F.max(value)
 
     amount = F.coalesce("amount", F.lit(0.0))
+    event_us = F.coalesce(F.unix_micros("event_time"), F.lit(_NO_TIME))
     kind = (
-        F.when(varies(F.col("country")) | varies(amount), "conflict")
-        .when(varies(F.col("event_time")), "restamped")
+        F.when(varies(F.xxhash64("country")) | varies(amount), "conflict")
+        .when(varies(event_us), "restamped")
         .otherwise("retry")
     )
     return (

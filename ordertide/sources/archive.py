@@ -17,6 +17,9 @@ from ordertide.workspace import scratch_folder
 # A stream over an archive takes about this much at a time, and saves its progress in between.
 BATCH_BYTES = 2**40
 
+# Rows are stored in any order, so each task may write to every part. Beyond this, shuffle first.
+_MAX_FILES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -44,7 +47,7 @@ class Archive:
 
         Let the job catch up each time. It then reads a part as one micro-batch, so that no message
         overtakes an earlier one. A table that needs just one part is read in place. Otherwise it
-        is copied once, without a shuffle, and the parts are moved into the topic one by one.
+        is copied once, and the parts are moved into the topic one by one.
         """
         schema = ARCHIVE_TABLES[table]
         size = Location(self.spark, self.path(table)).size()
@@ -63,7 +66,10 @@ class Archive:
         waiting, topic = scratch / "waiting", scratch / "topic"
         share = (F.col("arrival_no").cast("double") - float(first)) / float(last - first)
         part = F.least(F.floor(share * parts), F.lit(parts - 1))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(waiting.path)
+        rows = rows.withColumn("part", part)
+        if parts > _MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(waiting.path)
         topic.make_folder()
         for number in sorted(map(int, waiting.values_of("part"))):
             (waiting / f"part={number}").rename_to(topic / f"part={number}")

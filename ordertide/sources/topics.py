@@ -14,6 +14,9 @@ from ordertide.schemas import MESSAGE
 from ordertide.sources.commits import CommitFolder, new_label
 from ordertide.sources.filesystem import Location
 
+# Spark would read each Kafka partition in one task, however much of the topic it holds.
+MESSAGES_PER_TASK = 1_000_000
+
 
 class Topic(Protocol):
     """A log of messages: rows with a ``payload``, an ``ingest_time`` and their place in the log."""
@@ -39,12 +42,14 @@ class KafkaTopic:
     Attributes:
         receipts: a folder that records the labels sent. Spark's Kafka sink has no transactions,
             so a failure in the middle of a write can still deliver some messages twice.
+        max_batch_messages: limits a micro-batch.
     """
 
     bootstrap_servers: str
     name: str
     group_id: str | None = None
     receipts: str | None = None
+    max_batch_messages: int | None = None
 
     connector: ClassVar[str] = "kafka"
 
@@ -53,8 +58,11 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
+            "kafka.group.id": self.group_id,
+            "maxOffsetsPerTrigger": self.max_batch_messages,
         }
-        return options | ({"kafka.group.id": self.group_id} if self.group_id else {})
+        return {name: str(value) for name, value in options.items() if value}
 
     def write_options(self) -> dict[str, str]:
         return {
@@ -173,7 +181,12 @@ def orders_topic(spark: SparkSession, config: JobConfig) -> Topic:
     """The topic that the replay writes and the totals job reads."""
     if config.folder:
         return ParquetFolder(_topic_folder(spark, config.folder, config.orders_topic))
-    return KafkaTopic(config.bootstrap_servers, config.orders_topic, config.group_id)
+    return KafkaTopic(
+        config.bootstrap_servers,
+        config.orders_topic,
+        config.group_id,
+        max_batch_messages=config.max_batch_messages,
+    )
 
 
 def output_topic(spark: SparkSession, config: JobConfig) -> Topic:

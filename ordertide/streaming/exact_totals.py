@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import JobConfig
-from ordertide.operators.lateness import mark_late
-from ordertide.operators.screen import accepted, rejected, screen, slimmed
+from ordertide.operators.lateness import on_time
+from ordertide.operators.screen import packed, screen, unpacked
 from ordertide.operators.totals import is_closed, window_totals
 from ordertide.schemas import WINDOW_KEY
 from ordertide.sources.tables import AppendTable, add_up
 from ordertide.streaming.runner import RunningJob, previous_label
 from ordertide.streaming.totals_job import TotalsJob
-from ordertide.workspace import cached
 
 
 class ExactTotalsJob(TotalsJob):
@@ -31,7 +30,8 @@ class ExactTotalsJob(TotalsJob):
     def start(self) -> RunningJob:
         """Start at the earliest message, or go on where the last run stopped."""
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
-        query = self._start("exact", slimmed(screened).drop("order_id"), self._process)
+        rows = packed(screened, "arrival_no", "country", "event_ms", "amount", "fell_back")
+        query = self._start("exact", rows, self._process)
         return RunningJob(query, watch=lambda: self.progress.record(query))
 
     def closed_windows(self) -> DataFrame:
@@ -40,9 +40,9 @@ class ExactTotalsJob(TotalsJob):
 
     def _process(self, batch: DataFrame, label: str) -> None:
         if not self._windows.commits.has(label):
-            with cached(batch):
-                self.quarantine.append(rejected(batch), label)
-                self._advance(accepted(batch), label)
+            with unpacked(batch) as (orders, rejects):
+                self.quarantine.append(rejects, label)
+                self._advance(orders, label)
         self.publish(self._windows.read([label]).where("closed"), label)
 
     def _advance(self, orders: DataFrame, label: str) -> None:
@@ -50,9 +50,8 @@ class ExactTotalsJob(TotalsJob):
         before_ms = self._windows.commits.notes(previous)["newest_ms"] if previous else None
         newest_ms = orders.agg(F.greatest(F.max("event_ms"), F.lit(before_ms))).first()[0]
 
-        on_time = mark_late(orders, windowing).where(~F.col("late"))
         fallbacks = F.count_if("fell_back").alias("fallback_orders")
-        totals = window_totals(on_time, fallbacks, windowing=windowing)
+        totals = window_totals(on_time(orders, windowing), fallbacks, windowing=windowing)
         totals = totals.where(~is_closed(before_ms, windowing))
         if previous:
             still_open = self._windows.read([previous]).where(~F.col("closed")).drop("closed")

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from ordertide.config import Windowing
 from ordertide.functions.times import MINUTE_MS, floor_to, utc_date
-from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.lookup import join_lookup
-from ordertide.operators.screen import accepted, rejected, screen, slimmed
+from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
 from ordertide.streaming.runner import RunningJob, start_stream
 from ordertide.streaming.windows import closing_hours, closing_totals
-from ordertide.workspace import cached
 
 
 class Feed(ABC):
@@ -88,12 +86,12 @@ class OrderLanding(AppendFeed):
     partition_by = ("event_date",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return slimmed(screen(stream))
+        return packed(screen(stream), "arrival_no", "order_id", "event_ms", "country", "amount")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self.quarantine.append(rejected(batch), label)
-            self.table.append(as_table_rows(accepted(batch)), label)
+        with unpacked(batch) as (orders, rejects):
+            self.quarantine.append(rejects, label)
+            self.table.append(as_table_rows(orders), label)
 
 
 class SlidingTotals(AppendFeed):
@@ -128,12 +126,12 @@ class FileTotals(UpsertFeed):
         super().__init__(spark, folder, add_up(WINDOW_KEY))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return slimmed(screen(stream)).drop("order_id")
+        return packed(screen(stream), "country", "event_ms", "amount")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self.quarantine.append(rejected(batch), label)
-            self.table.upsert(window_totals(accepted(batch), order_count()), label)
+        with unpacked(batch) as (orders, rejects):
+            self.quarantine.append(rejects, label)
+            self.table.upsert(window_totals(orders, order_count()), label)
 
 
 class LiveTotals(UpsertFeed):
@@ -212,15 +210,13 @@ class CurrentTotals(UpsertFeed):
         super().__init__(spark, folder, keep_latest(WINDOW_KEY, "last_offset_no"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        status = F.col("status")
-        reason = F.when(status != "ok", status).when(F.col("country").isNull(), "missing_key")
-        return slimmed(decode_aggregates(stream).withColumn("reason", reason)).drop("status")
+        offset = F.col("offset_no").alias("last_offset_no")
+        return packed(screen_totals(stream), *TOTAL_COLUMNS, offset)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        offset = F.col("offset_no").alias("last_offset_no")
-        with cached(batch):
-            self.quarantine.append(rejected(batch).drop(*TOTAL_COLUMNS), label)
-            self.table.upsert(accepted(batch).select(*TOTAL_COLUMNS, offset), label)
+        with unpacked(batch) as (totals, rejects):
+            self.quarantine.append(rejects, label)
+            self.table.upsert(totals, label)
 
 
 class MessageQuality(UpsertFeed):

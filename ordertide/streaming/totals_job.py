@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.config import JobConfig
 from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
-from ordertide.operators.screen import accepted, find_rejects, screen
+from ordertide.operators.screen import accepted, rejected, screen
 from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
@@ -38,9 +38,9 @@ class TotalsJob:
         A stream that aggregates has only its aggregates to give to a sink, so the quarantine is
         filled by a second stream on the same topic.
         """
-        messages, rules = self.orders.read_stream(self.spark), self.config.rules
-        closed = closing_totals(accepted(screen(messages, rules)), self.config.windowing)
-        rejects = find_rejects(messages, rules)
+        screened = screen(self.orders.read_stream(self.spark), self.config.rules)
+        closed = closing_totals(accepted(screened), self.config.windowing)
+        rejects = rejected(screened, self.config.rules)
         totals = self._start("totals", closed, self.publish)
         try:
             quarantine = self._start("quarantine", rejects, self.quarantine.append)

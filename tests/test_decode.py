@@ -11,7 +11,6 @@ from ordertide.operators.decode import decode_aggregates, decode_orders
 from ordertide.operators.screen import (
     accepted,
     as_records,
-    find_rejects,
     recover_bad_timestamps,
     rejected,
     screen,
@@ -144,8 +143,9 @@ def test_fail_rule_ends_the_run_only_on_a_malformed_message(spark):
 
 @pytest.mark.parametrize("rules", [LENIENT, GUARDED])
 def test_finding_rejects_alone_misses_none(spark, rules):
-    rows = messages(spark, [*order_texts(10_000, seed=7), None, '{} "country":"US"}'])
-    assert_rows(find_rejects(rows, rules), rejected(screen(rows, rules)).collect())
+    payloads = [*order_texts(10_000, seed=7), None, '{} "country":"US"}']
+    screened = screen(messages(spark, payloads), rules)
+    assert_rows(rejected(screened, rules), rejected(screened).collect())
 
 
 def test_bad_timestamps_are_recovered_from_text_or_arrival(spark):

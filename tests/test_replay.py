@@ -99,7 +99,9 @@ def test_bad_and_empty_files_are_refused_whole_and_reported(spark, tmp_path):
     for name, text in files.items():
         (folder / name).write_text(text)
     replay = Replay(read_lines(spark, [str(folder)]), "+03:00", list_files(spark, [str(folder)]))
-    refused = replay.refused_files().select(F.substring_index("file_name", "/", -1), "verdict")
+    replay.report_refused(str(tmp_path / "refused"))
+    report = spark.read.parquet(str(tmp_path / "refused"))
+    refused = report.select(F.substring_index("file_name", "/", -1), "verdict")
     assert_rows(refused, [("bad", "bad"), ("blank", "empty"), ("nothing", "empty")])
 
     topic = ParquetFolder(str(tmp_path / "orders"))
