@@ -23,12 +23,12 @@ from ordertide.schemas import ARCHIVE_TABLES
 from ordertide.session import get_session
 from ordertide.sources.order_files import list_files, read_lines
 from ordertide.sources.topics import (
+    PEEK_COUNT,
     JsonLinesFolder,
     KafkaTopic,
     ParquetFolder,
     Topic,
     orders_topic,
-    peek,
 )
 from ordertide.streaming import feeds
 from ordertide.streaming.exact_totals import ExactTotalsJob
@@ -125,7 +125,7 @@ def _flow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _peek(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the first messages of the orders topic."""
-    return peek(orders_topic(spark, job_config(spark, args)).read(spark), args.rows)
+    return orders_topic(spark, job_config(spark, args)).peek(spark, args.rows)
 
 
 def _published(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -231,7 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     totals.add_argument("--exact", action="store_true", help="drop every late order")
     add("replay", _replay, _add_replay_options, _add_job_options)
     add("flow", _flow, _add_replay_options, _add_job_options)
-    add("peek", _peek, _add_job_options, rows=6)
+    add("peek", _peek, _add_job_options, rows=PEEK_COUNT)
     add("published", _published, _add_job_options)
     add("progress", _progress, _add_job_options)
     add("drain", _drain, _add_job_options)

@@ -63,6 +63,7 @@ class OrderRules:
 
 
 MINUTES = Windowing()
+DAYS = Windowing(size_ms=86_400_000)
 
 STRICT = OrderRules()
 GUARDED = OrderRules(max_lead_ms=60_000)

@@ -74,7 +74,8 @@ def declared_tokens(text: Column, schema: StructType) -> Column:
         again = F.from_json(_marked(text), texts, _STRICT)
         return F.when(is_object(first) & reduce(operator.or_, doubts), again).otherwise(first)
 
-    return let(F.from_json(text, texts, _STRICT), settled)
+    # The parser would refuse a cut-off text too, but by an exception, which is slow.
+    return F.when(text.contains("}"), let(F.from_json(text, texts, _STRICT), settled))
 
 
 def is_object(tokens: Column) -> Column:

@@ -18,7 +18,7 @@ _BYTES_PER_FIELD = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a materialized table of strings and fixed-size values against the limit."""
+    """Measure a table of strings and fixed-size values against the limit. This computes it."""
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, StringType):
@@ -28,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it is measured to fit."""
+    """Mark a stored or materialized table for broadcast if it is measured to fit."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ordertide.config import MINUTES, Windowing
 from ordertide.functions.amounts import cents, finite_or_zero
-from ordertide.functions.times import HOUR_MS, epoch_ms, floor_to, utc_date
+from ordertide.functions.times import HOUR_MS, epoch_ms, floor_to
+from ordertide.operators.lookup import fits_broadcast
 from ordertide.schemas import STAND_IN_ID
 from ordertide.workspace import materialize
 
@@ -88,20 +89,36 @@ def hourly_totals(orders: DataFrame, *more: Column) -> DataFrame:
     return orders.groupBy("country", hour).agg(F.sum("amount").alias("total_amount"), *more)
 
 
-def daily_cents(orders: DataFrame) -> DataFrame:
-    """Totals per country and UTC day in decimal cents, so the order of adding changes no digit.
+def cent_totals(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
+    """Like ``window_totals``, but in decimal cents, so the order of adding changes no digit.
 
     Each amount is first taken to the nearest cent, halves away from zero. Amounts that are not
     finite or too large to hold cents are counted in ``skipped_orders``.
     """
-    day, in_cents = utc_date("event_ms").alias("event_date"), F.col("cents")
-    total = F.coalesce(F.sum(in_cents), F.lit(0)) * F.lit(Decimal("0.01"))
-    return (
-        orders.select("country", day, cents(F.col("amount")).alias("cents"))
-        .groupBy("country", "event_date")
-        .agg(
-            total.cast("decimal(38,2)").alias("total_amount"),
-            F.count(in_cents).alias("summed_orders"),
-            F.count_if(in_cents.isNull()).alias("skipped_orders"),
-        )
+    amount = F.col("amount")
+    totals = window_totals(
+        orders.withColumn("amount", cents(amount)),
+        F.count(amount).alias("summed_orders"),
+        F.count_if(amount.isNull()).alias("skipped_orders"),
+        windowing=windowing,
     )
+    total = F.coalesce("total_amount", F.lit(0)) * F.lit(Decimal("0.01"))
+    return totals.withColumn("total_amount", total.cast("decimal(38,2)"))
+
+
+def looked_up_totals(
+    orders: DataFrame, countries: DataFrame, windowing: Windowing = MINUTES
+) -> DataFrame:
+    """``window_totals`` of orders whose ``country`` is only a key, such as a customer's.
+
+    ``countries`` has one row per ``key``, with its ``country``. Orders without one are skipped.
+    If it is too large to broadcast, the orders are first summed per key and window, so that the
+    busiest key brings the join one row per window.
+    """
+    if fits_broadcast(countries):
+        countries = F.broadcast(countries)
+    else:
+        sums = window_totals(orders, windowing=windowing)
+        orders = sums.withColumnsRenamed({"window_start": "event_ms", "total_amount": "amount"})
+    keyed = orders.select(F.col("country").alias("key"), "event_ms", "amount")
+    return window_totals(keyed.join(countries, "key"), windowing=windowing)

@@ -15,13 +15,13 @@ from ordertide.plans import sql_views as sql
 from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.archive import Archive
 from ordertide.sources.tables import AppendTable
-from ordertide.sources.topics import ParquetFolder, peek
+from ordertide.sources.topics import ParquetFolder
 from ordertide.workspace import scratch_folder
 
 
 def peek_orders(spark: SparkSession, archive: str) -> DataFrame:
     """The first six messages of the orders topic, undecoded."""
-    first = peek(Archive(spark, archive).read("order_messages"))
+    first = ParquetFolder(Archive(spark, archive).path("order_messages")).peek(spark)
     return first.select("arrival_no", "partition_no", "offset_no", "payload")
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.config import Windowing
-from ordertide.functions.times import DAY_MS
+from ordertide.config import DAYS, Windowing
+from ordertide.functions.times import utc_date
 from ordertide.jobs.backfill import backfill_totals
 from ordertide.jobs.corrections import StoredTotals
 from ordertide.jobs.rollup import roll_up
 from ordertide.operators.totals import (
     as_orders,
+    cent_totals,
     closed_and_open_totals,
-    daily_cents,
+    looked_up_totals,
     window_totals,
 )
 from ordertide.plans import sql_views as sql
@@ -36,7 +37,9 @@ FROM archived GROUP BY ALL
 
 def daily_totals_decimal(spark: SparkSession, archive: str) -> DataFrame:
     """Daily totals per country in exact cents, for accounting."""
-    return daily_cents(as_orders(Archive(spark, archive).read("order_records")))
+    totals = cent_totals(as_orders(Archive(spark, archive).read("order_records")), DAYS)
+    event_date = utc_date("window_start").alias("event_date")
+    return totals.select("country", event_date, "total_amount", "summed_orders", "skipped_orders")
 
 
 DAILY_TOTALS_DECIMAL_SQL = f"""
@@ -73,21 +76,15 @@ FROM timed WHERE window_start + 65000 <= (SELECT max(event_ms) FROM timed) GROUP
 
 
 def nation_daily_totals(spark: SparkSession, archive: str) -> DataFrame:
-    """Daily totals of warehouse orders, whose country is that of their customer.
-
-    The orders are summed per customer and day before the join, so the busiest customer brings it
-    one row per day.
-    """
+    """Daily totals of warehouse orders, whose country is that of their customer."""
     tables = Archive(spark, archive)
     orders = as_orders(tables.read("orders"), "o_custkey", "o_orderdate", "o_totalprice")
-    per_customer = window_totals(orders, windowing=Windowing(size_ms=DAY_MS))
-    return (
-        per_customer.withColumnRenamed("country", "c_custkey")
-        .join(tables.read("customer"), "c_custkey")
+    countries = (
+        tables.read("customer")
         .join(tables.read("nation"), F.col("c_nationkey") == F.col("n_nationkey"))
-        .groupBy(F.col("n_name").alias("country"), "window_start", "window_end")
-        .agg(F.sum("total_amount").alias("total_amount"))
+        .select(F.col("c_custkey").alias("key"), F.col("n_name").alias("country"))
     )
+    return looked_up_totals(orders, countries, DAYS)
 
 
 NATION_DAILY_TOTALS_SQL = f"""

@@ -17,6 +17,8 @@ from ordertide.sources.filesystem import Location
 # Spark would read each Kafka partition in one task, however much of the topic it holds.
 MESSAGES_PER_TASK = 1_000_000
 
+PEEK_COUNT = 6
+
 
 class Topic(Protocol):
     """A log of messages: rows with a ``payload``, an ``ingest_time`` and their place in the log."""
@@ -27,6 +29,9 @@ class Topic(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream."""
 
+    def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
+        """The first messages, undecoded, without reading all the others."""
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         """Send messages, unless those with this label were sent before. True if it sent."""
 
@@ -40,6 +45,8 @@ class KafkaTopic:
     the broker's.
 
     Attributes:
+        group_id: names the job to the brokers. Spark keeps its offsets in the checkpoint and
+            assigns partitions itself, so several streams may share it.
         receipts: a folder that records the labels sent. Spark's Kafka sink has no transactions,
             so a failure in the middle of a write can still deliver some messages twice.
         max_batch_messages: limits a micro-batch.
@@ -88,6 +95,10 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)
 
+    def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
+        """Like Kafka's console consumer, this takes the start of whichever partition is first."""
+        return self.read(spark).limit(count)
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         writer = values.write.format(self.connector).options(**self.write_options()).mode("append")
@@ -133,6 +144,14 @@ class ParquetFolder:
         reader, path = _stream_files(spark, self.path, self.max_batch_bytes)
         return reader.schema(self.schema).parquet(path)
 
+    def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
+        """Finds the last of them by its ``arrival_no`` alone, so that few payloads are read."""
+        messages = self.read(spark)
+        first = messages.select("arrival_no").orderBy("arrival_no").limit(count)
+        last = first.agg(F.max("arrival_no")).first()[0]
+        early = messages.where(F.col("arrival_no") <= last)
+        return early.orderBy("arrival_no", "partition_no", "offset_no").limit(count)
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         commits = CommitFolder(messages.sparkSession, self.path)
         return commits.commit(label or new_label(), messages.write.parquet)
@@ -164,6 +183,10 @@ class JsonLinesFolder:
         reader, path = _stream_files(spark, self.path, self.max_batch_bytes)
         return self._messages(reader.text(path, lineSep="\n"))
 
+    def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
+        """Files have no order among themselves, so this takes the start of any of them."""
+        return self.read(spark).limit(count)
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         commits = CommitFolder(messages.sparkSession, self.path)
         return commits.commit(label or new_label(), messages.select("payload").write.text)
@@ -195,8 +218,3 @@ def output_topic(spark: SparkSession, config: JobConfig) -> Topic:
         return JsonLinesFolder(_topic_folder(spark, config.folder, config.output_topic))
     receipts = f"{config.state_dir}/receipts"
     return KafkaTopic(config.bootstrap_servers, config.output_topic, receipts=receipts)
-
-
-def peek(messages: DataFrame, count: int = 6) -> DataFrame:
-    """The first messages of a topic, undecoded. Each task keeps only its own first few."""
-    return messages.orderBy("arrival_no", "partition_no", "offset_no").limit(count)

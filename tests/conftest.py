@@ -19,10 +19,13 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with an odd offset and daylight saving, which no result may depend on."""
+    """A session that retries a failed task, as a cluster does.
+
+    Its zone has an odd offset and daylight saving, which no result may depend on.
+    """
     session = get_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -193,7 +193,8 @@ def test_forecast_beats_repeating_the_day_before(spark, realistic_archive):
     test_day, totals = max(days) - 1, Counter()
     for row in filter(is_finite, orders):
         totals[row["country"], row["event_ms"] // HOUR_MS * HOUR_MS] += row["amount"]
-    known = {row["country"] for row in orders if min(days) <= row["event_ms"] // DAY_MS < test_day}
+    training_days = range(min(days), test_day)
+    known = {row["country"] for row in orders if row["event_ms"] // DAY_MS in training_days}
     cells = [(key, test_day * DAY_MS + hour * HOUR_MS) for key in known for hour in range(24)]
 
     rows = plans.forecast_hourly_totals(spark, realistic_archive).collect()

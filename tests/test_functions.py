@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions import amounts, times
-from ordertide.operators.totals import as_orders, daily_cents, window_totals
+from ordertide.operators.totals import as_orders, cent_totals, window_totals
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.made_up import TEN_MS, TIMES, frame
@@ -85,9 +85,10 @@ def test_cents_follow_the_shortest_decimal_form(spark):
     chance = random.Random(1)
     values = [1.005, -1.005, 2.675, 0.004999, 1e-300, 999999999999999.9]
     values += [round(chance.uniform(-1, 1) * 10 ** chance.uniform(0, 15), 3) for _ in range(4000)]
+    values += [round(value, 2) for value in values]
     rows = [(repr(value), 0, value) for value in {*values, 1e15, math.nan, -math.inf}]
-    days = daily_cents(frame(spark, rows, "country STRING, event_ms BIGINT, amount DOUBLE"))
-    got = {row.country: (row.total_amount, row.skipped_orders) for row in days.collect()}
+    totals = cent_totals(frame(spark, rows, "country STRING, event_ms BIGINT, amount DOUBLE"))
+    got = {row.country: (row.total_amount, row.skipped_orders) for row in totals.collect()}
     assert got == {
         text: (Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP), 0)
         if abs(value) < 1e15

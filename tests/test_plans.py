@@ -1,6 +1,8 @@
 """Every plan against its SQL, on generated, awkward and empty archives."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -25,7 +27,8 @@ def test_plan_matches_its_sql(spark, request, archive, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["late_loss_by_day", "partition_watermark_lateness", "replay_to_totals"]
+    "name",
+    ["late_loss_by_day", "partition_watermark_lateness", "replay_to_totals", "nation_daily_totals"],
 )
 def test_plan_gives_the_same_without_any_broadcast(spark, configure, awkward_archive, name):
     configure(BROADCAST_LIMIT, -1)
@@ -33,6 +36,21 @@ def test_plan_gives_the_same_without_any_broadcast(spark, configure, awkward_arc
     assert_matches_sql(PLANS[name](spark, awkward_archive), STATEMENTS[name], awkward_archive)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["decode_orders", "decode_aggregates", "load_order_lines", "payload_field_profile"]
+    + ["daily_totals_decimal", "topic_offset_audit"],
+)
+def test_plan_gives_the_same_without_ansi_mode(spark, configure, awkward_archive, name):
+    configure("spark.sql.ansi.enabled", "false")
+    assert_matches_sql(PLANS[name](spark, awkward_archive), STATEMENTS[name], awkward_archive)
+
+
+def test_every_plan_is_described_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(PLANS)
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in REPLAYS])
 def test_plan_copes_with_empty_tables(spark, empty_archive, name):
     rows = PLANS[name](spark, empty_archive).collect()
