@@ -73,6 +73,7 @@ def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
         rules=replace(RULES[args.rules], **overrides),
         trigger_seconds=_trigger(args),
         max_batch_messages=args.max_batch_messages,
+        state_partitions=args.state_partitions,
     )
 
 
@@ -119,8 +120,10 @@ def _flow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replay order files, total them, and show the output topic."""
     replay, config = _checked_files(spark, args), job_config(spark, args)
     if args.at_once:
-        return replay_and_total(replay, config, args.at_once)
-    return replay_and_total_live(replay, config, Pace(args.speed))
+        totals = replay_and_total(replay, config, args.at_once)
+    else:
+        totals = replay_and_total_live(replay, config, Pace(args.speed))
+    return totals.orderBy("window_start", "country")
 
 
 def _peek(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -190,11 +193,13 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(f"--{name}", dest=field, default=default, help=f"default: {default}")
     parser.add_argument("--folder", help="keep the topics in this folder instead of on Kafka")
     parser.add_argument("--state-dir", help="default: <folder or spark.checkpoint.dir>/<group.id>")
+    parser.add_argument("--state-partitions", type=int, help="default: at most one per core")
     parser.add_argument("--window-ms", type=int, default=defaults.windowing.size_ms)
     parser.add_argument("--delay-ms", type=int, default=defaults.windowing.delay_ms)
     parser.add_argument("--rules", choices=RULES, default="lenient", help="for unusable messages")
     for name, choices in RULE_CHOICES.items():
-        parser.add_argument(f"--{name.replace('_', '-')}", choices=choices, help="overrides --rules")
+        option = f"--{name.replace('_', '-')}"
+        parser.add_argument(option, choices=choices, help="overrides --rules")
     parser.add_argument("--max-lead-ms", type=int, help="overrides --rules")
     _add_trigger_options(parser)
 

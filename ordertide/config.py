@@ -85,6 +85,8 @@ class JobConfig:
             there and end.
         max_batch_messages: the most messages that a micro-batch takes from Kafka, so that a job
             which starts on a long topic saves its progress on the way. None takes all.
+        state_partitions: how many tasks share the open windows; fixed at the first start. By
+            default there is at most one per core.
     """
 
     state_dir: str
@@ -97,3 +99,4 @@ class JobConfig:
     rules: OrderRules = LENIENT
     trigger_seconds: float | None = None
     max_batch_messages: int | None = None
+    state_partitions: int | None = None

@@ -36,7 +36,7 @@ class LateCorrections:
         self._log = AppendTable(spark, f"{folder}/corrections")
 
     def load(self, orders: DataFrame, label: str) -> None:
-        """Store the on-time totals and the late orders of one sequence of orders, once per label."""
+        """Store the on-time totals and the late orders of one sequence, once per label."""
         marked = mark_late(orders, self.windowing)
         on_time = window_totals(marked.where(~F.col("late")), windowing=self.windowing)
         self.totals.upsert(on_time.select(*WINDOW, "total_amount"), f"on-time-{label}")

@@ -67,13 +67,14 @@ def rhythm_clusters(orders: DataFrame, clusters: int = 4, min_orders: int = 24)
     Clusters are numbered in the order of their first country.
     """
     profiles = materialize(daily_profiles(orders, min_orders))
+    first = F.min("country").alias("first")
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("centre")
     farthest = F.max(F.struct("distance", "country", "profile")).alias("farthest")
 
     centres = [_wave(24 * number / clusters) for number in range(clusters)]
     for _ in range(_MAX_PASSES):
         assigned = _assign(profiles, centres)
-        summary = assigned.groupBy("cluster_no").agg(F.min("country").alias("first"), mean, farthest)
+        summary = assigned.groupBy("cluster_no").agg(first, mean, farthest)
         groups = sorted(summary.collect(), key=lambda group: group.first)
         moved = [group.centre for group in groups]
         outlier = max((group.farthest for group in groups), default=None)

@@ -55,12 +55,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     text, plain, members = F.col("line_text"), F.col("_plain"), F.col("_members")
     is_plain, is_blank = plain.isNotNull(), text.rlike(rf"^{json_text.SPACE}\z")
+    timestamp = F.coalesce(plain["timestamp"], json_text.last_member(members, "timestamp"))
     parsed = (
         plain_json.with_plain_record(lines, "_plain", text, ORDER)
         .withColumn("_members", F.when(~is_plain & ~is_blank, json_text.sole_object(text)))
-        .withColumn(
-            "_timestamp", F.coalesce(plain["timestamp"], json_text.last_member(members, "timestamp"))
-        )
+        .withColumn("_timestamp", timestamp)
     )
     time_us = F.col("time_us")
     has_id = is_plain | F.map_contains_key(members, "order_id")

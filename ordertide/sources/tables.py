@@ -107,25 +107,32 @@ class KeyedTable:
 
     An upsert stores only its changes, and reading resolves them with the rows they affect.
     Rewriting the affected files instead would rewrite nearly all of a table keyed by order id
-    with every micro-batch. Once the changes outweigh the rows they apply to, they are folded into
-    a new ``generation=<n>`` folder, which keeps the total work linear. Older generations are no
-    longer read and may be retired.
+    with every micro-batch. Once the changes outweigh the rows they apply to, or are too many to
+    read quickly, they are folded into a new ``generation=<n>`` folder. The files of older
+    generations are no longer read; their folder names still tell which upserts were made.
 
     Args:
         resolve: reduces rows to one per key, in whatever order and grouping they are given:
             ``keep_latest`` or ``add_up``.
         compact_every: consider a new generation after this many upserts.
+        max_changes: start one after about this many, however small they are.
     """
 
     _BASE = "base"
 
     def __init__(
-        self, spark: SparkSession, path: str, resolve: Resolve, compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        resolve: Resolve,
+        compact_every: int = 16,
+        max_changes: int = 1024,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, path)
         self.resolve = resolve
         self.compact_every = compact_every
+        self.max_changes = max_changes
 
     def _generation(self, number: int) -> AppendTable:
         return AppendTable(self.spark, f"{self.root.path}/generation={number}")
@@ -149,10 +156,11 @@ class KeyedTable:
         return True
 
     def _is_due(self, commits: CommitFolder) -> bool:
-        if len(commits.labels()) % self.compact_every:
+        changes = len(commits.labels())
+        if changes % self.compact_every:
             return False
         base_bytes = commits.location(self._BASE).size() if commits.has(self._BASE) else 0
-        return commits.root.size() >= 2 * base_bytes
+        return changes >= self.max_changes or commits.root.size() >= 2 * base_bytes
 
     def compact(self) -> None:
         """Start a new generation that holds exactly one row per key."""

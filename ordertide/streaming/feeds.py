@@ -18,7 +18,7 @@ from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
-from ordertide.streaming.runner import RunningJob, start_stream
+from ordertide.streaming.runner import RunningJob, default_state_partitions, start_stream
 from ordertide.streaming.windows import closing_hours, closing_totals
 
 
@@ -27,6 +27,9 @@ class Feed(ABC):
 
     table: AppendTable | KeyedTable
 
+    # Whether ``prepare`` aggregates, and so keeps state in the stream.
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
@@ -41,9 +44,9 @@ class Feed(ABC):
 
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
         """Start at the beginning of the stream, or go on where the last run stopped."""
-        checkpoint = f"{self.folder}/checkpoint"
-        query = start_stream(self.prepare(stream), self.store, checkpoint, trigger_seconds)
-        return RunningJob(query)
+        rows, checkpoint = self.prepare(stream), f"{self.folder}/checkpoint"
+        partitions = default_state_partitions(stream.sparkSession) if self.stateful else None
+        return RunningJob(start_stream(rows, self.store, checkpoint, trigger_seconds, partitions))
 
     def read(self) -> DataFrame:
         """The table as of now."""
@@ -97,6 +100,8 @@ class OrderLanding(AppendFeed):
 class SlidingTotals(AppendFeed):
     """Order records into overlapping windows: by default, every minute the last five minutes."""
 
+    stateful = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -115,6 +120,8 @@ class SlidingTotals(AppendFeed):
 class HourlyPeaks(AppendFeed):
     """Order records into closed hours, each with its total and its busiest minute."""
 
+    stateful = True
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return closing_hours(as_orders(stream, finite=True))
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Stores a micro-batch under a label. Returns False if that had been done before.
 Sink = Callable[[DataFrame, str], bool | None]
 
 _POLL_SECONDS = 5
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _batch_label(query_id: str, batch_id: int) -> str:
@@ -24,14 +26,39 @@ def previous_label(label: str) -> str | None:
     return _batch_label(query_id, int(batch_id) - 1) if int(batch_id) else None
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """At most one per core.
+
+    Every micro-batch writes files for each partition of a stream's state, however empty, and
+    adaptive execution can't merge them. The state of a window sum is small, so more only cost time.
+    """
+    return min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so these need to last only so long."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def start_stream(
-    rows: DataFrame, sink: Sink, checkpoint: str, trigger_seconds: float | None = None
+    rows: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``sink``, with a label that makes its writes happen once.
 
     A batch that is done again after a failure holds the same rows and gets the same label. The
     label includes the checkpoint's identity, so a fresh start is never taken for such a repeat.
-    Without ``trigger_seconds`` the stream reads what is there and ends.
+    Without ``trigger_seconds`` the stream reads what is there and ends. ``state_partitions``
+    counts only at the first start; after that the checkpoint's number holds.
     """
     query_id: Future[str] = Future()
 
@@ -45,7 +72,8 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
-    query = writer.outputMode("append").start()
+    with _shuffle_partitions(rows.sparkSession, state_partitions):
+        query = writer.outputMode("append").start()
     query_id.set_result(str(query.id))
     return query
 

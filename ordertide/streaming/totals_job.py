@@ -14,7 +14,7 @@ from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
 from ordertide.streaming.progress import ProgressLog
-from ordertide.streaming.runner import RunningJob, Sink, start_stream
+from ordertide.streaming.runner import RunningJob, Sink, default_state_partitions, start_stream
 from ordertide.streaming.windows import closing_totals
 
 
@@ -41,7 +41,8 @@ class TotalsJob:
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
         closed = closing_totals(accepted(screened), self.config.windowing)
         rejects = rejected(screened, self.config.rules)
-        totals = self._start("totals", closed, self.publish)
+        partitions = self.config.state_partitions or default_state_partitions(self.spark)
+        totals = self._start("totals", closed, self.publish, partitions)
         try:
             quarantine = self._start("quarantine", rejects, self.quarantine.append)
         except BaseException:
@@ -49,9 +50,11 @@ class TotalsJob:
             raise
         return RunningJob(totals, quarantine, watch=lambda: self.progress.record(totals))
 
-    def _start(self, name: str, rows: DataFrame, sink: Sink) -> StreamingQuery:
+    def _start(
+        self, name: str, rows: DataFrame, sink: Sink, state_partitions: int | None = None
+    ) -> StreamingQuery:
         checkpoint = f"{self.config.state_dir}/checkpoints/{name}"
-        return start_stream(rows, sink, checkpoint, self.config.trigger_seconds)
+        return start_stream(rows, sink, checkpoint, self.config.trigger_seconds, state_partitions)
 
     def publish(self, totals: DataFrame, label: str) -> bool:
         """Send window totals to the output topic, once per label."""

@@ -41,9 +41,8 @@ def test_second_merge_of_late_orders_adds_nothing(spark, tmp_path):
     for _ in range(2):
         job = LateCorrections(spark, str(tmp_path))
         job.load(frame(spark, WITH_LATE_ONES, ORDERS), "monday")
-        assert_rows(
-            job.merge("monday"), [("US", 0, "update", 1.0, 5.0, 1), ("DE", 0, "insert", None, 8.0, 1)]
-        )
+        corrections = [("US", 0, "update", 1.0, 5.0, 1), ("DE", 0, "insert", None, 8.0, 1)]
+        assert_rows(job.merge("monday"), corrections)
     assert_rows(job.totals.read(), [("US", 0, 5.0), ("US", 60_000, 2.0), ("DE", 0, 8.0)])
 
 

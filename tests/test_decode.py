@@ -119,7 +119,8 @@ SCREENED = (
         (UTC_ONLY, [10_000, 0, 0, "missing_key", 0, 60_000, 60_001]),
         (
             GUARDED,
-            [10_000, 20_000, "bad_timestamp", "missing_key", "malformed", 60_000, "future_timestamp"],
+            [10_000, 20_000, "bad_timestamp", "missing_key", "malformed", 60_000]
+            + ["future_timestamp"],
         ),
     ],
 )

@@ -54,7 +54,8 @@ def test_replay_starts_at_the_next_full_minute(seconds):
 
 
 def test_overdue_order_goes_out_at_once(spark):
-    rows = [*enumerate(at(seconds - 9999) for seconds in SPACING), (7, None), (8, brute_force.EPOCH)]
+    rows = [*enumerate(at(seconds - 9999) for seconds in SPACING)]
+    rows += [(7, None), (8, brute_force.EPOCH)]
     records = frame(spark, rows, "arrival_no BIGINT, event_time TIMESTAMP")
     schedule = schedule_archive(records, now=at(0)).orderBy("arrival_no").collect()
     start_us = brute_force.micros(at(60))

@@ -66,6 +66,18 @@ def test_compaction_keeps_the_rows_and_remembers_the_labels(spark, tmp_path):
     assert_rows(table.read(), [("a", 10), (None, 5)])
 
 
+def test_many_small_changes_to_a_large_table_are_compacted_too(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), add_up(["key"]), compact_every=2, max_changes=4)
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) AS key", "1L AS count"))
+    table.compact()
+    generations = []
+    for _ in range(3):
+        table.upsert(frame(spark, [("a", 1)], COUNTS))
+        generations.append(len(list(tmp_path.glob("generation=*"))))
+    assert generations == [2, 2, 3]
+    assert_rows(table.read().agg(F.count("*"), F.sum("count")), [(50_001, 50_003)])
+
+
 def test_compaction_that_broke_off_is_ignored(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), add_up(["key"]))
     rows = frame(spark, [("a", 1)], COUNTS)
@@ -79,7 +91,8 @@ def test_compaction_that_broke_off_is_ignored(spark, tmp_path):
 
 def test_daily_table_replaces_only_the_days_written(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path))
-    for rows in ([("2025-06-08", 1), ("2025-06-09", 2), ("2025-06-09", 3)], [("2025-06-09", 4)], []):
+    two_days = [("2025-06-08", 1), ("2025-06-09", 2), ("2025-06-09", 3)]
+    for rows in (two_days, [("2025-06-09", 4)], []):
         days = frame(spark, rows, COUNTS)
         table.replace_days(days.select(F.col("key").cast("date").alias("event_date"), "count"))
     assert_rows(table.read(), [(date(2025, 6, 8), 1), (date(2025, 6, 9), 4)])

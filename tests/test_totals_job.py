@@ -111,6 +111,15 @@ def test_new_state_folder_starts_again_from_the_earliest_message(spark, tmp_path
     assert rig.totals() == [("US", 0, 1.0)] * 2
 
 
+@pytest.mark.parametrize("wanted", [None, 3])
+def test_state_has_few_partitions_whatever_the_session_says(spark, configure, tmp_path, wanted):
+    configure("spark.sql.shuffle.partitions", 2000)
+    Rig(spark, tmp_path, state_partitions=wanted).deliver(order_json(10))
+    partitions = list((tmp_path / "state/checkpoints/totals/state/0").glob("[0-9]*"))
+    assert len(partitions) == (wanted or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_fail_rule_stops_the_whole_job(spark, tmp_path):
     rig = Rig(spark, tmp_path, rules=OrderRules(on_malformed="fail"), trigger_seconds=0.1)
     with pytest.raises(StreamingQueryException, match="Malformed order message"):
