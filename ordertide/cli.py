@@ -11,17 +11,25 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.config import GUARDED, LENIENT, RULE_CHOICES, STRICT, UTC_ONLY, JobConfig, Windowing
+from ordertide.config import (
+    GUARDED,
+    LENIENT,
+    RULE_CHOICES,
+    STRICT,
+    TIME_FORMATS,
+    UTC_ONLY,
+    JobConfig,
+    Windowing,
+)
 from ordertide.jobs.backfill import backfill_totals
 from ordertide.jobs.corrections import redrive
 from ordertide.jobs.drain import drain
 from ordertide.jobs.replay import Pace, Replay, replay_and_total, replay_and_total_live
 from ordertide.operators.replay import NothingToReplay
 from ordertide.operators.screen import as_records
-from ordertide.plans.catalog import PLANS
+from ordertide.plans.catalog import PLANS, takes_output_dir
 from ordertide.schemas import ARCHIVE_TABLES
 from ordertide.session import get_session
-from ordertide.sources.order_files import list_files, read_lines
 from ordertide.sources.topics import (
     PEEK_COUNT,
     JsonLinesFolder,
@@ -77,15 +85,19 @@ def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
     )
 
 
+def _job(spark: SparkSession, args: Arguments) -> TotalsJob:
+    job_class = ExactTotalsJob if args.exact else TotalsJob
+    return job_class(spark, job_config(spark, args))
+
+
 def _totals(spark: SparkSession, args: Arguments) -> None:
     """Stream the orders topic and publish a total for each country and closed window."""
-    job_class = ExactTotalsJob if args.exact else TotalsJob
-    job_class(spark, job_config(spark, args)).start().wait()
+    _job(spark, args).start().wait()
 
 
 def _drain(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Publish the last windows, once the totals job has caught up and ended for good."""
-    return drain(TotalsJob(spark, job_config(spark, args)))
+    """Publish the last windows, once the totals job has been stopped for good."""
+    return drain(_job(spark, args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -97,7 +109,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _checked_files(spark: SparkSession, args: Arguments) -> Replay:
     zone = args.zone or spark.conf.get("spark.sql.session.timeZone")
-    replay = Replay(read_lines(spark, args.files), zone, list_files(spark, args.files))
+    replay = Replay.from_files(spark, args.files, zone, args.file_times)
     refused = replay.refused_files()
     if not refused.isEmpty():
         report = f"{job_config(spark, args).state_dir}/refused_files"
@@ -139,7 +151,7 @@ def _published(spark: SparkSession, args: Arguments) -> DataFrame:
 def _progress(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the latest micro-batches of the totals job."""
     job = TotalsJob(spark, job_config(spark, args))
-    return job.progress.report(job.orders.read(spark).count()).orderBy("batch_no", ascending=False)
+    return job.progress_report().orderBy("batch_no", ascending=False)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
@@ -168,10 +180,16 @@ def _redrive(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _plan(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a job or report over an archive."""
-    result = PLANS[args.name](spark, args.archive)
-    if args.output is None:
+    plan = PLANS[args.name]
+    if args.output_dir is None:
+        result = plan(spark, args.archive)
+    elif takes_output_dir(plan):
+        result = plan(spark, args.archive, args.output_dir)
+    else:
+        raise SystemExit(f"{args.name} keeps no tables. Use --result to save its rows.")
+    if args.result is None:
         return result
-    result.write.parquet(args.output)
+    result.write.parquet(args.result)
     return None
 
 
@@ -207,6 +225,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
 def _add_replay_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("files", nargs="+", help="JSON-lines files, folders or patterns")
     parser.add_argument("--zone", help="of the new timestamps; default: the session's")
+    parser.add_argument("--file-times", choices=TIME_FORMATS, default="any_iso", help="as recorded")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--speed", type=float, default=1.0, help="60 plays an hour in a minute")
     pace.add_argument(
@@ -239,7 +258,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("peek", _peek, _add_job_options, rows=PEEK_COUNT)
     add("published", _published, _add_job_options)
     add("progress", _progress, _add_job_options)
-    add("drain", _drain, _add_job_options)
+    draining = add("drain", _drain, _add_job_options)
+    draining.add_argument("--exact", action="store_true", help="if the totals job ran with it")
     add("backfill", _backfill, _add_job_options).add_argument("output_dir")
 
     feed = add("feed", _feed, _add_trigger_options)
@@ -256,7 +276,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     plan.add_argument("name", choices=PLANS, metavar="name", help="one of those listed below")
     plan.add_argument("archive", help="a folder of Parquet tables")
-    plan.add_argument("--output", help="write all rows as Parquet to this new folder")
+    plan.add_argument("--result", help="write all rows as Parquet to this new folder")
+    plan.add_argument("--output-dir", help="keep tables and checkpoints here, and resume from them")
     return parser
 
 

@@ -23,10 +23,17 @@ class Windowing:
             raise ValueError(f"delay_ms must not be negative, not {self.delay_ms}")
 
 
+# How timestamps may be written. Each format reads all that the one before it does, and:
+#   utc_only  2025-06-08T10:00:00.5Z
+#   offset    2025-06-08T13:00:00.5+03:00
+#   loose     2025-06-08T10:00:00.5, 20250608T100000Z, 2025-06-08 (without a zone: UTC)
+#   any_iso   2025-06-08 13:00+03, 2025-W23-7T10:00:00,5z, 2025-159T24:00 and the rest of ISO 8601
+TIME_FORMATS = ("utc_only", "offset", "loose", "any_iso")
+
 RULE_CHOICES = {
     "on_malformed": ("quarantine", "stand_in", "fail"),
     "on_bad_time": ("quarantine", "ingest_time"),
-    "time_format": ("offset", "utc_only"),
+    "time_format": TIME_FORMATS,
 }
 
 
@@ -40,7 +47,7 @@ class OrderRules:
         on_malformed: quarantine the message, replace it by the ``stand_in`` order timed at its
             arrival, or ``fail`` the run.
         on_bad_time: quarantine an order without a valid time, or give it its ``ingest_time``.
-        time_format: ``offset`` accepts ``Z`` and numeric offsets, ``utc_only`` just ``Z``.
+        time_format: which of the ``TIME_FORMATS`` a valid time has.
         max_lead_ms: if set, quarantine orders timed more than this after their arrival. One such
             order would otherwise close every window up to its time.
     """

@@ -136,8 +136,9 @@ def surely_has_value(text: Column, name: str) -> Column:
 
     This is a few substring searches, for skipping the parser. False means nothing.
     """
-    flat = (F.locate("{", text, 2) == 0) & ~text.contains("\\") & ~text.contains("null")
-    return text.isNotNull() & flat & F.instr(text, f'"{name}":').between(1, F.instr(text, "}"))
+    top_level = F.substring_index(F.substring_index(text, "}", 1), "{", 2)
+    unescaped = F.substring_index(top_level, "\\", 1)
+    return text.isNotNull() & ~text.contains("null") & unescaped.contains(f'"{name}":')
 
 
 def _opened_objects(piece: Column) -> Column:

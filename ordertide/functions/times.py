@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
+from ordertide.functions.once import let
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 SECOND_US = 1_000_000
+HOUR_US = 1_000 * HOUR_MS
+DAY_US = 1_000 * DAY_MS
 
 # The parts of an ISO 8601 time. Spark's cast accepts far more, such as "2025" or "12:00:00", so
 # the shape is checked first. The cast then refuses dates that don't exist and offsets over 18:00.
@@ -19,6 +23,22 @@ _CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _ZONES = {"offset": r"(?:Z|[+-]\d\d:\d\d)", "utc_only": "Z"}
 _COMPACT = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z"
 
+# Every form of ISO 8601, with or without separators. Absent parts take their least value.
+_ANY_ISO = r"""(?x:
+    (?<year>\d{4})
+    (?: \z
+      | (?<dash>-?)
+        (?: (?<month>\d\d) (?: \k<dash> (?<day>\d\d) | (?<=-\d\d) \z )
+          | W (?<week>0[1-9]|[1-4]\d|5[0-3]) (?: \k<dash> (?<weekday>[1-7]) | \z )
+          | (?<ordinal>\d{3}) ) )
+    (?: [Tt\x20] (?<hour>\d\d)
+        (?: (?<colon>:?) (?<minute>[0-5]\d)
+            (?: \k<colon> (?<second>[0-5]\d) (?: [.,] (?<fraction>\d{1,6}) \d* )? )? )?
+        (?: [Zz] | (?<sign>[+-]) (?<zoneHour>[01]\d|2[0-3]) (?: :? (?<zoneMinute>[0-5]\d) )? )? )?
+)"""
+_ISO_TEXTS = ("year", "month", "day", "fraction", "sign")
+_ISO_NUMBERS = ("week", "weekday", "ordinal", "hour", "minute", "second", "zoneHour", "zoneMinute")
+
 _LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -27,12 +47,16 @@ def _is(text: Column, pattern: str) -> Column:
 
 
 def parse_time(text: Column, time_format: str = "offset") -> Column:
-    """The instant of a full ISO 8601 time with a zone; null for any other text."""
+    """The instant of a time in one of ``config.TIME_FORMATS``; null for any other text."""
+    if time_format == "any_iso":
+        return F.coalesce(parse_loose_time(text), _parse_any_iso(text))
+    if time_format == "loose":
+        return parse_loose_time(text)
     return F.when(_is(text, _DATE + _CLOCK + _ZONES[time_format]), text.try_cast("timestamp"))
 
 
 def parse_loose_time(text: Column) -> Column:
-    """Like ``parse_time``, but also reads ``20250608T100000Z``, a zoneless time and a bare date.
+    """Reads a full time with a zone, ``20250608T100000Z``, a zoneless time and a bare date.
 
     The last two are taken as UTC.
     """
@@ -45,6 +69,32 @@ def parse_loose_time(text: Column) -> Column:
     return full.try_cast("timestamp")
 
 
+def _parse_any_iso(text: Column) -> Column:
+    """Spark's casts and patterns know no week dates, 24:00 or decimal comma, so this adds up."""
+    listed = ",".join(f"${{{name}}}" for name in (*_ISO_TEXTS, *_ISO_NUMBERS))
+    fields = [f"{name} STRING" for name in _ISO_TEXTS] + [f"{name} INT" for name in _ISO_NUMBERS]
+    parts = F.from_csv(F.regexp_replace(text, rf"^{_ANY_ISO}\z", listed), ", ".join(fields))
+    return F.when(_is(text, _ANY_ISO), let(parts, _instant_of))
+
+
+def _instant_of(parts: Column) -> Column:
+    def part(name: str, least: int | str = 0) -> Column:
+        return F.coalesce(parts[name], F.lit(least))
+
+    date = F.concat_ws("-", parts["year"], part("month", "1"), part("day", "1")).try_cast("date")
+    first_monday = F.trunc(date + 3, "week")
+    by_week = first_monday + (7 * (parts["week"] - 1) + part("weekday", 1) - 1)
+    by_day = date + (part("ordinal", 1) - 1)
+    day = F.coalesce(by_week, F.when(F.year(by_day) == F.year(date), by_day))
+
+    seconds = ((part("hour") * 60 + part("minute")) * 60 + part("second")).cast("long")
+    clock_us = seconds * SECOND_US + F.rpad(part("fraction", ""), 6, "0").cast("long")
+    zone_minutes = (part("zoneHour") * 60 + part("zoneMinute")).cast("long")
+    zone_us = F.when(parts["sign"] == "-", -60).otherwise(60) * zone_minutes * SECOND_US
+    micros = F.unix_date(day).cast("long") * DAY_US + clock_us - zone_us
+    return F.when(clock_us <= DAY_US, F.timestamp_micros(micros))
+
+
 def epoch_ms(time: Column, data_type: DataType) -> Column:
     """Epoch milliseconds, floored, of a timestamp or date. Zoneless values are taken as UTC."""
     if isinstance(data_type, TimestampType):

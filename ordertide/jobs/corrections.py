@@ -16,14 +16,14 @@ from ordertide.workspace import materialize
 
 
 def split_by_lateness(orders: DataFrame, path: str, windowing: Windowing = MINUTES) -> DataFrame:
-    """Store each order with its verdict, in ``outcome=on_time`` or ``outcome=late`` below ``path``.
+    """Store each order with its verdict, in folders ``late=false`` and ``late=true``.
 
-    Both sets are written in one pass and returned together. ``path`` must not exist yet.
+    Both sets are written in one pass and one commit, and returned together. ``path`` holds one
+    sequence of orders: a second call finds it done and only reads it.
     """
-    judged = explain_lateness(orders, windowing)
-    outcome = F.when(F.col("late"), "late").otherwise("on_time")
-    judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
-    return orders.sparkSession.read.schema(judged.schema).parquet(path).select(judged.columns)
+    table = AppendTable(orders.sparkSession, path, partition_by=["late"])
+    table.append(explain_lateness(orders, windowing), "split")
+    return table.read()
 
 
 class LateCorrections:

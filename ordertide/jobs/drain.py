@@ -11,18 +11,26 @@ from ordertide.sources.tables import AppendTable
 from ordertide.streaming.totals_job import TotalsJob
 
 
+def _open_totals(job: TotalsJob) -> DataFrame:
+    if job.has_state():
+        job.run_once()
+        return job.open_totals()
+    # No order of an open window can be late, so the plain sum is what a stream would hold.
+    orders = accepted(screen(job.orders.read(job.spark), job.config.rules))
+    _, still_open = closed_and_open_totals(orders, windowing=job.config.windowing)
+    return still_open
+
+
 def drain(job: TotalsJob) -> DataFrame:
     """Publish the windows that no order of the topic closes; return all that were drained.
 
-    Only a later order closes a window, so a stream never publishes its last ones. No order of an
-    open window can be late, so the plain sum is what the stream holds for it. The windows are
-    recorded before they are published: a second call sends only what the first left unsent.
+    Only a later order closes a window, so a stream never publishes its last ones. The stopped job
+    catches up, and they are taken from its state. Only if it has none is the whole topic read.
+    The windows are recorded before they are published: a second call sends only what the first
+    left unsent.
     """
-    config = job.config
-    orders = accepted(screen(job.orders.read(job.spark), config.rules))
-    _, still_open = closed_and_open_totals(orders, windowing=config.windowing)
-    drained = AppendTable(job.spark, f"{config.state_dir}/drained")
-    drained.insert_new(still_open, WINDOW_KEY)
+    drained = AppendTable(job.spark, f"{job.config.state_dir}/drained")
+    drained.insert_new(_open_totals(job), WINDOW_KEY)
     for label in drained.commits.labels():
         job.publish(drained.read([label]), f"drain-{label}")
     return drained.read()

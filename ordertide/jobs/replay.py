@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import JobConfig
-from ordertide.functions.times import HOUR_MS, SECOND_US, floor_div
+from ordertide.functions.times import HOUR_US, SECOND_US, floor_div
 from ordertide.operators.replay import (
     NothingToReplay,
     check_files,
@@ -21,6 +22,7 @@ from ordertide.operators.replay import (
     restamp,
     schedule_files,
 )
+from ordertide.sources.order_files import list_files, read_lines
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import Topic
 from ordertide.streaming.totals_job import TotalsJob
@@ -28,8 +30,6 @@ from ordertide.workspace import materialize, stored
 
 logger = logging.getLogger(__name__)
 
-_HOUR_US = HOUR_MS * 1000
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -48,6 +48,16 @@ class Pace:
     def __post_init__(self) -> None:
         if self.speed <= 0:
             raise ValueError(f"speed must be positive, not {self.speed}")
+        if self.tick_seconds <= 0:
+            raise ValueError(f"tick_seconds must be positive, not {self.tick_seconds}")
+
+    def played_us(self, seconds: float) -> int:
+        """How much of the recording is played in so many seconds."""
+        return int(seconds * self.speed * SECOND_US)
+
+    def seconds_for(self, recorded_us: int) -> float:
+        """How long it takes to play so much of the recording."""
+        return recorded_us / SECOND_US / self.speed
 
 
 REAL_TIME = Pace()
@@ -62,6 +72,7 @@ class Replay:
         lines: ``file_name``, ``line_id`` and ``line_text``, as from ``read_lines``.
         zone: the zone in which the new timestamps are written.
         file_names: every ``file_name``, if files without any line are to be reported as well.
+        time_format: which of the ``TIME_FORMATS`` the recorded timestamps may have.
 
     Attributes:
         files: the result of ``check_files``.
@@ -71,9 +82,15 @@ class Replay:
         NothingToReplay: if no file passes.
     """
 
-    def __init__(self, lines: DataFrame, zone: str, file_names: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        zone: str,
+        file_names: DataFrame | None = None,
+        time_format: str = "loose",
+    ) -> None:
         self.zone = zone
-        self._lines = stored(check_lines(lines))
+        self._lines = stored(check_lines(lines, time_format))
         files = check_files(self._lines)
         if file_names is not None:
             no_lines = {"blank_lines": 0, "good_lines": 0, "bad_lines": 0, "verdict": "empty"}
@@ -89,13 +106,20 @@ class Replay:
             logger.warning("Refused %d bad or empty order file(s).", refused)
         self.seconds = duration_us / SECOND_US
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, paths: Sequence[str], zone: str, time_format: str = "loose"
+    ) -> Replay:
+        """Check JSON-lines files, given as files, folders or patterns."""
+        return cls(read_lines(spark, paths), zone, list_files(spark, paths), time_format)
+
     def refused_files(self) -> DataFrame:
         """The files that are not sent, each with its verdict and its first bad line."""
         return self.files.where(F.col("verdict") != "ok")
 
-    def report_refused(self, path: str) -> None:
+    def report_refused(self, path: str, label: str | None = None) -> None:
         """Add ``refused_files`` to the table at ``path``, for whoever has to mend them."""
-        AppendTable(self.files.sparkSession, path).append(self.refused_files())
+        AppendTable(self.files.sparkSession, path).append(self.refused_files(), label)
 
     def send(self, topic: Topic, now: datetime, label: str | None = None) -> None:
         """Publish all orders at once, each stamped with its planned send time.
@@ -107,42 +131,51 @@ class Replay:
         topic.publish(restamp(schedule, F.col("send_us"), self.zone), label)
 
     def send_live(self, topic: Topic, pace: Pace = REAL_TIME) -> None:
-        """Publish each order when it falls due, stamped with the wall clock. Blocks until done."""
+        """Publish each order when it falls due, stamped with the wall clock. Blocks until done.
+
+        The orders of a tick go out when its last one is due, so none is early. If sending falls
+        behind, the next write takes all ticks that have passed. Only the ends of the ticks are
+        held here, so memory depends on how long the replay lasts and not on its orders.
+        """
         schedule = self._timetable()
         offset, hour = F.col("send_us"), F.col("send_hour")
+        tick = floor_div(offset, max(1, pace.played_us(pace.tick_seconds)))
+        tick_ends = sorted(end for _, end in schedule.groupBy(tick).agg(F.max(offset)).collect())
 
-        began = next_tick = pace.clock()
+        began = pace.clock()
         start_us = next_full_minute_us(datetime.fromtimestamp(began, UTC))
         starts = began + (start_us / SECOND_US - began) / pace.speed
-        unsent = schedule
-        while (next_us := unsent.agg(F.min(offset)).first()[0]) is not None:
-            wake = max(starts + next_us / SECOND_US / pace.speed, next_tick)
-            pace.sleep(max(0.0, wake - pace.clock()))
+        sent_ticks, first_us = 0, 0
+        while sent_ticks < len(tick_ends):
+            pace.sleep(max(0.0, starts + pace.seconds_for(tick_ends[sent_ticks]) - pace.clock()))
             wall = pace.clock()
-            reached_us = max(next_us, int((wall - starts) * pace.speed * SECOND_US))
-            due = unsent.where((hour <= reached_us // _HOUR_US) & (offset <= reached_us))
+            sent_ticks = bisect_right(tick_ends, pace.played_us(wall - starts), lo=sent_ticks + 1)
+            last_us = tick_ends[sent_ticks - 1]
+            hours = schedule.where(hour.between(first_us // HOUR_US, last_us // HOUR_US))
+            due = hours.where(offset.between(first_us, last_us))
             planned = due.withColumn("send_us", offset + start_us)
             topic.publish(restamp(planned, F.lit(round(wall * SECOND_US)), self.zone))
-            unsent = schedule.where((hour >= reached_us // _HOUR_US) & (offset > reached_us))
-            next_tick = wall + pace.tick_seconds
+            first_us = last_us + 1
 
     def _timetable(self) -> DataFrame:
         """The schedule from 0, stored by hour and sorted, so that a tick reads only its orders."""
         schedule = (
             schedule_files(self._lines, self.files, start_us=0)
             .select("file_name", "line_id", "line_text", "send_us")
-            .withColumn("send_hour", floor_div("send_us", _HOUR_US))
+            .withColumn("send_hour", floor_div("send_us", HOUR_US))
             .repartitionByRange("send_us", "line_id")
             .sortWithinPartitions("send_hour", "send_us", "line_id")
         )
         return stored(schedule, partition_by=["send_hour"])
 
 
-def replay_and_total(replay: Replay, config: JobConfig, now: datetime) -> DataFrame:
+def replay_and_total(
+    replay: Replay, config: JobConfig, now: datetime, label: str | None = None
+) -> DataFrame:
     """The whole flow at once: send all orders, run the totals job, and read the output topic."""
-    job = TotalsJob(replay.files.sparkSession, replace(config, trigger_seconds=None))
-    replay.send(job.orders, now)
-    job.start().wait()
+    job = TotalsJob(replay.files.sparkSession, config)
+    replay.send(job.orders, now, label)
+    job.run_once()
     return job.published()
 
 

@@ -4,49 +4,51 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.amounts import TOLERANCE, is_finite
-from ordertide.operators.lookup import fits_broadcast
+from ordertide.operators.lookup import fits_broadcast, salted_join
 from ordertide.workspace import materialize, stored
 
 _CARRIED = ("country", "orders", "rounds", "pivot")
 
 
-def _measure(histogram: DataFrame, ranges: DataFrame, deviations: float, limit: int) -> DataFrame:
-    """Describe the amounts within each country's range, and narrow the range if it has outliers.
+def _moments() -> list[Column]:
+    """Aggregates that describe the amounts within a country's range.
 
-    Moments are taken about the commonest amount, since squares about a distant point would cancel
-    away the variance. If that pivot has itself been removed, the pass only picks a new one.
+    They are taken about the commonest amount, the ``pivot``, since squares about a distant point
+    would cancel away the variance.
     """
-    amount, count, pivot = F.col("amount"), F.col("count"), F.col("pivot")
-    kept = histogram.join(ranges, "country").where(amount.between(F.col("low"), F.col("high")))
-    measured = kept.groupBy(*_CARRIED).agg(
+    amount, count = F.col("amount"), F.col("count")
+    offset = amount - F.col("pivot")
+    return [
         F.sum(count).alias("kept_orders"),
-        (F.sum(count * (amount - pivot)) / F.sum(count)).alias("shift"),
-        (F.sum(count * (amount - pivot) * (amount - pivot)) / F.sum(count)).alias("square"),
+        (F.sum(count * offset) / F.sum(count)).alias("shift"),
+        (F.sum(count * offset * offset) / F.sum(count)).alias("square"),
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),
         F.max_by(amount, count).alias("commonest"),
-    )
+    ]
+
 
-    least, greatest, shift = F.col("min_amount"), F.col("max_amount"), F.col("shift")
+def _narrowed(deviations: float, limit: int) -> dict[str, Column]:
+    """The next range, from ``_moments``. If the pivot was removed, this only picks a new one."""
+    least, greatest = F.col("min_amount"), F.col("max_amount")
+    pivot, shift = F.col("pivot"), F.col("shift")
     mean = pivot + shift
     reach = deviations * F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0))) + TOLERANCE
     centred = pivot.between(least, greatest)
     farthest = F.greatest(mean - least, greatest - mean)
     clips = centred & (F.col("rounds") < limit) & (farthest > reach)
-    return measured.withColumns(
-        {
-            "mean_amount": mean,
-            "low": F.when(clips, F.greatest(least, mean - reach)).otherwise(least),
-            "high": F.when(clips, F.least(greatest, mean + reach)).otherwise(greatest),
-            "pivot": F.col("commonest"),
-            "rounds": F.col("rounds") + clips.cast("int"),
-            "settled": centred & ~clips,
-        }
-    )
+    return {
+        "mean_amount": mean,
+        "low": F.when(clips, F.greatest(least, mean - reach)).otherwise(least),
+        "high": F.when(clips, F.least(greatest, mean + reach)).otherwise(greatest),
+        "pivot": F.col("commonest"),
+        "rounds": F.col("rounds") + clips.cast("int"),
+        "settled": centred & ~clips,
+    }
 
 
 def clipped_amounts(records: DataFrame, deviations: float = 3.0, limit: int = 10) -> DataFrame:
@@ -62,12 +64,19 @@ def clipped_amounts(records: DataFrame, deviations: float = 3.0, limit: int = 10
         .agg(F.sum("count").alias("orders"), F.max_by("amount", "count").alias("pivot"))
         .withColumns({"rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
     )
+    # Countries only ever drop out, so the first measure holds for every pass.
     small = fits_broadcast(ranges)
+    in_range = F.col("amount").between(F.col("low"), F.col("high"))
+    moments, narrowed = _moments(), _narrowed(deviations, limit)
 
     passes = None
     while passes is None or not ranges.isEmpty():
-        sent = F.broadcast(ranges) if small else ranges
-        measured = materialize(_measure(histogram, sent, deviations, limit))
+        if small:
+            paired = histogram.join(F.broadcast(ranges), "country")
+        else:
+            paired = salted_join(histogram, ranges, ["country"], "inner", spread_by=["amount"])
+        described = paired.where(in_range).groupBy(*_CARRIED).agg(*moments)
+        measured = materialize(described.withColumns(narrowed))
         passes = measured if passes is None else passes.unionByName(measured)
         ranges = measured.where(~F.col("settled")).select(*_CARRIED, "low", "high")
 

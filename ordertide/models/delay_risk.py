@@ -57,6 +57,6 @@ def held_out_risks(
         F.count_if(~is_test).alias("trained"),
         F.count_if(~is_test & F.col("delayed")).alias("delayed"),
     )
-    risks = _fit(materialize(cells)).select(*_CELL, "risk")
+    risks = materialize(_fit(materialize(cells)).select(*_CELL, "risk"))
     scored = join_lookup(described.where(is_test), risks, _CELL)
     return scored.select("arrival_no", "delayed", "risk")

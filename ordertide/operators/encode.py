@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.amounts import is_finite, shortest_text
-from ordertide.functions.times import utc_text
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_UTC_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
 
 
 def encode_orders(records: DataFrame) -> DataFrame:
     """Replace ``order_id``, ``event_time``, ``country`` and ``amount`` by a JSON ``payload``."""
     order = F.struct(
         "order_id",
-        utc_text(F.col("event_time"), digits=6).alias("timestamp"),
+        F.col("event_time").alias("timestamp"),
         "country",
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
     )
-    encoded = records.withColumn("payload", F.to_json(order, _KEEP_NULLS))
+    encoded = records.withColumn("payload", F.to_json(order, _KEEP_NULLS | _UTC_MICROSECONDS))
     return encoded.drop("order_id", "event_time", "country", "amount")
 
 

@@ -16,6 +16,7 @@ from ordertide.config import MINUTES, Windowing
 from ordertide.functions.times import floor_div, floor_to
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import span_bits, with_preceding
+from ordertide.workspace import materialize
 
 
 def window_start(windowing: Windowing) -> Column:
@@ -73,7 +74,7 @@ def arrives_after(closer: str) -> Column:
 
 def mark_late(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """Add ``window_start``, ``closed_by`` and ``late``. Reads the orders twice, sorts nothing."""
-    closers = window_closers(orders, windowing).drop("first_arrival")
+    closers = materialize(window_closers(orders, windowing).drop("first_arrival"))
     marked = join_lookup(orders.select("*", window_start(windowing)), closers, ["window_start"])
     return marked.withColumn("late", arrives_after("closed_by"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _BYTES_PER_FIELD = 16
 
+# Hot keys are cut into shares so small that this many fit a task, as several may meet in one.
+_SHARES_PER_TASK = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of strings and fixed-size values against the limit. This computes it."""
@@ -27,17 +31,48 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored or materialized table for broadcast if it is measured to fit."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = ("arrival_no",),
+) -> DataFrame:
+    """Join ``rows`` with a table of one row per key, which should be stored or materialized.
+
+    The table is measured first. A small one is broadcast, so that the rows stay where they are.
+    A larger one takes the way of ``salted_join``.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join ``rows`` with a lookup table, which is computed now and measured.
+    """A shuffle join (inner, left or left semi) in which no key overloads a task.
 
-    A small one is broadcast, so that the rows stay where they are. A larger one is joined by
-    shuffle, where adaptive execution splits the partitions of hot keys.
+    The rows are counted per key. Those of a hot key are dealt out into shares, and its lookup row
+    is copied to each share. There are fewer hot keys than shares, however many rows there are,
+    which bounds the list of them that is broadcast.
+
+    Args:
+        spread_by: columns that tell the rows of a key apart. Their hash picks the share, where a
+            random number would send a row elsewhere when a lost task is done again.
     """
-    return rows.join(broadcast_if_small(materialize(lookup)), list(on), how)
+    counts = materialize(rows.groupBy(*on).count())
+    total, most = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_rows = math.ceil(total / (tasks * _SHARES_PER_TASK))
+    if most <= share_rows:
+        return rows.join(lookup.hint("merge"), list(on), how)
+
+    needed = F.ceil(F.col("count") / share_rows).alias("_shares")
+    hot = F.broadcast(counts.where(F.col("count") > share_rows).select(*on, needed))
+    shares = F.coalesce("_shares", F.lit(1))
+    own_share = F.pmod(F.xxhash64(*spread_by), shares)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    dealt = rows.join(hot, list(on), "left").withColumn("_share", own_share).drop("_shares")
+    copies = lookup.join(hot, list(on), "left").withColumn("_share", every_share).drop("_shares")
+    return dealt.join(copies.hint("merge"), [*on, "_share"], how).drop("_share")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions import json_text, plain_json
 from ordertide.functions.once import pinned
-from ordertide.functions.times import SECOND_US, parse_loose_time, zoned_text
-from ordertide.operators.lookup import broadcast_if_small
+from ordertide.functions.times import SECOND_US, parse_time, zoned_text
+from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import with_preceding
 from ordertide.schemas import MESSAGE, ORDER
 
@@ -47,7 +47,7 @@ def number_lines(lines: DataFrame, unchecked: DataFrame | None = None) -> DataFr
     return counted.withColumn("line_no", F.coalesce("line_no", F.lit(0)) + 1)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, time_format: str = "loose") -> DataFrame:
     """Add ``status`` and, where it is ``ok``, the line's time as ``time_us``.
 
     The other statuses are, in this order: ``blank``; ``not_json``, unless the line is exactly one
@@ -69,7 +69,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(is_blank, "blank")
         .otherwise("not_json")
     )
-    timed = pinned(parsed, "time_us", F.unix_micros(parse_loose_time(F.col("_timestamp"))))
+    timed = pinned(parsed, "time_us", F.unix_micros(parse_time(F.col("_timestamp"), time_format)))
     return timed.select(
         *lines.columns, status.alias("status"), F.when(has_id, time_us).alias("time_us")
     )
@@ -117,12 +117,13 @@ def schedule_files(checked_lines: DataFrame, files: DataFrame, start_us: int) ->
     inputs are read twice, so they should be stored.
     """
     orders = checked_lines.where(F.col("status") == "ok").drop("status")
+    passed = files.where(F.col("verdict") == "ok").select("file_name", "earliest_us")
+    kept = join_lookup(orders, passed, ["file_name"], "inner", spread_by=["line_id"])
+    time_us, line_id = F.col("time_us"), F.col("line_id")
     scanned = with_preceding(
-        orders, "latest_before_us", F.max, F.col("time_us"), F.col("line_id"), ["file_name"]
+        kept, "latest_before_us", F.max, time_us, line_id, ["file_name"], cheaper_rows=orders
     )
-    passed = files.where(F.col("verdict") == "ok").select("file_name", "earliest_us")
-    kept = scanned.join(broadcast_if_small(passed), "file_name")
-    return _with_send_times(kept, start_us, F.col("earliest_us")).drop("earliest_us")
+    return _with_send_times(scanned, start_us, F.col("earliest_us")).drop("earliest_us")
 
 
 def schedule_archive(records: DataFrame, now: datetime) -> DataFrame:

@@ -66,10 +66,11 @@ def _scan(
     carried = _scan(blocks, blocks, combine, keys, bits - block_bits, UPPER_BLOCK_BITS).select(
         *keys, F.col("_position").alias("_block"), F.col("_before").alias("_value")
     )
+    # The block leads the sort, which then settles most comparisons without looking at the rows.
     return (
         rows.withColumn("_block", block)
         .unionByName(carried, allowMissingColumns=True)
-        .withColumn("_before", before(*keys, "_block"))
+        .withColumn("_before", before("_block", *keys))
         .where(F.col("_position").isNotNull())
         .drop("_block")
     )

@@ -1,6 +1,10 @@
 """The jobs and reports, wired to an archive.
 
-Each plan takes a session and the archive's folder, and returns a DataFrame. Whatever it writes
-goes to a scratch folder inside ``spark.checkpoint.dir``. Where SQL can state a plan's result, a
-constant beside it does so for DuckDB, and the tests compare the two.
+Each plan takes a session and the archive's folder, and returns a DataFrame. One that writes tables,
+topics or checkpoints also takes ``output_dir``. Run again with the same folder, it goes on where it
+stopped and stores nothing twice. Without one, it writes to a scratch folder inside
+``spark.checkpoint.dir``.
+
+Where SQL can state a plan's result, a constant beside it does so for DuckDB, and the tests compare
+the two.
 """

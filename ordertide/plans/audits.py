@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans import sql_views as sql
 from ordertide.plans.totals import minute_totals
-from ordertide.reports import quality
+from ordertide.reports import ledger, quality
 from ordertide.sources.archive import Archive
 
 
@@ -52,7 +52,7 @@ FROM spellings QUALIFY count(*) OVER (PARTITION BY folded) > 1
 
 def payload_field_profile(spark: SparkSession, archive: str) -> DataFrame:
     """The members and JSON types of order messages, to reveal drift that decoding hides."""
-    return quality.member_profile(Archive(spark, archive).read("order_messages"))
+    return quality.member_profile(Archive(spark, archive).read_texts("order_messages"))
 
 
 PAYLOAD_FIELD_PROFILE_SQL = f"""
@@ -73,6 +73,41 @@ FROM members GROUP BY ALL
 """
 
 
+def message_ledger(spark: SparkSession, archive: str) -> DataFrame:
+    """Every message by hour and outcome under the guarded rules: published, open, late, refused."""
+    return ledger.hourly_outcomes(Archive(spark, archive).read_texts("order_messages"))
+
+
+MESSAGE_LEDGER_SQL = f"""
+WITH {sql.MESSAGES},
+screened AS (
+    SELECT arrival_no, {sql.floor_to(sql.millis("ingest_time"), 3600000)} AS hour_start,
+           if(status <> 'malformed' AND isfinite(amount), amount, 0) AS counted_amount,
+           {sql.millis("stated_time")} AS event_ms,
+           {sql.floor_to("event_ms", 60000)} AS window_start,
+           CASE WHEN status <> 'ok' THEN status
+                WHEN event_ms * 1000 > epoch_us(ingest_time) + 60000000 THEN 'future_timestamp'
+           END AS reason
+    FROM messages
+),
+{sql.judged("(FROM screened WHERE reason IS NULL)")},
+outcomes AS (FROM judged UNION ALL BY NAME FROM screened WHERE reason IS NOT NULL),
+named AS (
+    SELECT *, CASE WHEN reason IS NOT NULL THEN reason WHEN late THEN 'late'
+                   WHEN window_start + 65000 > (SELECT max(event_ms) FROM judged) THEN 'open'
+                   ELSE 'published' END AS outcome
+    FROM outcomes
+)
+SELECT hour_start, outcome, count(*) AS messages, sum(counted_amount) AS total_amount
+FROM named GROUP BY ALL
+"""
+
+
+def timestamp_formats(spark: SparkSession, archive: str) -> DataFrame:
+    """Each country's orders by the strictest time format that reads them."""
+    return ledger.needed_time_formats(Archive(spark, archive).read_texts("order_messages"))
+
+
 def topic_offset_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Whether each partition of the topic was read completely, and where to resume."""
     return quality.offset_gaps(Archive(spark, archive).read("order_messages"))
@@ -94,7 +129,8 @@ FROM steps GROUP BY ALL
 def replay_delivery_audit(spark: SparkSession, archive: str) -> DataFrame:
     """For each order file, how many of its orders reached the topic never, once or again."""
     tables = Archive(spark, archive)
-    return quality.delivery_audit(tables.read("order_file_lines"), tables.read("order_messages"))
+    lines, messages = tables.read_texts("order_file_lines"), tables.read_texts("order_messages")
+    return quality.delivery_audit(lines, messages)
 
 
 REPLAY_DELIVERY_AUDIT_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ordertide.plans import (
     audits,
@@ -19,7 +19,7 @@ from ordertide.plans import (
     trends,
 )
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[..., DataFrame]
 
 PLANS: dict[str, Plan] = {
     name: plan
@@ -27,3 +27,8 @@ PLANS: dict[str, Plan] = {
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def takes_output_dir(plan: Plan) -> bool:
+    """Whether the plan keeps tables or checkpoints from which it can go on."""
+    return "output_dir" in inspect.signature(plan).parameters

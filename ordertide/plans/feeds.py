@@ -13,22 +13,26 @@ from ordertide.streaming import feeds
 from ordertide.workspace import scratch_folder
 
 
-def _run(feed_class: type[feeds.Feed], stream: DataFrame) -> DataFrame:
-    feed = feed_class(stream.sparkSession, scratch_folder(stream.sparkSession))
+def _run(feed_class: type[feeds.Feed], stream: DataFrame, output_dir: str | None) -> DataFrame:
+    feed = feed_class(stream.sparkSession, output_dir or scratch_folder(stream.sparkSession))
     feed.start(stream).wait()
     return feed.read()
 
 
-def _run_in_arrival_order(feed_class: type[feeds.Feed], archive: Archive) -> DataFrame:
-    feed = feed_class(archive.spark, scratch_folder(archive.spark))
-    for topic in archive.deliveries("order_records"):
+def _run_in_arrival_order(
+    feed_class: type[feeds.Feed], archive: Archive, output_dir: str | None
+) -> DataFrame:
+    feed = feed_class(archive.spark, output_dir or scratch_folder(archive.spark))
+    for topic in archive.deliveries("order_records", feed.folder):
         feed.start(topic.read_stream(archive.spark)).wait()
     return feed.read()
 
 
-def land_orders_stream(spark: SparkSession, archive: str) -> DataFrame:
+def land_orders_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The typed orders table that a stream fills from the topic, beside a quarantine."""
-    return _run(feeds.OrderLanding, Archive(spark, archive).stream("order_messages"))
+    return _run(feeds.OrderLanding, Archive(spark, archive).stream("order_messages"), output_dir)
 
 
 LAND_ORDERS_STREAM_SQL = f"""
@@ -39,12 +43,15 @@ FROM messages WHERE status = 'ok'
 """
 
 
-def order_files_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
+def order_files_totals_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Minute totals of the order files, once their archived lines land in a watched folder."""
-    watched = JsonLinesFolder(scratch_folder(spark), BATCH_BYTES)
+    folder = output_dir or scratch_folder(spark)
+    watched = JsonLinesFolder(f"{folder}/watched", BATCH_BYTES)
     lines = Archive(spark, archive).read("order_file_lines")
-    watched.publish(lines.select(F.col("line_text").alias("payload")))
-    return _run(feeds.FileTotals, watched.read_stream(spark))
+    watched.publish(lines.select(F.col("line_text").alias("payload")), "archive")
+    return _run(feeds.FileTotals, watched.read_stream(spark), folder)
 
 
 ORDER_FILES_TOTALS_STREAM_SQL = f"""
@@ -52,9 +59,12 @@ WITH {sql.orders_in("lines", "order_file_lines", "line_text")} {sql.ok_totals("l
 """
 
 
-def aggregate_topic_upsert(spark: SparkSession, archive: str) -> DataFrame:
+def aggregate_topic_upsert(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The current total of each window, upserted from the output topic."""
-    return _run(feeds.CurrentTotals, Archive(spark, archive).stream("aggregate_messages"))
+    messages = Archive(spark, archive).stream("aggregate_messages")
+    return _run(feeds.CurrentTotals, messages, output_dir)
 
 
 AGGREGATE_TOPIC_UPSERT_SQL = f"""
@@ -64,9 +74,11 @@ FROM ({DECODE_AGGREGATES_SQL}) WHERE country IS NOT NULL GROUP BY ALL
 """
 
 
-def live_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
+def live_totals_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Minute totals kept up to date as orders arrive, open windows and late orders included."""
-    return _run(feeds.LiveTotals, Archive(spark, archive).stream("order_records"))
+    return _run(feeds.LiveTotals, Archive(spark, archive).stream("order_records"), output_dir)
 
 
 LIVE_TOTALS_STREAM_SQL = f"""
@@ -77,9 +89,11 @@ FROM archived GROUP BY ALL
 """
 
 
-def dedup_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
+def dedup_totals_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Minute totals that count an order once, however often it is delivered."""
-    return _run(feeds.DistinctTotals, Archive(spark, archive).stream("order_records"))
+    return _run(feeds.DistinctTotals, Archive(spark, archive).stream("order_records"), output_dir)
 
 
 DEDUP_TOTALS_STREAM_SQL = f"""
@@ -95,9 +109,11 @@ FROM once GROUP BY ALL
 """
 
 
-def latest_orders_stream(spark: SparkSession, archive: str) -> DataFrame:
+def latest_orders_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The version of each order that arrived last, upserted from the stream."""
-    return _run(feeds.LatestOrders, Archive(spark, archive).stream("order_records"))
+    return _run(feeds.LatestOrders, Archive(spark, archive).stream("order_records"), output_dir)
 
 
 LATEST_ORDERS_STREAM_SQL = f"""
@@ -108,9 +124,11 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_no DESC) = 1
 """
 
 
-def message_quality_stream(spark: SparkSession, archive: str) -> DataFrame:
+def message_quality_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Messages by status for each minute of arrival, with an alert for bursts of unusable ones."""
-    return _run(feeds.MessageQuality, Archive(spark, archive).stream("order_messages"))
+    return _run(feeds.MessageQuality, Archive(spark, archive).stream("order_messages"), output_dir)
 
 
 MESSAGE_QUALITY_STREAM_SQL = f"""
@@ -127,11 +145,15 @@ SELECT *, messages >= 20 AND (messages - ok) * 10 > messages AS alert FROM count
 """
 
 
-def sliding_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
+def sliding_totals_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Each country's total over the last five minutes, published every minute."""
-    return _run_in_arrival_order(feeds.SlidingTotals, Archive(spark, archive))
+    return _run_in_arrival_order(feeds.SlidingTotals, Archive(spark, archive), output_dir)
 
 
-def minute_to_hour_stream(spark: SparkSession, archive: str) -> DataFrame:
+def minute_to_hour_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Closed minute totals rolled on into hourly totals, each with its peak minute."""
-    return _run_in_arrival_order(feeds.HourlyPeaks, Archive(spark, archive))
+    return _run_in_arrival_order(feeds.HourlyPeaks, Archive(spark, archive), output_dir)

@@ -31,10 +31,12 @@ def _orders(spark: SparkSession, archive: str, finite: bool = True) -> DataFrame
     return as_orders(Archive(spark, archive).read("order_records"), finite=finite)
 
 
-def split_late_orders(spark: SparkSession, archive: str) -> DataFrame:
+def split_late_orders(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the orders that a stream would count apart from those it would drop as late."""
     orders = _orders(spark, archive, finite=False).select(*_ORDER_COLUMNS)
-    both = split_by_lateness(orders, f"{scratch_folder(spark)}/orders")
+    both = split_by_lateness(orders, output_dir or scratch_folder(spark))
     return both.select("arrival_no", "window_start", "window_end", "closed_until_ms", "late")
 
 
@@ -190,9 +192,11 @@ FROM by_event FULL JOIN by_arrival USING (country, minute)
 """
 
 
-def late_corrections_merge(spark: SparkSession, archive: str) -> DataFrame:
+def late_corrections_merge(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the orders dropped as late into the stored totals, and list the corrections."""
-    corrections = LateCorrections(spark, scratch_folder(spark))
+    corrections = LateCorrections(spark, output_dir or scratch_folder(spark))
     corrections.load(_orders(spark, archive, finite=False).select(*_ORDER_COLUMNS), "archive")
     return corrections.merge("archive")
 

@@ -50,7 +50,7 @@ checked AS (
 
 def load_order_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each line of the order files that isn't blank, with its number, its time and any fault."""
-    lines = Archive(spark, archive).read("order_file_lines")
+    lines = Archive(spark, archive).read_texts("order_file_lines")
     numbered = number_lines(check_lines(lines), unchecked=lines)
     return numbered.where(F.col("status") != "blank").select(
         "line_id", "file_name", "line_no", "status", "time_us"
@@ -66,7 +66,7 @@ FROM checked WHERE line_status <> 'blank'
 
 def check_order_files(spark: SparkSession, archive: str) -> DataFrame:
     """Which order files a replay would refuse, where they break, and how long each would take."""
-    return check_files(check_lines(Archive(spark, archive).read("order_file_lines")))
+    return check_files(check_lines(Archive(spark, archive).read_texts("order_file_lines")))
 
 
 CHECK_ORDER_FILES_SQL = f"""
@@ -97,18 +97,24 @@ SELECT *, send_us - lag(send_us, 1, {_START_US}) OVER (ORDER BY arrival_no) AS w
 """
 
 
+def _checked_files(archive: Archive, folder: str) -> Replay:
+    replay = Replay(archive.read_texts("order_file_lines"), ZONE)
+    replay.report_refused(f"{folder}/refused_files", "archive")
+    return replay
+
+
 def _sent(messages: DataFrame, *more: str) -> DataFrame:
     named = messages.withColumnsRenamed({"offset_no": "line_id", "arrival_no": "send_us"})
     return named.select("line_id", "file_name", "send_us", *more, "stamp", "payload")
 
 
-def replay_order_files(spark: SparkSession, archive: str) -> DataFrame:
+def replay_order_files(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the sound order files, shifted to the next full minute and restamped."""
-    folder = scratch_folder(spark)
+    folder = output_dir or scratch_folder(spark)
     topic = ParquetFolder(f"{folder}/orders", REPLAYED_MESSAGE)
-    replay = Replay(Archive(spark, archive).read("order_file_lines"), ZONE)
-    replay.report_refused(f"{folder}/refused_files")
-    replay.send(topic, FILES_NOW)
+    _checked_files(Archive(spark, archive), folder).send(topic, FILES_NOW, "archive")
     return _sent(topic.read(spark))
 
 
@@ -118,17 +124,18 @@ def replay_paced_live(spark: SparkSession, archive: str) -> DataFrame:
     ``send_us`` is an order's place in the schedule at normal speed, ``sent_us`` when it went out.
     """
     topic = ParquetFolder(scratch_folder(spark), REPLAYED_MESSAGE)
-    replay = Replay(Archive(spark, archive).read("order_file_lines"), ZONE)
+    replay = Replay(Archive(spark, archive).read_texts("order_file_lines"), ZONE)
     with_lead_in = replay.seconds + 60
     replay.send_live(topic, Pace(speed=with_lead_in / LIVE_SECONDS, tick_seconds=0.5))
     return _sent(topic.read(spark).withColumn("sent_us", F.unix_micros("ingest_time")), "sent_us")
 
 
-def replay_to_totals(spark: SparkSession, archive: str) -> DataFrame:
+def replay_to_totals(spark: SparkSession, archive: str, output_dir: str | None = None) -> DataFrame:
     """The whole flow: order files, orders topic, totals job, and the output topic read back."""
-    folder = scratch_folder(spark)
-    replay = Replay(Archive(spark, archive).read("order_file_lines"), ZONE)
-    return replay_and_total(replay, JobConfig(f"{folder}/state", folder=folder), FILES_NOW)
+    folder = output_dir or scratch_folder(spark)
+    replay = _checked_files(Archive(spark, archive), folder)
+    config = JobConfig(f"{folder}/state", folder=folder)
+    return replay_and_total(replay, config, FILES_NOW, "archive")
 
 
 REPLAY_TO_TOTALS_SQL = f"""

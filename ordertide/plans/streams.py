@@ -17,29 +17,37 @@ from ordertide.workspace import scratch_folder
 Job = TypeVar("Job", bound=TotalsJob)
 
 
-def _run(job_class: type[Job], archive: Archive, rules: OrderRules, runs: int = 1) -> Job:
+def _run(
+    job_class: type[Job], archive: Archive, rules: OrderRules, output_dir: str | None, runs: int = 1
+) -> Job:
     """Run a job over the whole topic. Each run is a new job that knows only the saved state."""
-    folder = scratch_folder(archive.spark)
-    for topic in archive.deliveries("order_messages", at_least=runs):
+    folder = output_dir or scratch_folder(archive.spark)
+    for topic in archive.deliveries("order_messages", folder, at_least=runs):
         config = JobConfig(f"{folder}/state", folder=folder, orders_topic=topic.path, rules=rules)
         job = job_class(archive.spark, config)
-        job.start().wait()
+        job.run_once()
     return job
 
 
-def order_totals_stream(spark: SparkSession, archive: str) -> DataFrame:
+def order_totals_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The main job: the closed minute totals per country, as read back from the output topic."""
-    return _run(TotalsJob, Archive(spark, archive), LENIENT).published()
+    return _run(TotalsJob, Archive(spark, archive), LENIENT, output_dir).published()
 
 
-def order_totals_guarded_stream(spark: SparkSession, archive: str) -> DataFrame:
+def order_totals_guarded_stream(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The main job with bad and future-dated messages quarantined, so they close no window."""
-    return _run(TotalsJob, Archive(spark, archive), GUARDED).published()
+    return _run(TotalsJob, Archive(spark, archive), GUARDED, output_dir).published()
 
 
-def order_totals_resume(spark: SparkSession, archive: str) -> DataFrame:
+def order_totals_resume(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The exact totals job, stopped halfway through the topic and started again."""
-    return _run(ExactTotalsJob, Archive(spark, archive), LENIENT, runs=2).published()
+    return _run(ExactTotalsJob, Archive(spark, archive), LENIENT, output_dir, runs=2).published()
 
 
 _KEPT_IN_CLOSED_WINDOWS = """
@@ -53,9 +61,11 @@ SELECT country, window_start, window_start + 60000 AS window_end, sum(amount) AS
 """
 
 
-def order_totals_utc_only(spark: SparkSession, archive: str) -> DataFrame:
+def order_totals_utc_only(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The exact totals if only times ending in Z are read and all others count as arrival time."""
-    return _run(ExactTotalsJob, Archive(spark, archive), UTC_ONLY).closed_windows()
+    return _run(ExactTotalsJob, Archive(spark, archive), UTC_ONLY, output_dir).closed_windows()
 
 
 ORDER_TOTALS_UTC_ONLY_SQL = f"""
@@ -66,9 +76,12 @@ SELECT country, window_start, window_start + 60000 AS window_end, sum(amount) AS
 """
 
 
-def drain_open_windows(spark: SparkSession, archive: str) -> DataFrame:
+def drain_open_windows(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the last windows of the topic, which the main job never closes."""
-    folder, topic = scratch_folder(spark), Archive(spark, archive).path("order_messages")
+    folder = output_dir or scratch_folder(spark)
+    topic = Archive(spark, archive).path("order_messages")
     job = TotalsJob(spark, JobConfig(f"{folder}/state", folder=folder, orders_topic=topic))
     drain(job)
     return job.published()
@@ -81,7 +94,18 @@ FROM counted WHERE window_start + 65000 > (SELECT max(event_ms) FROM counted) GR
 """
 
 
-def stream_progress_report(spark: SparkSession, archive: str) -> DataFrame:
+def drain_stopped_job(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the main job to the end of the topic, then publish what is left in its saved state."""
+    return drain(_run(TotalsJob, Archive(spark, archive), LENIENT, output_dir))
+
+
+DRAIN_STOPPED_JOB_SQL = DRAIN_OPEN_WINDOWS_SQL
+
+
+def stream_progress_report(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The main job's progress, batch by batch, while it works off the topic in two runs."""
-    job = _run(TotalsJob, Archive(spark, archive), LENIENT, runs=2)
-    return job.progress.report(job.orders.read(spark).count())
+    return _run(TotalsJob, Archive(spark, archive), LENIENT, output_dir, runs=2).progress_report()

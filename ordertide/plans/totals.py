@@ -99,18 +99,23 @@ FROM placed GROUP BY ALL
 """
 
 
-def order_totals_backfill(spark: SparkSession, archive: str) -> DataFrame:
+def order_totals_backfill(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """All minute totals of the orders topic, recomputed in one run and stored by day."""
     topic = ParquetFolder(Archive(spark, archive).path("order_messages"))
-    return backfill_totals(spark, topic, scratch_folder(spark)).drop("event_date")
+    return backfill_totals(spark, topic, output_dir or scratch_folder(spark)).drop("event_date")
 
 
 ORDER_TOTALS_BACKFILL_SQL = f"WITH {sql.MESSAGES} {sql.ok_totals('messages')}"
 
 
-def rollup_published_totals(spark: SparkSession, archive: str) -> DataFrame:
+def rollup_published_totals(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The published minute totals rolled up to hours and days, each window counted once."""
-    return roll_up(Archive(spark, archive).read("aggregate_records"), scratch_folder(spark))
+    emissions = Archive(spark, archive).read("aggregate_records")
+    return roll_up(emissions, output_dir or scratch_folder(spark))
 
 
 ROLLUP_PUBLISHED_TOTALS_SQL = f"""
@@ -125,9 +130,11 @@ FROM grains GROUP BY ALL
 """
 
 
-def repair_totals_merge(spark: SparkSession, archive: str) -> DataFrame:
+def repair_totals_merge(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored totals after an upsert of those recomputed from the archived orders."""
-    totals = StoredTotals(spark, scratch_folder(spark))
+    totals = StoredTotals(spark, output_dir or scratch_folder(spark))
     totals.seed(Archive(spark, archive).read("aggregate_records"))
     return totals.repair(minute_totals(spark, archive))
 

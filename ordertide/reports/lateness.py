@@ -20,7 +20,7 @@ from ordertide.operators.lateness import (
     with_closer,
     with_newest_before,
 )
-from ordertide.operators.lookup import broadcast_if_small, join_lookup
+from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import span_bits, with_preceding
 from ordertide.operators.totals import order_count, window_totals
 from ordertide.workspace import materialize
@@ -59,7 +59,7 @@ def closings(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
             F.min_by(F.unix_millis("ingest_time"), "arrival_no").alias("ingest_ms"),
         )
     )
-    closers = closers_of(firsts, windowing).drop("first_arrival")
+    closers = materialize(closers_of(firsts, windowing).drop("first_arrival"))
     late = arrives_after("closed_by")
     windows = (
         join_lookup(orders.select("arrival_no", window_start(windowing)), closers, ["window_start"])
@@ -124,9 +124,9 @@ def lateness_by_partition(orders: DataFrame, windowing: Windowing = MINUTES) ->
     )
 
     placed = orders.select("partition_no", "arrival_no", window_start(windowing))
+    placed = join_lookup(placed, materialize(shared), ["window_start"])
     return (
-        join_lookup(placed, shared, ["window_start"])
-        .join(broadcast_if_small(own.drop("first_arrival")), ["partition_no", "window_start"])
+        join_lookup(placed, own.drop("first_arrival"), ["partition_no", "window_start"])
         .groupBy("partition_no")
         .agg(
             order_count(),

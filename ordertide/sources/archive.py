@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.schemas import ARCHIVE_TABLES
+from ordertide.sources.commits import CommitFolder
 from ordertide.sources.filesystem import Location
-from ordertide.sources.topics import ParquetFolder
-from ordertide.workspace import scratch_folder
+from ordertide.sources.topics import ParquetFolder, shared_out
 
 # A stream over an archive takes about this much at a time, and saves its progress in between.
 BATCH_BYTES = 2**40
@@ -37,40 +37,46 @@ class Archive:
             reader = reader.schema(ARCHIVE_TABLES[table])
         return reader.parquet(self.path(table))
 
+    def read_texts(self, table: str) -> DataFrame:
+        """Like ``read``, for a job that goes on to parse the table's JSON."""
+        return shared_out(self.read(table), self.path(table))
+
     def stream(self, table: str) -> DataFrame:
         """The table as a stream, read in place, for jobs to which the order doesn't matter."""
         topic = ParquetFolder(self.path(table), ARCHIVE_TABLES[table], BATCH_BYTES)
         return topic.read_stream(self.spark)
 
-    def deliveries(self, table: str, at_least: int = 1) -> Iterator[ParquetFolder]:
+    def deliveries(self, table: str, folder: str, at_least: int = 1) -> Iterator[ParquetFolder]:
         """Feed the table into a topic in ``arrival_no`` order; yields the topic after each part.
 
         Let the job catch up each time. It then reads a part as one micro-batch, so that no message
         overtakes an earlier one. A table that needs just one part is read in place. Otherwise it
-        is copied once, and the parts are moved into the topic one by one.
+        is copied once into ``folder``, and the parts are moved into the topic one by one. A later
+        call with the same folder first yields the topic as it was left, and then goes on.
         """
         schema = ARCHIVE_TABLES[table]
         size = Location(self.spark, self.path(table)).size()
         parts = max(at_least, math.ceil(size / BATCH_BYTES))
-        if parts == 1:
+        if parts == 1 or self.read(table).isEmpty():
             yield ParquetFolder(self.path(table), schema)
             return
 
+        copies = CommitFolder(self.spark, f"{folder}/waiting")
+        copies.commit(table, lambda path: self._write_parts(table, parts, path))
+        waiting, topic = copies.location(table), Location(self.spark, f"{folder}/delivered")
+        topic.make_folder()
+        delivered = ParquetFolder(topic.absolute(), schema)
+        if topic.values_of("part"):
+            yield delivered
+        for number in sorted(map(int, waiting.values_of("part"))):
+            (waiting / f"part={number}").rename_to(topic / f"part={number}")
+            yield delivered
+
+    def _write_parts(self, table: str, parts: int, path: str) -> None:
         rows = self.read(table)
         first, last = rows.agg(F.min("arrival_no"), F.max("arrival_no")).first()
-        if first == last:
-            yield ParquetFolder(self.path(table), schema)
-            return
-
-        scratch = Location(self.spark, scratch_folder(self.spark))
-        waiting, topic = scratch / "waiting", scratch / "topic"
-        share = (F.col("arrival_no").cast("double") - float(first)) / float(last - first)
-        part = F.least(F.floor(share * parts), F.lit(parts - 1))
-        rows = rows.withColumn("part", part)
+        share = (F.col("arrival_no").cast("double") - float(first)) / float(last - first or 1)
+        rows = rows.withColumn("part", F.least(F.floor(share * parts), F.lit(parts - 1)))
         if parts > _MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(waiting.path)
-        topic.make_folder()
-        for number in sorted(map(int, waiting.values_of("part"))):
-            (waiting / f"part={number}").rename_to(topic / f"part={number}")
-            yield ParquetFolder(topic.path, schema)
+        rows.write.partitionBy("part").parquet(path)

@@ -35,13 +35,16 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def values_of(self, column: str) -> list[str]:
-        """The values of the ``column=value`` folders directly inside this one."""
+    def names(self) -> list[str]:
+        """What lies directly inside this folder, sorted; nothing if it doesn't exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def values_of(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly inside this one."""
         prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

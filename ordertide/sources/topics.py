@@ -19,6 +19,9 @@ MESSAGES_PER_TASK = 1_000_000
 
 PEEK_COUNT = 6
 
+# Compressed Parquet with about a second's worth of JSON to parse.
+_BYTES_WORTH_SHARING = 2**19
+
 
 class Topic(Protocol):
     """A log of messages: rows with a ``payload``, an ``ingest_time`` and their place in the log."""
@@ -124,6 +127,18 @@ def _stream_files(
     return reader, path
 
 
+def shared_out(texts: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a lone small Parquet file over all cores, by their first column.
+
+    Spark reads such a file in a task or two, which would then do all the parsing. A large file
+    has enough splits of its own, and a folder may grow, so neither is ever shuffled.
+    """
+    spark = texts.sparkSession
+    file, cores = Location(spark, path), spark.sparkContext.defaultParallelism
+    is_small = file.is_file() and 1 <= file.size() / _BYTES_WORTH_SHARING < 4 * cores
+    return texts.repartition(cores, texts.columns[0]) if is_small else texts
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A topic kept as Parquet rows, which record each message's place and arrival time.
@@ -137,16 +152,22 @@ class ParquetFolder:
     schema: str = MESSAGE
     max_batch_bytes: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def _for_parsing(self, rows: DataFrame) -> DataFrame:
+        return shared_out(rows, self.path) if "payload" in rows.columns else rows
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._for_parsing(self._scan(spark))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader, path = _stream_files(spark, self.path, self.max_batch_bytes)
-        return reader.schema(self.schema).parquet(path)
+        return self._for_parsing(reader.schema(self.schema).parquet(path))
 
     def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
         """Finds the last of them by its ``arrival_no`` alone, so that few payloads are read."""
-        messages = self.read(spark)
+        messages = self._scan(spark)
         first = messages.select("arrival_no").orderBy("arrival_no").limit(count)
         last = first.agg(F.max("arrival_no")).first()[0]
         early = messages.where(F.col("arrival_no") <= last)

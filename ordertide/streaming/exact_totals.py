@@ -9,7 +9,7 @@ from ordertide.config import JobConfig
 from ordertide.operators.lateness import on_time
 from ordertide.operators.screen import packed, screen, unpacked
 from ordertide.operators.totals import is_closed, window_totals
-from ordertide.schemas import WINDOW_KEY
+from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, add_up
 from ordertide.streaming.runner import RunningJob, previous_label
 from ordertide.streaming.totals_job import TotalsJob
@@ -20,9 +20,12 @@ class ExactTotalsJob(TotalsJob):
 
     Each micro-batch saves the windows that it closed, those still open and the newest event time
     in one commit. The next batch starts from that commit, and totals are published only from it,
-    so a batch that is done again changes nothing.
+    so a batch that is done again changes nothing. One stream fills both the output and the
+    quarantine, so each message is read and parsed once.
     """
 
+    _stream_name = "exact"
+
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         super().__init__(spark, config)
         self._windows = AppendTable(spark, f"{config.state_dir}/windows")
@@ -31,13 +34,20 @@ class ExactTotalsJob(TotalsJob):
         """Start at the earliest message, or go on where the last run stopped."""
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
         rows = packed(screened, "arrival_no", "country", "event_ms", "amount", "fell_back")
-        query = self._start("exact", rows, self._process)
+        query = self._start(self._stream_name, rows, self._process)
         return RunningJob(query, watch=lambda: self.progress.record(query))
 
     def closed_windows(self) -> DataFrame:
         """The published totals, with ``fallback_orders``: how many were timed by their arrival."""
         return self._windows.read().where("closed").drop("closed")
 
+    def open_totals(self) -> DataFrame:
+        """The unpublished totals as of the last micro-batch. Only the saved state is read."""
+        return self._open_after(self._windows.commits.labels()[-1]).select(*TOTAL_COLUMNS)
+
+    def _open_after(self, label: str) -> DataFrame:
+        return self._windows.read([label]).where(~F.col("closed")).drop("closed")
+
     def _process(self, batch: DataFrame, label: str) -> None:
         if not self._windows.commits.has(label):
             with unpacked(batch) as (orders, rejects):
@@ -54,7 +64,6 @@ class ExactTotalsJob(TotalsJob):
         totals = window_totals(on_time(orders, windowing), fallbacks, windowing=windowing)
         totals = totals.where(~is_closed(before_ms, windowing))
         if previous:
-            still_open = self._windows.read([previous]).where(~F.col("closed")).drop("closed")
-            totals = add_up(WINDOW_KEY)(totals.unionByName(still_open))
+            totals = add_up(WINDOW_KEY)(totals.unionByName(self._open_after(previous)))
         judged = totals.withColumn("closed", is_closed(newest_ms, windowing))
         self._windows.append(judged, label, newest_ms=newest_ms)

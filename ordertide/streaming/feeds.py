@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import Windowing
-from ordertide.functions.times import MINUTE_MS, floor_to, utc_date
+from ordertide.functions.times import DAY_MS, MINUTE_MS, floor_div, floor_to, utc_date
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
@@ -20,6 +20,7 @@ from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
 from ordertide.streaming.runner import RunningJob, default_state_partitions, start_stream
 from ordertide.streaming.windows import closing_hours, closing_totals
+from ordertide.workspace import materialize
 
 
 class Feed(ABC):
@@ -159,7 +160,8 @@ class DistinctTotals(UpsertFeed):
     """Order records into minute totals that count the copies of a retried order once.
 
     A copy may come at any later time, so every order is remembered in a second table. Copies
-    share their event time, so a batch is compared only with the minutes that it touches.
+    share their event time, so a batch reads only the days that it touches, and is compared only
+    with its own minutes.
     """
 
     _IDENTITY = ("order_id", "sole_arrival_no", "event_time", "country", "amount")
@@ -188,8 +190,10 @@ class DistinctTotals(UpsertFeed):
         distinct = batch.distinct().withColumns(when)
         if not self.seen.commits.labels():
             return distinct
-        touched = batch.withColumns(when).select(*when).distinct()
-        known = join_lookup(self.seen.read(), touched, list(when), "left_semi")
+        minutes = materialize(batch.select(when["minute"].alias("minute")).distinct())
+        days = minutes.agg(F.collect_set(floor_div("minute", DAY_MS))).first()[0]
+        same_days = self.seen.read().where(F.unix_date("event_date").isin(days))
+        known = join_lookup(same_days, minutes, ["minute"], "left_semi", self._IDENTITY)
         same = [distinct[column].eqNullSafe(known[column]) for column in self._IDENTITY]
         return distinct.join(known, same, "left_anti")
 

@@ -14,6 +14,7 @@ from ordertide.streaming.windows import CLOCK_SHIFT_MS
 _PROGRESS = """
     runId STRING, batchId BIGINT, timestamp TIMESTAMP, batchDuration BIGINT, numInputRows BIGINT,
     eventTime STRUCT<max: TIMESTAMP, watermark: TIMESTAMP>,
+    sources ARRAY<STRUCT<endOffset: STRING, latestOffset: STRING>>,
     stateOperators ARRAY<STRUCT<
         numRowsTotal: BIGINT, numRowsRemoved: BIGINT, numRowsDroppedByWatermark: BIGINT>>
 """
@@ -24,6 +25,13 @@ def _event_ms(name: str) -> Column:
     return F.nullif(F.unix_millis(F.col("eventTime")[name]), F.lit(0)) - CLOCK_SHIFT_MS
 
 
+def _offset_sum(name: str) -> Column:
+    """The sum of Kafka offsets, which are given by topic and partition; null for other sources."""
+    topics = F.from_json(F.get("sources", 0)[name], "MAP<STRING, MAP<STRING, BIGINT>>")
+    offsets = F.flatten(F.transform(F.map_values(topics), lambda topic: F.map_values(topic)))
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, offset: total + offset)
+
+
 class ProgressLog:
     """A folder with Spark's progress message for each micro-batch, over all runs of a job."""
 
@@ -39,13 +47,13 @@ class ProgressLog:
             if "addBatch" in progress.durationMs and not entry.exists():
                 entry.write_text(progress.json)
 
-    def report(self, topic_messages: int) -> DataFrame:
+    def report(self, topic_messages: int | None = None) -> DataFrame:
         """One row per micro-batch.
 
-        ``backlog`` is how many of the ``topic_messages`` that there are now were still unread after
-        the batch, so the last row tells how far behind the job is. ``watermark_ms`` is the one the
-        batch started with. Spark drops late orders after summing them, so ``late_totals`` counts
-        the pairs of country and window that lost some, not the orders.
+        ``backlog`` is how many messages were still unread after the batch: of those that Kafka
+        held then, or else of the ``topic_messages`` that there are now. ``watermark_ms`` is the
+        one the batch started with. Spark drops late orders after summing them, so ``late_totals``
+        counts the pairs of country and window that lost some, not the orders.
         """
         state = F.get("stateOperators", 0)
         entries = self.spark.read.schema(_PROGRESS).json(self.folder.path)
@@ -60,8 +68,9 @@ class ProgressLog:
             state["numRowsTotal"].alias("open_totals"),
             state["numRowsRemoved"].alias("published_totals"),
             state["numRowsDroppedByWatermark"].alias("late_totals"),
+            (_offset_sum("latestOffset") - _offset_sum("endOffset")).alias("backlog"),
         )
         read = F.col("messages_read")
         counted = with_preceding(batches, "read_before", F.sum, read, F.col("batch_no"))
-        backlog = topic_messages - read - F.coalesce("read_before", F.lit(0))
-        return counted.withColumn("backlog", backlog).drop("read_before")
+        unread = F.lit(topic_messages) - read - F.coalesce("read_before", F.lit(0))
+        return counted.withColumn("backlog", F.coalesce("backlog", unread)).drop("read_before")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,12 @@ from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
 from ordertide.operators.screen import accepted, rejected, screen
 from ordertide.schemas import TOTAL_COLUMNS
+from ordertide.sources.filesystem import Location
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
 from ordertide.streaming.progress import ProgressLog
 from ordertide.streaming.runner import RunningJob, Sink, default_state_partitions, start_stream
-from ordertide.streaming.windows import closing_totals
+from ordertide.streaming.windows import closing_totals, held_totals
 
 
 class TotalsJob:
@@ -24,6 +27,9 @@ class TotalsJob:
     The state is one number per country and open window, whatever the volume of orders.
     """
 
+    # Names the checkpoint of the stream that sums.
+    _stream_name = "totals"
+
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         self.spark = spark
         self.config = config
@@ -42,7 +48,7 @@ class TotalsJob:
         closed = closing_totals(accepted(screened), self.config.windowing)
         rejects = rejected(screened, self.config.rules)
         partitions = self.config.state_partitions or default_state_partitions(self.spark)
-        totals = self._start("totals", closed, self.publish, partitions)
+        totals = self._start(self._stream_name, closed, self.publish, partitions)
         try:
             quarantine = self._start("quarantine", rejects, self.quarantine.append)
         except BaseException:
@@ -50,10 +56,17 @@ class TotalsJob:
             raise
         return RunningJob(totals, quarantine, watch=lambda: self.progress.record(totals))
 
+    def run_once(self) -> None:
+        """Work off what is in the topic now and end, whatever the configured trigger."""
+        type(self)(self.spark, replace(self.config, trigger_seconds=None)).start().wait()
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.config.state_dir}/checkpoints/{name}"
+
     def _start(
         self, name: str, rows: DataFrame, sink: Sink, state_partitions: int | None = None
     ) -> StreamingQuery:
-        checkpoint = f"{self.config.state_dir}/checkpoints/{name}"
+        checkpoint = self._checkpoint(name)
         return start_stream(rows, sink, checkpoint, self.config.trigger_seconds, state_partitions)
 
     def publish(self, totals: DataFrame, label: str) -> bool:
@@ -64,3 +77,17 @@ class TotalsJob:
         """The window totals in the output topic, of all runs."""
         decoded = decode_aggregates(self.output.read(self.spark))
         return decoded.where(F.col("status") == "ok").select(*TOTAL_COLUMNS)
+
+    def has_state(self) -> bool:
+        """Whether any run has completed a micro-batch."""
+        done = Location(self.spark, self._checkpoint(self._stream_name)) / "commits"
+        return any(name.isdigit() for name in done.names())
+
+    def open_totals(self) -> DataFrame:
+        """The unpublished totals as of the last micro-batch. Only the saved state is read."""
+        return held_totals(self.spark, self._checkpoint(self._stream_name))
+
+    def progress_report(self) -> DataFrame:
+        """See ``ProgressLog.report``. Kafka tells how long its topic is; a folder is counted."""
+        messages = self.orders.read(self.spark).count() if self.config.folder else None
+        return self.progress.report(messages)

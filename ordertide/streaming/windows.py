@@ -40,16 +40,22 @@ def _window_sums(orders: DataFrame, windowing: Windowing, slide_ms: int) -> Data
     )
 
 
+def _as_totals(sums: DataFrame) -> DataFrame:
+    start, end = _bound("start").alias("window_start"), _bound("end").alias("window_end")
+    return sums.select("country", start, end, "total_amount")
+
+
 def closing_totals(
     orders: DataFrame, windowing: Windowing = MINUTES, slide_ms: int | None = None
 ) -> DataFrame:
     """The total of each country and window. With ``slide_ms``, a window starts that often."""
-    return _window_sums(orders, windowing, slide_ms or windowing.size_ms).select(
-        "country",
-        _bound("start").alias("window_start"),
-        _bound("end").alias("window_end"),
-        "total_amount",
-    )
+    return _as_totals(_window_sums(orders, windowing, slide_ms or windowing.size_ms))
+
+
+def held_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals that a stream of ``closing_totals`` has not given out yet, from its checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return _as_totals(state.select("key.*", F.col("value.sum").alias("total_amount")))
 
 
 def closing_hours(orders: DataFrame, delay_ms: int = MINUTES.delay_ms) -> DataFrame:

@@ -31,10 +31,11 @@ def test_second_backfill_replaces_its_days_and_repeats_no_reject(spark, tmp_path
 
 
 def test_late_orders_are_stored_apart(spark, tmp_path):
-    split_by_lateness(frame(spark, WITH_LATE_ONES, ORDERS), str(tmp_path / "orders"))
-    for outcome, arrivals in {"on_time": [1, 2], "late": [3, 4]}.items():
-        stored = spark.read.parquet(str(tmp_path / "orders" / f"outcome={outcome}"))
-        assert_rows(stored.select("arrival_no"), zip(arrivals))
+    for _ in range(2):
+        split_by_lateness(frame(spark, WITH_LATE_ONES, ORDERS), str(tmp_path))
+    for name, arrivals in {"late=false": [1, 2], "late=true": [3, 4]}.items():
+        (folder,) = tmp_path.rglob(name)
+        assert_rows(spark.read.parquet(str(folder)).select("arrival_no"), zip(arrivals))
 
 
 def test_second_merge_of_late_orders_adds_nothing(spark, tmp_path):

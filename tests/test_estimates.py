@@ -10,6 +10,7 @@ import pytest
 
 from ordertide.models.clipping import clipped_amounts
 from ordertide.models.clusters import rhythm_clusters
+from ordertide.operators.lookup import BROADCAST_LIMIT
 from ordertide.operators.totals import as_orders
 from ordertide.plans import estimates as plans
 from ordertide.reports.estimates import amount_quantiles, distinct_ids, frequent_ids
@@ -117,6 +118,14 @@ def test_clipping_equals_removing_outliers_one_pass_at_a_time(spark, archive):
     assert_rows(plans.clipped_amount_stats(spark, archive), expected)
 
 
+def test_clipping_gives_the_same_if_the_ranges_cannot_be_broadcast(spark, configure):
+    configure(BROADCAST_LIMIT, 0)
+    groups = {"hot": [*map(float, range(99)), 1e4], "rare": [1.0]}
+    rows = [(key, amount) for key, group in groups.items() for amount in group]
+    stats = clipped_amounts(frame(spark, rows, "country STRING, amount DOUBLE"))
+    assert_rows(stats, [(key, *clipped(group)) for key, group in groups.items()])
+
+
 def test_clipping_keeps_its_precision_beside_huge_amounts(spark):
     groups = {
         "single": [5.0],

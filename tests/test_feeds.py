@@ -139,6 +139,21 @@ def records(*orders):
     return [(0, 0, at(0), "1", at(seconds), "US", amount) for seconds, amount in orders]
 
 
+def test_search_for_copies_reads_only_the_days_of_the_batch(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", ARCHIVE_TABLES["order_records"])
+    feed = feeds.DistinctTotals(spark, str(tmp_path / "feed"))
+
+    def deliver(*orders):
+        inbox.add(records(*orders))
+        feed.start(ParquetFolder(str(inbox.folder), inbox.schema).read_stream(spark)).wait()
+
+    deliver((10, 1.0), (86_400, 2.0))
+    (first_day,) = tmp_path.glob("feed/seen/*/event_date=2025-06-08/*.parquet")
+    first_day.write_text("Corrupted for the test: reading this file fails.")
+    deliver((86_400, 2.0), (86_401, 4.0))
+    assert_rows(feed.read().select("total_amount", "orders"), [(1.0, 1), (6.0, 2)])
+
+
 def test_order_late_for_one_sliding_window_counts_in_the_others(spark, tmp_path):
     parts = [records((10, 1.0)), records((65, 0.0)), records((20, 2.0), (125, 0.0))]
     feed = run_feed(spark, tmp_path, feeds.SlidingTotals, "order_records", parts)

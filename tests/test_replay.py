@@ -21,7 +21,7 @@ from ordertide.operators.replay import (
 )
 from ordertide.plans import replay as plans
 from ordertide.schemas import ARCHIVE_TABLES
-from ordertide.sources.order_files import list_files, read_lines
+from ordertide.sources.order_files import read_lines
 from ordertide.sources.topics import ParquetFolder
 from tests import brute_force
 from tests.compare import assert_rows
@@ -99,7 +99,7 @@ def test_bad_and_empty_files_are_refused_whole_and_reported(spark, tmp_path):
     }
     for name, text in files.items():
         (folder / name).write_text(text)
-    replay = Replay(read_lines(spark, [str(folder)]), "+03:00", list_files(spark, [str(folder)]))
+    replay = Replay.from_files(spark, [str(folder)], "+03:00")
     replay.report_refused(str(tmp_path / "refused"))
     report = spark.read.parquet(str(tmp_path / "refused"))
     refused = report.select(F.substring_index("file_name", "/", -1), "verdict")
@@ -128,6 +128,21 @@ def test_live_replay_keeps_the_spacing_and_stamps_the_clock(spark, tmp_path, spe
     assert stamps == [at(seconds).isoformat() for seconds in sent_at]
 
 
+def test_live_replay_that_falls_behind_sends_all_that_is_overdue_together(spark, tmp_path):
+    clock = FakeClock(20)
+
+    class SlowTopic(ParquetFolder):
+        def publish(self, messages, label=None):
+            clock.sleep(25)
+            return super().publish(messages, label)
+
+    topic = SlowTopic(str(tmp_path), REPLAYED_MESSAGE)
+    replay = Replay(lines_of(spark, [order_json(s) for s in (0, 0.5, 10, 20, 30, 99)]), "UTC")
+    replay.send_live(topic, clock.pace())
+    stamps = [message.stamp for message in topic.read(spark).orderBy("offset_no").collect()]
+    assert stamps == [at(seconds).isoformat() for seconds in (60.5, 60.5, 85.5, 85.5, 110.5, 159)]
+
+
 def test_running_job_totals_a_live_replay(spark, tmp_path):
     replay = Replay(lines_of(spark, [order_json(s, 2**n) for n, s in enumerate(SPACING)]), "+03:00")
     config = JobConfig(str(tmp_path / "state"), folder=str(tmp_path))

@@ -1,5 +1,6 @@
 """What has to hold on a cluster: lean plans, hot keys spread out, lost work done again."""
 
+import random
 import re
 
 import pytest
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from ordertide.jobs.corrections import split_by_lateness
 from ordertide.operators.lateness import mark_late
-from ordertide.operators.lookup import BROADCAST_LIMIT, join_lookup
+from ordertide.operators.lookup import BROADCAST_LIMIT, join_lookup, salted_join
 from ordertide.operators.scan import FIRST_BLOCK_BITS, with_preceding
 from ordertide.operators.screen import packed, screen, unpacked
 from ordertide.operators.totals import as_orders, order_count, window_totals
 from ordertide.plans.catalog import PLANS
 from ordertide.reports.quality import repeated_ids
 from ordertide.sources.tables import KeyedTable, add_up
+from ordertide.sources.topics import ParquetFolder
 from tests.compare import assert_rows
-from tests.made_up import TEN_MS, messages, order_json
+from tests.made_up import TEN_MS, Inbox, frame, messages, order_json
 
 ROWS = 300_000
 
@@ -88,6 +90,26 @@ def test_lookup_is_broadcast_only_if_it_is_measured_to_fit(spark, configure, pla
         assert ("BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["id"]))) is broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_equals_a_plain_join(spark, how):
+    keys = ["hot"] * 90 + ["hot but unknown"] * 60 + [None] * 60 + ["rare", "", "unknown"]
+    rows = frame(spark, enumerate(keys), "number BIGINT, key STRING")
+    known = [("hot", 1), ("rare", 2), ("", 3), ("unused", 4), (None, 5)]
+    lookup = frame(spark, known, "key STRING, value BIGINT")
+    salted = salted_join(rows, lookup, ["key"], how, spread_by=["number"])
+    assert_rows(salted, rows.join(lookup, ["key"], how).collect())
+
+
+def test_hot_key_of_a_large_lookup_is_joined_by_many_tasks(configure, hot_records):
+    configure(BROADCAST_LIMIT, 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 32)
+    joined = join_lookup(hot_records, hot_records.groupBy("country").count(), ["country"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == ROWS
+    assert max(task.rows for task in tasks) < ROWS / 10
+
+
 def test_one_long_sequence_is_scanned_by_many_tasks(configure, hot_records):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 64)
@@ -140,3 +162,15 @@ def test_cached_batch_that_is_lost_is_computed_again(spark):
         assert_rows(orders, [(2.0,)])
         spark.catalog.clearCache()
         assert_rows(rejects.select("offset_no", "reason"), [(1, "malformed")])
+
+
+def test_only_a_lone_small_file_is_shuffled_before_parsing(spark, tmp_path, plan_of):
+    # Made-up payloads that don't compress, so that few rows give the file its size.
+    chance = random.Random(1)
+    inbox = Inbox(tmp_path)
+    inbox.send(*(chance.randbytes(500).hex() for _ in range(1000)))
+    (file,) = tmp_path.iterdir()
+    alone, in_folder = (ParquetFolder(str(path)).read(spark) for path in (file, tmp_path))
+    assert "Exchange" in plan_of(alone)
+    assert "Exchange" not in plan_of(in_folder)
+    assert_rows(alone, in_folder.collect())

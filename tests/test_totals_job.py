@@ -155,13 +155,25 @@ def test_watermarked_totals_hold_every_order_that_is_on_time(spark, tmp_path):
     assert_within_lateness(rig.job.published(), brute_force.closed_windows(orders, 17_000, 3_000))
 
 
-def test_drain_publishes_the_open_windows_once(spark, tmp_path):
-    rig = Rig(spark, tmp_path)
+@BOTH_JOBS
+def test_drain_publishes_the_open_windows_once(spark, tmp_path, job_class):
+    rig = Rig(spark, tmp_path, job_class)
     rig.deliver(order_json(10), order_json(70, 2), order_json(124.999, 4, "DE"))
     assert [drain(rig.job).count() for _ in range(2)] == [2, 2]
     assert rig.totals() == [("DE", 120, 4.0), ("US", 0, 1.0), ("US", 60, 2.0)]
 
 
+@BOTH_JOBS
+def test_drain_catches_up_and_does_not_need_expired_messages(spark, tmp_path, job_class):
+    rig = Rig(spark, tmp_path, job_class)
+    rig.deliver(order_json(10), order_json(61, 2))
+    (expired,) = rig.inbox.folder.iterdir()
+    expired.unlink()
+    rig.inbox.send(order_json(70, 4))
+    drain(rig.job)
+    assert rig.totals() == [("US", 0, 1.0), ("US", 60, 6.0)]
+
+
 def test_progress_is_recorded_across_runs(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     rig.deliver(order_json(10), order_json(65))
