@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -67,6 +69,13 @@ def _record(tokens: Column, schema: StructType) -> Column:
     return F.when(readable, F.struct(*values))
 
 
+@cache
+def _parsed_payload(schema: StructType) -> Column:
+    """Built once per schema, as that takes a few thousand calls into the JVM."""
+    tokens = json_text.declared_tokens(F.col("payload"), schema)
+    return let(tokens, lambda found: _record(found, schema))
+
+
 def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``: ``payload`` decoded by the declared schema, or null if it is malformed.
 
@@ -74,10 +83,8 @@ def with_record(messages: DataFrame, schema: StructType) -> DataFrame:
     array. A string field takes numbers and booleans as written. A numeric field also takes a
     number in a string, and is 0 if absent or null.
     """
-    payload = F.col("payload")
-    parsed = let(json_text.declared_tokens(payload, schema), lambda tokens: _record(tokens, schema))
-    read = plain_json.with_plain_record(messages, "_plain", payload, schema)
-    return pinned(read, "record", F.coalesce("_plain", parsed)).drop("_plain")
+    read = plain_json.with_plain_record(messages, "_plain", F.col("payload"), schema)
+    return pinned(read, "record", F.coalesce("_plain", _parsed_payload(schema))).drop("_plain")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ordertide.functions.once import pinned
 from ordertide.functions.times import parse_loose_time, parse_time
 from ordertide.operators.decode import decode_aggregates, decode_orders
 from ordertide.schemas import TOTAL_COLUMNS
+from ordertide.workspace import cached
 
 # What decoding and screening add to a message, be it an order or a published total.
 _ORDER_COLUMNS = ("order_id", "timestamp_text", "amount", "malformed", "event_ms", "fell_back")
@@ -92,16 +93,10 @@ def packed(screened: DataFrame, *columns: str | Column) -> DataFrame:
 
 @contextmanager
 def unpacked(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Cache ``packed`` rows, and yield the accepted and the rejected ones.
-
-    What a lost executor held is computed again from the source.
-    """
+    """Cache ``packed`` rows, and yield the accepted and the rejected ones."""
     is_accepted = F.col("reject").isNull()
-    rows.persist()
-    try:
+    with cached(rows):
         yield rows.where(is_accepted).drop("reject"), rows.where(~is_accepted).select("reject.*")
-    finally:
-        rows.unpersist()
 
 
 def as_records(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond this many groups, a task sorts all its rows to build sketches. The default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Keep generated code from one micro-batch to the next. The default holds 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.

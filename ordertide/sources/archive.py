@@ -17,10 +17,16 @@ from ordertide.sources.topics import ParquetFolder, shared_out
 # A stream over an archive takes about this much at a time, and saves its progress in between.
 BATCH_BYTES = 2**40
 
-# Rows are stored in any order, so each task may write to every part. Beyond this, shuffle first.
 _MAX_FILES_PER_TASK = 4
 
 
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether rows lie so far out of order that each task would write a sliver of many parts."""
+    reach = (F.max("part") - F.min("part") + 1).alias("parts")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(reach)
+    return tasks.agg(F.avg("parts")).first()[0] > _MAX_FILES_PER_TASK
+
+
 @dataclass(frozen=True)
 class Archive:
     """Tables lie at ``<folder>/<name>.parquet``, as one file or a folder, in any row order."""
@@ -77,6 +83,6 @@ class Archive:
         first, last = rows.agg(F.min("arrival_no"), F.max("arrival_no")).first()
         share = (F.col("arrival_no").cast("double") - float(first)) / float(last - first or 1)
         rows = rows.withColumn("part", F.least(F.floor(share * parts), F.lit(parts - 1)))
-        if parts > _MAX_FILES_PER_TASK:
+        if parts > _MAX_FILES_PER_TASK and _is_scattered(rows):
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(path)

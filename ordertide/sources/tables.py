@@ -81,12 +81,17 @@ class DailyTable:
 
 
 def keep_latest(keys: Sequence[str], version: str) -> Resolve:
-    """Of the rows with the same keys, the one with the greatest ``version`` counts, whole."""
+    """Of the rows with the same keys, the one with the greatest ``version`` counts, whole.
+
+    Spark has to sort the rows if they carry strings. A hash is put before the keys, because keys
+    such as order ids all begin alike, which makes them slow to compare.
+    """
 
     def resolve(rows: DataFrame) -> DataFrame:
-        others = F.struct(*(column for column in rows.columns if column not in keys))
-        latest = rows.groupBy(*keys).agg(F.max_by(others, version).alias("latest"))
-        return latest.select(*keys, "latest.*").select(rows.columns)
+        others = (column for column in rows.columns if column not in (*keys, version))
+        latest = (F.max_by(column, version).alias(column) for column in others)
+        grouped = rows.groupBy(F.hash(*keys), *keys)
+        return grouped.agg(F.max(version).alias(version), *latest).select(rows.columns)
 
     return resolve
 

@@ -18,7 +18,12 @@ from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
-from ordertide.streaming.runner import RunningJob, default_state_partitions, start_stream
+from ordertide.streaming.runner import (
+    RunningJob,
+    default_state_partitions,
+    start_stream,
+    unless_empty,
+)
 from ordertide.streaming.windows import closing_hours, closing_totals
 from ordertide.workspace import materialize
 
@@ -28,8 +33,8 @@ class Feed(ABC):
 
     table: AppendTable | KeyedTable
 
-    # Whether ``prepare`` aggregates, and so keeps state in the stream.
-    stateful = False
+    # Whether ``prepare`` holds windows in the stream's state until they close.
+    closes_windows = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
@@ -46,8 +51,10 @@ class Feed(ABC):
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
         """Start at the beginning of the stream, or go on where the last run stopped."""
         rows, checkpoint = self.prepare(stream), f"{self.folder}/checkpoint"
-        partitions = default_state_partitions(stream.sparkSession) if self.stateful else None
-        return RunningJob(start_stream(rows, self.store, checkpoint, trigger_seconds, partitions))
+        sink, partitions = self.store, None
+        if self.closes_windows:
+            sink, partitions = unless_empty(sink), default_state_partitions(stream.sparkSession)
+        return RunningJob(start_stream(rows, sink, checkpoint, trigger_seconds, partitions))
 
     def read(self) -> DataFrame:
         """The table as of now."""
@@ -101,7 +108,7 @@ class OrderLanding(AppendFeed):
 class SlidingTotals(AppendFeed):
     """Order records into overlapping windows: by default, every minute the last five minutes."""
 
-    stateful = True
+    closes_windows = True
 
     def __init__(
         self,
@@ -121,7 +128,7 @@ class SlidingTotals(AppendFeed):
 class HourlyPeaks(AppendFeed):
     """Order records into closed hours, each with its total and its busiest minute."""
 
-    stateful = True
+    closes_windows = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return closing_hours(as_orders(stream, finite=True))

@@ -38,14 +38,16 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
+        self._next_batch = 0
 
     def record(self, query: StreamingQuery) -> None:
-        """Save the batches that have ended since the last call."""
+        """Save the batches that have ended since the last call, as one JSON-lines file."""
         self.folder.make_folder()
-        for progress in query.recentProgress:
-            entry = self.folder / f"{progress.batchId:010d}.json"
-            if "addBatch" in progress.durationMs and not entry.exists():
-                entry.write_text(progress.json)
+        ended = (progress for progress in query.recentProgress if "addBatch" in progress.durationMs)
+        if new := [progress for progress in ended if progress.batchId >= self._next_batch]:
+            file = self.folder / f"{new[0].batchId:010d}-{query.runId}.json"
+            file.write_text("\n".join(progress.json for progress in new))
+            self._next_batch = new[-1].batchId + 1
 
     def report(self, topic_messages: int | None = None) -> DataFrame:
         """One row per micro-batch.
@@ -57,7 +59,8 @@ class ProgressLog:
         """
         state = F.get("stateOperators", 0)
         entries = self.spark.read.schema(_PROGRESS).json(self.folder.path)
-        batches = entries.where(F.col("batchId").isNotNull()).select(
+        once = entries.where(F.col("batchId").isNotNull()).dropDuplicates(["batchId"])
+        batches = once.select(
             F.col("batchId").alias("batch_no"),
             F.col("runId").alias("run_id"),
             F.unix_millis("timestamp").alias("started_ms"),

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Stores a micro-batch under a label. Returns False if that had been done before.
+from ordertide.workspace import cached
+
+# Stores a micro-batch under a label. Returns False if it left the batch unread, as a repeat.
 Sink = Callable[[DataFrame, str], bool | None]
 
 _POLL_SECONDS = 5
@@ -26,6 +28,23 @@ def previous_label(label: str) -> str | None:
     return _batch_label(query_id, int(batch_id) - 1) if int(batch_id) else None
 
 
+def unless_empty(sink: Sink) -> Sink:
+    """For a stream that mostly gives nothing, such as closing windows: store no empty batch.
+
+    The first batch is stored in any case, so that the table has its columns.
+    """
+
+    def store(batch: DataFrame, label: str) -> bool | None:
+        if previous_label(label) is None:
+            return sink(batch, label)
+        with cached(batch):
+            if batch.count():
+                sink(batch, label)
+        return None
+
+    return store
+
+
 def default_state_partitions(spark: SparkSession) -> int:
     """At most one per core.
 

@@ -17,7 +17,13 @@ from ordertide.sources.filesystem import Location
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
 from ordertide.streaming.progress import ProgressLog
-from ordertide.streaming.runner import RunningJob, Sink, default_state_partitions, start_stream
+from ordertide.streaming.runner import (
+    RunningJob,
+    Sink,
+    default_state_partitions,
+    start_stream,
+    unless_empty,
+)
 from ordertide.streaming.windows import closing_totals, held_totals
 
 
@@ -48,9 +54,9 @@ class TotalsJob:
         closed = closing_totals(accepted(screened), self.config.windowing)
         rejects = rejected(screened, self.config.rules)
         partitions = self.config.state_partitions or default_state_partitions(self.spark)
-        totals = self._start(self._stream_name, closed, self.publish, partitions)
+        totals = self._start(self._stream_name, closed, unless_empty(self.publish), partitions)
         try:
-            quarantine = self._start("quarantine", rejects, self.quarantine.append)
+            quarantine = self._start("quarantine", rejects, unless_empty(self.quarantine.append))
         except BaseException:
             totals.stop()
             raise

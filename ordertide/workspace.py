@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +45,13 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors for a few uses. What a lost one held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

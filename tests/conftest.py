@@ -28,6 +28,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Lets all streams share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }

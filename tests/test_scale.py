@@ -15,6 +15,7 @@ from ordertide.operators.screen import packed, screen, unpacked
 from ordertide.operators.totals import as_orders, order_count, window_totals
 from ordertide.plans.catalog import PLANS
 from ordertide.reports.quality import repeated_ids
+from ordertide.sources.archive import Archive
 from ordertide.sources.tables import KeyedTable, add_up
 from ordertide.sources.topics import ParquetFolder
 from tests.compare import assert_rows
@@ -174,3 +175,15 @@ def test_only_a_lone_small_file_is_shuffled_before_parsing(spark, tmp_path, plan
     assert "Exchange" in plan_of(alone)
     assert "Exchange" not in plan_of(in_folder)
     assert_rows(alone, in_folder.collect())
+
+
+@pytest.mark.parametrize("arrival_no", ["id", "id * 37 % 800"], ids=["in order", "scattered"])
+def test_archive_is_delivered_in_order_and_in_few_files(spark, tmp_path, arrival_no):
+    stored = spark.range(800, numPartitions=8).selectExpr(f"{arrival_no} AS arrival_no")
+    stored.write.parquet(str(tmp_path / "order_records.parquet"))
+    deliveries = Archive(spark, str(tmp_path)).deliveries("order_records", str(tmp_path), 5)
+    summary = (F.count("*"), F.max("arrival_no"))
+    delivered = [tuple(topic.read(spark).agg(*summary).first()) for topic in deliveries]
+    assert delivered == [(160 * parts, 160 * parts - 1) for parts in range(1, 6)]
+    files = [len(list(part.glob("*.parquet"))) for part in tmp_path.glob("delivered/part=*")]
+    assert max(files) <= 3

@@ -103,6 +103,14 @@ def test_failure_before_publishing_loses_nothing(spark, tmp_path, monkeypatch, j
     assert rig.totals() == [("US", 0, 1.0)]
 
 
+def test_batches_that_close_no_window_leave_no_files(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    rig.deliver(order_json(10))
+    rig.deliver(order_json(20))
+    for folder in ("processed-orders", "state/quarantine"):
+        assert len(list((tmp_path / folder).iterdir())) == 1
+
+
 def test_new_state_folder_starts_again_from_the_earliest_message(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     rig.deliver(order_json(10), order_json(65))
