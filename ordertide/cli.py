@@ -82,6 +82,7 @@ def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
         trigger_seconds=_trigger(args),
         max_batch_messages=args.max_batch_messages,
         state_partitions=args.state_partitions,
+        kafka_options=dict(args.kafka_option),
     )
 
 
@@ -160,7 +161,10 @@ def _feed(spark: SparkSession, args: Arguments) -> None:
     source: Topic
     if args.bootstrap_servers:
         source = KafkaTopic(
-            args.bootstrap_servers, args.source, max_batch_messages=args.max_batch_messages
+            args.bootstrap_servers,
+            args.source,
+            max_batch_messages=args.max_batch_messages,
+            options=dict(args.kafka_option),
         )
     elif kind == "text":
         source = JsonLinesFolder(args.source)
@@ -197,7 +201,20 @@ def _time(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text).astimezone(UTC)
 
 
-def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--kafka-option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="for Spark's Kafka connector, such as kafka.security.protocol=SSL",
+    )
     parser.add_argument("--trigger-seconds", type=float, default=1.0, help="between micro-batches")
     parser.add_argument("--max-batch-messages", type=int, help="of a micro-batch from Kafka")
     parser.add_argument("--once", action="store_true", help="read what is there, then end")
@@ -219,7 +236,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
         option = f"--{name.replace('_', '-')}"
         parser.add_argument(option, choices=choices, help="overrides --rules")
     parser.add_argument("--max-lead-ms", type=int, help="overrides --rules")
-    _add_trigger_options(parser)
+    _add_stream_options(parser)
 
 
 def _add_replay_options(parser: argparse.ArgumentParser) -> None:
@@ -262,7 +279,7 @@ def build_parser() -> argparse.ArgumentParser:
     draining.add_argument("--exact", action="store_true", help="if the totals job ran with it")
     add("backfill", _backfill, _add_job_options).add_argument("output_dir")
 
-    feed = add("feed", _feed, _add_trigger_options)
+    feed = add("feed", _feed, _add_stream_options)
     feed.add_argument("name", choices=FEEDS)
     feed.add_argument("source", help="a folder, or a topic on the brokers")
     feed.add_argument("output_dir")

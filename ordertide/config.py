@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,7 @@ class JobConfig:
             which starts on a long topic saves its progress on the way. None takes all.
         state_partitions: how many tasks share the open windows; fixed at the first start. By
             default there is at most one per core.
+        kafka_options: more options of Spark's Kafka connector, such as ``kafka.security.protocol``.
     """
 
     state_dir: str
@@ -107,3 +109,4 @@ class JobConfig:
     trigger_seconds: float | None = None
     max_batch_messages: int | None = None
     state_partitions: int | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)

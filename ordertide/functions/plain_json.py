@@ -27,17 +27,31 @@ def is_plain(text: Column, schema: StructType, other_members: bool = True) -> Co
     return text.isNotNull() & text.rlike(rf"^\{{{members}\}}\r?\z") & ~text.contains("\\")
 
 
+def _places(schema: StructType) -> dict[str, int]:
+    """How many quotes stand before each member's value in a plain text."""
+    places, quotes = {}, 0
+    for field in schema:
+        is_quoted = field.dataType == StringType()
+        places[field.name] = quotes + (3 if is_quoted else 2)
+        quotes += 4 if is_quoted else 2
+    return places
+
+
+def plain_string(text: Column, schema: StructType, name: str) -> Column:
+    """One string member of a plain text, and null for any other text."""
+    up_to_its_end = F.substring_index(text, '"', _places(schema)[name] + 1)
+    return F.when(is_plain(text, schema), F.substring_index(up_to_its_end, '"', -1))
+
+
 def with_plain_record(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add a column with the typed struct of a plain text, and null for any other text."""
-    pieces, values, quotes = F.col(name), [], 0
+    pieces, places, values = F.col(name), _places(schema), []
     for field in schema:
-        if field.dataType == StringType():
-            quotes += 4
-            value = pieces[quotes - 1]
-        else:
-            quotes += 2
-            number = F.substring_index(F.substring_index(pieces[quotes], ",", 1), "}", 1)
-            value = F.substr(number, F.lit(2)).cast(field.dataType)
+        value = pieces[places[field.name]]
+        if field.dataType != StringType():
+            colon_and_number = F.substring_index(F.substring_index(value, ",", 1), "}", 1)
+            value = F.substr(colon_and_number, F.lit(2)).cast(field.dataType)
         values.append(value.alias(field.name))
-    cut = rows.withColumn(name, F.when(is_plain(text, schema), F.split(text, '"', quotes + 2)))
+    at_quotes = F.split(text, '"', max(places.values()) + 2)
+    cut = rows.withColumn(name, F.when(is_plain(text, schema), at_quotes))
     return cut.withColumn(name, F.when(pieces.isNotNull(), F.struct(*values)))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.config import MINUTES, STRICT, OrderRules, Windowing
 from ordertide.functions.times import utc_date
-from ordertide.operators.screen import packed, rejected, screen, unpacked
+from ordertide.operators.screen import packed, rejected, screen, separated
 from ordertide.operators.totals import order_count, window_totals
 from ordertide.sources.tables import AppendTable, DailyTable
 from ordertide.sources.topics import Topic
+from ordertide.workspace import materialize
 
 _PLACE = ("arrival_no", "partition_no", "offset_no")
 
@@ -38,7 +39,7 @@ def backfill_totals(
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
     rows = packed(screen(orders.read(spark), rules), "country", "event_ms", "amount")
     summed = window_totals(rows, order_count(), windowing=windowing, also_by=["reject"])
-    with unpacked(summed) as (totals, rejects):
-        quarantine.insert_new(rejects, _PLACE)
-        table.replace_days(totals.withColumn("event_date", utc_date("window_start")))
+    totals, rejects = separated(materialize(summed))
+    quarantine.insert_new(rejects, _PLACE)
+    table.replace_days(totals.withColumn("event_date", utc_date("window_start")))
     return table.read()

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.amounts import totals_agree
+from ordertide.schemas import WINDOW_KEY
 
 WINDOW = ["country", "window_start"]
 
 
+def once_each(emissions: DataFrame) -> DataFrame:
+    """Drop the copies of a stored row. Grouping by the total too would turn -0.0 into 0.0."""
+    return emissions.dropDuplicates(["emit_no", *WINDOW_KEY])
+
+
 def latest_totals(emissions: DataFrame) -> DataFrame:
     """The last published ``total_amount`` of each country and window."""
     return (

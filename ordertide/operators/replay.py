@@ -53,11 +53,11 @@ def check_lines(lines: DataFrame, time_format: str = "loose") -> DataFrame:
     The other statuses are, in this order: ``blank``; ``not_json``, unless the line is exactly one
     JSON object; ``bad_timestamp``; ``missing_id``. A replay forwards country and amount unread.
     """
-    text, plain, members = F.col("line_text"), F.col("_plain"), F.col("_members")
-    is_plain, is_blank = plain.isNotNull(), text.rlike(rf"^{json_text.SPACE}\z")
-    timestamp = F.coalesce(plain["timestamp"], json_text.last_member(members, "timestamp"))
+    text, plain_time, members = F.col("line_text"), F.col("_plain_time"), F.col("_members")
+    is_plain, is_blank = plain_time.isNotNull(), text.rlike(rf"^{json_text.SPACE}\z")
+    timestamp = F.coalesce(plain_time, json_text.last_member(members, "timestamp"))
     parsed = (
-        plain_json.with_plain_record(lines, "_plain", text, ORDER)
+        lines.withColumn("_plain_time", plain_json.plain_string(text, ORDER, "timestamp"))
         .withColumn("_members", F.when(~is_plain & ~is_blank, json_text.sole_object(text)))
         .withColumn("_timestamp", timestamp)
     )

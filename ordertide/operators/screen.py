@@ -83,7 +83,7 @@ def rejected(screened: DataFrame, rules: OrderRules | None = None) -> DataFrame:
 
 
 def packed(screened: DataFrame, *columns: str | Column) -> DataFrame:
-    """Narrow rows from which ``unpacked`` gives both sets, so that one parse serves two outputs.
+    """Narrow rows from which ``separated`` gives both sets, so one parse serves two outputs.
 
     An accepted message keeps only ``columns``. A rejected one is held whole in ``reject``.
     """
@@ -91,12 +91,17 @@ def packed(screened: DataFrame, *columns: str | Column) -> DataFrame:
     return screened.select(*columns, reject.alias("reject"))
 
 
+def separated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected ones of ``packed`` rows. Each of the two reads them."""
+    is_accepted = F.col("reject").isNull()
+    return rows.where(is_accepted).drop("reject"), rows.where(~is_accepted).select("reject.*")
+
+
 @contextmanager
 def unpacked(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Cache ``packed`` rows, and yield the accepted and the rejected ones."""
-    is_accepted = F.col("reject").isNull()
+    """``separated``, with the rows cached meanwhile: for a micro-batch that fills two outputs."""
     with cached(rows):
-        yield rows.where(is_accepted).drop("reject"), rows.where(~is_accepted).select("reject.*")
+        yield separated(rows)
 
 
 def as_records(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.plans import sql_views as sql
 from ordertide.plans.messages import DECODE_AGGREGATES_SQL
-from ordertide.sources.archive import BATCH_BYTES, Archive
+from ordertide.sources.archive import Archive
 from ordertide.sources.topics import JsonLinesFolder
 from ordertide.streaming import feeds
 from ordertide.workspace import scratch_folder
@@ -47,9 +47,9 @@ def order_files_totals_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Minute totals of the order files, once their archived lines land in a watched folder."""
-    folder = output_dir or scratch_folder(spark)
-    watched = JsonLinesFolder(f"{folder}/watched", BATCH_BYTES)
-    lines = Archive(spark, archive).read("order_file_lines")
+    tables, folder = Archive(spark, archive), output_dir or scratch_folder(spark)
+    watched = JsonLinesFolder(f"{folder}/watched", tables.batch_bytes())
+    lines = tables.read("order_file_lines")
     watched.publish(lines.select(F.col("line_text").alias("payload")), "archive")
     return _run(feeds.FileTotals, watched.read_stream(spark), folder)
 

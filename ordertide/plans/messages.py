@@ -10,6 +10,7 @@ from ordertide.jobs.backfill import quarantine_rejects
 from ordertide.jobs.corrections import redrive
 from ordertide.operators import decode, encode
 from ordertide.operators.lateness import window_start
+from ordertide.operators.published import once_each
 from ordertide.operators.screen import screen
 from ordertide.plans import sql_views as sql
 from ordertide.schemas import TOTAL_COLUMNS
@@ -133,7 +134,7 @@ def encode_aggregates(
 ) -> DataFrame:
     """Publish each stored window total once, in the exact JSON form of the output topic."""
     topic = ParquetFolder(output_dir or scratch_folder(spark), "emit_no BIGINT, payload STRING")
-    totals = Archive(spark, archive).read("aggregate_records").distinct()
+    totals = once_each(Archive(spark, archive).read("aggregate_records"))
     topic.publish(encode.encode_aggregates(totals), "archive")
     return topic.read(spark)
 

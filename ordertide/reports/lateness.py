@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from ordertide.operators.lateness import (
     window_closers,
     window_start,
     with_closer,
-    with_newest_before,
 )
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import span_bits, with_preceding
@@ -26,6 +26,7 @@ from ordertide.operators.totals import order_count, window_totals
 from ordertide.workspace import materialize
 
 _NEVER = 2**63 - 1
+_SIZED_WINDOW = ("window_seconds", "window_end")
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -137,22 +138,68 @@ def lateness_by_partition(orders: DataFrame, windowing: Windowing = MINUTES) ->
     )
 
 
+def _each_of(values: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(values)))
+
+
+def _in_each_window(rows: DataFrame, window_seconds: Sequence[int]) -> DataFrame:
+    """Each row once for every ``window_seconds``, with its ``window_end``."""
+    size_ms, event_ms = F.col("window_seconds").cast("long") * SECOND_MS, F.col("event_ms")
+    end = event_ms - F.pmod(event_ms, size_ms) + size_ms
+    return rows.withColumn("window_seconds", _each_of(window_seconds)).withColumn("window_end", end)
+
+
+def _closers_by_delay(
+    orders: DataFrame, window_seconds: Sequence[int], delay_seconds: Sequence[int]
+) -> DataFrame:
+    """For each window of each size, a column per delay with the ``arrival_no`` that closes it.
+
+    Event times are rounded down to the last second at which any window could close. The first
+    arrival for each such second is put on one time line with the deadlines of the windows, each
+    just before its second. A deadline's closer is then the least arrival after it.
+    """
+    half_second, step = SECOND_MS // 2, math.gcd(*window_seconds) * SECOND_MS
+    offsets = sorted({delay * SECOND_MS % step for delay in delay_seconds})
+    passed = [floor_to(F.col("event_ms") - offset, step) + offset for offset in offsets]
+    second = F.greatest(floor_to("event_ms", step), *passed).alias("event_ms")
+    firsts = materialize(orders.groupBy(second).agg(F.min("arrival_no").alias("first_arrival")))
+    deadlines = (
+        _in_each_window(firsts, window_seconds)
+        .select(*_SIZED_WINDOW)
+        .distinct()
+        .withColumn("delay", _each_of(delay_seconds))
+        .withColumn("event_ms", F.col("window_end") + F.col("delay") * SECOND_MS - half_second)
+    )
+    time_line = with_preceding(
+        firsts.unionByName(deadlines, allowMissingColumns=True),
+        "closed_by",
+        F.min,
+        F.col("first_arrival"),
+        -floor_div("event_ms", half_second),
+        position_bits=span_bits(half_second),
+    )
+    closers = (
+        F.min(F.when(F.col("delay") == delay, F.col("closed_by"))).alias(f"closed_by_{delay}")
+        for delay in delay_seconds
+    )
+    return time_line.where(F.col("delay").isNotNull()).groupBy(*_SIZED_WINDOW).agg(*closers)
+
+
 def delay_sweep(
     orders: DataFrame,
     window_seconds: Sequence[int] = (60, 300, 3600),
     delay_seconds: Sequence[int] = (0, 1, 5, 30, 60, 300, 3600),
 ) -> DataFrame:
-    """What each pair of window size and closing delay would drop, all from one scan.
+    """What each pair of window size and closing delay would drop.
 
-    ``affected_totals`` counts the totals that would be wrong or missing.
+    ``affected_totals`` counts the totals that would be wrong or missing. The orders are read twice
+    for all pairs together. They are judged where they lie, by a table of closers that grows with
+    the time span only.
     """
-    sizes = F.explode(F.lit(list(window_seconds))).alias("window_seconds")
-    size_ms, event_ms = F.col("window_seconds").cast("long") * SECOND_MS, F.col("event_ms")
-    end = event_ms - F.pmod(event_ms, size_ms) + size_ms
-    overdue_ms = F.col("newest_before_ms") - end
+    closers = materialize(_closers_by_delay(orders, window_seconds, delay_seconds))
 
     def loss(delay: int) -> Column:
-        late = overdue_ms >= delay * SECOND_MS
+        late = arrives_after(f"closed_by_{delay}")
         return F.struct(
             F.lit(delay).alias("delay_seconds"),
             F.count_if(late).alias("late_orders"),
@@ -160,17 +207,16 @@ def delay_sweep(
         )
 
     losses = (
-        with_newest_before(orders)
-        .select("country", "amount", "event_ms", "newest_before_ms", sizes)
-        .where(overdue_ms >= min(delay_seconds) * SECOND_MS)
-        .groupBy("window_seconds", "country", end.alias("window_end"))
+        join_lookup(_in_each_window(orders, window_seconds), closers, _SIZED_WINDOW)
+        .where(arrives_after(f"closed_by_{min(delay_seconds)}"))
+        .groupBy("country", *_SIZED_WINDOW)
         .agg(F.array(*map(loss, delay_seconds)).alias("losses"))
         .select("window_seconds", F.inline("losses"))
     )
     every_pair = (
         orders.sparkSession.range(1, numPartitions=1)
-        .select(sizes)
-        .withColumn("delay_seconds", F.explode(F.lit(list(delay_seconds))))
+        .select(_each_of(window_seconds).alias("window_seconds"))
+        .withColumn("delay_seconds", _each_of(delay_seconds))
         .withColumns({"late_orders": F.lit(0), "late_amount": F.lit(0.0)})
     )
     return (

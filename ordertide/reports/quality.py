@@ -17,7 +17,7 @@ from ordertide.functions.amounts import (
 from ordertide.functions.once import pinned
 from ordertide.functions.times import DAY_MS, floor_to
 from ordertide.operators.decode import with_record
-from ordertide.operators.published import compare_totals, latest_totals
+from ordertide.operators.published import compare_totals, latest_totals, once_each
 from ordertide.operators.scan import with_preceding
 from ordertide.operators.totals import has_own_id, order_count
 from ordertide.schemas import ORDER, WINDOW_KEY
@@ -175,8 +175,7 @@ def republished_windows(emissions: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     first, last = F.min_by(total, "emit_no"), F.max_by(total, "emit_no")
     return (
-        emissions.where(F.col("country").isNotNull())
-        .dropDuplicates(["emit_no", *WINDOW_KEY])
+        once_each(emissions.where(F.col("country").isNotNull()))
         .groupBy(*WINDOW_KEY)
         .agg(
             F.count("*").alias("emissions"),

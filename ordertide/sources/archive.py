@@ -14,8 +14,10 @@ from ordertide.sources.commits import CommitFolder
 from ordertide.sources.filesystem import Location
 from ordertide.sources.topics import ParquetFolder, shared_out
 
-# A stream over an archive takes about this much at a time, and saves its progress in between.
-BATCH_BYTES = 2**40
+# Session setting: a stream over an archive takes about this many bytes at a time, and saves its
+# progress in between.
+BATCH_BYTES = "spark.ordertide.batchBytes"
+DEFAULT_BATCH_BYTES = 2**40
 
 _MAX_FILES_PER_TASK = 4
 
@@ -37,6 +39,9 @@ class Archive:
     def path(self, table: str) -> str:
         return Location(self.spark, f"{self.folder}/{table}.parquet").absolute()
 
+    def batch_bytes(self) -> int:
+        return int(self.spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
+
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
         if table in ARCHIVE_TABLES:
@@ -49,7 +54,7 @@ class Archive:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream, read in place, for jobs to which the order doesn't matter."""
-        topic = ParquetFolder(self.path(table), ARCHIVE_TABLES[table], BATCH_BYTES)
+        topic = ParquetFolder(self.path(table), ARCHIVE_TABLES[table], self.batch_bytes())
         return topic.read_stream(self.spark)
 
     def deliveries(self, table: str, folder: str, at_least: int = 1) -> Iterator[ParquetFolder]:
@@ -62,7 +67,7 @@ class Archive:
         """
         schema = ARCHIVE_TABLES[table]
         size = Location(self.spark, self.path(table)).size()
-        parts = max(at_least, math.ceil(size / BATCH_BYTES))
+        parts = max(at_least, math.ceil(size / self.batch_bytes()))
         if parts == 1 or self.read(table).isEmpty():
             yield ParquetFolder(self.path(table), schema)
             return

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -53,6 +54,7 @@ class KafkaTopic:
         receipts: a folder that records the labels sent. Spark's Kafka sink has no transactions,
             so a failure in the middle of a write can still deliver some messages twice.
         max_batch_messages: limits a micro-batch.
+        options: go to the connector as they are, for reading and writing, and override the rest.
     """
 
     bootstrap_servers: str
@@ -60,6 +62,7 @@ class KafkaTopic:
     group_id: str | None = None
     receipts: str | None = None
     max_batch_messages: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     connector: ClassVar[str] = "kafka"
 
@@ -72,7 +75,7 @@ class KafkaTopic:
             "kafka.group.id": self.group_id,
             "maxOffsetsPerTrigger": self.max_batch_messages,
         }
-        return {name: str(value) for name, value in options.items() if value}
+        return {name: str(value) for name, value in options.items() if value} | dict(self.options)
 
     def write_options(self) -> dict[str, str]:
         return {
@@ -80,6 +83,7 @@ class KafkaTopic:
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.retries": "3",
+            **self.options,
         }
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -230,6 +234,7 @@ def orders_topic(spark: SparkSession, config: JobConfig) -> Topic:
         config.orders_topic,
         config.group_id,
         max_batch_messages=config.max_batch_messages,
+        options=config.kafka_options,
     )
 
 
@@ -237,5 +242,9 @@ def output_topic(spark: SparkSession, config: JobConfig) -> Topic:
     """The topic that the totals job writes."""
     if config.folder:
         return JsonLinesFolder(_topic_folder(spark, config.folder, config.output_topic))
-    receipts = f"{config.state_dir}/receipts"
-    return KafkaTopic(config.bootstrap_servers, config.output_topic, receipts=receipts)
+    return KafkaTopic(
+        config.bootstrap_servers,
+        config.output_topic,
+        receipts=f"{config.state_dir}/receipts",
+        options=config.kafka_options,
+    )

@@ -30,6 +30,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # Lets all streams share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
+            # On a local disk every checksum file costs a process to set its permissions.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -9,7 +9,7 @@ from ordertide.jobs.corrections import redrive
 from ordertide.plans import feeds as plans
 from ordertide.plans.messages import QUARANTINE_MESSAGES_SQL
 from ordertide.schemas import ARCHIVE_TABLES
-from ordertide.sources import archive as archive_module
+from ordertide.sources.archive import BATCH_BYTES
 from ordertide.sources.topics import JsonLinesFolder, ParquetFolder
 from ordertide.streaming import feeds
 from tests import brute_force
@@ -127,9 +127,9 @@ def archived_orders(folder, finite=False):
     ("archive", "batch_bytes"), [("awkward_archive", 2**40), ("small_archive", 30_000)]
 )
 def test_sliding_totals_stay_within_the_lateness_rule(
-    spark, request, monkeypatch, archive, batch_bytes
+    spark, request, configure, archive, batch_bytes
 ):
-    monkeypatch.setattr(archive_module, "BATCH_BYTES", batch_bytes)
+    configure(BATCH_BYTES, batch_bytes)
     folder = request.getfixturevalue(archive)
     windows = brute_force.closed_windows(archived_orders(folder), size=300_000, slide=60_000)
     assert_within_lateness(plans.sliding_totals_stream(spark, folder), windows)

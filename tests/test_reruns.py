@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordertide.plans import streams
 from ordertide.plans.catalog import PLANS
-from ordertide.sources import archive as archive_module
+from ordertide.sources.archive import BATCH_BYTES
 from ordertide.streaming.totals_job import TotalsJob
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -22,9 +22,9 @@ def test_second_run_changes_nothing(spark, tmp_path, small_archive, name):
 
 
 def test_run_over_a_large_archive_goes_on_after_a_crash(
-    spark, tmp_path, monkeypatch, small_archive
+    spark, configure, tmp_path, monkeypatch, small_archive
 ):
-    monkeypatch.setattr(archive_module, "BATCH_BYTES", 15_000)
+    configure(BATCH_BYTES, 15_000)
     publish, labels = TotalsJob.publish, []
 
     def fail_in_the_second_batch(job, totals, label):

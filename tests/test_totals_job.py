@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ordertide.config import GUARDED, JobConfig, OrderRules, Windowing
 from ordertide.jobs.drain import drain
 from ordertide.plans import streams
-from ordertide.sources import archive as archive_module
+from ordertide.sources.archive import BATCH_BYTES
 from ordertide.streaming.exact_totals import ExactTotalsJob
 from ordertide.streaming.totals_job import TotalsJob
 from tests import brute_force
@@ -220,9 +220,9 @@ def archived_orders(folder, guarded):
     ("archive", "batch_bytes"), [("awkward_archive", 2**40), ("sample_archive", 120_000)]
 )
 def test_stream_plans_stay_within_the_lateness_rule(
-    spark, request, monkeypatch, archive, batch_bytes, guarded
+    spark, request, configure, archive, batch_bytes, guarded
 ):
-    monkeypatch.setattr(archive_module, "BATCH_BYTES", batch_bytes)
+    configure(BATCH_BYTES, batch_bytes)
     folder = request.getfixturevalue(archive)
     plan = streams.order_totals_guarded_stream if guarded else streams.order_totals_stream
     windows = brute_force.closed_windows(archived_orders(folder, guarded))
