@@ -32,6 +32,7 @@ class ExactTotalsJob(TotalsJob):
 
     def start(self) -> RunningJob:
         """Start at the earliest message, or go on where the last run stopped."""
+        self._check_state_fits()
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
         rows = packed(screened, "arrival_no", "country", "event_ms", "amount", "fell_back")
         query = self._start(self._stream_name, rows, self._process)

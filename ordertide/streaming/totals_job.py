@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
 from ordertide.operators.screen import accepted, rejected, screen
 from ordertide.schemas import TOTAL_COLUMNS
+from ordertide.sources.commits import CommitFolder
 from ordertide.sources.filesystem import Location
 from ordertide.sources.tables import AppendTable
 from ordertide.sources.topics import orders_topic, output_topic
@@ -50,6 +51,7 @@ class TotalsJob:
         A stream that aggregates has only its aggregates to give to a sink, so the quarantine is
         filled by a second stream on the same topic.
         """
+        self._check_state_fits()
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
         closed = closing_totals(accepted(screened), self.config.windowing)
         rejects = rejected(screened, self.config.rules)
@@ -66,6 +68,14 @@ class TotalsJob:
         """Work off what is in the topic now and end, whatever the configured trigger."""
         type(self)(self.spark, replace(self.config, trigger_seconds=None)).start().wait()
 
+    def _check_state_fits(self) -> None:
+        """Going on with other windows, or as the other kind of job, would publish wrong totals."""
+        wanted = {"job": self._stream_name, **asdict(self.config.windowing)}
+        settings = CommitFolder(self.spark, f"{self.config.state_dir}/settings")
+        settings.commit("first-start", lambda _path: None, notes=wanted)
+        if (saved := settings.notes("first-start")) != wanted:
+            raise ValueError(f"{self.config.state_dir} holds the state of {saved}, not {wanted}.")
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.config.state_dir}/checkpoints/{name}"
 

@@ -12,7 +12,7 @@ from ordertide.operators.encode import encode_aggregates
 from ordertide.plans import messages
 from ordertide.schemas import TOTAL_COLUMNS
 from tests.compare import assert_rows, close
-from tests.made_up import frame, read_table
+from tests.made_up import frame, read_table, write_archive
 
 TOTAL = "country STRING, window_start BIGINT, window_end BIGINT, total_amount DOUBLE"
 
@@ -66,6 +66,11 @@ def test_each_stored_total_is_published_once(spark, request, archive):
     assert_rows(messages.encode_aggregates(spark, folder), expected)
 
 
+def test_negative_zero_keeps_its_sign_when_copies_are_dropped(spark, tmp_path):
+    folder = write_archive(tmp_path, aggregate_records=[(7, "US", 0, 1, -0.0)] * 2)
+    assert_rows(messages.encode_aggregates(spark, folder), [(7, aggregate_text("US", 0, 1, -0.0))])
+
+
 @pytest.mark.parametrize("archive", ["sample_archive", "awkward_archive"])
 def test_orders_survive_the_trip_through_json(spark, request, archive):
     folder = request.getfixturevalue(archive)

@@ -119,6 +119,15 @@ def test_new_state_folder_starts_again_from_the_earliest_message(spark, tmp_path
     assert rig.totals() == [("US", 0, 1.0)] * 2
 
 
+def test_state_of_other_windows_or_of_the_other_job_is_refused(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    rig.deliver(order_json(10))
+    wider = replace(rig.config, windowing=Windowing(size_ms=300_000))
+    for job in (TotalsJob(spark, wider), ExactTotalsJob(spark, rig.config)):
+        with pytest.raises(ValueError, match="holds the state of"):
+            job.start()
+
+
 @pytest.mark.parametrize("wanted", [None, 3])
 def test_state_has_few_partitions_whatever_the_session_says(spark, configure, tmp_path, wanted):
     configure("spark.sql.shuffle.partitions", 2000)
