@@ -16,6 +16,7 @@ Sink = Callable[[DataFrame, str], bool | None]
 
 _POLL_SECONDS = 5
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
 def _batch_label(query_id: str, batch_id: int) -> str:
@@ -55,14 +56,19 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to last only so long."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so these need to last only so long.
+
+    A cached micro-batch is read a few times and dropped, which doesn't repay compressing it.
+    """
+    before = {name: spark.conf.get(name) for name in (_SHUFFLE_PARTITIONS, _COMPRESS_CACHE)}
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or before[_SHUFFLE_PARTITIONS])
+    spark.conf.set(_COMPRESS_CACHE, "false")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def start_stream(
@@ -91,7 +97,7 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
-    with _shuffle_partitions(rows.sparkSession, state_partitions):
+    with _stream_settings(rows.sparkSession, state_partitions):
         query = writer.outputMode("append").start()
     query_id.set_result(str(query.id))
     return query
