@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ordertide.workspace import materialize
 
@@ -22,15 +22,26 @@ _SHARES_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of strings and fixed-size values against the limit. This computes it."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    """Measure a table against the limit. This computes it."""
+    row_bytes = sum((_bytes(table[f.name], f.dataType) for f in table.schema), _BYTES_PER_FIELD)
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound for the memory of a value, with all that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda n, item: n + _bytes(item, kind.elementType))
+    else:
+        return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

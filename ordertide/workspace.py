@@ -44,7 +44,8 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large results of which readers need only a part."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    read = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read.select(rows.columns) if partition_by else read
 
 
 @contextmanager
