@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-import operator
-from functools import reduce
-from itertools import pairwise
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +14,6 @@ TOLERANCE = 0.0001
 # From here on a double no longer holds cents, or anything near.
 _LARGEST_EXACT_AMOUNT = 1e15
 
-_SIZE_CLASSES = (0.0, 1e6, 1e12, 1e18, math.inf)
-
 
 def is_finite(amount: Column) -> Column:
     """False for NaN, which Spark sorts above infinity, and for the infinities."""
@@ -55,36 +51,15 @@ def totals_agree(left: Column, right: Column) -> Column:
     return (left == right) | (F.abs(left - right) <= TOLERANCE)
 
 
-def finite_sum_without(amount: Column, left_out: Column) -> Column:
-    """Aggregate: the sum of a group's finite amounts but one, given as the aggregate ``left_out``.
-
-    Subtracting needs a single pass and no sorted group. To keep a huge ``left_out`` from taking
-    the digits of small amounts with it, each size class is summed on its own.
-    """
-
-    def of_size(low: float, high: float) -> Column:
-        def part(value: Column) -> Column:
-            return F.when((F.abs(value) >= low) & (F.abs(value) < high), value).otherwise(0.0)
-
-        return F.sum(part(amount)) - part(left_out)
-
-    return reduce(operator.add, (of_size(*bounds) for bounds in pairwise(_SIZE_CLASSES)))
-
-
-def sum_without(amount: Column, left_out: Column) -> Column:
-    """Like ``finite_sum_without``, but NaN and infinities among the other amounts propagate."""
-    total = finite_sum_without(amount, left_out)
-    for special in (math.nan, math.inf, -math.inf):
-        remains = F.count_if(amount == special) > (left_out == special).cast("int")
-        total = total + F.when(remains, special).otherwise(0.0)
-    return total
-
-
 def shortest_text(amount: Column) -> Column:
     """The fewest digits that read back as ``amount``, written like ``12.0`` or ``1.25E7``.
 
     Before Java 19 a cast to string can give surplus digits: 2e23 comes out as
-    1.9999999999999998E23. The number writer of the JSON library that ships with Spark is exact.
+    1.9999999999999998E23. Up to 15 digits always name a double of their own, so only longer or
+    subnormal results are left to the exact number writer of the JSON library in Spark.
     """
+    plain = amount.cast("string")
+    is_short = (F.length(plain) <= 16) & ((amount == 0) | (F.abs(amount) >= sys.float_info.min))
     writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(amount.isNotNull(), F.reflect(writer, F.lit("toString"), amount, F.lit(True)))
+    exact = F.reflect(writer, F.lit("toString"), amount, F.lit(True))
+    return F.when(is_short, plain).when(amount.isNotNull(), exact)

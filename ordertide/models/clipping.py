@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,22 @@ from ordertide.workspace import materialize, stored
 
 _CARRIED = ("country", "orders", "rounds", "pivot")
 
+# Offsets are scaled down to about this size, so that their squares can't overflow.
+_LARGEST_OFFSET = 1e100
+
+
+def _half_range(low: Column, high: Column) -> Column:
+    return high / 2 - low / 2
+
 
 def _moments() -> list[Column]:
     """Aggregates that describe the amounts within a country's range.
 
     They are taken about the commonest amount, the ``pivot``, since squares about a distant point
-    would cancel away the variance.
+    would cancel away the variance. They are in units of ``scale``, which is 1 for any real money.
     """
     amount, count = F.col("amount"), F.col("count")
-    offset = amount - F.col("pivot")
+    offset = amount / F.col("scale") - F.col("pivot") / F.col("scale")
     return [
         F.sum(count).alias("kept_orders"),
         (F.sum(count * offset) / F.sum(count)).alias("shift"),
@@ -33,12 +38,14 @@ def _moments() -> list[Column]:
 
 
 def _narrowed(deviations: float, limit: int) -> dict[str, Column]:
-    """The next range, from ``_moments``. If the pivot was removed, this only picks a new one."""
+    """The next range, from ``_moments``. If pivot or scale no longer fit, only they change."""
     least, greatest = F.col("min_amount"), F.col("max_amount")
-    pivot, shift = F.col("pivot"), F.col("shift")
-    mean = pivot + shift
-    reach = deviations * F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0))) + TOLERANCE
-    centred = pivot.between(least, greatest)
+    pivot, shift, scale = F.col("pivot"), F.col("shift"), F.col("scale")
+    mean = (pivot / scale + shift) * scale
+    deviation = F.sqrt(F.greatest(F.col("square") - shift * shift, F.lit(0.0))) * scale
+    reach = deviations * deviation + TOLERANCE
+    in_scale = (scale == 1) | (_half_range(least, greatest) >= scale)
+    centred = pivot.between(least, greatest) & in_scale
     farthest = F.greatest(mean - least, greatest - mean)
     clips = centred & (F.col("rounds") < limit) & (farthest > reach)
     return {
@@ -61,12 +68,18 @@ def clipped_amounts(records: DataFrame, deviations: float = 3.0, limit: int = 10
     histogram = stored(usable.groupBy("country", "amount").count())
     ranges = materialize(
         histogram.groupBy("country")
-        .agg(F.sum("count").alias("orders"), F.max_by("amount", "count").alias("pivot"))
-        .withColumns({"rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
+        .agg(
+            F.sum("count").alias("orders"),
+            F.max_by("amount", "count").alias("pivot"),
+            F.min("amount").alias("low"),
+            F.max("amount").alias("high"),
+        )
+        .withColumn("rounds", F.lit(0))
     )
     # Countries only ever drop out, so the first measure holds for every pass.
     small = fits_broadcast(ranges)
     in_range = F.col("amount").between(F.col("low"), F.col("high"))
+    scale = F.greatest(_half_range(F.col("low"), F.col("high")) / _LARGEST_OFFSET, F.lit(1.0))
     moments, narrowed = _moments(), _narrowed(deviations, limit)
 
     passes = None
@@ -75,7 +88,8 @@ def clipped_amounts(records: DataFrame, deviations: float = 3.0, limit: int = 10
             paired = histogram.join(F.broadcast(ranges), "country")
         else:
             paired = salted_join(histogram, ranges, ["country"], "inner", spread_by=["amount"])
-        described = paired.where(in_range).groupBy(*_CARRIED).agg(*moments)
+        kept = paired.where(in_range).withColumn("scale", scale)
+        described = kept.groupBy(*_CARRIED, "scale").agg(*moments)
         measured = materialize(described.withColumns(narrowed))
         passes = measured if passes is None else passes.unionByName(measured)
         ranges = measured.where(~F.col("settled")).select(*_CARRIED, "low", "high")

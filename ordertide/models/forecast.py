@@ -9,67 +9,65 @@ from ordertide.functions.times import DAY_MS, HOUR_MS, floor_div, utc_hour
 from ordertide.operators.totals import hourly_totals
 from ordertide.workspace import materialize
 
-# The forecasts of a day add up to within this share of the day before.
-_MAX_CHANGE = 0.4
+MAX_CHANGE = 0.45
 
 
 def _is_weekend(day: Column) -> Column:
     return F.weekday(F.date_from_unix_date(day.cast("int"))) >= 5
 
 
-def _median_over_days(values: Column, days: int) -> Column:
-    """The median of a list that leaves out the days on which the value was 0."""
+def _sum_without_extremes(values: Column, days: int) -> Column:
+    """The sum of a list without its best and worst day. It leaves out days with the value 0."""
     padded = F.array_sort(F.concat(values, F.array_repeat(F.lit(0.0), days - F.size(values))))
-    return (F.get(padded, (days - 1) // 2) + F.get(padded, days // 2)) / 2
+    usual = F.slice(padded, 2, days - 2) if days > 2 else padded
+    return F.aggregate(usual, F.lit(0.0), lambda total, value: total + value)
 
 
-def forecast_day(history: DataFrame, day: int) -> DataFrame:
+def forecast_day(history: DataFrame, day: int, max_change: float | None = MAX_CHANGE) -> DataFrame:
     """``forecast_total`` for every country of ``history`` and every hour of ``day``.
 
-    ``history`` holds earlier hourly totals, and ``day`` counts UTC days since 1970. The forecast
-    is the typical volume of such a day, weekday or weekend, times the typical share that the
-    country's hour has of a day. Both are medians, so rushes, outages and huge orders don't carry
-    over. Where orders are so rare that most medians are 0, the forecasts are topped up by the
-    mean shares until their sum is plausible beside the day before.
+    ``history`` holds earlier hourly totals, and ``day`` counts UTC days since 1970. The day's total
+    is the median of such days, weekday or weekend. It is shared out by the part that each country's
+    hour usually has of a day. That leaves out its best and its worst day, so rushes, outages and
+    huge orders don't carry over.
+
+    Args:
+        max_change: the day's total stays within this share of the day before's, so that a forecast
+            follows a lasting jump sooner than a median would. None sets no bound.
     """
     total = F.col("total_amount")
     hours = history.withColumns(
         {"day": floor_div("hour_start", DAY_MS), "hour": utc_hour("hour_start")}
     )
     days = hours.groupBy("day").agg(F.sum(F.abs(total)).alias("volume"), F.sum(total).alias("net"))
-    alike = F.when(_is_weekend(F.col("day")) == _is_weekend(F.lit(day)), F.col("volume"))
-    day_count, volume, day_before = days.agg(
+    alike = F.when(_is_weekend(F.col("day")) == _is_weekend(F.lit(day)), F.col("net"))
+    day_count, expected, day_before = days.agg(
         F.count("*"),
-        F.coalesce(F.median(alike), F.median("volume"), F.lit(0.0)),
+        F.coalesce(F.median(alike), F.median("net"), F.lit(0.0)),
         F.coalesce(F.sum(F.when(F.col("day") == day - 1, F.col("net"))), F.lit(0.0)),
     ).first()
+    if max_change is not None:
+        leeway = max_change * abs(day_before)
+        expected = min(max(expected, day_before - leeway), day_before + leeway)
 
     shares = hours.join(days, "day").select(
         "country", "hour", F.try_divide(total, "volume").alias("share")
     )
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(23)))
     grid = history.select("country").distinct().withColumn("hour", every_hour)
+    # No weight is quite zero, so that a history without any usual hour is spread evenly.
+    usual = F.greatest(_sum_without_extremes(F.collect_list("share"), day_count), F.lit(1e-12))
     cells = materialize(
         shares.unionByName(grid, allowMissingColumns=True)
         .groupBy("country", "hour")
-        .agg(
-            (_median_over_days(F.collect_list("share"), day_count) * volume).alias("typical"),
-            F.coalesce(F.sum(F.abs("share")), F.lit(0.0)).alias("weight"),
-        )
+        .agg(usual.alias("weight"))
     )
-
-    typical, weights = (value or 0.0 for value in cells.groupBy().sum("typical", "weight").first())
-    leeway = _MAX_CHANGE * abs(day_before)
-    plausible = min(max(typical, day_before - leeway), day_before + leeway)
-    if abs(plausible) < abs(typical):
-        forecast = F.col("typical") * (plausible / typical)
-    else:
-        forecast = F.col("typical") + F.col("weight") * ((plausible - typical) / (weights or 1.0))
+    forecast = F.col("weight") * (expected / (cells.agg(F.sum("weight")).first()[0] or 1.0))
     hour_start = day * DAY_MS + F.col("hour").cast("long") * HOUR_MS
     return cells.select("country", hour_start.alias("hour_start"), forecast.alias("forecast_total"))
 
 
-def backtest_last_full_day(orders: DataFrame) -> DataFrame:
+def backtest_last_full_day(orders: DataFrame, max_change: float | None = MAX_CHANGE) -> DataFrame:
     """Forecast the last day whose arrivals are complete from the days before, beside the truth.
 
     History starts on the day of the first arrival; earlier event times are stragglers or come from
@@ -82,7 +80,8 @@ def backtest_last_full_day(orders: DataFrame) -> DataFrame:
     first_day, last_day = (day or 0 for day in hourly.agg(F.min("first"), F.max("last")).first())
     test_day, day = last_day - 1, floor_div("hour_start", DAY_MS)
 
-    forecasts = forecast_day(hourly.where(day.between(first_day, test_day - 1)), test_day)
+    history = hourly.where(day.between(first_day, test_day - 1))
+    forecasts = forecast_day(history, test_day, max_change)
     return forecasts.join(hourly.where(day == test_day), ["country", "hour_start"], "left").select(
         "country",
         "hour_start",

@@ -8,19 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions import json_text, plain_json
-from ordertide.functions.amounts import (
-    finite_or_zero,
-    finite_sum_without,
-    sum_without,
-    totals_agree,
-)
+from ordertide.functions.amounts import finite_or_zero, sum_where, totals_agree
 from ordertide.functions.once import pinned
 from ordertide.functions.times import DAY_MS, floor_to
 from ordertide.operators.decode import with_record
+from ordertide.operators.lookup import join_lookup
 from ordertide.operators.published import compare_totals, latest_totals, once_each
 from ordertide.operators.scan import with_preceding
 from ordertide.operators.totals import has_own_id, order_count
 from ordertide.schemas import ORDER, WINDOW_KEY
+from ordertide.workspace import stored
 
 _NO_TIME = -(2**63)
 
@@ -29,9 +26,10 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     """The order ids that totals count more than once, and the amount too much.
 
     ``kind`` is ``conflict`` if the copies differ in country or amount, ``restamped`` if only in
-    time, else ``retry``. It is a single aggregation, so an id with a third of all rows is reduced
-    to one row per task before the shuffle. Countries are compared by a 64-bit digest, because the
-    least and greatest of a string would make Spark sort all rows instead of hashing them.
+    time, else ``retry``. One narrow pass finds the repeated ids and their first rows; only their
+    rows are then described, as subtracting a huge first amount would lose the others. Countries
+    are compared by a 64-bit digest, because the least and greatest of a string would make Spark
+    sort the rows instead of hashing them.
     """
 
     def varies(value: Column) -> Column:
@@ -44,17 +42,20 @@ def repeated_ids(records: DataFrame) -> DataFrame:
         .when(varies(event_us), "restamped")
         .otherwise("retry")
     )
+    named = records.where(has_own_id())
+    ids = named.groupBy("order_id").agg(
+        F.count("*").alias("copies"), F.min("arrival_no").alias("first_arrival_no")
+    )
+    repeated = stored(ids.where(F.col("copies") > 1))
+    is_extra = F.col("arrival_no") > F.col("first_arrival_no")
     return (
-        records.where(has_own_id())
-        .groupBy("order_id")
+        join_lookup(named, repeated, ["order_id"], "inner")
+        .groupBy(*repeated.columns)
         .agg(
-            F.count("*").alias("copies"),
-            F.min("arrival_no").alias("first_arrival_no"),
             F.max("arrival_no").alias("last_arrival_no"),
             kind.alias("kind"),
-            finite_sum_without(amount, F.min_by(amount, "arrival_no")).alias("extra_amount"),
+            sum_where(is_extra, finite_or_zero(amount)).alias("extra_amount"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
@@ -151,7 +152,7 @@ def delivery_audit(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per order file: how many of its order ids reached the topic never, once or several times.
 
     Both sides are reduced to their distinct ids before the join, so placeholder ids can't blow
-    it up.
+    it up. One that every file has is spread over many tasks.
     """
     order_id = F.col("record.order_id").alias("order_id")
     as_messages = lines.withColumnRenamed("line_text", "payload")
@@ -159,7 +160,7 @@ def delivery_audit(lines: DataFrame, messages: DataFrame) -> DataFrame:
     received = with_record(messages, ORDER).groupBy(order_id).agg(F.count("*").alias("deliveries"))
     deliveries = F.col("deliveries")
     return (
-        sent.join(received, "order_id", "left")
+        join_lookup(stored(sent), stored(received), ["order_id"], spread_by=["file_name"])
         .groupBy("file_name")
         .agg(
             F.count("order_id").alias("order_ids"),
@@ -172,19 +173,21 @@ def delivery_audit(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 def republished_windows(emissions: DataFrame) -> DataFrame:
     """Windows published more than once, and what a consumer that adds them all overcounts."""
-    total = F.col("total_amount")
-    first, last = F.min_by(total, "emit_no"), F.max_by(total, "emit_no")
+    total, emit_no = F.col("total_amount"), F.col("emit_no")
+    first, last = F.min_by(total, emit_no), F.max_by(total, emit_no)
+    keyed = emissions.where(F.col("country").isNotNull())
+    again = F.when(F.min(emit_no) < F.max(emit_no), F.max(emit_no)).alias("last_emit_no")
+    repeated = stored(keyed.groupBy(*WINDOW_KEY).agg(again).dropna(subset="last_emit_no"))
     return (
-        once_each(emissions.where(F.col("country").isNotNull()))
+        once_each(join_lookup(keyed, repeated, WINDOW_KEY, "inner", spread_by=["emit_no"]))
         .groupBy(*WINDOW_KEY)
         .agg(
             F.count("*").alias("emissions"),
             first.alias("first_total"),
             last.alias("last_total"),
             (~totals_agree(first, last)).alias("changed"),
-            sum_without(total, last).alias("overcount"),
+            sum_where(emit_no < F.col("last_emit_no"), total).alias("overcount"),
         )
-        .where(F.col("emissions") > 1)
     )
 
 

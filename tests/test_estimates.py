@@ -10,6 +10,7 @@ import pytest
 
 from ordertide.models.clipping import clipped_amounts
 from ordertide.models.clusters import rhythm_clusters
+from ordertide.models.forecast import backtest_last_full_day, forecast_day
 from ordertide.operators.lookup import BROADCAST_LIMIT
 from ordertide.operators.totals import as_orders
 from ordertide.plans import estimates as plans
@@ -131,6 +132,8 @@ def test_clipping_keeps_its_precision_beside_huge_amounts(spark):
         "single": [5.0],
         "far from zero": [1e9 + cents / 100 for cents in (*range(50), 900)],
         "commonest is an outlier": [1e15, 1e15, 300.0, *map(float, range(60))],
+        "square overflows": [*map(float, range(100)), 1e200],
+        "outlier behind outliers": [*map(float, range(100)), 900.0, -1e300, 1e307],
         "never settles": [0.0] * 30 + [10.0**power for power in range(1, 15)],
     }
     rows = [(key, amount) for key, group in groups.items() for amount in group]
@@ -207,6 +210,8 @@ def test_forecast_beats_repeating_the_day_before(spark, realistic_archive):
     cells = [(key, test_day * DAY_MS + hour * HOUR_MS) for key in known for hour in range(24)]
 
     rows = plans.forecast_hourly_totals(spark, realistic_archive).collect()
+    records = spark.read.parquet(f"{realistic_archive}/order_records.parquet")
+    assert_rows(backtest_last_full_day(as_orders(records, finite=True), max_change=None), rows)
     assert_rows([row[:3] for row in rows], [(*cell, float(totals[cell])) for cell in cells])
     day_before = [totals[row.country, row.hour_start - DAY_MS] for row in rows]
     naive_error = sum(abs(r.actual_total - b) for r, b in zip(rows, day_before, strict=True))
@@ -214,6 +219,14 @@ def test_forecast_beats_repeating_the_day_before(spark, realistic_archive):
     assert sum(row.forecast_total for row in rows) == pytest.approx(sum(day_before), rel=0.5)
 
 
+@pytest.mark.parametrize(("max_change", "expected"), [(None, 10.0), (0.25, 75.0)])
+def test_forecast_follows_a_jump_only_as_far_as_its_bound_asks(spark, max_change, expected):
+    rows = [("US", day * DAY_MS, 100.0 if day == 6 else 10.0) for day in range(7)]
+    history = frame(spark, rows, "country STRING, hour_start BIGINT, total_amount DOUBLE")
+    forecasts = [("US", 7 * DAY_MS + h * HOUR_MS, 0.0 if h else expected) for h in range(24)]
+    assert_rows(forecast_day(history, 7, max_change), forecasts)
+
+
 def test_forecast_knows_nothing_of_the_test_day(spark, tmp_path, small_archive):
     before = plans.forecast_hourly_totals(spark, small_archive).drop("actual_total").collect()
     begins_us = min(row.hour_start for row in before) * 1000

@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.functions import amounts, times
+from ordertide.functions import times
 from ordertide.operators.totals import as_orders, cent_totals, window_totals
 from tests import brute_force
 from tests.compare import assert_rows
@@ -95,18 +95,3 @@ def test_cents_follow_the_shortest_decimal_form(spark):
         else (0, 1)
         for text, _, value in rows
     }
-
-
-def test_leaving_one_amount_out_is_exact_beside_huge_and_infinite_ones(spark):
-    groups = [
-        [1e300, 0.01, 0.02],
-        [1e15, 0.01],
-        [math.nan, 1.0, 2.0],
-        [math.nan, math.nan],
-        [math.inf, 5.0, -math.inf],
-        [1.0, math.inf, -math.inf],
-    ]
-    rows = [(key, *entry) for key, group in enumerate(groups) for entry in enumerate(group)]
-    rest = amounts.sum_without(F.col("amount"), F.min_by("amount", "place"))
-    sums = frame(spark, rows, "key INT, place INT, amount DOUBLE").groupBy("key").agg(rest)
-    assert_rows(sums, [(key, sum(group[1:])) for key, group in enumerate(groups)])
