@@ -28,7 +28,7 @@ from ordertide.jobs.replay import Pace, Replay, replay_and_total, replay_and_tot
 from ordertide.operators.replay import NothingToReplay
 from ordertide.operators.screen import as_records
 from ordertide.plans.catalog import PLANS, takes_output_dir
-from ordertide.schemas import ARCHIVE_TABLES
+from ordertide.schemas import ARCHIVE_TABLES, MESSAGE
 from ordertide.session import get_session
 from ordertide.sources.topics import (
     PEEK_COUNT,
@@ -66,12 +66,22 @@ def _trigger(args: Arguments) -> float | None:
     return None if args.once else args.trigger_seconds
 
 
+def _state_dir(spark: SparkSession, args: Arguments, needed: bool) -> str:
+    """State in a temporary folder would be lost, and the job would publish everything again."""
+    lasting = args.folder or spark.conf.get("spark.checkpoint.dir", None)
+    if args.state_dir or lasting:
+        return args.state_dir or f"{lasting}/{args.group_id}"
+    if needed:
+        raise SystemExit("Give --state-dir or set spark.checkpoint.dir: the job's state must last.")
+    return f"{shared_folder(spark)}/{args.group_id}"
+
+
 def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
     """The settings that the arguments stand for."""
     chosen = {name: getattr(args, name) for name in (*RULE_CHOICES, "max_lead_ms")}
     overrides = {name: value for name, value in chosen.items() if value is not None}
     return JobConfig(
-        state_dir=args.state_dir or f"{args.folder or shared_folder(spark)}/{args.group_id}",
+        state_dir=_state_dir(spark, args, needed=args.run in (_totals, _drain, _flow, _progress)),
         bootstrap_servers=args.bootstrap_servers,
         folder=args.folder,
         orders_topic=args.orders_topic,
@@ -83,6 +93,7 @@ def job_config(spark: SparkSession, args: Arguments) -> JobConfig:
         max_batch_messages=args.max_batch_messages,
         state_partitions=args.state_partitions,
         kafka_options=dict(args.kafka_option),
+        replay_writers=getattr(args, "writers", 1),
     )
 
 
@@ -155,23 +166,29 @@ def _progress(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.progress_report().orderBy("batch_no", ascending=False)
 
 
-def _feed(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table up to date from a stream."""
-    feed_class, kind = FEEDS[args.name]
-    source: Topic
+def _feed_source(spark: SparkSession, args: Arguments, kind: str) -> Topic:
+    """A topic on Kafka, a folder topic as the jobs write it, or a table of an archive."""
     if args.bootstrap_servers:
-        source = KafkaTopic(
+        return KafkaTopic(
             args.bootstrap_servers,
             args.source,
             max_batch_messages=args.max_batch_messages,
             options=dict(args.kafka_option),
         )
-    elif kind == "text":
-        source = JsonLinesFolder(args.source)
-    else:
-        source = ParquetFolder(args.source, ARCHIVE_TABLES[kind])
-    stream = source.read_stream(spark)
-    if kind == "order_records" and args.bootstrap_servers:
+    is_archived = args.source.rstrip("/").endswith(".parquet")
+    if kind == "text" or (kind == "aggregate_messages" and not is_archived):
+        return JsonLinesFolder(args.source)
+    schemas = [ARCHIVE_TABLES[kind]]
+    if kind == "order_records":
+        schemas.insert(1 if is_archived else 0, MESSAGE)
+    return ParquetFolder.holding(spark, args.source, *schemas)
+
+
+def _feed(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table up to date from a stream."""
+    feed_class, kind = FEEDS[args.name]
+    stream = _feed_source(spark, args, kind).read_stream(spark)
+    if kind == "order_records" and "payload" in stream.columns:
         stream = as_records(stream)
     feed_class(spark, args.output_dir).start(stream, _trigger(args)).wait()
 
@@ -243,6 +260,7 @@ def _add_replay_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("files", nargs="+", help="JSON-lines files, folders or patterns")
     parser.add_argument("--zone", help="of the new timestamps; default: the session's")
     parser.add_argument("--file-times", choices=TIME_FORMATS, default="any_iso", help="as recorded")
+    parser.add_argument("--writers", type=int, default=1, help="tasks that send --at-once to Kafka")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--speed", type=float, default=1.0, help="60 plays an hour in a minute")
     pace.add_argument(
@@ -281,7 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     feed = add("feed", _feed, _add_stream_options)
     feed.add_argument("name", choices=FEEDS)
-    feed.add_argument("source", help="a folder, or a topic on the brokers")
+    feed.add_argument("source", help="a folder topic, a table NAME.parquet, or a Kafka topic")
     feed.add_argument("output_dir")
     feed.add_argument("--bootstrap.servers", dest="bootstrap_servers")
     add("redrive", _redrive).add_argument("output_dir", help="that of the land-orders feed")

@@ -96,6 +96,7 @@ class JobConfig:
         state_partitions: how many tasks share the open windows; fixed at the first start. By
             default there is at most one per core.
         kafka_options: more options of Spark's Kafka connector, such as ``kafka.security.protocol``.
+        replay_writers: how many tasks at a time send a replay that doesn't wait to Kafka.
     """
 
     state_dir: str
@@ -110,3 +111,4 @@ class JobConfig:
     max_batch_messages: int | None = None
     state_partitions: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    replay_writers: int = 1

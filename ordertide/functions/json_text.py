@@ -131,6 +131,16 @@ def last_member(members: Column, name: str) -> Column:
     return F.when(from_end > 0, F.element_at(F.map_values(members), -from_end))
 
 
+def last_string(members: Column, name: str, text: Column) -> Column:
+    """``last_member`` of ``sole_object(text)``, unless it is a number, which looks like text."""
+
+    def unless_number(value: Column) -> Column:
+        is_number = type_of(last_member(all_tokens(text), name)) == "number"
+        return F.when(~(value.rlike(rf"^{NUMBER}\z") & is_number), value)
+
+    return let(last_member(members, name), unless_number)
+
+
 def surely_has_value(text: Column, name: str) -> Column:
     """True only if the text, should it be a JSON object, has a non-null member ``name``.
 

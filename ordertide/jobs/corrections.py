@@ -15,14 +15,19 @@ from ordertide.streaming.feeds import as_table_rows
 from ordertide.workspace import materialize
 
 
-def split_by_lateness(orders: DataFrame, path: str, windowing: Windowing = MINUTES) -> DataFrame:
+def split_by_lateness(
+    orders: DataFrame, path: str, windowing: Windowing = MINUTES, label: str | None = None
+) -> DataFrame:
     """Store each order with its verdict, in folders ``late=false`` and ``late=true``.
 
     Both sets are written in one pass and one commit, and returned together. ``path`` holds one
-    sequence of orders: a second call finds it done and only reads it.
+    sequence of orders: a second call reads it if it names the same input by the same ``label``,
+    and is refused otherwise.
     """
     table = AppendTable(orders.sparkSession, path, partition_by=["late"])
-    table.append(explain_lateness(orders, windowing), "split")
+    if set(table.commits.labels()) - {label}:
+        raise FileExistsError(f"{path} holds another split; use a new folder.")
+    table.append(explain_lateness(orders, windowing), label)
     return table.read()
 
 

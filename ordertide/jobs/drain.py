@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from ordertide.operators.screen import accepted, screen
 from ordertide.operators.totals import closed_and_open_totals
-from ordertide.schemas import WINDOW_KEY
-from ordertide.sources.tables import AppendTable
 from ordertide.streaming.totals_job import TotalsJob
 
 
@@ -27,10 +25,10 @@ def drain(job: TotalsJob) -> DataFrame:
     Only a later order closes a window, so a stream never publishes its last ones. The stopped job
     catches up, and they are taken from its state. Only if it has none is the whole topic read.
     The windows are recorded before they are published: a second call sends only what the first
-    left unsent.
+    left unsent, and the job can't be started again with this state.
     """
-    drained = AppendTable(job.spark, f"{job.config.state_dir}/drained")
-    drained.insert_new(_open_totals(job), WINDOW_KEY)
-    for label in drained.commits.labels():
-        job.publish(drained.read([label]), f"drain-{label}")
-    return drained.read()
+    if not job.drained.commits.labels():
+        job.drained.append(_open_totals(job))
+    for label in job.drained.commits.labels():
+        job.publish(job.drained.read([label]), f"drain-{label}")
+    return job.drained.read()

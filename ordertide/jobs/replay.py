@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 import time
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import JobConfig
 from ordertide.functions.times import HOUR_US, SECOND_US, floor_div
 from ordertide.operators.replay import (
+    REPLAYED_MESSAGE,
     NothingToReplay,
     check_files,
     check_lines,
@@ -24,12 +25,15 @@ from ordertide.operators.replay import (
 )
 from ordertide.sources.order_files import list_files, read_lines
 from ordertide.sources.tables import AppendTable
-from ordertide.sources.topics import Topic
+from ordertide.sources.topics import SinglePartitionFolder, Topic
 from ordertide.streaming.totals_job import TotalsJob
 from ordertide.workspace import materialize, stored
 
 logger = logging.getLogger(__name__)
 
+# A slice's Spark job is started this long before its first order is due.
+_HEAD_START_US = SECOND_US
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,27 +41,19 @@ class Pace:
 
     Attributes:
         speed: 1 keeps the original spacing; 60 plays an hour in a minute.
-        tick_seconds: the orders that fall due within this span are sent as one Spark write.
+        slice_seconds: so much of the schedule is handed out at a time, as one Spark write. Kafka
+            gets each order at its own moment; a folder shows a slice's orders when it ends.
+        align_seconds: the replay starts at the next multiple of this on the wall clock.
     """
 
     speed: float = 1.0
-    tick_seconds: float = 1.0
-    clock: Callable[[], float] = time.time
-    sleep: Callable[[float], None] = time.sleep
+    slice_seconds: float = 3.0
+    align_seconds: int = 60
 
     def __post_init__(self) -> None:
-        if self.speed <= 0:
-            raise ValueError(f"speed must be positive, not {self.speed}")
-        if self.tick_seconds <= 0:
-            raise ValueError(f"tick_seconds must be positive, not {self.tick_seconds}")
-
-    def played_us(self, seconds: float) -> int:
-        """How much of the recording is played in so many seconds."""
-        return int(seconds * self.speed * SECOND_US)
-
-    def seconds_for(self, recorded_us: int) -> float:
-        """How long it takes to play so much of the recording."""
-        return recorded_us / SECOND_US / self.speed
+        for name, value in vars(self).items():
+            if value <= 0:
+                raise ValueError(f"{name} must be positive, not {value}")
 
 
 REAL_TIME = Pace()
@@ -69,49 +65,59 @@ class Replay:
     All files are checked before anything is sent, and a bad or empty file is refused whole.
 
     Args:
-        lines: ``file_name``, ``line_id`` and ``line_text``, as from ``read_lines``.
+        checked_lines: the stored result of ``check_lines``.
         zone: the zone in which the new timestamps are written.
         file_names: every ``file_name``, if files without any line are to be reported as well.
-        time_format: which of the ``TIME_FORMATS`` the recorded timestamps may have.
 
     Attributes:
         files: the result of ``check_files``.
-        seconds: how long the longest file takes to play at normal speed.
 
     Raises:
         NothingToReplay: if no file passes.
     """
 
     def __init__(
-        self,
-        lines: DataFrame,
-        zone: str,
-        file_names: DataFrame | None = None,
-        time_format: str = "loose",
+        self, checked_lines: DataFrame, zone: str, file_names: DataFrame | None = None
     ) -> None:
         self.zone = zone
-        self._lines = stored(check_lines(lines, time_format))
-        files = check_files(self._lines)
+        self._lines = checked_lines
+        files = check_files(checked_lines)
         if file_names is not None:
             no_lines = {"blank_lines": 0, "good_lines": 0, "bad_lines": 0, "verdict": "empty"}
             files = files.join(file_names, "file_name", "full").fillna(no_lines)
         self.files = materialize(files)
 
-        passed = F.col("verdict") == "ok"
-        longest = F.max(F.when(passed, F.col("duration_us")))
-        duration_us, refused = self.files.agg(longest, F.count_if(~passed)).first()
-        if duration_us is None:
+        is_ok = F.col("verdict") == "ok"
+        passed, refused = self.files.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
+        if not passed:
             raise NothingToReplay(f"No orders to replay; {refused} file(s) are bad or empty.")
         if refused:
             logger.warning("Refused %d bad or empty order file(s).", refused)
-        self.seconds = duration_us / SECOND_US
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, zone: str, time_format: str = "loose") -> Replay:
+        """Check rows of ``file_name``, ``line_id`` and ``line_text``.
+
+        ``time_format`` is the one of ``TIME_FORMATS`` that the recorded timestamps may have.
+        """
+        return cls(stored(check_lines(lines, time_format)), zone)
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, paths: Sequence[str], zone: str, time_format: str = "loose"
+        cls,
+        spark: SparkSession,
+        paths: Sequence[str],
+        zone: str,
+        time_format: str = "loose",
+        relative_to: str | None = None,
     ) -> Replay:
-        """Check JSON-lines files, given as files, folders or patterns."""
-        return cls(read_lines(spark, paths), zone, list_files(spark, paths), time_format)
+        """Check JSON-lines files, given as files, folders or patterns.
+
+        A line's id is its number in its file, and a file's name is its path, in full or below the
+        folder ``relative_to``.
+        """
+        checked = read_lines(spark, paths, relative_to, lambda raw: check_lines(raw, time_format))
+        return cls(checked, zone, list_files(spark, paths, relative_to))
 
     def refused_files(self) -> DataFrame:
         """The files that are not sent, each with its verdict and its first bad line."""
@@ -122,51 +128,94 @@ class Replay:
         AppendTable(self.files.sparkSession, path).append(self.refused_files(), label)
 
     def send(self, topic: Topic, now: datetime, label: str | None = None) -> None:
-        """Publish all orders at once, each stamped with its planned send time.
-
-        A folder topic records the send order. Kafka gets the messages from parallel tasks in no
-        particular order, so use ``send_live`` if a running job is reading them.
-        """
+        """Publish all orders without waiting, in send order, each stamped with its planned time."""
         schedule = schedule_files(self._lines, self.files, next_full_minute_us(now))
-        topic.publish(restamp(schedule, F.col("send_us"), self.zone), label)
+        topic.publish_in_order(restamp(schedule, F.col("send_us"), self.zone), label)
 
-    def send_live(self, topic: Topic, pace: Pace = REAL_TIME) -> None:
-        """Publish each order when it falls due, stamped with the wall clock. Blocks until done.
+    def send_live(self, topic: Topic, pace: Pace = REAL_TIME) -> int:
+        """Publish each order when it falls due, stamped with the wall clock at that moment.
 
-        The orders of a tick go out when its last one is due, so none is early. If sending falls
-        behind, the next write takes all ticks that have passed. Only the ends of the ticks are
-        held here, so memory depends on how long the replay lasts and not on its orders.
+        The schedule is handed out a slice at a time. Within a slice, each file's orders go in
+        sequence through one task, which waits for every one of them, so none is early. If sending
+        falls behind, the next write takes all slices that have begun. Only their starts are held
+        here, so memory depends on how long the replay lasts and not on its orders.
+
+        Blocks until all are delivered, and returns the start in epoch microseconds.
         """
-        schedule = self._timetable()
-        offset, hour = F.col("send_us"), F.col("send_hour")
-        tick = floor_div(offset, max(1, pace.played_us(pace.tick_seconds)))
-        tick_ends = sorted(end for _, end in schedule.groupBy(tick).agg(F.max(offset)).collect())
-
-        began = pace.clock()
-        start_us = next_full_minute_us(datetime.fromtimestamp(began, UTC))
-        starts = began + (start_us / SECOND_US - began) / pace.speed
-        sent_ticks, first_us = 0, 0
-        while sent_ticks < len(tick_ends):
-            pace.sleep(max(0.0, starts + pace.seconds_for(tick_ends[sent_ticks]) - pace.clock()))
-            wall = pace.clock()
-            sent_ticks = bisect_right(tick_ends, pace.played_us(wall - starts), lo=sent_ticks + 1)
-            last_us = tick_ends[sent_ticks - 1]
-            hours = schedule.where(hour.between(first_us // HOUR_US, last_us // HOUR_US))
-            due = hours.where(offset.between(first_us, last_us))
-            planned = due.withColumn("send_us", offset + start_us)
-            topic.publish(restamp(planned, F.lit(round(wall * SECOND_US)), self.zone))
-            first_us = last_us + 1
-
-    def _timetable(self) -> DataFrame:
-        """The schedule from 0, stored by hour and sorted, so that a tick reads only its orders."""
+        schedule, slice_us = self._timetable(pace.speed), round(pace.slice_seconds * SECOND_US)
+        due, hour = F.col("due_us"), F.col("due_hour")
+        slices = schedule.groupBy(floor_div(due, slice_us)).agg(F.min(due))
+        firsts = sorted(first for _, first in slices.collect())
+        # A slice's tasks must all run at once, and should leave cores to whatever reads the topic.
+        tasks = max(1, schedule.sparkSession.sparkContext.defaultParallelism // 2)
+
+        align_us = pace.align_seconds * SECOND_US
+        start_us = (_now_us() // align_us + 1) * align_us
+        sent = 0
+        while sent < len(firsts):
+            first_us = firsts[sent]
+            time.sleep(max(0, start_us + first_us - _HEAD_START_US - _now_us()) / SECOND_US)
+            sent = bisect_right(firsts, _now_us() - start_us, lo=sent + 1)
+            last_us = (firsts[sent - 1] // slice_us + 1) * slice_us - 1
+            released = (
+                schedule.where(hour.between(first_us // HOUR_US, last_us // HOUR_US))
+                .where(due.between(first_us, last_us))
+                .repartition(tasks, "file_name")
+                .sortWithinPartitions("send_us", "line_id")
+                .withColumn("sent_us", _wait_until(due + start_us))
+                .withColumn("send_us", F.col("send_us") + start_us)
+            )
+            topic.publish(restamp(released, F.col("sent_us"), self.zone))
+        return start_us
+
+    def _timetable(self, speed: float) -> DataFrame:
+        """The schedule from 0, stored by hour and sorted, so that a slice reads only its orders."""
         schedule = (
             schedule_files(self._lines, self.files, start_us=0)
             .select("file_name", "line_id", "line_text", "send_us")
-            .withColumn("send_hour", floor_div("send_us", HOUR_US))
-            .repartitionByRange("send_us", "line_id")
-            .sortWithinPartitions("send_hour", "send_us", "line_id")
+            .withColumn("due_us", F.ceil(F.col("send_us") / speed))
+            .withColumn("due_hour", floor_div("due_us", HOUR_US))
+            .repartitionByRange("due_us", "line_id")
+            .sortWithinPartitions("due_hour", "due_us", "line_id")
         )
-        return stored(schedule, partition_by=["send_hour"])
+        return stored(schedule, partition_by=["due_hour"])
+
+
+def _now_us() -> int:
+    return time.time_ns() // 1000
+
+
+def _wait_until(due_us: Column) -> Column:
+    """Hold each row in its task until it is due, and give the wall clock as it goes on.
+
+    ``current_timestamp`` is fixed for a whole query, and rows from a Python function would sit in
+    its buffers, so this asks the executor's JVM for the time and for the pause.
+    """
+
+    def now_us() -> Column:
+        return F.unix_micros(F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp"))
+
+    wait_ms = F.greatest(F.ceil((due_us - now_us()) / 1000), F.lit(0))
+    waited = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), wait_ms)
+    return F.when(F.length(waited) > 0, now_us())
+
+
+def replay_folder(
+    spark: SparkSession, folder: str, output_dir: str, now: datetime, zone: str = "UTC"
+) -> DataFrame:
+    """Send a folder of order files to a topic of one partition, and return what that holds.
+
+    The topic is ``orders`` in ``output_dir``, beside ``refused_files``. Along its offsets the send
+    times never fall and each file keeps its order. Every call sends the files once more.
+    """
+    replay = Replay.from_files(spark, [folder], zone, relative_to=folder)
+    replay.report_refused(f"{output_dir}/refused_files")
+    schema = f"{REPLAYED_MESSAGE}, source_offset_no BIGINT"
+    topic = SinglePartitionFolder(f"{output_dir}/orders", schema)
+    replay.send(topic, now)
+    names = {"source_offset_no": "line_no", "arrival_no": "send_us"}
+    received = topic.read(spark).withColumnsRenamed(names)
+    return received.select("file_name", "line_no", "send_us", "offset_no", "payload")
 
 
 def replay_and_total(
@@ -181,7 +230,8 @@ def replay_and_total(
 
 def replay_and_total_live(replay: Replay, config: JobConfig, pace: Pace = REAL_TIME) -> DataFrame:
     """The whole flow by the clock: the totals job runs while the orders trickle in."""
-    job = TotalsJob(replay.files.sparkSession, replace(config, trigger_seconds=pace.tick_seconds))
+    trigger_seconds = config.trigger_seconds or pace.slice_seconds
+    job = TotalsJob(replay.files.sparkSession, replace(config, trigger_seconds=trigger_seconds))
     running = job.start()
     try:
         replay.send_live(job.orders, pace)

@@ -51,6 +51,14 @@ def closers_of(firsts: DataFrame, windowing: Windowing, keys: Sequence[str] = ()
     return with_closer(windows, windowing, keys)
 
 
+def first_arrivals(
+    orders: DataFrame, *more: Column, windowing: Windowing = MINUTES, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The orders reduced to what ``closers_of`` needs, and any ``more`` aggregates."""
+    groups = orders.groupBy(*keys, window_start(windowing), closes_before(windowing))
+    return groups.agg(F.min("arrival_no").alias("first_arrival"), *more)
+
+
 def window_closers(
     orders: DataFrame, windowing: Windowing = MINUTES, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -61,10 +69,7 @@ def window_closers(
     that of the first order that closes exactly the windows before it. The orders are reduced to
     two rows per window before any shuffle, so the result grows with the time span only.
     """
-    firsts = orders.groupBy(*keys, window_start(windowing), closes_before(windowing)).agg(
-        F.min("arrival_no").alias("first_arrival")
-    )
-    return closers_of(firsts, windowing, keys)
+    return closers_of(first_arrivals(orders, windowing=windowing, keys=keys), windowing, keys)
 
 
 def arrives_after(closer: str) -> Column:
@@ -72,9 +77,15 @@ def arrives_after(closer: str) -> Column:
     return F.coalesce(F.col("arrival_no") > F.col(closer), F.lit(False))
 
 
-def mark_late(orders: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
-    """Add ``window_start``, ``closed_by`` and ``late``. Reads the orders twice, sorts nothing."""
-    closers = materialize(window_closers(orders, windowing).drop("first_arrival"))
+def mark_late(
+    orders: DataFrame, windowing: Windowing = MINUTES, firsts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``window_start``, ``closed_by`` and ``late``. Nothing is sorted.
+
+    The orders are read twice, or once if their ``first_arrivals`` are at hand.
+    """
+    firsts = first_arrivals(orders, windowing=windowing) if firsts is None else firsts
+    closers = materialize(closers_of(firsts, windowing).drop("first_arrival"))
     marked = join_lookup(orders.select("*", window_start(windowing)), closers, ["window_start"])
     return marked.withColumn("late", arrives_after("closed_by"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import json_text, plain_json
-from ordertide.functions.once import pinned
+from ordertide.functions.once import let, pinned
 from ordertide.functions.times import SECOND_US, parse_time, zoned_text
 from ordertide.operators.lookup import join_lookup
 from ordertide.operators.scan import with_preceding
@@ -55,14 +55,20 @@ def check_lines(lines: DataFrame, time_format: str = "loose") -> DataFrame:
     """
     text, plain_time, members = F.col("line_text"), F.col("_plain_time"), F.col("_members")
     is_plain, is_blank = plain_time.isNotNull(), text.rlike(rf"^{json_text.SPACE}\z")
-    timestamp = F.coalesce(plain_time, json_text.last_member(members, "timestamp"))
+
+    def needed(found: Column) -> Column:
+        timestamp = json_text.last_string(found, "timestamp", text).alias("timestamp")
+        has_id = F.map_contains_key(found, "order_id").alias("has_id")
+        return F.when(found.isNotNull(), F.struct(timestamp, has_id))
+
+    by_parser = let(json_text.sole_object(text), needed)
     parsed = (
         lines.withColumn("_plain_time", plain_json.plain_string(text, ORDER, "timestamp"))
-        .withColumn("_members", F.when(~is_plain & ~is_blank, json_text.sole_object(text)))
-        .withColumn("_timestamp", timestamp)
+        .withColumn("_members", F.when(~is_plain & ~is_blank, by_parser))
+        .withColumn("_timestamp", F.coalesce(plain_time, members["timestamp"]))
     )
     time_us = F.col("time_us")
-    has_id = is_plain | F.map_contains_key(members, "order_id")
+    has_id = is_plain | members["has_id"]
     status = (
         F.when(time_us.isNotNull(), F.when(has_id, "ok").otherwise("missing_id"))
         .when(is_plain | members.isNotNull(), "bad_timestamp")

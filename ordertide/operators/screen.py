@@ -97,6 +97,16 @@ def separated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_accepted).drop("reject"), rows.where(~is_accepted).select("reject.*")
 
 
+def forked(rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """``separated`` for two branches of one query, which then reads and parses its source once.
+
+    The narrow rows are shuffled, and Spark computes equal shuffles only once. To keep them equal,
+    each row passes as one value through a generator that no filter or pruning can see through.
+    """
+    shuffled = rows.repartition(spread_by).select(F.array(F.struct("*")).alias("rows"))
+    return separated(shuffled.select(F.inline(F.shuffle("rows"))))
+
+
 @contextmanager
 def unpacked(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``separated``, with the rows cached meanwhile: for a micro-batch that fills two outputs."""

@@ -52,7 +52,7 @@ FROM spellings QUALIFY count(*) OVER (PARTITION BY folded) > 1
 
 def payload_field_profile(spark: SparkSession, archive: str) -> DataFrame:
     """The members and JSON types of order messages, to reveal drift that decoding hides."""
-    return quality.member_profile(Archive(spark, archive).read_texts("order_messages"))
+    return quality.member_profile(Archive(spark, archive).read("order_messages"))
 
 
 PAYLOAD_FIELD_PROFILE_SQL = f"""
@@ -75,7 +75,7 @@ FROM members GROUP BY ALL
 
 def message_ledger(spark: SparkSession, archive: str) -> DataFrame:
     """Every message by hour and outcome under the guarded rules: published, open, late, refused."""
-    return ledger.hourly_outcomes(Archive(spark, archive).read_texts("order_messages"))
+    return ledger.hourly_outcomes(Archive(spark, archive).read("order_messages"))
 
 
 MESSAGE_LEDGER_SQL = f"""
@@ -105,7 +105,7 @@ FROM named GROUP BY ALL
 
 def timestamp_formats(spark: SparkSession, archive: str) -> DataFrame:
     """Each country's orders by the strictest time format that reads them."""
-    return ledger.needed_time_formats(Archive(spark, archive).read_texts("order_messages"))
+    return ledger.needed_time_formats(Archive(spark, archive).read("order_messages"))
 
 
 def topic_offset_audit(spark: SparkSession, archive: str) -> DataFrame:
@@ -129,7 +129,7 @@ FROM steps GROUP BY ALL
 def replay_delivery_audit(spark: SparkSession, archive: str) -> DataFrame:
     """For each order file, how many of its orders reached the topic never, once or again."""
     tables = Archive(spark, archive)
-    lines, messages = tables.read_texts("order_file_lines"), tables.read_texts("order_messages")
+    lines, messages = tables.read("order_file_lines"), tables.read("order_messages")
     return quality.delivery_audit(lines, messages)
 
 

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertide.plans import sql_views as sql
 from ordertide.plans.messages import DECODE_AGGREGATES_SQL
+from ordertide.schemas import ARCHIVE_TABLES
 from ordertide.sources.archive import Archive
-from ordertide.sources.topics import JsonLinesFolder
+from ordertide.sources.topics import JsonLinesFolder, ParquetFolder
 from ordertide.streaming import feeds
-from ordertide.workspace import scratch_folder
 
 
-def _run(feed_class: type[feeds.Feed], stream: DataFrame, output_dir: str | None) -> DataFrame:
-    feed = feed_class(stream.sparkSession, output_dir or scratch_folder(stream.sparkSession))
-    feed.start(stream).wait()
+def _run(
+    feed_class: type[feeds.Feed], archive: Archive, table: str, output_dir: str | None
+) -> DataFrame:
+    """For a feed to which the order doesn't matter. A later run takes up the table's new files."""
+    feed = feed_class(archive.spark, archive.output_folder(output_dir, table, may_grow=True))
+    feed.start(archive.stream(table)).wait()
     return feed.read()
 
 
 def _run_in_arrival_order(
     feed_class: type[feeds.Feed], archive: Archive, output_dir: str | None
 ) -> DataFrame:
-    feed = feed_class(archive.spark, output_dir or scratch_folder(archive.spark))
-    for topic in archive.deliveries("order_records", feed.folder):
-        feed.start(topic.read_stream(archive.spark)).wait()
+    feed = feed_class(archive.spark, archive.output_folder(output_dir, "order_records"))
+    parts = archive.in_arrival_order("order_records", feed.folder)
+    topic = ParquetFolder(parts.path, ARCHIVE_TABLES["order_records"])
+    feed.start(topic.read_stream(archive.spark), trigger_seconds=0).work_through(parts)
     return feed.read()
 
 
@@ -32,7 +35,7 @@ def land_orders_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """The typed orders table that a stream fills from the topic, beside a quarantine."""
-    return _run(feeds.OrderLanding, Archive(spark, archive).stream("order_messages"), output_dir)
+    return _run(feeds.OrderLanding, Archive(spark, archive), "order_messages", output_dir)
 
 
 LAND_ORDERS_STREAM_SQL = f"""
@@ -46,12 +49,13 @@ FROM messages WHERE status = 'ok'
 def order_files_totals_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Minute totals of the order files, once their archived lines land in a watched folder."""
-    tables, folder = Archive(spark, archive), output_dir or scratch_folder(spark)
-    watched = JsonLinesFolder(f"{folder}/watched", tables.batch_bytes())
-    lines = tables.read("order_file_lines")
-    watched.publish(lines.select(F.col("line_text").alias("payload")), "archive")
-    return _run(feeds.FileTotals, watched.read_stream(spark), folder)
+    """Minute totals of the order files, which land in a watched folder in two deliveries."""
+    tables = Archive(spark, archive)
+    feed = feeds.FileTotals(spark, tables.output_folder(output_dir, "order_file_lines"))
+    files = tables.as_text_files(feed.folder)
+    watched = JsonLinesFolder(files.path, tables.batch_bytes())
+    feed.start(watched.read_stream(spark), trigger_seconds=0).work_through(files)
+    return feed.read()
 
 
 ORDER_FILES_TOTALS_STREAM_SQL = f"""
@@ -63,8 +67,8 @@ def aggregate_topic_upsert(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """The current total of each window, upserted from the output topic."""
-    messages = Archive(spark, archive).stream("aggregate_messages")
-    return _run(feeds.CurrentTotals, messages, output_dir)
+    totals = _run(feeds.CurrentTotals, Archive(spark, archive), "aggregate_messages", output_dir)
+    return totals.withColumnRenamed("place", "last_offset_no")
 
 
 AGGREGATE_TOPIC_UPSERT_SQL = f"""
@@ -78,7 +82,7 @@ def live_totals_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Minute totals kept up to date as orders arrive, open windows and late orders included."""
-    return _run(feeds.LiveTotals, Archive(spark, archive).stream("order_records"), output_dir)
+    return _run(feeds.LiveTotals, Archive(spark, archive), "order_records", output_dir)
 
 
 LIVE_TOTALS_STREAM_SQL = f"""
@@ -93,7 +97,7 @@ def dedup_totals_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Minute totals that count an order once, however often it is delivered."""
-    return _run(feeds.DistinctTotals, Archive(spark, archive).stream("order_records"), output_dir)
+    return _run(feeds.DistinctTotals, Archive(spark, archive), "order_records", output_dir)
 
 
 DEDUP_TOTALS_STREAM_SQL = f"""
@@ -113,7 +117,7 @@ def latest_orders_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """The version of each order that arrived last, upserted from the stream."""
-    return _run(feeds.LatestOrders, Archive(spark, archive).stream("order_records"), output_dir)
+    return _run(feeds.LatestOrders, Archive(spark, archive), "order_records", output_dir)
 
 
 LATEST_ORDERS_STREAM_SQL = f"""
@@ -128,7 +132,7 @@ def message_quality_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Messages by status for each minute of arrival, with an alert for bursts of unusable ones."""
-    return _run(feeds.MessageQuality, Archive(spark, archive).stream("order_messages"), output_dir)
+    return _run(feeds.MessageQuality, Archive(spark, archive), "order_messages", output_dir)
 
 
 MESSAGE_QUALITY_STREAM_SQL = f"""

@@ -10,7 +10,6 @@ from ordertide.operators.totals import as_orders, closed_and_open_totals, order_
 from ordertide.plans import sql_views as sql
 from ordertide.reports import lateness
 from ordertide.sources.archive import Archive
-from ordertide.workspace import scratch_folder
 
 _JUDGED = f"{sql.ORDERS}, {sql.judged('archived')}"
 
@@ -36,7 +35,8 @@ def split_late_orders(
 ) -> DataFrame:
     """Store the orders that a stream would count apart from those it would drop as late."""
     orders = _orders(spark, archive, finite=False).select(*_ORDER_COLUMNS)
-    both = split_by_lateness(orders, output_dir or scratch_folder(spark))
+    folder = Archive(spark, archive).output_folder(output_dir, "order_records")
+    both = split_by_lateness(orders, folder, label="archive")
     return both.select("arrival_no", "window_start", "window_end", "closed_until_ms", "late")
 
 
@@ -196,7 +196,8 @@ def late_corrections_merge(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the orders dropped as late into the stored totals, and list the corrections."""
-    corrections = LateCorrections(spark, output_dir or scratch_folder(spark))
+    folder = Archive(spark, archive).output_folder(output_dir, "order_records")
+    corrections = LateCorrections(spark, folder)
     corrections.load(_orders(spark, archive, finite=False).select(*_ORDER_COLUMNS), "archive")
     return corrections.merge("archive")
 

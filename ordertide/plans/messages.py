@@ -33,7 +33,7 @@ SELECT arrival_no, partition_no, offset_no, payload FROM order_messages ORDER BY
 
 def decode_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Every order message as a typed order; a malformed one as the stand-in order."""
-    orders = decode.decode_orders(Archive(spark, archive).read_texts("order_messages"))
+    orders = decode.decode_orders(Archive(spark, archive).read("order_messages"))
     return orders.select(
         "arrival_no", "order_id", "timestamp_text", "country", "amount", "malformed"
     )
@@ -60,7 +60,7 @@ def extract_event_times(spark: SparkSession, archive: str) -> DataFrame:
         .when(F.col("timestamp_text").endswith("Z"), "utc")
         .otherwise("offset")
     )
-    orders = screen(Archive(spark, archive).read_texts("order_messages"), LENIENT)
+    orders = screen(Archive(spark, archive).read("order_messages"), LENIENT)
     return orders.where(~F.col("malformed")).select(
         "arrival_no", form.alias("time_form"), "event_ms", window_start(MINUTES)
     )
@@ -81,7 +81,7 @@ def quarantine_messages(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every unusable order message with its reason and its place in the topic."""
-    messages = Archive(spark, archive).read_texts("order_messages")
+    messages = Archive(spark, archive).read("order_messages")
     quarantine = quarantine_rejects(messages, output_dir or scratch_folder(spark))
     return quarantine.select("arrival_no", "partition_no", "offset_no", "reason", "payload")
 
@@ -98,7 +98,7 @@ def redrive_bad_timestamps(
 ) -> DataFrame:
     """Recover the orders refused for their timestamp into an orders table."""
     table = AppendTable(spark, output_dir or scratch_folder(spark), partition_by=["event_date"])
-    recovered = redrive(Archive(spark, archive).read_texts("order_messages"), table)
+    recovered = redrive(Archive(spark, archive).read("order_messages"), table)
     return recovered.select(
         "arrival_no", "order_id", "country", "amount", "event_ms", "time_source"
     )
@@ -121,8 +121,9 @@ FROM mended
 
 def encode_orders(spark: SparkSession, archive: str, output_dir: str | None = None) -> DataFrame:
     """Publish the archived orders as JSON messages, and decode what was written."""
-    topic = ParquetFolder(output_dir or scratch_folder(spark))
-    messages = encode.encode_orders(Archive(spark, archive).read("order_records"))
+    tables = Archive(spark, archive)
+    topic = ParquetFolder(tables.output_folder(output_dir, "order_records"))
+    messages = encode.encode_orders(tables.read("order_records"))
     topic.publish(messages.withColumn("offset_no", F.col("arrival_no")), "archive")
     return decode.decode_orders(topic.read(spark)).select(
         "arrival_no", "payload", "order_id", "timestamp_text", "country", "amount"
@@ -133,15 +134,17 @@ def encode_aggregates(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each stored window total once, in the exact JSON form of the output topic."""
-    topic = ParquetFolder(output_dir or scratch_folder(spark), "emit_no BIGINT, payload STRING")
-    totals = once_each(Archive(spark, archive).read("aggregate_records"))
+    tables = Archive(spark, archive)
+    folder = tables.output_folder(output_dir, "aggregate_records")
+    topic = ParquetFolder(folder, "emit_no BIGINT, payload STRING")
+    totals = once_each(tables.read("aggregate_records"))
     topic.publish(encode.encode_aggregates(totals), "archive")
     return topic.read(spark)
 
 
 def decode_aggregates(spark: SparkSession, archive: str) -> DataFrame:
     """Every message of the output topic as a typed total, or the reason why it is none."""
-    messages = Archive(spark, archive).read_texts("aggregate_messages")
+    messages = Archive(spark, archive).read("aggregate_messages")
     return decode.decode_aggregates(messages).select("offset_no", "status", *TOTAL_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import JobConfig
-from ordertide.jobs.replay import Pace, Replay, replay_and_total
+from ordertide.jobs.replay import Replay, replay_and_total
 from ordertide.operators.replay import (
     REPLAYED_MESSAGE,
     check_files,
@@ -19,16 +19,12 @@ from ordertide.operators.replay import (
 from ordertide.plans import sql_views as sql
 from ordertide.sources.archive import Archive
 from ordertide.sources.topics import ParquetFolder
-from ordertide.workspace import scratch_folder
 
 # A fixed clock and zone make the plans repeatable. Both times start a replay at 09:31 UTC.
 FILES_NOW = datetime(2025, 4, 1, 9, 30, tzinfo=UTC)
 ARCHIVE_NOW = datetime(2025, 4, 1, 9, 30, 42, 500_000, tzinfo=UTC)
 ZONE = "+03:00"
 
-# The archived files span hours, so their live replay is sped up to take about this long.
-LIVE_SECONDS = 2.0
-
 _START_US = "epoch_us(TIMESTAMP '2025-04-01 09:31:00')"
 
 _CHECKED_LINES = f"""{sql.orders_in("lines", "order_file_lines", "line_text")},
@@ -50,7 +46,7 @@ checked AS (
 
 def load_order_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each line of the order files that isn't blank, with its number, its time and any fault."""
-    lines = Archive(spark, archive).read_texts("order_file_lines")
+    lines = Archive(spark, archive).read("order_file_lines")
     numbered = number_lines(check_lines(lines), unchecked=lines)
     return numbered.where(F.col("status") != "blank").select(
         "line_id", "file_name", "line_no", "status", "time_us"
@@ -66,7 +62,7 @@ FROM checked WHERE line_status <> 'blank'
 
 def check_order_files(spark: SparkSession, archive: str) -> DataFrame:
     """Which order files a replay would refuse, where they break, and how long each would take."""
-    return check_files(check_lines(Archive(spark, archive).read_texts("order_file_lines")))
+    return check_files(check_lines(Archive(spark, archive).read("order_file_lines")))
 
 
 CHECK_ORDER_FILES_SQL = f"""
@@ -97,43 +93,28 @@ SELECT *, send_us - lag(send_us, 1, {_START_US}) OVER (ORDER BY arrival_no) AS w
 """
 
 
-def _checked_files(archive: Archive, folder: str) -> Replay:
-    replay = Replay(archive.read_texts("order_file_lines"), ZONE)
+def _checked_files(archive: Archive, output_dir: str | None) -> tuple[Replay, str]:
+    """The archived files, and the output folder, in which the refused ones are now listed."""
+    folder = archive.output_folder(output_dir, "order_file_lines")
+    replay = Replay.from_lines(archive.read("order_file_lines"), ZONE)
     replay.report_refused(f"{folder}/refused_files", "archive")
-    return replay
-
-
-def _sent(messages: DataFrame, *more: str) -> DataFrame:
-    named = messages.withColumnsRenamed({"offset_no": "line_id", "arrival_no": "send_us"})
-    return named.select("line_id", "file_name", "send_us", *more, "stamp", "payload")
+    return replay, folder
 
 
 def replay_order_files(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the sound order files, shifted to the next full minute and restamped."""
-    folder = output_dir or scratch_folder(spark)
+    replay, folder = _checked_files(Archive(spark, archive), output_dir)
     topic = ParquetFolder(f"{folder}/orders", REPLAYED_MESSAGE)
-    _checked_files(Archive(spark, archive), folder).send(topic, FILES_NOW, "archive")
-    return _sent(topic.read(spark))
-
-
-def replay_paced_live(spark: SparkSession, archive: str) -> DataFrame:
-    """Send the sound order files by the wall clock, at their original spacing but sped up.
-
-    ``send_us`` is an order's place in the schedule at normal speed, ``sent_us`` when it went out.
-    """
-    topic = ParquetFolder(scratch_folder(spark), REPLAYED_MESSAGE)
-    replay = Replay(Archive(spark, archive).read_texts("order_file_lines"), ZONE)
-    with_lead_in = replay.seconds + 60
-    replay.send_live(topic, Pace(speed=with_lead_in / LIVE_SECONDS, tick_seconds=0.5))
-    return _sent(topic.read(spark).withColumn("sent_us", F.unix_micros("ingest_time")), "sent_us")
+    replay.send(topic, FILES_NOW, "archive")
+    sent = topic.read(spark).withColumnsRenamed({"offset_no": "line_id", "arrival_no": "send_us"})
+    return sent.select("line_id", "file_name", "send_us", "stamp", "payload")
 
 
 def replay_to_totals(spark: SparkSession, archive: str, output_dir: str | None = None) -> DataFrame:
     """The whole flow: order files, orders topic, totals job, and the output topic read back."""
-    folder = output_dir or scratch_folder(spark)
-    replay = _checked_files(Archive(spark, archive), folder)
+    replay, folder = _checked_files(Archive(spark, archive), output_dir)
     config = JobConfig(f"{folder}/state", folder=folder)
     return replay_and_total(replay, config, FILES_NOW, "archive")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from ordertide.plans import sql_views as sql
 from ordertide.sources.archive import Archive
 from ordertide.streaming.exact_totals import ExactTotalsJob
 from ordertide.streaming.totals_job import TotalsJob
-from ordertide.workspace import scratch_folder
 
 Job = TypeVar("Job", bound=TotalsJob)
 
@@ -20,12 +20,19 @@ Job = TypeVar("Job", bound=TotalsJob)
 def _run(
     job_class: type[Job], archive: Archive, rules: OrderRules, output_dir: str | None, runs: int = 1
 ) -> Job:
-    """Run a job over the whole topic. Each run is a new job that knows only the saved state."""
-    folder = output_dir or scratch_folder(archive.spark)
-    for topic in archive.deliveries("order_messages", folder, at_least=runs):
-        config = JobConfig(f"{folder}/state", folder=folder, orders_topic=topic.path, rules=rules)
+    """Run a job over the whole topic, which arrives part by part while its stream is running.
+
+    Each run is a new job that knows only the saved state. All but the last stop after one part.
+    """
+    folder = archive.output_folder(output_dir, "order_messages")
+    even_parts = runs if job_class is ExactTotalsJob else None
+    parts = archive.in_arrival_order("order_messages", folder, even_parts)
+    config = JobConfig(
+        f"{folder}/state", folder=folder, orders_topic=parts.path, rules=rules, trigger_seconds=0
+    )
+    for most in [1] * (runs - 1) + [None]:
         job = job_class(archive.spark, config)
-        job.run_once()
+        job.start().work_through(islice(parts, most))
     return job
 
 
@@ -80,8 +87,9 @@ def drain_open_windows(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the last windows of the topic, which the main job never closes."""
-    folder = output_dir or scratch_folder(spark)
-    topic = Archive(spark, archive).path("order_messages")
+    tables = Archive(spark, archive)
+    folder = tables.output_folder(output_dir, "order_messages")
+    topic = tables.path("order_messages")
     job = TotalsJob(spark, JobConfig(f"{folder}/state", folder=folder, orders_topic=topic))
     drain(job)
     return job.published()
@@ -107,5 +115,5 @@ DRAIN_STOPPED_JOB_SQL = DRAIN_OPEN_WINDOWS_SQL
 def stream_progress_report(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The main job's progress, batch by batch, while it works off the topic in two runs."""
-    return _run(TotalsJob, Archive(spark, archive), LENIENT, output_dir, runs=2).progress_report()
+    """The main job's progress, batch by batch, while it works off the topic."""
+    return _run(TotalsJob, Archive(spark, archive), LENIENT, output_dir).progress_report()

@@ -134,8 +134,9 @@ def repair_totals_merge(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored totals after an upsert of those recomputed from the archived orders."""
-    totals = StoredTotals(spark, output_dir or scratch_folder(spark))
-    totals.seed(Archive(spark, archive).read("aggregate_records"))
+    tables = Archive(spark, archive)
+    totals = StoredTotals(spark, tables.output_folder(output_dir, "aggregate_records"))
+    totals.seed(tables.read("aggregate_records"))
     return totals.repair(minute_totals(spark, archive))
 
 

@@ -3,35 +3,43 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.functions.times import DAY_MS, HOUR_MS, floor_div
 from ordertide.schemas import ARCHIVE_TABLES
 from ordertide.sources.commits import CommitFolder
+from ordertide.sources.deliveries import Deliveries
 from ordertide.sources.filesystem import Location
-from ordertide.sources.topics import ParquetFolder, shared_out
+from ordertide.sources.topics import ParquetFolder
+from ordertide.workspace import scratch_folder
 
-# Session setting: a stream over an archive takes about this many bytes at a time, and saves its
-# progress in between.
+# Session setting: how many bytes a stream takes at a time, where its result can't depend on that.
+# Such streams cache their micro-batch, so the default follows the size of the cluster.
 BATCH_BYTES = "spark.ordertide.batchBytes"
-DEFAULT_BATCH_BYTES = 2**40
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
+# Session setting: a stream that drops late orders gets the arrivals of so many milliseconds at a
+# time. Its watermark moves only between them, so a shorter span drops more and takes longer.
+DELIVERY_MS = "spark.ordertide.deliveryMs"
+DEFAULT_DELIVERY_MS = {"order_messages": 4 * HOUR_MS, "order_records": 7 * DAY_MS}
 
 _MAX_FILES_PER_TASK = 4
 
 
-def _is_scattered(rows: DataFrame) -> bool:
-    """Whether rows lie so far out of order that each task would write a sliver of many parts."""
-    reach = (F.max("part") - F.min("part") + 1).alias("parts")
-    tasks = rows.groupBy(F.spark_partition_id()).agg(reach)
-    return tasks.agg(F.avg("parts")).first()[0] > _MAX_FILES_PER_TASK
+class InputChanged(ValueError):
+    """An output folder holds the results of other input, which a run would return as its own."""
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Tables lie at ``<folder>/<name>.parquet``, as one file or a folder, in any row order."""
+    """Tables lie at ``<folder>/<name>.parquet``, as one file or a folder, in any row order.
+
+    An empty table is delivered as one empty part, so that a stream over it still makes its tables.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,7 +48,8 @@ class Archive:
         return Location(self.spark, f"{self.folder}/{table}.parquet").absolute()
 
     def batch_bytes(self) -> int:
-        return int(self.spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
+        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BATCH_BYTES, str(default)))
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read
@@ -48,46 +57,99 @@ class Archive:
             reader = reader.schema(ARCHIVE_TABLES[table])
         return reader.parquet(self.path(table))
 
-    def read_texts(self, table: str) -> DataFrame:
-        """Like ``read``, for a job that goes on to parse the table's JSON."""
-        return shared_out(self.read(table), self.path(table))
-
     def stream(self, table: str) -> DataFrame:
         """The table as a stream, read in place, for jobs to which the order doesn't matter."""
         topic = ParquetFolder(self.path(table), ARCHIVE_TABLES[table], self.batch_bytes())
         return topic.read_stream(self.spark)
 
-    def deliveries(self, table: str, folder: str, at_least: int = 1) -> Iterator[ParquetFolder]:
-        """Feed the table into a topic in ``arrival_no`` order; yields the topic after each part.
+    def output_folder(self, output_dir: str | None, table: str, may_grow: bool = False) -> str:
+        """Where a job over ``table`` writes: a scratch folder, or ``output_dir`` if it fits.
 
-        Let the job catch up each time. It then reads a part as one micro-batch, so that no message
-        overtakes an earlier one. A table that needs just one part is read in place. Otherwise it
-        is copied once into ``folder``, and the parts are moved into the topic one by one. A later
-        call with the same folder first yields the topic as it was left, and then goes on.
+        The first run notes the names, sizes and times of the table's files there.
+
+        Args:
+            may_grow: whether the job takes up files that are added later.
+
+        Raises:
+            InputChanged: if the table is no longer the one that the first run saw.
+        """
+        if output_dir is None:
+            return scratch_folder(self.spark)
+        inputs = CommitFolder(self.spark, f"{output_dir}/_inputs")
+        if not inputs.has(table):
+            inputs.commit(table, lambda _path: None, self._fingerprint(table))
+            return output_dir
+        noted = inputs.notes(table)
+        if noted != self._fingerprint(table, noted["newest_us"] or 0 if may_grow else None):
+            raise InputChanged(f"{table} has changed since {output_dir} was filled; use a new one.")
+        return output_dir
+
+    def in_arrival_order(
+        self, table: str, folder: str, even_parts: int | None = None
+    ) -> Deliveries:
+        """The table as consecutive ranges of ``arrival_no``, so that none overtakes an earlier one.
+
+        A range begins with the first arrival of each span of ``DELIVERY_MS``, whatever the table's
+        size. A job to which the cuts don't matter may instead ask for ``even_parts``, and gets
+        more if they would exceed ``BATCH_BYTES``. The table is copied once, into ``folder``.
         """
-        schema = ARCHIVE_TABLES[table]
+
+        def write(path: str) -> None:
+            cuts = self._even_cuts(table, even_parts) if even_parts else self._cuts_by_time(table)
+            rows = self.read(table).withColumn("part", _part_number(cuts, 0, len(cuts)))
+            if len(cuts) >= _MAX_FILES_PER_TASK and _is_scattered(rows):
+                rows = rows.hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(path)
+            if not Location(self.spark, path).values_of("part"):
+                rows.drop("part").write.parquet(f"{path}/part=0")
+
+        return Deliveries(self.spark, folder, write)
+
+    def as_text_files(self, folder: str, deliveries: int = 2) -> Deliveries:
+        """The archived lines as text, in a folder per ``file_name``. Each file arrives whole."""
+        part = F.pmod(F.xxhash64("file_name"), F.lit(deliveries)).alias("part")
+        lines = self.read("order_file_lines").select(part, "file_name", "line_text")
+
+        def write(path: str) -> None:
+            lines.hint("rebalance", "file_name").write.partitionBy("part", "file_name").text(path)
+            if not Location(self.spark, path).values_of("part"):
+                Location(self.spark, f"{path}/part=0/blank").write_text("\n")
+
+        return Deliveries(self.spark, folder, write)
+
+    def _cuts_by_time(self, table: str) -> list[int]:
+        span_ms = int(self.spark.conf.get(DELIVERY_MS, str(DEFAULT_DELIVERY_MS[table])))
+        spans = self.read(table).groupBy(floor_div(F.unix_millis("ingest_time"), span_ms))
+        return sorted(first for _, first in spans.agg(F.min("arrival_no")).collect())[1:]
+
+    def _even_cuts(self, table: str, at_least: int) -> list[int]:
         size = Location(self.spark, self.path(table)).size()
         parts = max(at_least, math.ceil(size / self.batch_bytes()))
-        if parts == 1 or self.read(table).isEmpty():
-            yield ParquetFolder(self.path(table), schema)
-            return
-
-        copies = CommitFolder(self.spark, f"{folder}/waiting")
-        copies.commit(table, lambda path: self._write_parts(table, parts, path))
-        waiting, topic = copies.location(table), Location(self.spark, f"{folder}/delivered")
-        topic.make_folder()
-        delivered = ParquetFolder(topic.absolute(), schema)
-        if topic.values_of("part"):
-            yield delivered
-        for number in sorted(map(int, waiting.values_of("part"))):
-            (waiting / f"part={number}").rename_to(topic / f"part={number}")
-            yield delivered
-
-    def _write_parts(self, table: str, parts: int, path: str) -> None:
-        rows = self.read(table)
-        first, last = rows.agg(F.min("arrival_no"), F.max("arrival_no")).first()
-        share = (F.col("arrival_no").cast("double") - float(first)) / float(last - first or 1)
-        rows = rows.withColumn("part", F.least(F.floor(share * parts), F.lit(parts - 1)))
-        if parts > _MAX_FILES_PER_TASK and _is_scattered(rows):
-            rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(path)
+        extent = self.read(table).agg(F.min("arrival_no"), F.max("arrival_no")).first()
+        first, last = (number or 0 for number in extent)
+        return [first + (last + 1 - first) * part // parts for part in range(1, parts)]
+
+    def _fingerprint(self, table: str, until_us: int | None = None) -> dict[str, int | None]:
+        """Sums up the table's files, or those not newer than ``until_us``, without opening them."""
+        files = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        changed_us = F.unix_micros("modificationTime")
+        if until_us is not None:
+            files = files.where(changed_us <= until_us)
+        checksum = F.bit_xor(F.xxhash64("path", "length", changed_us)).alias("checksum")
+        return files.agg(checksum, F.max(changed_us).alias("newest_us")).first().asDict()
+
+
+def _part_number(cuts: Sequence[int], low: int, high: int) -> Column:
+    """How many of the sorted cuts an ``arrival_no`` has reached, as a binary search."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    before, after = _part_number(cuts, low, middle), _part_number(cuts, middle + 1, high)
+    return F.when(F.col("arrival_no") < cuts[middle], before).otherwise(after)
+
+
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether rows lie so far out of order that each task would write a sliver of many parts."""
+    reach = (F.max("part") - F.min("part") + 1).alias("parts")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(reach)
+    return (tasks.agg(F.avg("parts")).first()[0] or 0) > _MAX_FILES_PER_TASK

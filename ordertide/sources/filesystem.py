@@ -4,7 +4,19 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Scala sequence, which can be handed on without leaving the JVM."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def unescaped(path: Column) -> Column:
+    """A path without its percent escapes. A plus sign in it is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 class Location:
@@ -39,7 +51,10 @@ class Location:
         """What lies directly inside this folder, sorted; nothing if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The names come as one text, as each would otherwise cost several calls into the JVM.
+        file_util = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = as_sequence(self.spark, file_util.stat2Paths(self._system.listStatus(self._path)))
+        return sorted(posixpath.basename(path) for path in paths.mkString("\0").split("\0") if path)
 
     def values_of(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""

@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.operators.lookup import join_lookup
+from ordertide.operators.scan import with_preceding
+from ordertide.sources.filesystem import Location, as_sequence, unescaped
+from ordertide.workspace import materialize, stored
 
-def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
 
+def read_lines(
+    spark: SparkSession,
+    paths: Sequence[str],
+    relative_to: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
+    """``file_name``, ``line_text`` and ``line_id``, the line's number in its file from 1.
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_id`` and ``line_text`` of the given files, folders or patterns.
+    Spark cuts a large file into byte ranges and reads each in order. The lines are stored as they
+    are read; then only the counts of the ranges are added up, so no text is shuffled.
 
-    Spark cuts a large file into byte ranges and reads each in order. A line is numbered within
-    its range, and the range's place in the file is added, so ``line_id`` rises through each file,
-    with gaps. The place is doubled because a range of n bytes can start n + 1 lines.
+    Args:
+        paths: files, folders or patterns.
+        relative_to: a folder that holds all the files, and that is left out of their names.
+        prepare: adds columns, row by row, that are to be computed once and stored with the lines.
     """
-    lines = _read_text(spark, paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    raw = _read_text(spark, paths).select(
+        _name(spark, F.col("_metadata.file_path"), relative_to),
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line_text"),
     )
-    in_range = Window.partitionBy("file_name", "range_start").orderBy("read_no")
-    line_id = 2 * F.col("range_start") + F.row_number().over(in_range)
-    return lines.select(line_id.alias("line_id"), "file_name", "line_text")
+    lines, key = stored(prepare(raw)), ["file_name", "range_start"]
+    ranges = lines.groupBy(*key).agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
+    placed = with_preceding(ranges, "before", F.sum, F.col("lines"), F.col(key[1]), key[:1])
+    shift = (F.coalesce("before", F.lit(0)) + 1 - F.col("first")).alias("shift")
+    shifts = materialize(placed.select(*key, shift))
+    shifted = join_lookup(lines, shifts, key, spread_by=["read_no"])
+    numbered = shifted.withColumn("line_id", F.col("read_no") + F.col("shift"))
+    return numbered.drop("range_start", "read_no", "shift")
+
+
+def list_files(
+    spark: SparkSession, paths: Sequence[str], relative_to: str | None = None
+) -> DataFrame:
+    """The ``file_name`` of each file, also of those without a byte, which no scan mentions.
+
+    Spark holds this list to plan the scan. It becomes a table without passing through Python.
+    """
+    names = as_sequence(spark, _read_text(spark, paths)._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    files = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    return files.select(_name(spark, F.regexp_replace("value", r"^(\w+):///", "$1:/"), relative_to))
+
+
+def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name`` of each file, also of those without a byte, which give no lines."""
-    names = [(name.replace(":///", ":/", 1),) for name in _read_text(spark, paths).inputFiles()]
-    return spark.createDataFrame(names, "file_name STRING")
+def _name(spark: SparkSession, uri: Column, relative_to: str | None) -> Column:
+    prefix = f"{Location(spark, relative_to).absolute()}/" if relative_to else ""
+    return F.substr(unescaped(uri), F.lit(len(prefix) + 1)).alias("file_name")

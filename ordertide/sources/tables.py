@@ -44,10 +44,11 @@ class AppendTable:
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of all writes, or of the labelled ones, as of now."""
-        labels = self.commits.labels() if labels is None else labels
-        if not labels:
-            raise FileNotFoundError(f"Nothing has been written to {self.commits.root.path}")
-        return self.read_folders([self.commits.location(label).path for label in labels], labels[0])
+        root, chosen = self.commits.root.path, self.commits.labels() if labels is None else labels
+        if not chosen:
+            raise FileNotFoundError(f"Nothing has been written to {root}")
+        folders = [root] if labels is None else [f"{root}/commit={label}" for label in labels]
+        return self.read_folders(folders, chosen[0])
 
     def read_folders(self, paths: Sequence[str], schema_label: str) -> DataFrame:
         """The rows in some of the table's folders, with the columns of the labelled write."""
@@ -175,5 +176,4 @@ class KeyedTable:
         """One row per key, as of now."""
         current = self._generation(self._numbers()[-1])
         labels = current.commits.labels()
-        rows = current.read(labels)
-        return self.resolve(rows) if len(labels) > 1 else rows
+        return self.resolve(current.read()) if len(labels) > 1 else current.read(labels)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ordertide.config import JobConfig
 from ordertide.schemas import MESSAGE
 from ordertide.sources.commits import CommitFolder, new_label
-from ordertide.sources.filesystem import Location
+from ordertide.sources.filesystem import Location, unescaped
+from ordertide.workspace import stored
 
 # Spark would read each Kafka partition in one task, however much of the topic it holds.
 MESSAGES_PER_TASK = 1_000_000
 
 PEEK_COUNT = 6
 
-# Compressed Parquet with about a second's worth of JSON to parse.
-_BYTES_WORTH_SHARING = 2**19
+# The order in which messages are to be received.
+_SEND_ORDER = ("arrival_no", "partition_no", "offset_no")
 
 
 class Topic(Protocol):
@@ -39,22 +43,30 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         """Send messages, unless those with this label were sent before. True if it sent."""
 
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
+        """Like ``publish``, for messages that have their place: a reader gets them in its order."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of UTF-8 values without keys. Needs Spark's Kafka connector.
+    """A Kafka topic of UTF-8 values. Needs Spark's Kafka connector.
+
+    A message with a ``file_name`` is keyed by it, which keeps a file in one partition, and has its
+    ``ingest_time`` as timestamp. Others have no key.
 
     Kafka has no order across partitions, so ``arrival_no`` is the triple of timestamp, partition
     and offset. Give the topic ``message.timestamp.type=LogAppendTime`` to make that timestamp
     the broker's.
 
     Attributes:
-        group_id: names the job to the brokers. Spark keeps its offsets in the checkpoint and
-            assigns partitions itself, so several streams may share it.
+        group_id: names the job to the brokers. Spark keeps its offsets in the checkpoint. Streams
+            that run at the same time must not share it.
         receipts: a folder that records the labels sent. Spark's Kafka sink has no transactions,
             so a failure in the middle of a write can still deliver some messages twice.
         max_batch_messages: limits a micro-batch.
         options: go to the connector as they are, for reading and writing, and override the rest.
+        writers: how many tasks ``publish_in_order`` lets write at a time. One keeps the order
+            across files too. More keep that of each file, for a topic of many partitions.
     """
 
     bootstrap_servers: str
@@ -63,6 +75,7 @@ class KafkaTopic:
     receipts: str | None = None
     max_batch_messages: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    writers: int = 1
 
     connector: ClassVar[str] = "kafka"
 
@@ -107,14 +120,33 @@ class KafkaTopic:
         return self.read(spark).limit(count)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
-        values = messages.select(F.col("payload").cast("binary").alias("value"))
-        writer = values.write.format(self.connector).options(**self.write_options()).mode("append")
+        record = [F.col("payload").cast("binary").alias("value")]
+        if "file_name" in messages.columns:
+            record += [F.col("file_name").alias("key"), F.col("ingest_time").alias("timestamp")]
+        writer = messages.select(*record).write.format(self.connector).mode("append")
+        writer = writer.options(**self.write_options())
         if label and self.receipts:
             receipts = CommitFolder(messages.sparkSession, self.receipts)
             return receipts.commit(label, lambda _path: writer.save())
         writer.save()
         return True
 
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
+        """Sort the messages into slices, and write each when the one before is acknowledged.
+
+        A slice has about ``MESSAGES_PER_TASK`` per writer, so no task gets a long file whole.
+        """
+        messages = stored(messages)
+        count = math.ceil(messages.count() / (self.writers * MESSAGES_PER_TASK)) or 1
+        ranges = messages.repartitionByRange(count, *_SEND_ORDER)
+        slices = stored(ranges.withColumn("slice", F.spark_partition_id()), partition_by=["slice"])
+        sent = False
+        for number in range(count):
+            rows = slices.where(F.col("slice") == number).repartition(self.writers, "partition_no")
+            own_label = label and f"{label}-{number}"
+            sent |= self.publish(rows.sortWithinPartitions(*_SEND_ORDER), own_label)
+        return sent
+
 
 def _stream_files(
     spark: SparkSession, path: str, max_batch_bytes: int | None
@@ -131,18 +163,6 @@ def _stream_files(
     return reader, path
 
 
-def shared_out(texts: DataFrame, path: str) -> DataFrame:
-    """Spread the rows of a lone small Parquet file over all cores, by their first column.
-
-    Spark reads such a file in a task or two, which would then do all the parsing. A large file
-    has enough splits of its own, and a folder may grow, so neither is ever shuffled.
-    """
-    spark = texts.sparkSession
-    file, cores = Location(spark, path), spark.sparkContext.defaultParallelism
-    is_small = file.is_file() and 1 <= file.size() / _BYTES_WORTH_SHARING < 4 * cores
-    return texts.repartition(cores, texts.columns[0]) if is_small else texts
-
-
 @dataclass(frozen=True)
 class ParquetFolder:
     """A topic kept as Parquet rows, which record each message's place and arrival time.
@@ -156,22 +176,33 @@ class ParquetFolder:
     schema: str = MESSAGE
     max_batch_bytes: int | None = None
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-
-    def _for_parsing(self, rows: DataFrame) -> DataFrame:
-        return shared_out(rows, self.path) if "payload" in rows.columns else rows
+    @classmethod
+    def holding(cls, spark: SparkSession, path: str, *schemas: str) -> ParquetFolder:
+        """The folder with the first of these schemas that its files have; if empty, the first.
+
+        Spark would read a column that the files lack as null, and a job would find nothing to do.
+        """
+        try:
+            columns = spark.read.parquet(path, recursiveFileLookup=True).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return cls(path, schemas[0])
+        for schema in schemas:
+            if set(StructType.fromDDL(schema).names) <= set(columns):
+                return cls(path, schema)
+        raise ValueError(f"{path} has the columns {columns}, but needs: {'; or '.join(schemas)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._for_parsing(self._scan(spark))
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader, path = _stream_files(spark, self.path, self.max_batch_bytes)
-        return self._for_parsing(reader.schema(self.schema).parquet(path))
+        return reader.schema(self.schema).parquet(path)
 
     def peek(self, spark: SparkSession, count: int = PEEK_COUNT) -> DataFrame:
         """Finds the last of them by its ``arrival_no`` alone, so that few payloads are read."""
-        messages = self._scan(spark)
+        messages = self.read(spark)
         first = messages.select("arrival_no").orderBy("arrival_no").limit(count)
         last = first.agg(F.max("arrival_no")).first()[0]
         early = messages.where(F.col("arrival_no") <= last)
@@ -181,13 +212,35 @@ class ParquetFolder:
         commits = CommitFolder(messages.sparkSession, self.path)
         return commits.commit(label or new_label(), messages.write.parquet)
 
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
+        """The rows keep their places, so they need no sorting."""
+        return self.publish(messages, label)
+
+
+class SinglePartitionFolder(ParquetFolder):
+    """A Parquet topic that numbers its messages itself, as a broker's one partition does.
+
+    Offsets rise in send order, with gaps, and so do the files of a write and the rows in them. The
+    offset that a message came with is kept as ``source_offset_no``.
+    """
+
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
+        Location(messages.sparkSession, self.path).make_folder()
+        last = self.read(messages.sparkSession).agg(F.max("offset_no")).first()[0]
+        place = {
+            "partition_no": F.lit(0).cast("long"),
+            "offset_no": F.monotonically_increasing_id() + (0 if last is None else last + 1),
+            "source_offset_no": F.col("offset_no"),
+        }
+        return self.publish(messages.orderBy(*_SEND_ORDER).withColumns(place), label)
+
 
 @dataclass(frozen=True)
 class JsonLinesFolder:
     """A topic kept as UTF-8 text files with one message per line, for any tool to read or write.
 
-    Blank lines are no messages. A message arrives when its file does, and its place is given by
-    ``file_name``.
+    Blank lines are no messages. A message arrives when its file does, so ``arrival_no`` is the
+    file's time and path. Its ``file_name`` is that path, or NAME below a folder ``file_name=NAME``.
     """
 
     path: str
@@ -195,9 +248,12 @@ class JsonLinesFolder:
 
     @staticmethod
     def _messages(lines: DataFrame) -> DataFrame:
+        path, time = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+        named = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/", 1), F.lit(""))
         return lines.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("ingest_time"),
+            F.struct(time, path).alias("arrival_no"),
+            unescaped(F.coalesce(unescaped(named), path)).alias("file_name"),
+            time.alias("ingest_time"),
             F.col("value").alias("payload"),
         ).where(F.ltrim("payload", F.lit(" \t\r")) != "")
 
@@ -216,6 +272,10 @@ class JsonLinesFolder:
         commits = CommitFolder(messages.sparkSession, self.path)
         return commits.commit(label or new_label(), messages.select("payload").write.text)
 
+    def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
+        """The order is that of the files' names and of their lines."""
+        return self.publish(messages.orderBy(*_SEND_ORDER), label)
+
 
 def _topic_folder(spark: SparkSession, folder: str, topic: str) -> str:
     """Like a broker, make a topic that doesn't exist yet."""
@@ -235,6 +295,7 @@ def orders_topic(spark: SparkSession, config: JobConfig) -> Topic:
         config.group_id,
         max_batch_messages=config.max_batch_messages,
         options=config.kafka_options,
+        writers=config.replay_writers,
     )
 
 

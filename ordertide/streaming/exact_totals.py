@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import JobConfig
-from ordertide.operators.lateness import on_time
+from ordertide.operators.lateness import first_arrivals, mark_late
 from ordertide.operators.screen import packed, screen, unpacked
-from ordertide.operators.totals import is_closed, window_totals
+from ordertide.operators.totals import is_closed, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
 from ordertide.sources.tables import AppendTable, add_up
 from ordertide.streaming.runner import RunningJob, previous_label
 from ordertide.streaming.totals_job import TotalsJob
+from ordertide.workspace import materialize
 
 
 class ExactTotalsJob(TotalsJob):
@@ -35,8 +36,7 @@ class ExactTotalsJob(TotalsJob):
         self._check_state_fits()
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
         rows = packed(screened, "arrival_no", "country", "event_ms", "amount", "fell_back")
-        query = self._start(self._stream_name, rows, self._process)
-        return RunningJob(query, watch=lambda: self.progress.record(query))
+        return self._start(rows, self._process)
 
     def closed_windows(self) -> DataFrame:
         """The published totals, with ``fallback_orders``: how many were timed by their arrival."""
@@ -56,15 +56,34 @@ class ExactTotalsJob(TotalsJob):
                 self._advance(orders, label)
         self.publish(self._windows.read([label]).where("closed"), label)
 
+    def _figures(self, label: str) -> dict[str, int | None]:
+        return self._windows.commits.notes(label).get("figures", {})
+
     def _advance(self, orders: DataFrame, label: str) -> None:
+        """Two passes over the orders: one finds the closers, one sums on both sides of them."""
         windowing, previous = self.config.windowing, previous_label(label)
         before_ms = self._windows.commits.notes(previous)["newest_ms"] if previous else None
-        newest_ms = orders.agg(F.greatest(F.max("event_ms"), F.lit(before_ms))).first()[0]
+        newest = F.max("event_ms")
+        firsts = materialize(first_arrivals(orders, newest.alias("event_ms"), windowing=windowing))
+        own_ms, newest_ms = firsts.agg(newest, F.greatest(newest, F.lit(before_ms))).first()
 
-        fallbacks = F.count_if("fell_back").alias("fallback_orders")
-        totals = window_totals(on_time(orders, windowing), fallbacks, windowing=windowing)
-        totals = totals.where(~is_closed(before_ms, windowing))
+        counts = F.count_if("fell_back").alias("fallback_orders"), order_count()
+        marked = mark_late(orders, windowing, firsts)
+        sums = window_totals(marked, *counts, windowing=windowing, also_by=["late"])
+        sums = sums.withColumn("late", F.col("late") | is_closed(before_ms, windowing))
         if previous:
-            totals = add_up(WINDOW_KEY)(totals.unionByName(self._open_after(previous)))
-        judged = totals.withColumn("closed", is_closed(newest_ms, windowing))
-        self._windows.append(judged, label, newest_ms=newest_ms)
+            carried = self._open_after(previous).withColumn("late", F.lit(False))
+            sums = sums.unionByName(carried, allowMissingColumns=True)
+        late, closed = F.col("late"), is_closed(newest_ms, windowing)
+        totals = materialize(add_up([*WINDOW_KEY, "late"])(sums))
+
+        counted = totals.agg(
+            F.count_if(~late & ~closed).alias("open_totals"),
+            F.count_if(~late & closed).alias("published_totals"),
+            F.count_if(late).alias("late_totals"),
+            F.coalesce(F.sum(F.when(late, F.col("orders"))), F.lit(0)).alias("late_orders"),
+            F.lit(own_ms).alias("newest_event_ms"),
+            (F.lit(before_ms).cast("long") - windowing.delay_ms).alias("watermark_ms"),
+        )
+        kept = totals.where(~late).drop("late", "orders").withColumn("closed", closed)
+        self._windows.append(kept, label, newest_ms=newest_ms, figures=counted.first().asDict())

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import Windowing
-from ordertide.functions.times import DAY_MS, MINUTE_MS, floor_div, floor_to, utc_date
-from ordertide.operators.lookup import join_lookup
+from ordertide.functions.times import MINUTE_MS, floor_to, utc_date
 from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
@@ -24,8 +23,8 @@ from ordertide.streaming.runner import (
     start_stream,
     unless_empty,
 )
+from ordertide.streaming.seen import SeenOrders
 from ordertide.streaming.windows import closing_hours, closing_totals
-from ordertide.workspace import materialize
 
 
 class Feed(ABC):
@@ -102,7 +101,7 @@ class OrderLanding(AppendFeed):
     def store(self, batch: DataFrame, label: str) -> None:
         with unpacked(batch) as (orders, rejects):
             self.quarantine.append(rejects, label)
-            self.table.append(as_table_rows(orders), label)
+            self.table.append(as_table_rows(orders).hint("rebalance", "event_date"), label)
 
 
 class SlidingTotals(AppendFeed):
@@ -166,16 +165,14 @@ class LiveTotals(UpsertFeed):
 class DistinctTotals(UpsertFeed):
     """Order records into minute totals that count the copies of a retried order once.
 
-    A copy may come at any later time, so every order is remembered in a second table. Copies
-    share their event time, so a batch reads only the days that it touches, and is compared only
-    with its own minutes.
+    A copy may come at any later time, so every order is remembered in ``SeenOrders``.
     """
 
     _IDENTITY = ("order_id", "sole_arrival_no", "event_time", "country", "amount")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, add_up(WINDOW_KEY))
-        self.seen = AppendTable(spark, f"{folder}/seen", ["event_date"])
+        self.seen = SeenOrders(spark, f"{folder}/seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # An order without an id of its own is told from all others by its arrival.
@@ -186,24 +183,9 @@ class DistinctTotals(UpsertFeed):
         return as_orders(stream).withColumns(identity).select(*self._IDENTITY)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        if not self.seen.commits.has(label):
-            self.seen.append(self._unseen(batch), label)
-        orders = as_orders(self.seen.read([label]))
+        orders = as_orders(self.seen.add(batch, label))
         self.table.upsert(window_totals(orders, order_count()), label)
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        event_ms = F.unix_millis("event_time")
-        when = {"event_date": utc_date(event_ms), "minute": floor_to(event_ms, MINUTE_MS)}
-        distinct = batch.distinct().withColumns(when)
-        if not self.seen.commits.labels():
-            return distinct
-        minutes = materialize(batch.select(when["minute"].alias("minute")).distinct())
-        days = minutes.agg(F.collect_set(floor_div("minute", DAY_MS))).first()[0]
-        same_days = self.seen.read().where(F.unix_date("event_date").isin(days))
-        known = join_lookup(same_days, minutes, ["minute"], "left_semi", self._IDENTITY)
-        same = [distinct[column].eqNullSafe(known[column]) for column in self._IDENTITY]
-        return distinct.join(known, same, "left_anti")
-
 
 class LatestOrders(UpsertFeed):
     """Order records into the version of each order that arrived last."""
@@ -222,14 +204,18 @@ class LatestOrders(UpsertFeed):
 
 
 class CurrentTotals(UpsertFeed):
-    """The output topic into one total per window: a total published again replaces the old one."""
+    """The output topic into one total per window: a total published again replaces the old one.
+
+    Offsets can't be compared across partitions, so the ``place`` of a message is its
+    ``arrival_no``, which goes by time first. Only an archive of one partition has just its offset.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, keep_latest(WINDOW_KEY, "last_offset_no"))
+        super().__init__(spark, folder, keep_latest(WINDOW_KEY, "place"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        offset = F.col("offset_no").alias("last_offset_no")
-        return packed(screen_totals(stream), *TOTAL_COLUMNS, offset)
+        place = F.col("arrival_no" if "arrival_no" in stream.columns else "offset_no")
+        return packed(screen_totals(stream), *TOTAL_COLUMNS, place.alias("place"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         with unpacked(batch) as (totals, rejects):

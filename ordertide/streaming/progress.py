@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.scan import with_preceding
 from ordertide.sources.filesystem import Location
+from ordertide.streaming.runner import batch_label
 from ordertide.streaming.windows import CLOCK_SHIFT_MS
 
-# The parts of Spark's progress messages that the report uses.
+# The parts of Spark's progress messages that the report uses, and the figures that a job adds.
 _PROGRESS = """
     runId STRING, batchId BIGINT, timestamp TIMESTAMP, batchDuration BIGINT, numInputRows BIGINT,
     eventTime STRUCT<max: TIMESTAMP, watermark: TIMESTAMP>,
     sources ARRAY<STRUCT<endOffset: STRING, latestOffset: STRING>>,
     stateOperators ARRAY<STRUCT<
-        numRowsTotal: BIGINT, numRowsRemoved: BIGINT, numRowsDroppedByWatermark: BIGINT>>
+        numRowsTotal: BIGINT, numRowsRemoved: BIGINT, numRowsDroppedByWatermark: BIGINT>>,
+    figures MAP<STRING, BIGINT>
 """
 
 
@@ -40,13 +45,17 @@ class ProgressLog:
         self.folder = Location(spark, path)
         self._next_batch = 0
 
-    def record(self, query: StreamingQuery) -> None:
-        """Save the batches that have ended since the last call, as one JSON-lines file."""
+    def record(self, query: StreamingQuery, figures: Callable[[str], Mapping]) -> None:
+        """Save the batches that have ended since the last call, each with its label's figures."""
         self.folder.make_folder()
         ended = (progress for progress in query.recentProgress if "addBatch" in progress.durationMs)
         if new := [progress for progress in ended if progress.batchId >= self._next_batch]:
             file = self.folder / f"{new[0].batchId:010d}-{query.runId}.json"
-            file.write_text("\n".join(progress.json for progress in new))
+            entries = (
+                json.loads(batch.json) | {"figures": figures(batch_label(query.id, batch.batchId))}
+                for batch in new
+            )
+            file.write_text("\n".join(map(json.dumps, entries)))
             self._next_batch = new[-1].batchId + 1
 
     def report(self, topic_messages: int | None = None) -> DataFrame:
@@ -54,9 +63,13 @@ class ProgressLog:
 
         ``backlog`` is how many messages were still unread after the batch: of those that Kafka
         held then, or else of the ``topic_messages`` that there are now. ``watermark_ms`` is the
-        one the batch started with. Spark drops late orders after summing them, so ``late_totals``
-        counts the pairs of country and window that lost some, not the orders.
+        one the batch started with. ``late_totals`` counts the pairs of country and window that
+        lost orders. Spark sums before it drops, so only the exact job has ``late_orders``.
         """
+
+        def figure(name: str, by_spark: Column) -> Column:
+            return F.coalesce(F.col("figures")[name], by_spark).alias(name)
+
         state = F.get("stateOperators", 0)
         entries = self.spark.read.schema(_PROGRESS).json(self.folder.path)
         once = entries.where(F.col("batchId").isNotNull()).dropDuplicates(["batchId"])
@@ -66,11 +79,12 @@ class ProgressLog:
             F.unix_millis("timestamp").alias("started_ms"),
             F.col("batchDuration").alias("duration_ms"),
             F.col("numInputRows").alias("messages_read"),
-            _event_ms("max").alias("newest_event_ms"),
-            _event_ms("watermark").alias("watermark_ms"),
-            state["numRowsTotal"].alias("open_totals"),
-            state["numRowsRemoved"].alias("published_totals"),
-            state["numRowsDroppedByWatermark"].alias("late_totals"),
+            figure("newest_event_ms", _event_ms("max")),
+            figure("watermark_ms", _event_ms("watermark")),
+            figure("open_totals", state["numRowsTotal"]),
+            figure("published_totals", state["numRowsRemoved"]),
+            figure("late_totals", state["numRowsDroppedByWatermark"]),
+            figure("late_orders", F.lit(None)),
             (_offset_sum("latestOffset") - _offset_sum("endOffset")).alias("backlog"),
         )
         read = F.col("messages_read")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +18,14 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
-def _batch_label(query_id: str, batch_id: int) -> str:
+def batch_label(query_id: str, batch_id: int) -> str:
     return f"{query_id}-{batch_id:010d}"
 
 
 def previous_label(label: str) -> str | None:
     """The label of the micro-batch before this one; None for the first."""
     query_id, _, batch_id = label.rpartition("-")
-    return _batch_label(query_id, int(batch_id) - 1) if int(batch_id) else None
+    return batch_label(query_id, int(batch_id) - 1) if int(batch_id) else None
 
 
 def unless_empty(sink: Sink) -> Sink:
@@ -55,20 +54,17 @@ def default_state_partitions(spark: SparkSession) -> int:
     return min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to last only so long.
+def _in_own_session(rows: DataFrame, state_partitions: int | None) -> DataFrame:
+    """The same stream in a copy of its session, so that its settings concern no other thread.
 
     A cached micro-batch is read a few times and dropped, which doesn't repay compressing it.
     """
-    before = {name: spark.conf.get(name) for name in (_SHUFFLE_PARTITIONS, _COMPRESS_CACHE)}
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or before[_SHUFFLE_PARTITIONS])
+    spark = SparkSession(rows.sparkSession.sparkContext, rows._jdf.sparkSession().cloneSession())
     spark.conf.set(_COMPRESS_CACHE, "false")
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    if state_partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def start_stream(
@@ -88,43 +84,52 @@ def start_stream(
     query_id: Future[str] = Future()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if sink(batch, _batch_label(query_id.result(), batch_id)) is False:
+        if sink(batch, batch_label(query_id.result(), batch_id)) is False:
             # Spark saves the state of an aggregation only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = _in_own_session(rows, state_partitions).writeStream.foreachBatch(write)
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
-    with _stream_settings(rows.sparkSession, state_partitions):
-        query = writer.outputMode("append").start()
+    query = writer.option("checkpointLocation", checkpoint).outputMode("append").start()
     query_id.set_result(str(query.id))
     return query
 
 
 class RunningJob:
-    """The streams of one job, which end together."""
+    """A started stream. ``watch`` is called now and then while it is waited for, and at its end."""
 
-    def __init__(self, *queries: StreamingQuery, watch: Callable[[], None] | None = None) -> None:
-        self.queries = queries
+    def __init__(self, query: StreamingQuery, watch: Callable[[], None] | None = None) -> None:
+        self.query = query
         self._watch = watch or (lambda: None)
 
     def wait(self) -> None:
-        """Block until all streams have ended. If one fails, stop the others and raise."""
+        """Block until the stream has ended, and raise if it failed."""
         try:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+            while not self.query.awaitTermination(_POLL_SECONDS):
                 self._watch()
         finally:
             self.stop()
 
     def catch_up(self) -> None:
         """Block until a job that runs on has processed all input that is there now."""
-        for query in self.queries:
-            query.processAllAvailable()
+        self.query.processAllAvailable()
+        self._watch()
+
+    def work_through(self, deliveries: Iterable[object]) -> None:
+        """Let a job that runs on catch up before and after each delivery, and then stop it."""
+        try:
+            self.catch_up()
+            for _ in deliveries:
+                # A look for input that began before the delivery can end the first wait too soon.
+                self.query.processAllAvailable()
+                self.catch_up()
+        finally:
+            self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
-            if query.isActive:
-                query.stop()
+        if self.query.isActive:
+            self.query.stop()
         self._watch()

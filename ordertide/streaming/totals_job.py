@@ -6,12 +6,11 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.config import JobConfig
 from ordertide.operators.decode import decode_aggregates
 from ordertide.operators.encode import encode_aggregates
-from ordertide.operators.screen import accepted, rejected, screen
+from ordertide.operators.screen import forked, packed, screen, separated
 from ordertide.schemas import TOTAL_COLUMNS
 from ordertide.sources.commits import CommitFolder
 from ordertide.sources.filesystem import Location
@@ -22,10 +21,11 @@ from ordertide.streaming.runner import (
     RunningJob,
     Sink,
     default_state_partitions,
+    previous_label,
     start_stream,
-    unless_empty,
 )
 from ordertide.streaming.windows import closing_totals, held_totals
+from ordertide.workspace import cached
 
 
 class TotalsJob:
@@ -44,25 +44,34 @@ class TotalsJob:
         self.output = output_topic(spark, config)
         self.quarantine = AppendTable(spark, f"{config.state_dir}/quarantine")
         self.progress = ProgressLog(spark, f"{config.state_dir}/progress")
+        self.drained = AppendTable(spark, f"{config.state_dir}/drained")
 
     def start(self) -> RunningJob:
         """Start at the earliest message, or go on where the last run stopped.
 
-        A stream that aggregates has only its aggregates to give to a sink, so the quarantine is
-        filled by a second stream on the same topic.
+        Each message is read and parsed once. The rejects go round the aggregation, and reach the
+        sink in the same micro-batch as the totals that it closes.
         """
         self._check_state_fits()
         screened = screen(self.orders.read_stream(self.spark), self.config.rules)
-        closed = closing_totals(accepted(screened), self.config.windowing)
-        rejects = rejected(screened, self.config.rules)
+        share = F.hash("arrival_no", "offset_no").alias("share")
+        orders, rejects = forked(packed(screened, "country", "event_ms", "amount", share), "share")
+        both = closing_totals(orders, self.config.windowing).unionByName(
+            rejects.select(F.struct("*").alias("reject")), allowMissingColumns=True
+        )
         partitions = self.config.state_partitions or default_state_partitions(self.spark)
-        totals = self._start(self._stream_name, closed, unless_empty(self.publish), partitions)
-        try:
-            quarantine = self._start("quarantine", rejects, unless_empty(self.quarantine.append))
-        except BaseException:
-            totals.stop()
-            raise
-        return RunningJob(totals, quarantine, watch=lambda: self.progress.record(totals))
+        return self._start(both, self._store, partitions)
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        """Most batches close no window and refuse no message. Only the first is stored empty."""
+        first = previous_label(label) is None
+        with cached(batch):
+            totals, rejects = separated(batch)
+            rows, refused = batch.agg(F.count("*"), F.count("reject")).first()
+            if first or refused:
+                self.quarantine.append(rejects, label)
+            if first or rows > refused:
+                self.publish(totals, label)
 
     def run_once(self) -> None:
         """Work off what is in the topic now and end, whatever the configured trigger."""
@@ -70,20 +79,25 @@ class TotalsJob:
 
     def _check_state_fits(self) -> None:
         """Going on with other windows, or as the other kind of job, would publish wrong totals."""
+        if self.drained.commits.labels():
+            raise ValueError(f"{self.config.state_dir} is drained: its open windows are published.")
         wanted = {"job": self._stream_name, **asdict(self.config.windowing)}
         settings = CommitFolder(self.spark, f"{self.config.state_dir}/settings")
         settings.commit("first-start", lambda _path: None, notes=wanted)
         if (saved := settings.notes("first-start")) != wanted:
             raise ValueError(f"{self.config.state_dir} holds the state of {saved}, not {wanted}.")
 
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.config.state_dir}/checkpoints/{name}"
+    def _checkpoint(self) -> str:
+        return f"{self.config.state_dir}/checkpoints/{self._stream_name}"
 
-    def _start(
-        self, name: str, rows: DataFrame, sink: Sink, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        checkpoint = self._checkpoint(name)
-        return start_stream(rows, sink, checkpoint, self.config.trigger_seconds, state_partitions)
+    def _start(self, rows: DataFrame, sink: Sink, partitions: int | None = None) -> RunningJob:
+        trigger = self.config.trigger_seconds
+        query = start_stream(rows, sink, self._checkpoint(), trigger, partitions)
+        return RunningJob(query, watch=lambda: self.progress.record(query, self._figures))
+
+    def _figures(self, label: str) -> dict[str, int | None]:
+        """What Spark's own progress message can't tell about a micro-batch."""
+        return {}
 
     def publish(self, totals: DataFrame, label: str) -> bool:
         """Send window totals to the output topic, once per label."""
@@ -96,12 +110,12 @@ class TotalsJob:
 
     def has_state(self) -> bool:
         """Whether any run has completed a micro-batch."""
-        done = Location(self.spark, self._checkpoint(self._stream_name)) / "commits"
+        done = Location(self.spark, self._checkpoint()) / "commits"
         return any(name.isdigit() for name in done.names())
 
     def open_totals(self) -> DataFrame:
         """The unpublished totals as of the last micro-batch. Only the saved state is read."""
-        return held_totals(self.spark, self._checkpoint(self._stream_name))
+        return held_totals(self.spark, self._checkpoint())
 
     def progress_report(self) -> DataFrame:
         """See ``ProgressLog.report``. Kafka tells how long its topic is; a folder is counted."""

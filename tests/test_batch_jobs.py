@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from ordertide.jobs.backfill import backfill_totals
 from ordertide.jobs.corrections import LateCorrections, StoredTotals, split_by_lateness
 from ordertide.jobs.rollup import roll_up
@@ -32,7 +34,9 @@ def test_second_backfill_replaces_its_days_and_repeats_no_reject(spark, tmp_path
 
 def test_late_orders_are_stored_apart(spark, tmp_path):
     for _ in range(2):
-        split_by_lateness(frame(spark, WITH_LATE_ONES, ORDERS), str(tmp_path))
+        split_by_lateness(frame(spark, WITH_LATE_ONES, ORDERS), str(tmp_path), label="monday")
+    with pytest.raises(FileExistsError):
+        split_by_lateness(frame(spark, WITH_LATE_ONES[:2], ORDERS), str(tmp_path))
     for name, arrivals in {"late=false": [1, 2], "late=true": [3, 4]}.items():
         (folder,) = tmp_path.rglob(name)
         assert_rows(spark.read.parquet(str(folder)).select("arrival_no"), zip(arrivals))

@@ -9,7 +9,7 @@ from ordertide.jobs.corrections import redrive
 from ordertide.plans import feeds as plans
 from ordertide.plans.messages import QUARANTINE_MESSAGES_SQL
 from ordertide.schemas import ARCHIVE_TABLES
-from ordertide.sources.archive import BATCH_BYTES
+from ordertide.sources.archive import DELIVERY_MS
 from ordertide.sources.topics import JsonLinesFolder, ParquetFolder
 from ordertide.streaming import feeds
 from tests import brute_force
@@ -22,6 +22,7 @@ from tests.made_up import (
     message_rows,
     order_json,
     read_table,
+    write_archive,
 )
 
 
@@ -56,7 +57,8 @@ def interleaved(archive, table):
 )
 def test_table_is_the_same_in_parts(spark, tmp_path, awkward_archive, feed_class, table, statement):
     feed = run_feed(spark, tmp_path, feed_class, table, interleaved(awkward_archive, table))
-    assert_matches_sql(feed.read(), statement, awkward_archive)
+    table = feed.read().withColumnRenamed("place", "last_offset_no")
+    assert_matches_sql(table, statement, awkward_archive)
 
 
 def test_each_message_lands_or_is_quarantined_and_redriven_once(spark, tmp_path, awkward_archive):
@@ -115,6 +117,15 @@ def test_files_count_once_as_they_land(spark, tmp_path):
     assert refused.file_name.endswith("a.jsonl")
 
 
+def test_archived_files_land_one_by_one_and_keep_their_names(spark, tmp_path):
+    names = [f"shop {n}/é+100%.jsonl" for n in range(6)]
+    archive = write_archive(tmp_path, order_file_lines=[(*e, "{broken") for e in enumerate(names)])
+    plans.order_files_totals_stream(spark, archive, str(tmp_path / "feed"))
+    quarantine = feeds.FileTotals(spark, str(tmp_path / "feed")).quarantine
+    assert_rows(quarantine.read().select("file_name"), zip(names))
+    assert len(quarantine.commits.labels()) == 2
+
+
 def archived_orders(folder, finite=False):
     for row in read_table(folder, "order_records"):
         amount = row["amount"] or 0.0
@@ -123,13 +134,8 @@ def archived_orders(folder, finite=False):
             yield row["country"], event_ms, 0.0 if finite and not math.isfinite(amount) else amount
 
 
-@pytest.mark.parametrize(
-    ("archive", "batch_bytes"), [("awkward_archive", 2**40), ("small_archive", 30_000)]
-)
-def test_sliding_totals_stay_within_the_lateness_rule(
-    spark, request, configure, archive, batch_bytes
-):
-    configure(BATCH_BYTES, batch_bytes)
+@pytest.mark.parametrize("archive", ["awkward_archive", "small_archive"])
+def test_sliding_totals_stay_within_the_lateness_rule(spark, request, archive):
     folder = request.getfixturevalue(archive)
     windows = brute_force.closed_windows(archived_orders(folder), size=300_000, slide=60_000)
     assert_within_lateness(plans.sliding_totals_stream(spark, folder), windows)
@@ -173,7 +179,8 @@ def test_hour_is_published_once_with_the_minutes_of_all_runs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("archive", ["awkward_archive", "small_archive"])
-def test_hours_read_in_one_batch_count_every_order(spark, request, archive):
+def test_hours_of_a_single_delivery_count_every_order(spark, request, configure, archive):
+    configure(DELIVERY_MS, 2**50)
     folder = request.getfixturevalue(archive)
     orders = list(archived_orders(folder, finite=True))
     hours = defaultdict(list)

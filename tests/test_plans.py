@@ -16,7 +16,7 @@ STATEMENTS = {
     for name, plan in PLANS.items()
     if (statement := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
 }
-REPLAYS = ("replay_schedule", "replay_order_files", "replay_paced_live", "replay_to_totals")
+REPLAYS = ("replay_schedule", "replay_order_files", "replay_to_totals")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

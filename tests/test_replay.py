@@ -1,22 +1,22 @@
 """Checking, planning and sending a replay. All order files are made up for these tests."""
 
 import json
+import time
 from collections import defaultdict
 from datetime import timedelta, timezone
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.config import JobConfig
+from ordertide.config import JobConfig, Windowing
 from ordertide.functions.json_text import replace_string_member
-from ordertide.jobs.replay import Pace, Replay, replay_and_total_live
+from ordertide.jobs.replay import Pace, Replay, replay_and_total_live, replay_folder
 from ordertide.operators.replay import (
     REPLAYED_MESSAGE,
     NothingToReplay,
     check_lines,
     next_full_minute_us,
-    number_lines,
     schedule_archive,
 )
 from ordertide.plans import replay as plans
@@ -25,7 +25,7 @@ from ordertide.sources.order_files import read_lines
 from ordertide.sources.topics import ParquetFolder
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.made_up import TEN_MS, at, frame, order_json, order_texts, read_table
+from tests.made_up import at, frame, order_json, order_texts, read_table
 
 SPACING = (0, 30, 10, 70, 65)
 
@@ -35,19 +35,6 @@ def lines_of(spark, texts):
     return frame(spark, rows, ARCHIVE_TABLES["order_file_lines"])
 
 
-class FakeClock:
-    """A clock that only sleeping moves."""
-
-    def __init__(self, seconds):
-        self.now = at(seconds).timestamp()
-
-    def sleep(self, seconds):
-        self.now += seconds
-
-    def pace(self, **settings):
-        return Pace(clock=lambda: self.now, sleep=self.sleep, **settings)
-
-
 @pytest.mark.parametrize("seconds", [0, 0.000001, 59.999999])
 def test_replay_starts_at_the_next_full_minute(seconds):
     assert next_full_minute_us(at(seconds)) == brute_force.micros(at(60))
@@ -69,6 +56,13 @@ def test_line_checks_agree_with_a_plain_json_parser(spark):
     assert_rows(checked, [(number, *brute_force.line(text)) for number, text in enumerate(texts)])
 
 
+def test_a_number_is_no_timestamp_even_if_its_digits_would_be(spark):
+    stamps = ['"20250608"', "20250608", "2025", '1,"timestamp":"2025"', '"2025","timestamp":2025']
+    lines = lines_of(spark, [f'{{"order_id":"a","timestamp":{stamp}}}' for stamp in stamps])
+    statuses = ["ok", "bad_timestamp", "bad_timestamp", "ok", "bad_timestamp"]
+    assert_rows(check_lines(lines, "any_iso").select("line_id", "status"), enumerate(statuses))
+
+
 def test_restamping_changes_nothing_but_the_top_level_timestamp(spark):
     texts = [text for text in order_texts(20_000, seed=9) if brute_force.line(text)[0] == "ok"]
     restamped = replace_string_member(F.col("line_text"), "timestamp", F.lit("new"))
@@ -84,7 +78,7 @@ def test_line_order_survives_reading_a_file_in_many_tasks(spark, configure, tmp_
     for name, texts in files.items():
         (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    numbered = number_lines(read_lines(spark, [str(tmp_path)])).select("line_no", "line_text")
+    numbered = read_lines(spark, [str(tmp_path)]).select("line_id", "line_text")
     assert_rows(numbered, [line for texts in files.values() for line in enumerate(texts, 1)])
 
 
@@ -113,41 +107,73 @@ def test_bad_and_empty_files_are_refused_whole_and_reported(spark, tmp_path):
         '"timestamp": ', '"timestamp":'
     )
     with pytest.raises(NothingToReplay):
-        Replay(read_lines(spark, [str(folder / "bad")]), "UTC")
+        Replay.from_files(spark, [str(folder / "bad")], "UTC")
 
 
-@pytest.mark.parametrize(
-    ("speed", "sent_at"), [(1, [60, 90, 90, 130, 130, 7260]), (10, [24, 27, 27, 31, 31, 744])]
-)
-def test_live_replay_keeps_the_spacing_and_stamps_the_clock(spark, tmp_path, speed, sent_at):
+def test_folder_is_received_in_send_order(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = tmp_path / "order files"
+    (folder / "shop+1").mkdir(parents=True)
+    files = {"all é.jsonl": [n // 10 for n in range(300)], "shop+1/a.jsonl": SPACING}
+    for name, times in files.items():
+        (folder / name).write_text("".join(f"\n{order_json(seconds)}" for seconds in times))
+    (folder / "empty.jsonl").touch()
+
+    for _ in range(2):
+        received = replay_folder(spark, str(folder), str(tmp_path), at(-1))
+    rows = received.orderBy("offset_no").collect()
+    assert len({row.offset_no for row in rows}) == len(rows) == 610
+    for run in (rows[:305], rows[305:]):
+        assert all(a.send_us <= b.send_us for a, b in pairwise(run))
+        for name, times in files.items():
+            due = [brute_force.micros(at(seconds)) for seconds in accumulate(times, max)]
+            assert [row[1:3] for row in run if row.file_name == name] == list(enumerate(due, 2))
+    refused = spark.read.parquet(str(tmp_path / "refused_files")).select("file_name")
+    assert_rows(refused, [("empty.jsonl",)] * 2)
+
+
+def sent_live(spark, topic, times, pace):
+    """By the real clock: the seconds after the start at which each line was stamped."""
+    replay = Replay.from_lines(lines_of(spark, [order_json(s - 9999) for s in times]), "+03:00")
+    called_us = time.time_ns() // 1000
+    start_us = replay.send_live(topic, pace)
+    assert start_us > called_us and start_us % (pace.align_seconds * 1_000_000) == 0
+    sent = topic.read(spark).orderBy("offset_no").select(F.unix_micros("ingest_time"), "payload")
+    stamps = [(sent_us, json.loads(payload)["timestamp"]) for sent_us, payload in sent.collect()]
+    assert all(stamp == stamp_of(sent_us) for sent_us, stamp in stamps)
+    assert stamps[-1][0] <= time.time_ns() // 1000
+    return [(sent_us - start_us) / 1e6 for sent_us, _ in stamps]
+
+
+@pytest.mark.parametrize("speed", [1, 3000])
+def test_live_replay_stamps_each_order_when_it_is_due(spark, tmp_path, speed):
+    recorded = [0, 3, 3.4, 3.2, 3.8, 4.5, 6.5]
     topic = ParquetFolder(str(tmp_path), REPLAYED_MESSAGE)
-    replay = Replay(lines_of(spark, [order_json(s - 9999) for s in (*SPACING, 7200)]), "UTC")
-    replay.send_live(topic, FakeClock(20).pace(speed=speed))
-    sent = topic.read(spark).orderBy("offset_no").collect()
-    stamps = [json.loads(message.payload)["timestamp"] for message in sent]
-    assert stamps == [at(seconds).isoformat() for seconds in sent_at]
+    pace = Pace(speed, slice_seconds=5, align_seconds=2)
+    sent = sent_live(spark, topic, [seconds * speed for seconds in recorded], pace)
+    assert all(due <= s < due + 5 for s, due in zip(sent, accumulate(recorded, max), strict=True))
+    gaps = [later - earlier for earlier, later in pairwise(sent)]
+    assert min(gaps) > 0 and gaps[1:5] == pytest.approx([0.4, 0, 0.4, 0.7], abs=0.25)
 
 
 def test_live_replay_that_falls_behind_sends_all_that_is_overdue_together(spark, tmp_path):
-    clock = FakeClock(20)
-
-    class SlowTopic(ParquetFolder):
+    class SlowAtFirst(ParquetFolder):
         def publish(self, messages, label=None):
-            clock.sleep(25)
+            time.sleep(0 if any(tmp_path.iterdir()) else 3)
             return super().publish(messages, label)
 
-    topic = SlowTopic(str(tmp_path), REPLAYED_MESSAGE)
-    replay = Replay(lines_of(spark, [order_json(s) for s in (0, 0.5, 10, 20, 30, 99)]), "UTC")
-    replay.send_live(topic, clock.pace())
-    stamps = [message.stamp for message in topic.read(spark).orderBy("offset_no").collect()]
-    assert stamps == [at(seconds).isoformat() for seconds in (60.5, 60.5, 85.5, 85.5, 110.5, 159)]
+    topic = SlowAtFirst(str(tmp_path), REPLAYED_MESSAGE)
+    sent = sent_live(spark, topic, [0, 0.5, 1, 1.5], Pace(slice_seconds=0.25, align_seconds=1))
+    assert len(sent) == 4 and sent == sorted(sent)
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_running_job_totals_a_live_replay(spark, tmp_path):
-    replay = Replay(lines_of(spark, [order_json(s, 2**n) for n, s in enumerate(SPACING)]), "+03:00")
-    config = JobConfig(str(tmp_path / "state"), folder=str(tmp_path))
-    totals = replay_and_total_live(replay, config, FakeClock(-1).pace(tick_seconds=0.2))
-    assert_rows(totals, [("US", TEN_MS, TEN_MS + 60_000, 7.0)])
+    texts = [order_json(0, 1), order_json(0, 2), order_json(5, 4)]
+    config = JobConfig(str(tmp_path / "state"), folder=str(tmp_path), windowing=Windowing(500, 0))
+    replay = Replay.from_lines(lines_of(spark, texts), "+03:00")
+    totals = replay_and_total_live(replay, config, Pace(slice_seconds=0.5, align_seconds=1))
+    assert sum(row.total_amount for row in totals.collect()) == 3
     assert spark.streams.active == []
 
 
@@ -183,13 +209,3 @@ def test_replay_plan_sends_each_sound_file_on_its_own_schedule(spark, request, a
         assert row.send_us == brute_force.micros(plans.FILES_NOW) + 60_000_000 + offset_us
         assert row.stamp == stamp_of(row.send_us)
         assert brute_force.leading_object(row.payload)[0] == members | {"timestamp": row.stamp}
-
-
-def test_live_plan_sends_every_order_once_and_in_sequence(spark, small_archive):
-    expected = expected_messages(small_archive)
-    rows = plans.replay_paced_live(spark, small_archive).orderBy("send_us").collect()
-    assert sorted(row.line_id for row in rows) == sorted(expected)
-    assert len({row.send_us - expected[row.line_id][0] for row in rows}) == 1
-    sent = [row.sent_us for row in rows]
-    assert sent == sorted(sent)
-    assert all(json.loads(row.payload)["timestamp"] == stamp_of(row.sent_us) for row in rows)

@@ -1,11 +1,13 @@
 """Plans that are run again in the same folder, after they ended or broke off."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordertide.plans import streams
 from ordertide.plans.catalog import PLANS
-from ordertide.sources.archive import BATCH_BYTES
+from ordertide.sources.archive import BATCH_BYTES, DELIVERY_MS, InputChanged
 from ordertide.streaming.totals_job import TotalsJob
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -21,6 +23,66 @@ def test_second_run_changes_nothing(spark, tmp_path, small_archive, name):
     assert_rows(PLANS[name](spark, small_archive, str(tmp_path)), first)
 
 
+def growing_copy(source, table, folder):
+    """Each step adds a copy of the table's file to the same table in ``folder``."""
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    for name in ("first", "second"):
+        shutil.copyfile(f"{source}/{table}.parquet", folder / f"{table}.parquet/{name}.parquet")
+        yield str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("late_corrections_merge", "order_records"),
+        ("split_late_orders", "order_records"),
+        ("encode_orders", "order_records"),
+        ("sliding_totals_stream", "order_records"),
+        ("encode_aggregates", "aggregate_records"),
+        ("replay_order_files", "order_file_lines"),
+        ("replay_to_totals", "order_file_lines"),
+        ("order_files_totals_stream", "order_file_lines"),
+        ("order_totals_stream", "order_messages"),
+        ("drain_open_windows", "order_messages"),
+    ],
+)
+def test_grown_archive_is_refused_rather_than_ignored(spark, tmp_path, small_archive, name, table):
+    archives = growing_copy(small_archive, table, tmp_path / "archive")
+    PLANS[name](spark, next(archives), str(tmp_path / "output"))
+    with pytest.raises(InputChanged):
+        PLANS[name](spark, next(archives), str(tmp_path / "output"))
+
+
+def test_feed_takes_up_new_files_but_refuses_changed_ones(spark, tmp_path, small_archive):
+    def orders(archive):
+        totals = PLANS["live_totals_stream"](spark, archive, str(tmp_path / "output"))
+        return sum(row.orders for row in totals.collect())
+
+    first, both = map(orders, growing_copy(small_archive, "order_records", tmp_path))
+    assert both == 2 * first > 0
+    (tmp_path / "order_records.parquet/first.parquet").touch()
+    with pytest.raises(InputChanged):
+        orders(str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["order_totals_stream", "order_totals_guarded_stream", "sliding_totals_stream"]
+    + ["minute_to_hour_stream", "stream_progress_report"],
+)
+def test_late_orders_are_dropped_alike_at_every_size(spark, configure, sample_archive, name):
+    def rows():
+        result = PLANS[name](spark, sample_archive)
+        return result.drop("run_id", "started_ms", "duration_ms").collect()
+
+    by_default = rows()
+    configure(BATCH_BYTES, 50_000)
+    assert_rows(rows(), by_default)
+    configure(DELIVERY_MS, 2**50)
+    with pytest.raises(AssertionError):
+        assert_rows(rows(), by_default)
+
+
 def test_run_over_a_large_archive_goes_on_after_a_crash(
     spark, configure, tmp_path, monkeypatch, small_archive
 ):

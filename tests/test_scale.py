@@ -1,7 +1,7 @@
 """What has to hold on a cluster: lean plans, hot keys spread out, lost work done again."""
 
-import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -15,11 +15,11 @@ from ordertide.operators.screen import packed, screen, unpacked
 from ordertide.operators.totals import as_orders, order_count, window_totals
 from ordertide.plans.catalog import PLANS
 from ordertide.reports.quality import repeated_ids
-from ordertide.sources.archive import Archive
-from ordertide.sources.tables import KeyedTable, add_up
-from ordertide.sources.topics import ParquetFolder
+from ordertide.sources.archive import DELIVERY_MS, Archive
+from ordertide.sources.tables import AppendTable, KeyedTable, add_up
+from ordertide.streaming.seen import SeenOrders
 from tests.compare import assert_rows
-from tests.made_up import TEN_MS, Inbox, frame, messages, order_json
+from tests.made_up import TEN_MS, at, frame, messages, order_json
 
 ROWS = 300_000
 
@@ -87,8 +87,10 @@ def test_lookup_is_broadcast_only_if_it_is_measured_to_fit(spark, configure, pla
     configure(BROADCAST_LIMIT, 10_000)
     rows = spark.range(100)
     for width, broadcast in ((10, True), (1000, False)):
-        lookup = rows.withColumn("text", F.repeat(F.lit("x"), width))
-        assert ("BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["id"]))) is broadcast
+        text = F.repeat(F.lit("x"), width)
+        for value in (text, F.struct(text), F.array(text)):
+            plan = plan_of(join_lookup(rows, rows.withColumn("value", value), ["id"]))
+            assert ("BroadcastHashJoin" in plan) is broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -165,25 +167,37 @@ def test_cached_batch_that_is_lost_is_computed_again(spark):
         assert_rows(rejects.select("offset_no", "reason"), [(1, "malformed")])
 
 
-def test_only_a_lone_small_file_is_shuffled_before_parsing(spark, tmp_path, plan_of):
-    # Made-up payloads that don't compress, so that few rows give the file its size.
-    chance = random.Random(1)
-    inbox = Inbox(tmp_path)
-    inbox.send(*(chance.randbytes(500).hex() for _ in range(1000)))
-    (file,) = tmp_path.iterdir()
-    alone, in_folder = (ParquetFolder(str(path)).read(spark) for path in (file, tmp_path))
-    assert "Exchange" in plan_of(alone)
-    assert "Exchange" not in plan_of(in_folder)
-    assert_rows(alone, in_folder.collect())
-
-
 @pytest.mark.parametrize("arrival_no", ["id", "id * 37 % 800"], ids=["in order", "scattered"])
-def test_archive_is_delivered_in_order_and_in_few_files(spark, tmp_path, arrival_no):
-    stored = spark.range(800, numPartitions=8).selectExpr(f"{arrival_no} AS arrival_no")
+def test_archive_is_delivered_in_order_and_in_few_files(spark, configure, tmp_path, arrival_no):
+    configure(DELIVERY_MS, 160)
+    # Every seventh message has a time of ingestion that lags far behind its arrival.
+    ingest_time = "timestamp_millis(IF(arrival_no % 7 = 1, 0, arrival_no)) AS ingest_time"
+    numbers = spark.range(800, numPartitions=8)
+    stored = numbers.selectExpr(f"{arrival_no} AS arrival_no", ingest_time)
     stored.write.parquet(str(tmp_path / "order_records.parquet"))
-    deliveries = Archive(spark, str(tmp_path)).deliveries("order_records", str(tmp_path), 5)
+    parts = Archive(spark, str(tmp_path)).in_arrival_order("order_records", str(tmp_path))
     summary = (F.count("*"), F.max("arrival_no"))
-    delivered = [tuple(topic.read(spark).agg(*summary).first()) for topic in deliveries]
+    delivered = [tuple(spark.read.parquet(parts.path).agg(*summary).first()) for _ in parts]
     assert delivered == [(160 * parts, 160 * parts - 1) for parts in range(1, 6)]
     files = [len(list(part.glob("*.parquet"))) for part in tmp_path.glob("delivered/part=*")]
     assert max(files) <= 3
+
+
+def test_the_fiftieth_batch_searches_as_little_history_as_the_fifth(spark, tmp_path, monkeypatch):
+    seen, opened, read_folders = SeenOrders(spark, str(tmp_path)), [], AppendTable.read_folders
+
+    def counting(table, paths, label):
+        opened.extend(file for path in paths for file in Path(path).rglob("*.parquet"))
+        return read_folders(table, paths, label)
+
+    monkeypatch.setattr(AppendTable, "read_folders", counting)
+    costs = []
+    for number in range(50):
+        # Ten minutes of new orders, and a copy of the very first one.
+        times = [at(60 * minute) for minute in (0, *range(10 * number, 10 * number + 10))]
+        batch = frame(spark, zip(times), "event_time TIMESTAMP")
+        opened.clear()
+        new = seen.add(batch, f"batch-{number}")
+        costs.append((len(opened), sum(file.stat().st_size for file in opened)))
+    assert new.count() == 10
+    assert costs[49] == pytest.approx(costs[4], rel=0.1)

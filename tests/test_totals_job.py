@@ -6,11 +6,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordertide.config import GUARDED, JobConfig, OrderRules, Windowing
 from ordertide.jobs.drain import drain
 from ordertide.plans import streams
-from ordertide.sources.archive import BATCH_BYTES
+from ordertide.sources.archive import DELIVERY_MS
+from ordertide.sources.topics import ParquetFolder
 from ordertide.streaming.exact_totals import ExactTotalsJob
 from ordertide.streaming.totals_job import TotalsJob
 from tests import brute_force
@@ -79,6 +81,19 @@ def test_guard_keeps_a_future_order_from_closing_windows(spark, tmp_path):
     assert_rows(reasons, [(1, "future_timestamp"), (2, "malformed")])
 
 
+@BOTH_JOBS
+def test_each_message_is_read_once_for_both_outputs(spark, tmp_path, monkeypatch, job_class):
+    reads, read_stream = spark.sparkContext.accumulator(0), ParquetFolder.read_stream
+    counted = F.udf(lambda payload: reads.add(1) or payload)("payload")
+    monkeypatch.setattr(
+        ParquetFolder, "read_stream", lambda *own: read_stream(*own).withColumn("payload", counted)
+    )
+    rig = Rig(spark, tmp_path, job_class, rules=GUARDED)
+    rig.deliver(order_json(-50), order_json(86_400), "oops", order_json(5))
+    assert (rig.totals(), rig.job.quarantine.read().count()) == ([("US", -60, 1.0)], 2)
+    assert reads.value == 4
+
+
 @BOTH_JOBS
 def test_batch_done_again_publishes_and_quarantines_nothing_twice(spark, tmp_path, job_class):
     rig = Rig(spark, tmp_path, job_class)
@@ -178,6 +193,8 @@ def test_drain_publishes_the_open_windows_once(spark, tmp_path, job_class):
     rig.deliver(order_json(10), order_json(70, 2), order_json(124.999, 4, "DE"))
     assert [drain(rig.job).count() for _ in range(2)] == [2, 2]
     assert rig.totals() == [("DE", 120, 4.0), ("US", 0, 1.0), ("US", 60, 2.0)]
+    with pytest.raises(ValueError, match="is drained"):
+        rig.deliver(order_json(300))
 
 
 @BOTH_JOBS
@@ -209,7 +226,18 @@ def test_progress_plan_works_the_backlog_down(spark, small_archive):
     batches = streams.stream_progress_report(spark, small_archive).orderBy("batch_no").collect()
     assert sum(b.messages_read for b in batches) == len(read_table(small_archive, "order_messages"))
     assert batches[0].backlog > batches[-1].backlog == 0
-    assert len({b.run_id for b in batches}) == 2
+    assert len({b.run_id for b in batches}) == 1
+
+
+def test_exact_job_reports_its_watermark_and_late_orders(spark, tmp_path):
+    rig = Rig(spark, tmp_path, ExactTotalsJob)
+    rig.deliver(order_json(10), order_json(65), order_json(11))
+    rig.deliver(order_json(20), order_json(21), order_json(22, 1, "DE"), order_json(61, 1, "DE"))
+    names = "newest_event_ms watermark_ms open_totals published_totals late_totals late_orders"
+    assert_rows(
+        rig.job.progress_report().select(names.split()),
+        [(TEN_MS + 65_000, None, 1, 1, 1, 1), (TEN_MS + 61_000, TEN_MS + 60_000, 2, 0, 2, 3)],
+    )
 
 
 def archived_orders(folder, guarded):
@@ -226,12 +254,12 @@ def archived_orders(folder, guarded):
 
 @pytest.mark.parametrize("guarded", [False, True])
 @pytest.mark.parametrize(
-    ("archive", "batch_bytes"), [("awkward_archive", 2**40), ("sample_archive", 120_000)]
+    ("archive", "span_ms"), [("awkward_archive", 2**40), ("sample_archive", 7_200_000)]
 )
 def test_stream_plans_stay_within_the_lateness_rule(
-    spark, request, configure, archive, batch_bytes, guarded
+    spark, request, configure, archive, span_ms, guarded
 ):
-    configure(BATCH_BYTES, batch_bytes)
+    configure(DELIVERY_MS, span_ms)
     folder = request.getfixturevalue(archive)
     plan = streams.order_totals_guarded_stream if guarded else streams.order_totals_stream
     windows = brute_force.closed_windows(archived_orders(folder, guarded))
