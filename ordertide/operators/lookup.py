@@ -48,13 +48,15 @@ def join_lookup(
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("arrival_no",),
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table of one row per key, which should be stored or materialized.
 
-    The table is measured first. A small one is broadcast, so that the rows stay where they are.
-    A larger one takes the way of ``salted_join``.
+    The table is measured first, unless ``fits`` passes on what ``fits_broadcast`` said before. A
+    small one is broadcast, so that the rows stay where they are. A larger one takes the way of
+    ``salted_join``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, spread_by)
 
@@ -66,7 +68,8 @@ def salted_join(
 
     The rows are counted per key. Those of a hot key are dealt out into shares, and its lookup row
     is copied to each share. There are fewer hot keys than shares, however many rows there are,
-    which bounds the list of them that is broadcast.
+    which bounds the list of them that is broadcast. Rows with a null key match nothing, and are
+    dealt out as well.
 
     Args:
         spread_by: columns that tell the rows of a key apart. Their hash picks the share, where a
@@ -82,7 +85,8 @@ def salted_join(
     needed = F.ceil(F.col("count") / share_rows).alias("_shares")
     hot = F.broadcast(counts.where(F.col("count") > share_rows).select(*on, needed))
     shares = F.coalesce("_shares", F.lit(1))
-    own_share = F.pmod(F.xxhash64(*spread_by), shares)
+    unmatched = (F.when(F.isnull(key), tasks * _SHARES_PER_TASK) for key in on)
+    own_share = F.pmod(F.xxhash64(*spread_by), F.coalesce(*unmatched, shares))
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))
     dealt = rows.join(hot, list(on), "left").withColumn("_share", own_share).drop("_shares")
     copies = lookup.join(hot, list(on), "left").withColumn("_share", every_share).drop("_shares")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -64,12 +65,16 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that did not exist, to be removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Make a folder that did not exist, to be removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         self._system.deleteOnExit(self._path)
+        return lambda: self._system.delete(self._path, True)
 
     def rename_to(self, target: Location) -> None:
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    folder = Location(spark, shared_folder(spark)) / f"ordertide-{uuid.uuid4().hex}"
+    return folder.path, folder.make_temporary_folder()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"ordertide-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    return _new_folder(spark)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,7 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large results of which readers need only a part."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession), rows, partition_by)
+
+
+def stored_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn. Each result is stored, and removed once the next one is."""
+    remove_previous = None
+    for step in steps:
+        folder, remove = _new_folder(rows.sparkSession)
+        rows = _stored_in(folder, step(rows))
+        if remove_previous:
+            remove_previous()
+        remove_previous = remove
+    return rows
+
+
+def _stored_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     read = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return read.select(rows.columns) if partition_by else read

@@ -16,8 +16,10 @@ from ordertide.operators.totals import as_orders, order_count, window_totals
 from ordertide.plans.catalog import PLANS
 from ordertide.reports.quality import repeated_ids
 from ordertide.sources.archive import DELIVERY_MS, Archive
+from ordertide.sources.filesystem import Location
 from ordertide.sources.tables import AppendTable, KeyedTable, add_up
 from ordertide.streaming.seen import SeenOrders
+from ordertide.workspace import stored_steps
 from tests.compare import assert_rows
 from tests.made_up import TEN_MS, at, frame, messages, order_json
 
@@ -103,13 +105,17 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_rows(salted, rows.join(lookup, ["key"], how).collect())
 
 
-def test_hot_key_of_a_large_lookup_is_joined_by_many_tasks(configure, hot_records):
+@pytest.mark.parametrize("hot", ["US", None])
+def test_hot_key_of_a_large_lookup_is_joined_by_many_tasks(configure, hot_records, hot):
     configure(BROADCAST_LIMIT, 0)
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", 32)
-    joined = join_lookup(hot_records, hot_records.groupBy("country").count(), ["country"])
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
+    records = hot_records.replace("US", hot, "country")
+    joined = join_lookup(records, records.groupBy("country").count(), ["country"])
+    counts = F.count("*").alias("rows"), F.count("count").alias("matched")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(*counts).collect()
     assert sum(task.rows for task in tasks) == ROWS
+    assert sum(task.matched for task in tasks) == (ROWS if hot else ROWS * 2 // 3)
     assert max(task.rows for task in tasks) < ROWS / 10
 
 
@@ -201,3 +207,15 @@ def test_the_fiftieth_batch_searches_as_little_history_as_the_fifth(spark, tmp_p
         costs.append((len(opened), sum(file.stat().st_size for file in opened)))
     assert new.count() == 10
     assert costs[49] == pytest.approx(costs[4], rel=0.1)
+
+
+def test_stored_steps_keep_only_their_last_result(spark, tmp_path):
+    def doubled(rows):
+        inputs.extend(rows.inputFiles()[:1])
+        return rows.selectExpr("2 * id AS id")
+
+    inputs = []
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    result = stored_steps(spark.read.parquet(str(tmp_path / "given")), [doubled] * 3)
+    assert_rows(result, [(0,), (8,), (16,)])
+    assert [Location(spark, file).exists() for file in inputs] == [True, False, False]
