@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.lookup import fits_broadcast, salted_join
+from ordertide.operators.lookup import fits_broadcast, join_lookup
 from ordertide.workspace import stored
 
 
@@ -46,10 +46,9 @@ class _Renaming:
     def apply(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
         """Rename the nodes in ``column``. The rows of a hub are dealt out by ``spread_by``."""
         names = self.names.toDF(column, "new")
-        if self._small:
-            joined = rows.join(F.broadcast(names), column, "left")
-        else:
-            joined = salted_join(stored(rows), names, [column], "left", [spread_by])
+        # A salted join reads the rows twice.
+        rows = rows if self._small else stored(rows)
+        joined = join_lookup(rows, names, [column], "left", [spread_by], self._small)
         return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)
 
 

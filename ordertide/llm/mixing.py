@@ -3,7 +3,8 @@
 Each document gets a rate, its expected number of copies. Of all rates that give every source its
 target in words, those closest to one in relative entropy are ``min(exp(tilt * size), max_copies)``,
 where a source's ``tilt`` is the Lagrange multiplier of its constraint. Newton's method finds the
-tilts on the convex dual, with one distributed sum per step. The rates are then rounded to copies.
+tilts on the convex dual. Every step is a grouped sum and an update of the table of sources, which
+may thus be as many as the documents. The rates are then rounded to copies.
 
 So short documents stay nearest to one copy, and long ones do most of the growing or shrinking. A
 null source is a source of its own. A document without words is taken once, unless its source's
@@ -13,22 +14,20 @@ weight is zero. Rows with the same id and text are rounded alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import boxed, uniform, whole_text
 from ordertide.llm.text_features import word_count
+from ordertide.operators.lookup import fits_broadcast, join_lookup
+from ordertide.operators.scan import with_preceding
 from ordertide.workspace import stored
 
-Source = str | None
-
 # Newton's method ends when every source is this near its target, relatively.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 100
 # A source's documents queue for their extra copy in this many ranks.
 RANKS = 4096
@@ -39,29 +38,27 @@ class Recipe:
     """What to mix.
 
     Attributes:
-        weights: by source, where a missing one weighs nothing; or a function that gives them for
-            the list of all sources, which is sorted by code point with null last.
+        weights: by source, where a missing one weighs nothing. Or a function of two columns: the
+            source, and its place from 0 among all sources, sorted by code point with null last.
         share: the size of the mix as a share of all words.
         max_copies: no document is taken more often. What a source then lacks goes to the others.
-        max_sources: bounds the table of sources, which is collected and broadcast. More fail.
     """
 
-    weights: Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
+    weights: Mapping[str | None, float] | Callable[[Column, Column], Column]
     share: float = 1.0
     max_copies: int = 3
     seed: int = 0
-    max_sources: int = 100_000
 
     def __post_init__(self) -> None:
         if self.share <= 0 or self.max_copies < 1:
             raise ValueError("share must be positive, and max_copies at least 1")
 
-    def weights_of(self, sources: list[Source]) -> np.ndarray:
-        given = self.weights
-        weights = given(sources) if callable(given) else [given.get(s, 0) for s in sources]
-        if not all(0 <= weight < math.inf for weight in weights):
-            raise ValueError("Weights must be finite and not negative")
-        return np.array(weights, float)
+    def weight_of(self, source: Column, place: Column) -> Column:
+        if callable(self.weights):
+            given = [self.weights(source, place)]
+        else:
+            given = [F.when(source.eqNullSafe(name), w) for name, w in self.weights.items()]
+        return F.coalesce(*given, F.lit(0)).cast("double")
 
 
 def document_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -70,103 +67,137 @@ def document_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A source's copies miss its target by at most half of one rank of its queue: half a document
     in a small source, and a few parts in ten thousand of a large one.
     """
-    sized = _stored_sizes(docs, recipe)
-    return _with_copies(sized, _plan(sized, recipe), recipe).select(
-        "doc_id", "source", "size", "source_size", "target", "rate", "copies"
+    plan = _Plan(docs, recipe)
+    return plan.with_copies(plan.sized).select(
+        "doc_id", "key.source", "size", "source_size", "target", "rate", "copies"
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row, with all its columns, once per copy. No text is shuffled."""
-    plan = _plan(_stored_sizes(docs, recipe), recipe)
-    rows = _with_copies(boxed(docs, **_measures(recipe)), plan, recipe)
+    """The mix itself: each row, with all its columns, once per copy.
+
+    No text is shuffled, unless the sources are too many to broadcast.
+    """
+    rows = _Plan(docs, recipe).with_copies(boxed(docs, **_measures(recipe)))
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Split ``total`` by weight. What exceeds a limit is split again among the others."""
-    full = np.zeros(len(weights), bool)
+def share_out(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """Add ``target``: that share of all ``source_size``, split by ``weight``.
+
+    A target stops at ``max_copies`` times its source. The excess is split again among the others,
+    which raises the words per unit of weight, until no further source is full.
+    """
+    weight, limit = F.col("weight"), F.col("source_size") * float(max_copies)
+    per_weight, full_before = 0.0, None
     while True:
-        open_weight = weights[~full].sum()
-        per_weight = (total - limits[full].sum()) / open_weight if open_weight else 0.0
-        targets = np.where(full, limits, weights * per_weight)
-        if not (targets > limits).any():
-            return targets
-        full |= targets > limits
+        full = weight * per_weight > limit
+        rest = share * F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0))
+        full_now, raised, faulty = sources.agg(
+            F.count_if(full),
+            F.try_divide(rest, F.sum(F.when(~full, weight))),
+            F.count_if((weight < 0) | (weight >= math.inf)),
+        ).first()
+        if faulty:
+            raise ValueError("Weights must be finite and not negative")
+        if full_now == full_before or raised is None:
+            return sources.withColumn("target", F.least(weight * per_weight, limit))
+        per_weight, full_before = max(raised, per_weight), full_now
+
+
+class _Plan:
+    """The documents' sizes, and for each source its target, its tilt and how far it rounds up."""
+
+    def __init__(self, docs: DataFrame, recipe: Recipe) -> None:
+        self._cap = recipe.max_copies
+        measures = (column.alias(name) for name, column in _measures(recipe).items())
+        self.sized = stored(docs.select("doc_id", *measures))
+        histogram = stored(self.sized.groupBy("key", "size").count())
+        targets = share_out(_weighted_sources(histogram, recipe), recipe.share, self._cap)
+        sources = stored(targets.withColumns(self._starting_point()))
+        # The table keeps its rows and its width, so one measure holds for all its versions.
+        self._fits = fits_broadcast(sources)
+        self._sources = self._round_up(self._solve_dual(histogram, sources))
+
+    def with_copies(self, rows: DataFrame) -> DataFrame:
+        copies = F.floor("rate") + F.when(_rank() <= F.col("last_rank"), 1).otherwise(0)
+        return self._with_rates(rows, self._sources).withColumn("copies", copies.cast("int"))
+
+    def _with_rates(self, rows: DataFrame, sources: DataFrame, spread: str = "draw") -> DataFrame:
+        joined = join_lookup(rows, sources, ["key"], "inner", [spread], self._fits)
+        tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(self._cap)))
+        return joined.withColumn("rate", F.when(F.col("weight") > 0, tilted).otherwise(0.0))
+
+    def _starting_point(self) -> dict[str, Column]:
+        """A size is at least 1, so a tilt of log(x) scales a source by x or more, up or down."""
+        target, words = F.col("target"), F.col("source_size")
+        full = target >= words * float(self._cap)
+        return {
+            "tilt": F.when(full, math.log(self._cap) + 1).otherwise(0.0),
+            "low": F.least(F.log(F.try_divide(target, words)), F.lit(0.0)) - 1,
+            "high": F.lit(math.log(self._cap)),
+            "solved": full | (target == 0),
+        }
+
+    def _solve_dual(self, histogram: DataFrame, sources: DataFrame) -> DataFrame:
+        """Find the tilts, from the number of documents per source and size.
+
+        The dual's gradient is ``sum(size * rate) - target``. As a document has one source, its
+        Hessian is diagonal: ``sum(size^2 * rate)`` over the rates below the cap. Steps are taken on
+        a log scale, where that sum is nearly straight; one that leaves the bracket halves it.
+        """
+        taken = F.col("count") * F.col("size") * F.col("rate")
+        curvature = F.when(F.col("rate") < self._cap, taken * F.col("size"))
+        sums = F.sum(taken).alias("reached"), F.sum(curvature).alias("hessian")
+
+        tilt, reached, target = F.col("tilt"), F.col("reached"), F.col("target")
+        gradient = reached - target
+        solved = F.col("solved") | (F.abs(gradient) <= TOLERANCE * target)
+        low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
+        high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
+        newton = tilt - (F.log(reached) - F.log(target)) * F.try_divide(reached, "hessian")
+        stepped = F.when(solved, tilt).when((low < newton) & (newton < high), newton)
+        step = {"tilt": stepped.otherwise((low + high) / 2), "low": low, "high": high}
+
+        for _ in range(MAX_NEWTON_STEPS):
+            rated = self._with_rates(histogram, sources, spread="size")
+            summed = rated.groupBy(sources.columns).agg(*sums)
+            sources = stored(summed.withColumns(step | {"solved": solved}).select(sources.columns))
+            if sources.where(~F.col("solved")).isEmpty():
+                return sources.drop("low", "high", "solved")
+        raise ArithmeticError(f"The rates did not settle in {MAX_NEWTON_STEPS} steps")
+
+    def _round_up(self, sources: DataFrame) -> DataFrame:
+        """Add ``last_rank``: extra copies up to it bring a source's words nearest to its target."""
+        size, extra = F.col("size"), F.col("extra")
+        ranks = (
+            self._with_rates(self.sized, sources)
+            .groupBy(*sources.columns, _rank().alias("rank"))
+            .agg(F.sum(size * F.floor("rate")).alias("sure"), F.sum(size).alias("extra"))
+        )
+        source = Window.partitionBy("key")
+        queue = source.orderBy(F.asc_nulls_last("rank"))
+        halfway = F.sum("sure").over(source) + F.sum(extra).over(queue) - extra / 2
+        served = ranks.withColumn("served", F.when(halfway <= F.col("target"), F.col("rank")))
+        return stored(served.groupBy(sources.columns).agg(F.max("served").alias("last_rank")))
 
 
 def _measures(recipe: Recipe) -> dict[str, Column]:
     return {
-        "source": F.col("source").cast("string"),
+        # As a struct, a null source joins like any other.
+        "key": F.struct(F.col("source").cast("string").alias("source")),
         "size": word_count(F.col("text")),
         "draw": uniform(F.lit(recipe.seed), "doc_id", whole_text()),
     }
 
 
-def _stored_sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    return stored(docs.select("doc_id", *(c.alias(name) for name, c in _measures(recipe).items())))
-
-
-def _plan(sized: DataFrame, recipe: Recipe) -> pa.Table:
-    """Per source: source_size, target, tilt and the last rank that gets an extra copy."""
-    histogram = stored(sized.groupBy("source", "size").count())
-    sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
-    plan = sizes.toDF("source", "source_size").limit(recipe.max_sources + 1).toArrow()
-    if len(plan) > recipe.max_sources:
-        raise ValueError(f"There are more than max_sources = {recipe.max_sources} sources")
-    plan = plan.sort_by("source")
-    words, weights = plan["source_size"].to_numpy(), recipe.weights_of(plan["source"].to_pylist())
-    targets = share_out(recipe.share * words.sum(), weights, recipe.max_copies * words)
-    plan = _extended(plan, number=np.arange(len(plan)), weight=weights, target=targets)
-    plan = _extended(plan, tilt=_solve_dual(histogram, plan, recipe.max_copies))
-    return _extended(plan, last_rank=_last_ranks(sized, plan, recipe.max_copies))
-
-
-def _solve_dual(histogram: DataFrame, plan: pa.Table, max_copies: int) -> np.ndarray:
-    """The tilts, from the number of documents per source and size.
-
-    The dual's gradient is ``sum(size * rate) - target``. As a document has one source, its Hessian
-    is diagonal: ``sum(size^2 * rate)`` over the rates below the cap. Steps are taken on a log
-    scale, where that sum is nearly straight; one that leaves the known bracket halves it instead.
-    """
-    words, targets = plan["source_size"].to_numpy(), plan["target"].to_numpy()
-    full = targets >= max_copies * words
-    unsolved = ~full & (targets > 0)
-    # A size is at least 1, so a tilt of log(x) scales a source by more than x does, up or down.
-    tilts = np.where(full, math.log(max_copies) + 1, 0.0)
-    high = np.full(len(plan), math.log(max_copies))
-    low = np.log(np.where(unsolved, np.minimum(targets / np.maximum(words, 1), 1), 1))
-
-    taken = F.col("count") * F.col("size") * F.col("rate")
-    curvature = F.when(F.col("rate") < max_copies, taken * F.col("size"))
-    for _ in range(MAX_NEWTON_STEPS):
-        if not unsolved.any():
-            return tilts
-        rated = _with_rates(histogram, _extended(plan, tilt=tilts), max_copies)
-        reached, hessian = _per_source(rated, len(plan), F.sum(taken), F.sum(curvature))
-        gradient = reached - targets
-        unsolved &= np.abs(gradient) > TOLERANCE * targets
-        low, high = np.where(gradient < 0, tilts, low), np.where(gradient > 0, tilts, high)
-        with np.errstate(all="ignore"):
-            stepped = tilts - np.log1p(gradient / targets) * reached / hessian
-        stepped = np.where((low < stepped) & (stepped < high), stepped, (low + high) / 2)
-        tilts = np.where(unsolved, stepped, tilts)
-    raise ArithmeticError(f"The rates did not settle in {MAX_NEWTON_STEPS} steps")
-
-
-def _last_ranks(sized: DataFrame, plan: pa.Table, max_copies: int) -> np.ndarray:
-    """Per source, the rank up to which extra copies bring its words nearest to the target."""
-    size, sure, extra = F.col("size"), F.col("sure"), F.col("extra")
-    ranks = (
-        _with_rates(sized, plan, max_copies)
-        .groupBy("number", "target", _rank().alias("rank"))
-        .agg(F.sum(size * F.floor("rate")).alias("sure"), F.sum(size).alias("extra"))
-    )
-    source = Window.partitionBy("number")
-    queue = source.orderBy(F.asc_nulls_last("rank"))
-    halfway = F.sum(sure).over(source) + F.sum(extra).over(queue) - extra / 2
-    served = ranks.withColumn("halfway", halfway).where(F.col("halfway") <= F.col("target"))
-    return _per_source(served, len(plan), F.max("rank"))[0]
+def _weighted_sources(histogram: DataFrame, recipe: Recipe) -> DataFrame:
+    words = F.sum(F.col("size") * F.col("count")).alias("source_size")
+    ordered = histogram.groupBy("key").agg(words).orderBy(F.asc_nulls_last("key.source"))
+    numbered = stored(ordered.withColumn("order", F.monotonically_increasing_id()))
+    placed = with_preceding(numbered, "place", F.sum, F.lit(1), F.col("order"))
+    weight = recipe.weight_of(F.col("key.source"), F.coalesce("place", F.lit(0)))
+    return stored(placed.select("key", "source_size", weight.alias("weight")))
 
 
 def _rank() -> Column:
@@ -178,28 +209,3 @@ def _rank() -> Column:
     fraction, draw = F.col("rate") % 1, F.col("draw")
     against, in_favour = draw * (1 - fraction), (1 - draw) * fraction
     return F.when(fraction > 0, F.ceil(RANKS * against / (against + in_favour)))
-
-
-def _with_rates(rows: DataFrame, plan: pa.Table, max_copies: int) -> DataFrame:
-    sources = rows.sparkSession.createDataFrame(plan).withColumnRenamed("source", "planned")
-    joined = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("planned")))
-    tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
-    return joined.withColumn("rate", F.when(F.col("weight") > 0, tilted).otherwise(0.0))
-
-
-def _with_copies(rows: DataFrame, plan: pa.Table, recipe: Recipe) -> DataFrame:
-    extra = F.when(_rank() <= F.col("last_rank"), 1).otherwise(0)
-    copies = (F.floor("rate") + extra).cast("int")
-    return _with_rates(rows, plan, recipe.max_copies).withColumn("copies", copies)
-
-
-def _per_source(rows: DataFrame, sources: int, *aggregates: Column) -> np.ndarray:
-    """One array per aggregate, by the source's number; 0 where there is no value."""
-    values = np.zeros((len(aggregates), sources))
-    for number, *found in rows.groupBy("number").agg(*aggregates).collect():
-        values[:, number] = [value or 0 for value in found]
-    return values
-
-
-def _extended(plan: pa.Table, **columns: np.ndarray) -> pa.Table:
-    return pa.table(dict(zip(plan.column_names, plan.columns)) | columns)

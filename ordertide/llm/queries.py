@@ -28,7 +28,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 # The sources weigh 1, 2, 3, 1, 2, 3 and so on, in the order of their names.
-RECIPE = Recipe(weights=lambda sources: [1 + place % 3 for place in range(len(sources))])
+RECIPE = Recipe(weights=lambda _source, place: 1 + place % 3)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from ordertide.llm import queries
 from ordertide.llm.mixing import Recipe, document_copies, mix_sources, share_out
+from ordertide.operators.lookup import BROADCAST_LIMIT
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, documents
 
@@ -24,10 +25,11 @@ def by_source(copies):
     return (rows for _, rows in copies.groupby("source", dropna=False))
 
 
-def test_an_excess_is_shared_again_until_none_is_left():
-    limits = np.array([500.0, 40, 30, 0])
-    assert share_out(100, np.array([1.0, 2, 3, 4]), limits).tolist() == [30, 40, 30, 0]
-    assert share_out(900, np.array([1.0, 2, 3, 4]), limits).tolist() == limits.tolist()
+@pytest.mark.parametrize(("share", "targets"), [(0.5, [30, 40, 30, 0]), (9, [330, 40, 30, 0])])
+def test_an_excess_is_shared_again_until_none_is_left(spark, share, targets):
+    rows = [(1.0, 165), (2.0, 20), (3.0, 15), (4.0, 0)]
+    sources = spark.createDataFrame(rows, "weight double, source_size long")
+    assert [row.target for row in share_out(sources, share, max_copies=2).collect()] == targets
 
 
 def test_targets_follow_the_weights_in_code_point_order(copies):
@@ -56,7 +58,8 @@ def test_copies_round_the_rates_without_bias_and_land_on_the_targets(copies):
     assert surplus.abs().max() < 0.03
 
 
-def test_reruns_agree_however_the_rows_lie(spark, copies):
+def test_reruns_agree_however_the_rows_lie_and_are_joined(spark, configure, copies):
+    configure(BROADCAST_LIMIT, 0)
     again = document_copies(documents(spark, ROWS[::-1]).repartition(5), queries.RECIPE)
     assert_rows(again.select("doc_id", "copies"), copies[["doc_id", "copies"]].values.tolist())
 
@@ -85,11 +88,9 @@ def test_a_source_without_weight_is_left_out(spark):
     assert [row.doc_id for row in mix_sources(docs, Recipe({"a": 1})).collect()] == [1, 1]
 
 
-def test_bad_recipes_are_refused(odd_docs):
-    with pytest.raises(ValueError, match="max_sources"):
-        document_copies(odd_docs, Recipe({}, max_sources=2))
+def test_a_weight_that_is_no_number_is_refused(odd_docs):
     with pytest.raises(ValueError, match="finite"):
-        Recipe({"a": math.nan}).weights_of(["a"])
+        document_copies(odd_docs, Recipe({"a": math.nan}))
 
 
 def test_an_empty_table(no_docs):
