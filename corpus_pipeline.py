@@ -7,6 +7,8 @@ empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ordertide.llm.mixing import mix_sources
 from ordertide.llm.quality import drop_low_quality
 from ordertide.llm.queries import RECIPE, WORD_TOKENIZER, quality_model, read_table
 from ordertide.llm.simhash import drop_near_duplicates
-from ordertide.workspace import stored
+from ordertide.workspace import stored_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the archive's documents, through Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the archive's documents.
+
+    Each result is written as Parquet to the shared folder and read again as the next one's input.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return stored_steps(read_table(spark, sf_dir, "documents"), steps)

@@ -2,7 +2,8 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Every operator reads whole texts,
 takes a null text as empty, and ignores or passes on the columns that it does not need, whatever
-their names. An empty table gives an empty result.
+their names. An empty table gives an empty result. Where words or tokens are read, bytes that are
+not UTF-8 count as U+FFFD.
 """
 
 import sys

@@ -72,4 +72,4 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[p].fill_null("")) for p in text_slices(texts)])
 
-    return F.arrow_udf(over_texts, returns)(text.cast("string"))
+    return F.arrow_udf(over_texts, returns)(F.make_valid_utf8(text.cast("string")))

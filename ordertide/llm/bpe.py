@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from ordertide.llm.batches import as_lists, bounds_of, joined_lists, slices, text_batches
 from ordertide.llm.bpe_merges import MergeTable
-from ordertide.llm.frames import whole_text
+from ordertide.llm.frames import readable_text
 from ordertide.llm.tokenizing import ChunkCache, load_tokenizer, read_tokenizer, steps_of
 
 
@@ -36,7 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
             decoded = {"decoded": codec.decode(ids)} if decode else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), readable_text())
     return rows.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
@@ -104,7 +104,7 @@ class Codec:
         symbols[last] = self._symbols[1][points[last]]
         return symbols, lengths
 
-    def _encode_chunks(self, tokenizer: Tokenizer, chunks: list[str]) -> pa.ListArray:
+    def _encode_chunks(self, tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         added = sorted(self._added, key=len, reverse=True)
@@ -113,7 +113,7 @@ class Codec:
         # The added tokens and then the distinct words are numbered; a chunk is a run of numbers.
         words: dict[str, int] = {}
         numbers, bounds = [], [0]
-        for chunk in chunks:
+        for chunk in chunks.to_pylist():
             for piece in around_added(chunk):
                 if piece in self._added:
                     numbers.append(added.index(piece))

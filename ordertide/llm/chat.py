@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordertide.llm.batches import SLICE_BYTES, bounds_of, joined_lists
 from ordertide.llm.chat_template import ChatFormat, Flattener, typed_part
+from ordertide.llm.frames import readable_text
 from ordertide.llm.tokenizing import ChunkCache, library_encoder, read_tokenizer
 from ordertide.operators.lookup import join_lookup
 from ordertide.workspace import stored
@@ -49,7 +50,7 @@ _FORMATTED = pa.schema(
 
 def with_text_parts(turns: DataFrame) -> DataFrame:
     """Turns that have a plain ``text``, as turns of one part."""
-    part = F.struct(F.lit("text").alias("type"), F.col("text").cast("string").alias("text"))
+    part = F.struct(F.lit("text").alias("type"), readable_text())
     return turns.select("conv_id", "turn", "role", F.array(part).alias("parts"))
 
 

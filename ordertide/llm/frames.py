@@ -10,6 +10,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The ``text`` for Python, which can't take bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each row as one struct, ``row``, beside working columns that its own can't clash with."""
     return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import map_texts, matrix_rows, text_batches, utf8
-from ordertide.llm.frames import whole_text
+from ordertide.llm.frames import readable_text
 
 BUCKET_BITS = 16
 MAX_LANGUAGES = 256
@@ -54,7 +54,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> L
     Args:
         max_languages: bounds the model at half a megabyte per language. More are refused.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", readable_text())
     found = labelled.select("lang").distinct().limit(max_languages + 1).collect()
     if len(found) > max_languages:
         raise ValueError(f"There are more than max_languages = {max_languages} languages")

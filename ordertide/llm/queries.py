@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,18 +108,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as binary records, and report what the files hold for each."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        flat = lists.flatten().to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids) for ids in np.split(flat, ends[:-1])], pa.int64())
-
     folder = output_dir or scratch_folder(spark)
     write_records(read_table(spark, sf_dir, "documents"), folder, BYTE_TOKENIZER, END_ID)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_records(spark, folder).select(
-        "doc_id", "start", n_tokens, crc32("ids").alias("ids_crc32")
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_records(spark, folder, packed=True).select(
+        "doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32")
     )
 
 

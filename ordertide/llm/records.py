@@ -30,14 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import as_lists, bounds_of, slices, text_batches
-from ordertide.llm.frames import whole_text
+from ordertide.llm.batches import bounds_of, slices, text_batches
+from ordertide.llm.frames import readable_text
 from ordertide.llm.tokenizing import library_encoder, load_tokenizer, read_tokenizer
 from ordertide.operators.scan import with_preceding
 from ordertide.sources.filesystem import Location
 
 _MANIFEST = "shard int, name string, id_bytes int, records long, tokens long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 
 _HEADER_BYTES, _DOC_ID_BYTES, _CHECKSUM_BYTES = 12, 8, 4
 _OVERHEAD_BYTES = _HEADER_BYTES + _DOC_ID_BYTES + _CHECKSUM_BYTES
@@ -72,24 +71,28 @@ def write_records(
 
     # The last two keys let a range end among the rows of one id, and among identical rows.
     keys = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumns(keys)
+    rows = docs.select(F.col("doc_id").cast("long"), readable_text()).withColumns(keys)
     order = ["doc_id", *keys]
     ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
     ordered = ranges.sortWithinPartitions(*order).select("doc_id", "text")
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{uri}/manifest")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, ids and ``start``, the number of ids before them. Damage raises an error."""
+def read_records(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """doc_id, ids and ``start``, the number of ids before them. Damage raises an error.
+
+    Args:
+        packed: give the ids as bytes, each a little-endian uint32, instead of as an array.
+    """
     uri = Location(spark, folder).absolute()
 
     def read(manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fetch(uri, _index_entries(uri, manifest))
+        return _fetch(uri, _index_entries(uri, manifest), packed)
 
-    return _shards(spark, uri).mapInArrow(read, _DOCUMENTS)
+    return _shards(spark, uri).mapInArrow(read, _documents(packed))
 
 
-def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = False) -> DataFrame:
     """The rows of ``read_records`` in an order that ``seed`` fixes. Only the index is shuffled."""
     uri = Location(spark, folder).absolute()
     entries = _shards(spark, uri).mapInArrow(
@@ -97,7 +100,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
         "name string, id_bytes long, offset long, tokens long, start long",
     )
     shuffled = entries.orderBy(F.xxhash64(F.lit(seed), "start"))
-    return shuffled.mapInArrow(lambda batches: _fetch(uri, batches), _DOCUMENTS)
+    return shuffled.mapInArrow(lambda batches: _fetch(uri, batches, packed), _documents(packed))
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -173,7 +176,11 @@ def _index_entries(uri: str, manifest: Iterable[pa.RecordBatch]) -> Iterator[pa.
             raise OSError(f"The index of {shard['name']} is damaged")
 
 
-def _fetch(uri: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(packed: bool) -> str:
+    return f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+
+
+def _fetch(uri: str, entries: Iterable[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     """The documents that index entries point to, in the entries' order."""
     for batch in entries:
         sizes = _OVERHEAD_BYTES + batch["tokens"].to_numpy() * batch["id_bytes"].to_numpy()
@@ -186,14 +193,14 @@ def _fetch(uri: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     payloads[place] = unframe(record)
             doc_ids = np.array([struct.unpack_from("<q", payload)[0] for payload in payloads])
             ids = [
-                np.frombuffer(payload, f"<u{id_bytes}", offset=_DOC_ID_BYTES)
+                np.frombuffer(payload, f"<u{id_bytes}", offset=_DOC_ID_BYTES).astype("<i4")
                 for payload, id_bytes in zip(payloads, wanted["id_bytes"])
             ]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID),
                     "start": batch["start"][part],
-                    "ids": as_lists(np.concatenate(ids).astype(np.int32), [*map(len, ids)]),
+                    "ids": pa.array([own.tobytes() for own in ids] if packed else ids),
                 }
             )
 

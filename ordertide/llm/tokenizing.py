@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import chain
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ordertide.llm.batches import as_lists, joined_lists, slices, utf8
+from ordertide.llm.batches import as_lists, bounds_of, joined_lists, slices, utf8
 from ordertide.sources.filesystem import Location
 
 CACHE_BYTES = 32 * 2**20
@@ -22,7 +24,7 @@ CACHE_BYTES = 32 * 2**20
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_CHARACTERS_PER_CALL = 2000
+_BYTES_PER_CALL, _CHUNKS_PER_RUN = 2**14, 200
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -58,7 +60,7 @@ class ChunkCache:
     it saw first, which is where the frequent words are.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
         self._starts_chunk = _chunk_starts(tokenizer)
         self._chunks = pa.array([], pa.large_string())
@@ -66,17 +68,14 @@ class ChunkCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[self._starts_chunk[data[spaces + 1]]]] = True
+        is_cut = _cut_points(data, self._starts_chunk)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
 
         known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        numbered = pa.concat_arrays([self._chunks, _texts_between(data, cuts)]).dictionary_encode()
         self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:].to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:])])
         ids = joined_lists(self._ids.take(numbered.indices[known:]), np.searchsorted(cuts, bounds))
         while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
             half = len(self._chunks) // 2
@@ -86,17 +85,63 @@ class ChunkCache:
 
 def library_encoder(definition: str) -> ChunkCache:
     """Encodes with the ``tokenizers`` library, adding no special tokens."""
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
+    if _spells_bytes(tokenizer) and _chunk_starts(tokenizer).any():
+        return ChunkCache(tokenizer, partial(_encode_joined, tokenizer, _token_widths(tokenizer)))
+    return ChunkCache(tokenizer, partial(_encode_each, tokenizer))
 
-    def encode(chunks: list[str]) -> pa.ListArray:
-        ids, counts = [], np.zeros(len(chunks), int)
-        for part in slices(np.fromiter(map(len, chunks), int), _CHARACTERS_PER_CALL):
-            found = tokenizer.encode(chunks[part], is_pretokenized=True, add_special_tokens=False)
-            ids.append(found.ids)
-            counts[part] = np.bincount(np.array(found.word_ids, int), minlength=len(counts[part]))
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), counts)
 
-    return ChunkCache(tokenizer, encode)
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lists = [pa.array([], pa.list_(pa.int32()))]
+    for part in slices(np.diff(utf8(texts)[1]), _BYTES_PER_CALL):
+        found = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+        lists.append(pa.array([each.ids for each in found], lists[0].type))
+    return pa.concat_arrays(lists)
+
+
+def _encode_joined(tokenizer: Tokenizer, widths: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+    """Encode runs of chunks as one text each, which halves the cost, and part the ids by bytes."""
+    data, bounds = utf8(chunks)
+    may_join = _cut_points(data, _chunk_starts(tokenizer))[bounds]
+    may_join[::_CHUNKS_PER_RUN] = False
+    ids = _encode_each(tokenizer, _texts_between(data, bounds[~may_join])).flatten()
+    return as_lists(ids, np.diff(np.searchsorted(bounds_of(widths[ids.to_numpy()]), bounds)))
+
+
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of each token. Their names have one letter per byte, unless they were added."""
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    widths[list(vocabulary.values())] = [*map(len, vocabulary)]
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+    return widths
+
+
+def _texts_between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+
+
+def _cut_points(data: np.ndarray, starts_chunk: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces[starts_chunk[data[spaces + 1]]]] = True
+    return is_cut
+
+
+def _spells_bytes(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a text are exactly its bytes, cut into words in the usual way."""
+    match steps_of(tokenizer.pre_tokenizer):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            model = tokenizer.model
+            is_bare = isinstance(model, BPE) and not (
+                model.continuing_subword_prefix or model.end_of_word_suffix
+            )
+            has_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+            return is_bare and has_all_bytes and tokenizer.normalizer is None
+    return False
 
 
 def _chunk_starts(tokenizer: Tokenizer) -> np.ndarray:
@@ -108,15 +153,13 @@ def _chunk_starts(tokenizer: Tokenizer) -> np.ndarray:
     normalizers, splits = steps_of(tokenizer.normalizer), steps_of(tokenizer.pre_tokenizer)
     added = tokenizer.get_added_tokens_decoder().values()
     match splits:
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            known = not normalizers
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False},
         ]:
             known = pattern == _WORD_PATTERN and all(map(_keeps_words_apart, normalizers))
         case _:
-            known = False
+            known = _spells_bytes(tokenizer)
     plain = not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
     starts = np.full(256, known and plain)
     starts[_SPACE_STARTS + [token.content.encode()[0] for token in added]] = False

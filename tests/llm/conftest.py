@@ -1,11 +1,19 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.made_up import ODD_ROWS, documents
 
 
+@pytest.fixture(scope="session")
+def tokenizer_files() -> None:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark: SparkSession) -> DataFrame:
     return documents(spark, ODD_ROWS)

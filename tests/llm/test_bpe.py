@@ -15,6 +15,8 @@ from ordertide.llm.tokenizing import library_encoder
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, ODD_TEXTS, library_tokenizer, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 PIECES = [" ", "  ", "\n", "\u00a0", "\u2003", "'s", "'", "the", "Ing", "7", "!", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=30).map("".join)
 
@@ -128,6 +130,12 @@ def test_bytes_survive_the_round_trip(odd_docs):
     assert_rows(decoded, [(doc_id, text or "") for doc_id, text, _ in ODD_ROWS])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Corrupted for the test: 0xFF starts no character.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert encode_documents(docs, BYTE_TOKENIZER, decode=True).first().decoded == "a\ufffdb"
+
+
 def test_null_ids_decode_to_nothing(spark):
     encoded = spark.createDataFrame([(1, None), (2, [None, 64, -1])], "doc_id long, ids array<int>")
     assert_rows(decode_documents(encoded, BYTE_TOKENIZER), [(1, ""), (2, "a")])

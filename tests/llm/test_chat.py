@@ -11,6 +11,8 @@ from ordertide.llm.chat_template import ChatFormat, Flattener, Text, parse_turns
 from ordertide.llm.queries import BYTE_TOKENIZER
 from tests.llm.made_up import library_tokenizer, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 CONTROL_STRINGS = "<|turn|> <|end|> <|image|> </s> <s> [INST] [/INST] <<SYS>>".split()
 hostile = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<|>[\n/s😀"]), max_size=8).map("".join)
 

@@ -60,6 +60,12 @@ def test_odd_rows(odd_docs):
     assert_rows(fingerprint_documents(odd_docs).drop("tree"), expected)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Corrupted for the test: 0xFF starts no character.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert fingerprint_documents(docs).first().tree == build_tree("a\ufffdb")
+
+
 def test_stored_trees_are_compared_without_texts(spark, odd_docs, tmp_path):
     fingerprint_documents(odd_docs).write.parquet(f"{tmp_path}/trees")
     tree, nothing = F.col("tree"), F.lit(None).cast("binary")

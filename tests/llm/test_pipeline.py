@@ -9,6 +9,8 @@ from tests.compare import assert_rows
 from tests.llm.made_up import library_tokenizer
 from tests.llm.test_simhash import close_pairs, fingerprint_of
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 def stage_by_stage(spark, docs, archive):
     """The rows of the input, and those after each stage."""

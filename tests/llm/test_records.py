@@ -13,6 +13,8 @@ from ordertide.llm.records import frame, read_records, read_shuffled, unframe, w
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_ROWS, documents, library_tokenizer
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 @pytest.fixture(scope="module")
 def folder(odd_docs, tmp_path_factory):
