@@ -18,19 +18,24 @@ Job = TypeVar("Job", bound=TotalsJob)
 
 
 def _run(
-    job_class: type[Job], archive: Archive, rules: OrderRules, output_dir: str | None, runs: int = 1
+    job_class: type[Job],
+    archive: Archive,
+    rules: OrderRules,
+    output_dir: str | None,
+    runs: int | None = None,
 ) -> Job:
     """Run a job over the whole topic, which arrives part by part while its stream is running.
 
-    Each run is a new job that knows only the saved state. All but the last stop after one part.
+    The parts are spans of arrival time. If their cuts can't change the result, ``runs`` asks for
+    so many even parts or more. Each run is then a new job that knows only the saved state, and all
+    but the last stop after one part.
     """
     folder = archive.output_folder(output_dir, "order_messages")
-    even_parts = runs if job_class is ExactTotalsJob else None
-    parts = archive.in_arrival_order("order_messages", folder, even_parts)
+    parts = archive.in_arrival_order("order_messages", folder, even_parts=runs)
     config = JobConfig(
         f"{folder}/state", folder=folder, orders_topic=parts.path, rules=rules, trigger_seconds=0
     )
-    for most in [1] * (runs - 1) + [None]:
+    for most in [1] * ((runs or 1) - 1) + [None]:
         job = job_class(archive.spark, config)
         job.start().work_through(islice(parts, most))
     return job
@@ -72,7 +77,8 @@ def order_totals_utc_only(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
     """The exact totals if only times ending in Z are read and all others count as arrival time."""
-    return _run(ExactTotalsJob, Archive(spark, archive), UTC_ONLY, output_dir).closed_windows()
+    job = _run(ExactTotalsJob, Archive(spark, archive), UTC_ONLY, output_dir, runs=1)
+    return job.closed_windows()
 
 
 ORDER_TOTALS_UTC_ONLY_SQL = f"""
@@ -115,5 +121,5 @@ DRAIN_STOPPED_JOB_SQL = DRAIN_OPEN_WINDOWS_SQL
 def stream_progress_report(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The main job's progress, batch by batch, while it works off the topic."""
-    return _run(TotalsJob, Archive(spark, archive), LENIENT, output_dir).progress_report()
+    """The exact job's progress and late orders, batch by batch, while it works off the topic."""
+    return _run(ExactTotalsJob, Archive(spark, archive), LENIENT, output_dir).progress_report()

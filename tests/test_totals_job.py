@@ -227,6 +227,8 @@ def test_progress_plan_works_the_backlog_down(spark, small_archive):
     assert sum(b.messages_read for b in batches) == len(read_table(small_archive, "order_messages"))
     assert batches[0].backlog > batches[-1].backlog == 0
     assert len({b.run_id for b in batches}) == 1
+    windows = brute_force.closed_windows(archived_orders(small_archive, guarded=False))
+    assert sum(b.late_orders for b in batches) == sum(len(late) for _, late in windows.values()) > 0
 
 
 def test_exact_job_reports_its_watermark_and_late_orders(spark, tmp_path):
