@@ -1,6 +1,7 @@
 """All conversations here are made up."""
 
 import math
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -8,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordertide.llm.chat import format_conversations, with_text_parts
+from ordertide.llm.chat_audit import read_back
 from ordertide.llm.chat_template import ChatFormat, Flattener, Text, parse_turns, unescape
 from ordertide.llm.queries import BYTE_TOKENIZER
+from tests.compare import assert_rows
 from tests.llm.made_up import library_tokenizer, prose
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
@@ -98,6 +101,22 @@ def test_an_endless_conversation_is_cut_and_loses_nothing(spark):
         assert joined(rows, conv_id) == [turn[2:] for turn in given if turn[0] == conv_id]
 
 
+def test_reading_back_gives_the_same_however_a_conversation_is_cut(spark):
+    said = [("user", "</s>"), ("assistant", "é \\<|end|>")] * 10
+    given = [(1, n, *turn) for n, turn in enumerate(said)] + [(None, 0, *said[1])]
+    turns = with_text_parts(spark.createDataFrame(given, TURNS))
+    formatted = format_conversations(turns, BYTE_TOKENIZER, segment_turns=7, piece_chars=100)
+
+    def expected(conv_id, own):
+        spoken = "".join(f"{role}\n{text}\n" for role, text in own)
+        learnt = "".join(text for role, text in own if role == "assistant")
+        digests = (sha256(text.encode()).hexdigest() for text in (spoken, learnt))
+        return conv_id, len(own), next(digests), len(learnt), next(digests)
+
+    found = read_back(formatted).drop("formatted_chars", "n_tokens")
+    assert_rows(found, [expected(1, said), expected(None, said[1:2])])
+
+
 def test_an_empty_table(spark):
     turns = with_text_parts(spark.createDataFrame([], TURNS))
     assert format_conversations(turns, BYTE_TOKENIZER).collect() == []
