@@ -30,6 +30,7 @@ from ordertide.operators.screen import as_records
 from ordertide.plans.catalog import PLANS, takes_output_dir
 from ordertide.schemas import ARCHIVE_TABLES, MESSAGE
 from ordertide.session import get_session
+from ordertide.sources.archive import InputChanged
 from ordertide.sources.topics import (
     PEEK_COUNT,
     JsonLinesFolder,
@@ -321,7 +322,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or get_session(), args)
-    except NothingToReplay as error:
+    except (NothingToReplay, InputChanged) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None:

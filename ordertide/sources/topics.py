@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
@@ -124,28 +124,28 @@ class KafkaTopic:
         if "file_name" in messages.columns:
             record += [F.col("file_name").alias("key"), F.col("ingest_time").alias("timestamp")]
         writer = messages.select(*record).write.format(self.connector).mode("append")
-        writer = writer.options(**self.write_options())
-        if label and self.receipts:
-            receipts = CommitFolder(messages.sparkSession, self.receipts)
-            return receipts.commit(label, lambda _path: writer.save())
-        writer.save()
-        return True
+        return self._once(messages.sparkSession, label, writer.options(**self.write_options()).save)
 
     def publish_in_order(self, messages: DataFrame, label: str | None = None) -> bool:
         """Sort the messages into slices, and write each when the one before is acknowledged.
 
         A slice has about ``MESSAGES_PER_TASK`` per writer, so no task gets a long file whole.
         """
-        messages = stored(messages)
+        return self._once(messages.sparkSession, label, lambda: self._send_slices(stored(messages)))
+
+    def _send_slices(self, messages: DataFrame) -> None:
         count = math.ceil(messages.count() / (self.writers * MESSAGES_PER_TASK)) or 1
         ranges = messages.repartitionByRange(count, *_SEND_ORDER)
         slices = stored(ranges.withColumn("slice", F.spark_partition_id()), partition_by=["slice"])
-        sent = False
         for number in range(count):
             rows = slices.where(F.col("slice") == number).repartition(self.writers, "partition_no")
-            own_label = label and f"{label}-{number}"
-            sent |= self.publish(rows.sortWithinPartitions(*_SEND_ORDER), own_label)
-        return sent
+            self.publish(rows.sortWithinPartitions(*_SEND_ORDER))
+
+    def _once(self, spark: SparkSession, label: str | None, send: Callable[[], object]) -> bool:
+        if label and self.receipts:
+            return CommitFolder(spark, self.receipts).commit(label, lambda _path: send())
+        send()
+        return True
 
 
 def _stream_files(

@@ -49,7 +49,7 @@ class TotalsJob:
     def start(self) -> RunningJob:
         """Start at the earliest message, or go on where the last run stopped.
 
-        Each message is read and parsed once. The rejects go round the aggregation, and reach the
+        Each message is read and parsed once. The rejects bypass the aggregation, and reach the
         sink in the same micro-batch as the totals that it closes.
         """
         self._check_state_fits()

@@ -75,6 +75,15 @@ def test_each_message_lands_or_is_quarantined_and_redriven_once(spark, tmp_path,
         assert feed.read().count() == expected
 
 
+def test_landing_writes_a_file_per_day_however_many_tasks_read(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    for _ in range(6):
+        inbox.send(order_json(0), order_json(86_400))
+    feed = feeds.OrderLanding(spark, str(tmp_path / "feed"))
+    feed.start(ParquetFolder(str(inbox.folder)).read_stream(spark)).wait()
+    assert (feed.read().count(), len(feed.read().inputFiles())) == (12, 2)
+
+
 def test_unusable_totals_are_quarantined_with_their_reason(spark, tmp_path):
     # Made-up messages, each unusable in another way.
     payloads = ['{"country":"US","trace":1}', '{"totalAmount":1}', "oops"]
