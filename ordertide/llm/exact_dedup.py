@@ -62,10 +62,10 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def frequent_digests(digests: DataFrame, counters: int | None = None) -> DataFrame:
     """At most ``SUMMARIES * counters`` digests, among them all that are frequent.
 
-    ``approx_top_k`` is a mergeable Misra-Gries summary: each task keeps a fixed number of counters,
-    and when they run out lowers them all and forgets those that reach zero. A digest with more than
-    about ``4 / counters`` of a summary's rows always survives. By default that is every digest that
-    would fill half of an average shuffle partition.
+    ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al. (2017): each task keeps
+    a fixed number of counters, and when they run out lowers them all and forgets those that reach
+    zero. A digest with more than about ``4 / counters`` of a summary's rows always survives. By
+    default that is every digest that would fill half of an average shuffle partition.
     """
     if counters is None:
         partitions = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))

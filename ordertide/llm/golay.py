@@ -71,7 +71,7 @@ def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> pa.ListArray:
 
 
 def _bits(fingerprints: np.ndarray, start: int, count: int) -> np.ndarray:
-    """``count`` bits from ``start`` upwards, going round from the highest bit to the lowest."""
+    """``count`` bits from ``start`` upwards, wrapping from the highest bit to the lowest."""
     values = fingerprints.view(np.uint64)
     rotated = values >> np.uint64(start % 64) | values << np.uint64(-start % 64)
     return (rotated & np.uint64(2**count - 1)).view(np.int64)

@@ -8,6 +8,7 @@ from ordertide.workspace import stored
 from tests.compare import assert_rows
 from tests.llm.made_up import library_tokenizer
 from tests.llm.test_simhash import close_pairs, fingerprint_of
+from tests.test_scale import lost_once
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
@@ -40,6 +41,14 @@ def test_each_stage_takes_effect(spark, small_archive, odd_docs, odd):
     assert_rows(encoded, [(row.doc_id, own, len(own)) for row, own in zip(mixed, ids)])
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup", "source_mixing"])
+def test_tasks_that_are_lost_change_no_decision(spark, small_archive, name):
+    docs = read_table(spark, small_archive, "documents").repartition(4)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    undisturbed = stage(spark, docs, small_archive).collect()
+    assert_rows(stage(spark, lost_once(docs), small_archive), undisturbed)
+
+
 def test_an_empty_archive(spark, small_archive, tmp_path):
     for name in "documents", "labels":
         read_table(spark, small_archive, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
