@@ -51,11 +51,21 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each component, with all its columns: one that has its smallest ``doc_id``."""
+    """One row of each component, with all its columns: one that has its smallest ``doc_id``.
+
+    The rows that go are looked up by id. While that list is measured to fit a broadcast, no text is
+    shuffled, except for a winner that is stored more than once.
+    """
+    wins, is_first = F.col("wins"), F.col("identity") == F.col("first")
     grouped = _grouped(docs, shingle_words, max_distance)
-    losers = grouped.where(F.col("identity") != F.col("first")).select("identity").distinct()
-    rows = first_boxed(boxed(docs, identity=_identity()), "identity")
-    return rows.join(losers, "identity", "left_anti").select("row.*")
+    counted = grouped.groupBy("identity", is_first.alias("wins")).count()
+    contested = stored(counted.where(~wins | (F.col("count") > 1)).drop("count"))
+    rows = boxed(docs, identity=_identity(), origin=F.spark_partition_id())
+    judged = join_lookup(rows, contested, ["identity"], spread_by=["origin"])
+    kept = judged.where(wins.isNull())
+    if not contested.where(wins).isEmpty():
+        kept = kept.union(first_boxed(judged.where(wins), "identity"))
+    return kept.select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -13,7 +13,7 @@ from ordertide.llm.golay import flips, fuzzy_keys, nearby_indices, syndromes
 from ordertide.llm.simhash import drop_near_duplicates, find_links, near_duplicates
 from ordertide.operators.lookup import BROADCAST_LIMIT
 from tests.compare import assert_rows
-from tests.llm.made_up import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, plan_of, prose
 
 NEAR_ROWS = [(100 + n, prose(n % 3 + 100, 900) + prose(n, 5), "a") for n in range(18)]
 
@@ -92,7 +92,9 @@ def test_the_query_matches_brute_force(spark, configure, tmp_path, broadcast_lim
     assert_rows(queries.near_duplicate_groups(spark, str(tmp_path)), [row[:3] for row in expected])
 
 
-def test_one_whole_row_of_each_component_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", [2**27, 0])
+def test_one_whole_row_of_each_component_stays(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT, broadcast_limit)
     docs = documents(spark, ODD_ROWS + NEAR_ROWS)
     kept = drop_near_duplicates(docs)
     rows = kept.collect()
@@ -101,5 +103,9 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert Counter(row.doc_id for row in rows) == Counter(smallest.values())
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark):
+    assert "hashpartitioning" not in plan_of(drop_near_duplicates(documents(spark, NEAR_ROWS)))
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicates(no_docs).collect() == []
