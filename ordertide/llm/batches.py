@@ -55,8 +55,11 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy())
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    for part in slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
+        yield part
+        # Arrow would keep what a slice has freed, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +73,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     """Apply a vectorised ``function`` to bounded slices of a text column; null is empty."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[p].fill_null("")) for p in text_slices(texts)])
+        parts = text_slices(texts, SLICE_BYTES // 4)
+        return pa.concat_arrays([function(texts[part].fill_null("")) for part in parts])
 
     return F.arrow_udf(over_texts, returns)(F.make_valid_utf8(text.cast("string")))

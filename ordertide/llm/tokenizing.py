@@ -24,7 +24,7 @@ CACHE_BYTES = 32 * 2**20
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_BYTES_PER_CALL, _CHUNKS_PER_RUN = 2**14, 200
+_NEW_BYTES_AT_ONCE, _BYTES_PER_CALL, _CHUNKS_PER_RUN = 2**17, 2**14, 200
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -75,7 +75,9 @@ class ChunkCache:
         known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, _texts_between(data, cuts)]).dictionary_encode()
         self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:])])
+        new = self._chunks[known:]
+        parts = slices(np.diff(utf8(new)[1]), _NEW_BYTES_AT_ONCE)
+        self._ids = pa.concat_arrays([self._ids, *(self._encode(new[part]) for part in parts)])
         ids = joined_lists(self._ids.take(numbered.indices[known:]), np.searchsorted(cuts, bounds))
         while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
             half = len(self._chunks) // 2
@@ -88,8 +90,9 @@ def library_encoder(definition: str) -> ChunkCache:
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
-    if _spells_bytes(tokenizer) and _chunk_starts(tokenizer).any():
-        return ChunkCache(tokenizer, partial(_encode_joined, tokenizer, _token_widths(tokenizer)))
+    if _spells_bytes(tokenizer) and (starts_chunk := _chunk_starts(tokenizer)).any():
+        joined = partial(_encode_joined, tokenizer, starts_chunk, _token_widths(tokenizer))
+        return ChunkCache(tokenizer, joined)
     return ChunkCache(tokenizer, partial(_encode_each, tokenizer))
 
 
@@ -101,10 +104,12 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(lists)
 
 
-def _encode_joined(tokenizer: Tokenizer, widths: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+def _encode_joined(
+    tokenizer: Tokenizer, starts_chunk: np.ndarray, widths: np.ndarray, chunks: pa.Array
+) -> pa.ListArray:
     """Encode runs of chunks as one text each, which halves the cost, and part the ids by bytes."""
     data, bounds = utf8(chunks)
-    may_join = _cut_points(data, _chunk_starts(tokenizer))[bounds]
+    may_join = _cut_points(data, starts_chunk)[bounds]
     may_join[::_CHUNKS_PER_RUN] = False
     ids = _encode_each(tokenizer, _texts_between(data, bounds[~may_join])).flatten()
     return as_lists(ids, np.diff(np.searchsorted(bounds_of(widths[ids.to_numpy()]), bounds)))
