@@ -16,6 +16,7 @@ from ordertide.functions.times import MINUTE_MS, floor_to, utc_date
 from ordertide.operators.screen import packed, screen, screen_totals, unpacked
 from ordertide.operators.totals import as_orders, has_own_id, order_count, window_totals
 from ordertide.schemas import TOTAL_COLUMNS, WINDOW_KEY
+from ordertide.sources.compaction import CompactingTable
 from ordertide.sources.tables import AppendTable, KeyedTable, Resolve, add_up, keep_latest
 from ordertide.streaming.runner import (
     RunningJob,
@@ -63,11 +64,11 @@ class Feed(ABC):
 class AppendFeed(Feed):
     """A feed whose rows are final when they come out of the stream."""
 
-    partition_by: tuple[str, ...] = ()
+    table_class: type[AppendTable] = AppendTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = AppendTable(spark, f"{folder}/table", self.partition_by)
+        self.table = self.table_class(spark, f"{folder}/table")
 
     def store(self, batch: DataFrame, label: str) -> bool | None:
         return self.table.append(batch, label)
@@ -93,7 +94,7 @@ def as_table_rows(orders: DataFrame) -> DataFrame:
 class OrderLanding(AppendFeed):
     """Order messages into a typed table by day. Each ends up there or in the quarantine."""
 
-    partition_by = ("event_date",)
+    table_class = CompactingTable
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return packed(screen(stream), "arrival_no", "order_id", "event_ms", "country", "amount")
