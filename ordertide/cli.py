@@ -31,6 +31,7 @@ from ordertide.plans.catalog import PLANS, takes_output_dir
 from ordertide.schemas import ARCHIVE_TABLES, MESSAGE
 from ordertide.session import get_session
 from ordertide.sources.archive import InputChanged
+from ordertide.sources.compaction import MAX_FILE_ROWS, CompactingTable
 from ordertide.sources.topics import (
     PEEK_COUNT,
     JsonLinesFolder,
@@ -41,6 +42,7 @@ from ordertide.sources.topics import (
 )
 from ordertide.streaming import feeds
 from ordertide.streaming.exact_totals import ExactTotalsJob
+from ordertide.streaming.recorder import OrderRecorder
 from ordertide.streaming.totals_job import TotalsJob
 from ordertide.workspace import shared_folder
 
@@ -52,6 +54,7 @@ RULES = {"lenient": LENIENT, "strict": STRICT, "guarded": GUARDED, "utc-only": U
 # Each feed with the kind of rows that it reads: those of an archive table, or lines of text.
 FEEDS = {
     "land-orders": (feeds.OrderLanding, "order_messages"),
+    "record-files": (OrderRecorder, "order_messages"),
     "message-quality": (feeds.MessageQuality, "order_messages"),
     "current-totals": (feeds.CurrentTotals, "aggregate_messages"),
     "file-totals": (feeds.FileTotals, "text"),
@@ -200,6 +203,16 @@ def _redrive(spark: SparkSession, args: Arguments) -> DataFrame:
     return redrive(landing.quarantine.read(), landing.table)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Merge the small files of an orders table into few per day."""
+    table = CompactingTable(spark, args.table)
+    if not args.list_replaced:
+        return table.compact(args.max_file_rows).orderBy("event_date", ascending=False)
+    for folder in table.replaced_folders():
+        print(folder)
+    return None
+
+
 def _plan(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a job or report over an archive."""
     plan = PLANS[args.name]
@@ -304,6 +317,10 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("output_dir")
     feed.add_argument("--bootstrap.servers", dest="bootstrap_servers")
     add("redrive", _redrive).add_argument("output_dir", help="that of the land-orders feed")
+    compact = add("compact", _compact)
+    compact.add_argument("table", help="such as the folder 'table' of the land-orders feed")
+    compact.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
+    compact.add_argument("--list-replaced", action="store_true", help="only name what may go")
 
     plan = add("plan", _plan)
     plan.formatter_class = argparse.RawDescriptionHelpFormatter

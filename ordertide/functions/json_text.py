@@ -125,6 +125,30 @@ def sole_object(text: Column) -> Column:
     )
 
 
+def leading_object(text: Column) -> Column:
+    """The text from the brace that it starts with to the one that closes it; otherwise null.
+
+    This only counts the braces outside strings. ``sole_object`` tells whether the result is valid.
+    """
+    start = F.ltrim(text, F.lit(WHITE_SPACE))
+    up_to_brace = F.lit(rf'\G(?:[^"{{}}]++|{_STRING})*+[{{}}]')
+
+    def advance(done: Column, piece: Column) -> Column:
+        depth = done["depth"] + F.when(piece.endswith("{"), 1).otherwise(-1)
+        going_on = F.struct(depth.alias("depth"), (done["pieces"] + 1).alias("pieces"))
+        return F.when((done["depth"] > 0) | (done["pieces"] == 0), going_on).otherwise(done)
+
+    def until_closed(pieces: Column) -> Column:
+        def joined(done: Column) -> Column:
+            return F.when(done["depth"] == 0, F.array_join(F.slice(pieces, 1, done["pieces"]), ""))
+
+        nothing = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pieces"))
+        return F.aggregate(pieces, nothing, advance, joined)
+
+    pieces = F.regexp_extract_all(start, up_to_brace, 0)
+    return F.when(start.startswith("{"), let(pieces, until_closed))
+
+
 def last_member(members: Column, name: str) -> Column:
     """The last value of a name in a parsed map, where a lookup would give the first."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")

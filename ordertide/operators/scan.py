@@ -23,6 +23,7 @@ def with_preceding(
     keys: Sequence[str] = (),
     position_bits: int = 64,
     cheaper_rows: DataFrame | None = None,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: ``combine(value)`` over the rows with the same keys and a smaller position.
 
@@ -38,11 +39,12 @@ def with_preceding(
         position_bits: how many bits the positions can use. Fewer save a level of summaries.
         cheaper_rows: the same keys, positions and values without the work that went into the
             other columns of ``rows``. The blocks are then summed up from these.
+        ties: columns that order the few rows that do share a position.
     """
     seed = {"_position": position.cast("long"), "_value": value}
     rows = rows.withColumns(seed)
     summed = rows if cheaper_rows is None else cheaper_rows.withColumns(seed)
-    scanned = _scan(rows, summed, combine, keys, position_bits, FIRST_BLOCK_BITS)
+    scanned = _scan(rows, summed, combine, keys, position_bits, FIRST_BLOCK_BITS, ties)
     return scanned.drop("_position", "_value").withColumnRenamed("_before", name)
 
 
@@ -53,9 +55,10 @@ def _scan(
     keys: Sequence[str],
     bits: int,
     block_bits: int,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     def before(*partition: str) -> Column:
-        ordered = Window.partitionBy(*partition).orderBy(F.asc_nulls_first("_position"))
+        ordered = Window.partitionBy(*partition).orderBy(F.asc_nulls_first("_position"), *ties)
         return combine("_value").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
     if bits <= block_bits:

@@ -10,6 +10,7 @@ from ordertide.schemas import ARCHIVE_TABLES
 from ordertide.sources.archive import Archive
 from ordertide.sources.topics import JsonLinesFolder, ParquetFolder
 from ordertide.streaming import feeds
+from ordertide.streaming.recorder import OrderRecorder
 
 
 def _run(
@@ -46,6 +47,31 @@ FROM messages WHERE status = 'ok'
 """
 
 
+def record_topic_to_files(
+    spark: SparkSession, archive: str, output_dir: str | None = None
+) -> DataFrame:
+    """The lines of the order files that a stream records from the topic, beside a quarantine."""
+    tables = Archive(spark, archive)
+    feed = OrderRecorder(spark, tables.output_folder(output_dir, "order_messages"))
+    parts = tables.in_arrival_order("order_messages", feed.folder, even_parts=2)
+    feed.start(ParquetFolder(parts.path).read_stream(spark), trigger_seconds=0).work_through(parts)
+    return feed.read()
+
+
+RECORD_TOPIC_TO_FILES_SQL = f"""
+WITH {sql.MESSAGES},
+timed AS (
+    SELECT *, epoch_us({sql.loose_time("timestamp_text")}) AS time_us,
+           partition_no || strftime(make_timestamp(epoch_us(ingest_time)), '/%Y-%m-%dT%H.jsonl')
+               AS file_name
+    FROM messages WHERE list_contains(names, 'order_id')
+)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY arrival_no) AS line_no,
+       time_us, translate({sql.stripped("object")}, chr(10) || chr(13), '') AS line_text
+FROM timed WHERE time_us >= epoch_us(TIMESTAMP '2000-01-01')
+"""
+
+
 def order_files_totals_stream(
     spark: SparkSession, archive: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from typing import TYPE_CHECKING
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from pyarrow.fs import FileSystem
+
 
 def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
     """A Java array as a Scala sequence, which can be handed on without leaving the JVM."""
@@ -38,6 +42,15 @@ class Location:
         """The full path, with the scheme of its file system."""
         return self._system.makeQualified(self._path).toString()
 
+    def in_pyarrow(self) -> tuple[FileSystem, str]:
+        """The file system and path by which a Python task reaches this. It needs PyArrow."""
+        from pyarrow import fs
+
+        scheme, _, rest = self.absolute().partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -150,14 +150,21 @@ class KeyedTable:
             numbers.pop()
         return numbers
 
+    def exists(self) -> bool:
+        """Whether anything has been written, if only an empty upsert."""
+        return bool(self._generation(self._numbers()[-1]).commits.labels())
+
+    def has(self, label: str) -> bool:
+        """Whether an upsert with this label was made."""
+        return any(self._generation(n).commits.has(f"upsert-{label}") for n in self._numbers())
+
     def upsert(self, changes: DataFrame, label: str | None = None) -> bool:
         """Merge rows in, unless an upsert with this label was made before. True if it wrote."""
-        label = f"upsert-{label or new_label()}"
-        generations = [self._generation(number) for number in self._numbers()]
-        if any(generation.commits.has(label) for generation in generations):
+        if label and self.has(label):
             return False
-        generations[-1].append(self.resolve(changes), label)
-        if self._is_due(generations[-1].commits):
+        current = self._generation(self._numbers()[-1])
+        current.append(self.resolve(changes), f"upsert-{label or new_label()}")
+        if self._is_due(current.commits):
             self.compact()
         return True
 
