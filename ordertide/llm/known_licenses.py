@@ -1,7 +1,7 @@
-"""The built-in catalogue of licences: texts of short ones, standard notices, and common names.
+"""The built-in licences: texts of short ones, digests of long ones, notices, and common names.
 
-Identifiers are those of SPDX. The full texts of long licences are best loaded from their files;
-see ``licenses.read_license_texts``.
+Identifiers are those of SPDX. Other licences can be loaded from their files; see
+``licenses.read_license_texts``.
 """
 
 from __future__ import annotations
@@ -75,6 +75,38 @@ TEXTS = {
     "MIT": MIT,
 }
 
+# The first and the last words of the terms of licences, in canonical form. Titles, addresses and
+# appendices lie outside, as copies differ in them.
+TERMS = {
+    "permission is hereby granted free of charge": "other dealings in software",
+    "permission to use copy modify": "performance of this software",
+    "redistribution and use in source": "possibility of such damage",
+    "apache license 2 0 january 2004": "such warranty or additional liability",
+    "precise terms and conditions for copying": "end of terms and conditions",
+    "this version of gnu lesser general public license": "choose that version for library",
+    "mozilla public license 1 1 definitions": "file described in exhibit",
+    "mozilla public license 2 0 definitions": "as defined by mozilla public license 2 0",
+    "statement of purpose laws of most jurisdictions": "this cc0 or use of work",
+    "purpose of this license is to make manual": "addendum how to use this license",
+}
+
+# The SHA-256 of the canonical terms of long licences, as ``licenses.terms_in`` finds them in the
+# published texts.
+TERMS_DIGESTS = {
+    "Apache-2.0": "2efddc0e192473718f41c7b23a6ed99aba023cc32f7af40c23bca91ebe03f88a",
+    "CC0-1.0": "5c1b827f70dfffb6fce2ccd8e575b8b29fb135332f6953c890f8984d2890a95b",
+    "GFDL-1.2": "b16c23a39266d5b2c98325ced511f8a62f18b9dab41d5f5edf8731bd06626083",
+    "GFDL-1.3": "c8fde30f8577e229bf5e1b8e25307254f52e52e7a9019f782ae5cc060037b60b",
+    "GPL-1.0": "8409ccca22dbf4d0124d98c6404fcfa325dc7bafd0eba28aff670bc1bf39a0c6",
+    "GPL-2.0": "3999b0fd272e15f3aa9f96c6532b10a342349cad567ff086d2e68bc31c609c8e",
+    "GPL-3.0": "0f7a764965db36b9823e3cb0b362890cc3986fd023d11313a213ebcc1340922b",
+    "LGPL-2.0": "ac8663bdc597fdb6f5caee2d2a52d09dc4f3e88acfb1d2b1d59f172696dbcf0a",
+    "LGPL-2.1": "93985e1733b6bafcc075bbac25b8e2f084f30c7308ffe460a9659adc05f3ea2e",
+    "LGPL-3.0": "7b0a47a645ac1b7d3cede2e447b6ba202d5b15f1f33a0e42f2813620114e2626",
+    "MPL-1.1": "06deb9ce646d170b4e1b6b769b5205577d94825bc31bf3844490b0fcad8da959",
+    "MPL-2.0": "424452798cb066f980bc9c811ba20199dc38c3f2ef2858a9ca2638d1a6411182",
+}
+
 # The paragraphs that licences ask to have put at the top of a file.
 NOTICES = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not

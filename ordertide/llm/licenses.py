@@ -1,8 +1,9 @@
 """Licence scans by canonical digest: what differs only in form has the same SHA-256.
 
 A document is looked up as a whole, as a licence file is. Each of its paragraphs and lines is looked
-up as a whole too, as that is how notices appear in other texts. There is no fuzzy match: a licence
-with one word changed, or one merely mentioned within a sentence, is not reported.
+up as a whole too, as that is how notices appear in other texts. So is each stretch from the first
+to the last words of a licence's terms, which finds them between a header and code. There is no
+fuzzy match: a licence with one word changed, or one merely mentioned, is not reported.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import whole_text
-from ordertide.llm.known_licenses import ALL_RIGHTS_RESERVED, CATEGORIES, known_texts
+from ordertide.llm.known_licenses import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    TERMS,
+    TERMS_DIGESTS,
+    known_texts,
+)
 from ordertide.operators.lookup import join_lookup
 from ordertide.workspace import stored
 
@@ -53,19 +60,47 @@ _COPYRIGHT_LINE = (
     + r"(?:copyright\h*(?:\(c\)|[©<\[{]|\d{4})|©|\(c\)\h*\d{4}).*"
     + r"(?:[^\p{L}\p{N}]*+all rights reserved)?"
 )
-_LIST_NUMBER = _LINE_START + r"\(?\d{1,2}[.)](?=\h+\p{L})"
+# Without a sign or a year, only a first line is sure not to be a wrapped sentence.
+_BARE_COPYRIGHT_LINE = r"\A[^\p{L}\p{N}]*+copyright\h(?!holder|owner|notice).*"
+# At the start of a line, or after a sentence where the text has been reflowed.
+_LIST_NUMBER = (
+    _LINE_START + r"\(?\d{1,2}[.)](?=\h+\p{L})|[.:;](?<=\p{L}{2}.)\h+\(?\d{1,2}[.)](?=\s)"
+)
 # Articles, and the ways to say that a number is a version.
 _FILLER = r"\b(?:the|an?) |\bv(?:ersion)? ?(?=\d)"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 
+# The places where licensors put their own name into a licence, and the form that each takes.
+_NAME = r"(?: [^ ]++){1,12}?"
+_NAMED = {
+    rf"neither names? of{_NAME} nor names? of{_NAME} may be used to": "no name may be used to",
+    rf"names? of{_NAME} may not be used to": "no name may be used to",
+    rf"software is provided by{_NAME} as is": "software is provided as is",
+    rf"no event shall{_NAME} be liable": "no event shall licensor be liable",
+}
+# A search gives up at the next start of the same terms, so that it takes linear time.
+_TERMS = "|".join(f"{first}(?:(?!{first}|{last}).)*+{last}" for first, last in TERMS.items())
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words, one space apart, without copyright lines, list numbers and punctuation."""
-    text = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", " ")
+    """Lower-case words, one space apart, in the usual spellings.
+
+    Copyright lines, the licensor's name, list numbers, articles and punctuation are left out.
+    """
+    dropped = f"{_COPYRIGHT_LINE}|{_BARE_COPYRIGHT_LINE}|{_LIST_NUMBER}"
+    text = F.regexp_replace(F.lower(text), dropped, " ")
     text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " ")
     for variant, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.trim(F.regexp_replace(text, _FILLER, ""))
+    text = F.regexp_replace(text, _FILLER, "")
+    for named, nameless in _NAMED.items():
+        text = F.regexp_replace(text, named, nameless)
+    return F.trim(text)
+
+
+def terms_in(form: Column) -> Column:
+    """The distinct stretches of a canonical text that start and end as a licence's terms do."""
+    return F.array_distinct(F.regexp_extract_all(form, F.lit(_TERMS), 0))
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -92,13 +127,18 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         catalogue: rows of ``license`` and ``text``; the built-in one by default. It is measured
             before it is broadcast.
     """
-    known = _digests(built_in_licenses(docs.sparkSession) if catalogue is None else catalogue)
+    spark, form = docs.sparkSession, F.col("form")
+    known = stored(_built_in_digests(spark) if catalogue is None else _digests(catalogue))
     cues = CUES if known.where(~F.col("has_cue")).isEmpty() else ("",)
-    digest = F.sha2(canonical(F.col("passage")), 256).alias("digest")
+    terms = F.when(F.col("scope") == "document", F.array_remove(terms_in(form), form))
+    forms = F.concat(F.array(form), F.coalesce(terms, F.array()))
+    scope = F.when(F.col("inner") > 0, "terms").otherwise(F.col("scope"))
     passages = (
         docs.select("doc_id", F.lower(whole_text()).alias("text"))
         .select("doc_id", F.inline_outer(_passages(F.col("text"), cues)))
-        .select("doc_id", "scope", digest)
+        .select("doc_id", "scope", canonical(F.col("passage")).alias("form"))
+        .select("doc_id", "scope", F.posexplode(forms).alias("inner", "form"))
+        .select("doc_id", scope.alias("scope"), F.sha2(form, 256).alias("digest"))
     )
     found = join_lookup(passages, known.drop("has_cue"), ["digest"], spread_by=["doc_id"])
 
@@ -117,11 +157,17 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    long = pa.table({"license": list(TERMS_DIGESTS), "digest": list(TERMS_DIGESTS.values())})
+    of_long = spark.createDataFrame(long).withColumn("has_cue", F.lit(True))
+    return _digests(built_in_licenses(spark)).unionByName(of_long)
+
+
 def _digests(catalogue: DataFrame) -> DataFrame:
     """One row per canonical text. Of several identifiers for it, the first by name counts."""
     forms = catalogue.select("license", canonical(F.col("text")).alias("form"))
     form = F.col("form")
-    return stored(
+    return (
         forms.where(F.col("license").isNotNull() & (form != ""))
         .groupBy(F.sha2(form, 256).alias("digest"), _has_any(form, CUES).alias("has_cue"))
         .agg(F.min("license").alias("license"))
