@@ -20,6 +20,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ordertide.llm.batches import map_texts
 
@@ -32,7 +33,8 @@ _DIGEST_BYTES, _NODE_BYTES, _NODE_LAYOUT = 16, 24, "<16sII"
 _LEVELS = (b"document", b"section", b"paragraph", b"sentence")
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*\s*|[.!?。！？]+\s*")
-_SPANS = "array<struct<start: long, end: long>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -45,14 +47,21 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
     """Replace text columns by what their trees say. All other columns stay.
 
     ``text`` becomes its fingerprint. Each of ``others`` becomes its ``comparison`` with ``text``,
-    with one more field: its own ``fingerprint``.
+    with one more field: its own ``fingerprint``. The trees exist only for one row at a time.
     """
-    trees = rows.withColumns({name: merkle_tree(F.col(name)) for name in [text, *others]})
-    compared = {
-        name: comparison(F.col(text), F.col(name)).withField("fingerprint", root(F.col(name)))
-        for name in others
-    }
-    return trees.withColumns({text: root(F.col(text)), **compared})
+    version = pa.struct([*_COMPARISON, pa.field("fingerprint", pa.string())])
+    result = pa.struct({"fingerprint": pa.string(), "others": pa.list_(version)})
+
+    @F.arrow_udf(from_arrow_type(result))
+    def compare(*texts: pa.Array) -> pa.Array:
+        found = (_versions_compared(*(own.as_py() or "" for own in row)) for row in zip(*texts))
+        return pa.array(found, result)
+
+    texts = (F.make_valid_utf8(F.col(name).cast("string")) for name in [text, *others])
+    compared = {name: F.col(text)["others"][place] for place, name in enumerate(others)}
+    return rows.withColumn(text, compare(*texts)).withColumns(
+        {text: F.col(text)["fingerprint"], **compared}
+    )
 
 
 def merkle_tree(text: Column) -> Column:
@@ -70,13 +79,11 @@ def root(tree: Column) -> Column:
 def comparison(old_tree: Column, new_tree: Column) -> Column:
     """``likeness``, ``removed`` and ``added``, as ``compare_trees`` gives them. Null is empty."""
 
-    @F.arrow_udf(f"likeness double, removed {_SPANS}, added {_SPANS}")
+    @F.arrow_udf(from_arrow_type(_COMPARISON))
     def compare(old: pa.Array, new: pa.Array) -> pa.Array:
-        spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
         empty = build_tree("")
         found = (compare_trees(a.as_py() or empty, b.as_py() or empty) for a, b in zip(old, new))
-        fields = {"likeness": pa.float64(), "removed": spans, "added": spans}
-        return pa.array(found, pa.struct(fields))
+        return pa.array(found, _COMPARISON)
 
     return compare(old_tree, new_tree)
 
@@ -112,6 +119,15 @@ def compare_trees(old: bytes, new: bytes) -> dict:
     return {"likeness": likeness, "removed": _spans(removed), "added": _spans(added)}
 
 
+def _versions_compared(text: str, *others: str) -> dict:
+    def fingerprint(tree: bytes) -> dict:
+        return {"fingerprint": tree[:_DIGEST_BYTES].hex()}
+
+    old = build_tree(text)
+    compared = [compare_trees(old, new) | fingerprint(new) for new in map(build_tree, others)]
+    return fingerprint(old) | {"others": compared}
+
+
 def _sections(text: str) -> list[str]:
     sections, start, end = [], 0, 0
     for paragraph in _PARAGRAPH.findall(text):
