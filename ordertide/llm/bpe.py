@@ -1,7 +1,7 @@
 """BPE encoding and decoding of documents, with the results of the ``tokenizers`` library.
 
-The file's own normaliser and pre-tokeniser find the words, so that Unicode is treated exactly as
-it was in training. ``MergeTable`` turns words into tokens. Each row is encoded where it lies, so
+Beyond ASCII, the file's own normaliser and pre-tokeniser find the words, so that Unicode is treated
+as it was in training. ``MergeTable`` turns words into tokens. Each row is encoded where it lies, so
 repeated rows give repeated results. Special tokens in a text are recognised; none are added.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,13 @@ from tokenizers import Tokenizer
 from ordertide.llm.batches import as_lists, bounds_of, joined_lists, slices, text_batches
 from ordertide.llm.bpe_merges import MergeTable
 from ordertide.llm.frames import readable_text
-from ordertide.llm.tokenizing import ChunkCache, load_tokenizer, read_tokenizer, steps_of
+from ordertide.llm.tokenizing import (
+    ChunkCache,
+    load_tokenizer,
+    read_tokenizer,
+    steps_of,
+    word_splitter,
+)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
@@ -83,7 +89,7 @@ class Codec:
     def encoder(self) -> ChunkCache:
         """An encoder with a cache of its own, for one task."""
         tokenizer = load_tokenizer(self._definition)
-        return ChunkCache(tokenizer, partial(self._encode_chunks, tokenizer))
+        return ChunkCache(tokenizer, partial(self._encode_chunks, word_splitter(tokenizer)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -104,26 +110,21 @@ class Codec:
         symbols[last] = self._symbols[1][points[last]]
         return symbols, lengths
 
-    def _encode_chunks(self, tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
+    def _encode_chunks(self, split: Callable[[str], list[str]], chunks: pa.Array) -> pa.ListArray:
         added = sorted(self._added, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})").split
 
-        # The added tokens and then the distinct words are numbered; a chunk is a run of numbers.
-        words: dict[str, int] = {}
-        numbers, bounds = [], [0]
+        # No byte-level word holds a space, so one marks the added tokens among the words.
+        words, bounds = [f" {name}" for name in added], [len(added)]
         for chunk in chunks.to_pylist():
             for piece in around_added(chunk):
-                if piece in self._added:
-                    numbers.append(added.index(piece))
-                    continue
-                for word, _ in split(normalize(piece)):
-                    numbers.append(words.setdefault(word, len(added) + len(words)))
-            bounds.append(len(numbers))
+                words += [f" {piece}"] if piece in self._added else split(piece)
+            bounds.append(len(words))
+        numbered = pa.array(words, pa.large_string()).dictionary_encode()
+        distinct = numbered.dictionary[len(added) :].to_pylist()
         special = pa.array([[self._added[name]] for name in added], pa.list_(pa.int32()))
-        encoded = pa.concat_arrays([special, self.merges.encode(*self.spell(list(words)))])
-        return joined_lists(encoded.take(np.array(numbers, np.int64)), np.array(bounds))
+        encoded = pa.concat_arrays([special, self.merges.encode(*self.spell(distinct))])
+        return joined_lists(encoded.take(numbered.indices), np.array(bounds))
 
 
 def _byte_letters() -> dict[str, int]:

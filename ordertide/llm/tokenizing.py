@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from typing import Any
@@ -22,6 +23,9 @@ CACHE_BYTES = 32 * 2**20
 
 # The split pattern of vocabularies that mark the ends of words and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same pattern for texts without other characters than printable ASCII and white space.
+_ASCII_WORD = re.compile(r"[a-zA-Z]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-zA-Z0-9]+")
+_OTHER_CHARACTER = re.compile(r"[^\t-\r -~]")
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _NEW_BYTES_AT_ONCE, _BYTES_PER_CALL, _CHUNKS_PER_RUN = 2**17, 2**14, 200
@@ -53,6 +57,24 @@ def steps_of(component: Any) -> list[dict]:
     return settings.get("normalizers") or settings.get("pretokenizers") or [settings]
 
 
+def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """Gives the words that the tokenizer's normaliser and pre-tokeniser make of a text.
+
+    Where their steps are known, one pattern does the same for ASCII at a fraction of the cost.
+    """
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def by_library(text: str) -> list[str]:
+        return [word for word, _ in split(normalize(text))]
+
+    if not _drops_spaces(tokenizer) or steps_of(tokenizer.pre_tokenizer)[-1]["use_regex"]:
+        return by_library
+    fold = str.lower if {"type": "Lowercase"} in steps_of(tokenizer.normalizer) else str
+    has_other, find_words = _OTHER_CHARACTER.search, _ASCII_WORD.findall
+    return lambda text: by_library(text) if has_other(text) else find_words(fold(text))
+
+
 class ChunkCache:
     """Encodes texts as chunks, mostly a word with the space before it, and each distinct one once.
 
@@ -155,22 +177,26 @@ def _chunk_starts(tokenizer: Tokenizer) -> np.ndarray:
     In the two usual ways of splitting, no word reaches back beyond the space before a character
     that is not white space. With any other, texts are left whole.
     """
-    normalizers, splits = steps_of(tokenizer.normalizer), steps_of(tokenizer.pre_tokenizer)
     added = tokenizer.get_added_tokens_decoder().values()
-    match splits:
-        case [
-            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-            {"type": "ByteLevel", "add_prefix_space": False},
-        ]:
-            known = pattern == _WORD_PATTERN and all(map(_keeps_words_apart, normalizers))
-        case _:
-            known = _spells_bytes(tokenizer)
+    known = _drops_spaces(tokenizer) or _spells_bytes(tokenizer)
     plain = not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
     starts = np.full(256, known and plain)
     starts[_SPACE_STARTS + [token.content.encode()[0] for token in added]] = False
     return starts
 
 
+def _drops_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether words are found by ``_WORD_PATTERN``, and normalised each by itself."""
+    match steps_of(tokenizer.pre_tokenizer):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False},
+        ]:
+            normalizers = steps_of(tokenizer.normalizer)
+            return pattern == _WORD_PATTERN and all(map(_keeps_words_apart, normalizers))
+    return False
+
+
 def _keeps_words_apart(step: dict) -> bool:
     squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     return step["type"] in ("NFC", "NFD", "Lowercase") or step == squeeze

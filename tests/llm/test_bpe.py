@@ -1,11 +1,13 @@
 import json
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.normalizers import NFC
 
 from ordertide.llm import queries, tokenizing
 from ordertide.llm.bpe import Codec, decode_documents, encode_documents
@@ -53,6 +55,18 @@ def test_any_ids_decode_as_the_library_does(tokenizer, codec, batch):
     assert decoded.to_pylist() == tokenizer.decode_batch(batch, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("lower_case", [True, False])
+def test_all_short_ascii_texts_are_split_as_the_library_does(lower_case):
+    library = library_tokenizer(WORD_TOKENIZER)
+    if not lower_case:
+        library.normalizer = NFC()
+    split = tokenizing.word_splitter(library)
+    pairs = map("".join, product(map(chr, range(128)), repeat=2))
+    for text in (form.format(pair) for pair in pairs for form in ("{}", "a'{}b", "!{}'LL")):
+        words = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))
+        assert split(text) == [word for word, _ in words]
+
+
 def merged_naively(word, merges):
     ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
     while found := [(ranks[p], n) for n, p in enumerate(zip(word, word[1:])) if p in ranks]:
