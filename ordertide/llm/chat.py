@@ -77,7 +77,7 @@ def format_conversations(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
         F.expr(f"cast(turn AS long) div {segment_turns:d}").alias("segment"),
         "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
         "parts",
     )
     segments = rows.select("conversation", "segment").distinct().groupBy("conversation").count()

@@ -120,3 +120,10 @@ def test_reading_back_gives_the_same_however_a_conversation_is_cut(spark):
 def test_an_empty_table(spark):
     turns = with_text_parts(spark.createDataFrame([], TURNS))
     assert format_conversations(turns, BYTE_TOKENIZER).collect() == []
+
+
+def test_bytes_of_a_role_that_are_not_utf8_are_replaced(spark):
+    # Corrupted for the test: 0xFF starts no character.
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, string(X'61FF') AS role, 'b' AS text")
+    formatted = format_conversations(with_text_parts(turns), BYTE_TOKENIZER)
+    assert formatted.first().text == "<|turn|>a\ufffd<|content|>b<|end|>"
