@@ -3,7 +3,8 @@
 A document consists of sections, a section of paragraphs, and a paragraph of sentences, so that an
 edit within one long paragraph is still found. A paragraph is a line with the line feeds after it.
 A section ends with a blank line, or with a paragraph whose own checksum says so: an insertion then
-moves no boundary but its own. Nothing is normalised. A null text is the empty text.
+moves no boundary but its own. A long sentence is cut after words that are chosen in the same way.
+Nothing is normalised. A null text is the empty text.
 
 A tree is stored as bytes: a node's digest, its length in code points and the size of its
 descendants, which follow it. Trees are compared without their texts.
@@ -15,6 +16,7 @@ import re
 import struct
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -26,6 +28,9 @@ from ordertide.llm.batches import map_texts
 
 # The mean length of a section that no blank line ends.
 SECTION_PARAGRAPHS = 8
+# A sentence of more code points is cut into phrases. Each has at least MIN_PHRASE_CHARS, and then
+# goes on for a mean of PHRASE_WORDS.
+LONG_SENTENCE_CHARS, MIN_PHRASE_CHARS, PHRASE_WORDS = 256, 24, 8
 
 Node = tuple[bytes, int, int, int, int]  # digest, span in the text, span of its descendants
 
@@ -33,6 +38,8 @@ _DIGEST_BYTES, _NODE_BYTES, _NODE_LAYOUT = 16, 24, "<16sII"
 _LEVELS = (b"document", b"section", b"paragraph", b"sentence")
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*\s*|[.!?。！？]+\s*")
+# From U+2E80 on lie the scripts of East Asia, in which each character counts as a word.
+_WORD = re.compile(r"[^\s⺀-\U0010ffff]{1,64}\s*|\S\s*|\s+")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
@@ -93,7 +100,7 @@ def build_tree(text: str, level: int = 0) -> bytes:
     if level == len(_LEVELS) - 1:
         content, descendants = text.encode(), b""
     else:
-        split = (_sections, _PARAGRAPH.findall, _SENTENCE.findall)[level]
+        split = (_sections, _PARAGRAPH.findall, _sentences)[level]
         children = [build_tree(part, level + 1) for part in split(text)]
         content = b"".join([child[:_DIGEST_BYTES] for child in children])
         descendants = b"".join(children)
@@ -113,6 +120,7 @@ def compare_trees(old: bytes, new: bytes) -> dict:
     for level in range(len(_LEVELS)):
         if level:
             removed, added = _children(old, removed), _children(new, added)
+        removed, added = _without_common_ends(removed, added)
         removed, added = _unmatched(removed, added), _unmatched(added, removed)
     edited = sum(end - start for _, start, end, _, _ in removed + added)
     likeness = 1 - edited / (length or 1)
@@ -139,6 +147,21 @@ def _sections(text: str) -> list[str]:
     return sections
 
 
+def _sentences(paragraph: str) -> Iterator[str]:
+    for sentence in _SENTENCE.findall(paragraph):
+        yield from _phrases(sentence) if len(sentence) > LONG_SENTENCE_CHARS else (sentence,)
+
+
+def _phrases(sentence: str) -> Iterator[str]:
+    start = end = 0
+    for word in _WORD.findall(sentence):
+        end += len(word)
+        chosen = end - start >= MIN_PHRASE_CHARS and zlib.crc32(word.encode()) % PHRASE_WORDS == 0
+        if chosen or end - start >= LONG_SENTENCE_CHARS or end == len(sentence):
+            yield sentence[start:end]
+            start = end
+
+
 def _nodes(tree: bytes, start: int, offset: int, stop: int) -> list[Node]:
     """The siblings stored from ``offset`` to ``stop``, whose text begins at ``start``."""
     nodes = []
@@ -154,6 +177,16 @@ def _children(tree: bytes, parents: list[Node]) -> list[Node]:
     return [node for _, start, _, *stored in parents for node in _nodes(tree, start, *stored)]
 
 
+def _without_common_ends(old: list[Node], new: list[Node]) -> tuple[list[Node], list[Node]]:
+    """Pair off equal starts and ends first, so that of many equal nodes the edited one is left."""
+    head, tail, most = 0, 0, min(len(old), len(new))
+    while head < most and old[head][0] == new[head][0]:
+        head += 1
+    while head + tail < most and old[-1 - tail][0] == new[-1 - tail][0]:
+        tail += 1
+    return old[head : len(old) - tail], new[head : len(new) - tail]
+
+
 def _unmatched(nodes: list[Node], others: list[Node]) -> list[Node]:
     """The nodes that are left when each of ``others`` has cancelled one with its digest."""
     spare, left = Counter([node[0] for node in others]), []

@@ -1,3 +1,7 @@
+import random
+import re
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,6 +46,29 @@ def test_an_edit_is_located_to_its_sentence():
     assert inside(new, found["added"]) == ["Changed! ", "A new line.\n"]
 
 
+@pytest.mark.parametrize("spaces", [True, False])
+def test_an_edit_is_located_in_a_text_without_punctuation(spaces):
+    ideographs = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5600), k=20_000)))
+    old = " ".join(re.findall(r"\w+", prose(1, 3000))) if spaces else ideographs
+    new = f"{old[:9000]}X{old[9001:]}"
+    found = compared(old, new)
+    (span,) = found["removed"]
+    assert 8500 < span["start"] <= 9000 < span["end"] < 9500
+    assert found["added"] == [span]
+    assert compared(old, f"X{old}")["likeness"] > 0.98
+
+
+def test_of_equal_lines_the_edited_one_is_reported():
+    found = compared("Same.\n\n" * 9, "Same.\n\n" * 3 + "Else.\n\n" + "Same.\n\n" * 5)
+    assert found["removed"] == found["added"] == [{"start": 21, "end": 28}]
+
+
+def test_in_a_run_of_one_character_an_edit_may_also_show_at_its_end():
+    found = compared("字" * 20_000, "字" * 9000 + "X" + "字" * 10_999)
+    assert found["added"][0]["start"] <= 9000 < found["added"][0]["end"]
+    assert found["likeness"] > 0.97
+
+
 def test_a_moved_paragraph_changes_the_root_but_is_no_edit():
     assert build_tree("a\nb\n")[:16] != build_tree("b\na\n")[:16]
     assert compared("a\nb\n", "b\na\n") == {"likeness": 1, "removed": [], "added": []}
